@@ -1,0 +1,50 @@
+"""Strict JSON reading on top of Spark's variant type.
+
+``from_json`` turns numbers into text and cannot tell a missing key from a null. Leaves that are
+declared as ``variant`` keep their JSON type, so it can be checked before the value is used.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def read_json(text: Column, schema: str) -> Column:
+    """Read one JSON document into ``schema``. A part of another shape is null, and so is broken JSON.
+
+    Spark ignores whatever follows the first JSON value. The text is therefore parsed as the first
+    element of a list whose second is its own hash, which comes back only if nothing stood between.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def unseal(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(pair, "$[0]", schema))
+
+    # Passing the parsed value through a lambda makes Spark evaluate it once for both of its uses.
+    return F.transform(F.array(sealed), unseal)[0]
+
+
+def as_type(value: Column, schema: str) -> Column:
+    """A variant as a Spark type, or null where it does not convert."""
+    return F.try_variant_get(value, "$", schema)
+
+
+def as_text(value: Column) -> Column:
+    """A variant as decoded text; JSON null gives null."""
+    return as_type(value, "string")
+
+
+def is_missing(value: Column) -> Column:
+    """Whether the key is absent or holds JSON null."""
+    return value.isNull() | F.is_variant_null(value)
+
+
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string; never null."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
+def is_integer(value: Column) -> Column:
+    """Whether the value is a 64-bit JSON number without fraction or exponent; never null."""
+    return F.schema_of_variant(value).eqNullSafe("BIGINT")
