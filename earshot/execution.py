@@ -42,6 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out if it has too few splits to keep half the cores busy; leave larger ones alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""

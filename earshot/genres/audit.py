@@ -53,7 +53,7 @@ def stale_genres(artists: DataFrame, artist_genres: DataFrame, genres: DataFrame
     stored = (
         spread_join(artist_genres, genres, "genre_id")
         .groupBy("artist_id")
-        .agg(F.collect_list("genre_name").alias("stored"))
+        .agg(F.collect_set("genre_name").alias("stored"))
     )
     newest = last_per_key(usable_responses(responses), ["lookup_name"], RESPONSE_ORDER)
     return (

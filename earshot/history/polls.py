@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.execution import use_all_cores
 from earshot.functions.dates import parse_instant
-from earshot.functions.variants import as_text, as_type, is_integer, is_missing, is_string, read_json
+from earshot.functions.json import is_missing, is_string, read_object, read_variant, surely_strings
 from earshot.schema import MAX_ID_LENGTH, POLLS, Table
 
 # The history service returns at most this many plays per poll.
 POLL_LIMIT = 50
 
-# The fields of a response that the load reads. Leaves whose JSON type is checked are variants.
-BODY_SCHEMA = """
-    struct<items: array<struct<
-        played_at: variant,
+# The fields of a response that the load reads. Those of type {text} are required and must be strings.
+BODY_FIELDS = """
+    items: array<struct<
+        played_at: {text},
         track: struct<
-            id: variant,
-            name: variant,
-            duration_ms: variant,
+            id: {text},
+            name: {text},
+            duration_ms: int,
             album: struct<name: string>,
-            artists: array<struct<id: variant, name: variant>>>>>>
+            artists: array<struct<id: {text}, name: {text}>>>>>
 """
 
 ACCEPTED = "accepted"
@@ -38,30 +39,36 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     - ``bad_value``: a value has the wrong type or does not fit its column;
     - ``accepted``.
 
-    Only accepted polls have ``items``, and only rejected ones keep their ``body``.
+    Only accepted polls have ``items``, and only rejected ones keep their ``body``. Most bodies are
+    parsed once; those that the fast parser cannot vouch for are examined again as variants.
     """
-    sent = F.col("document.items")
+    body, sent, items = F.col("body"), F.col("sent"), F.col("items")
+    complete = ~F.exists(sent["track"]["album"], F.isnull) & surely_strings(_required_texts(sent))
     verdict = (
         F.when(F.col("listener_id").isNull() | F.col("fetched_at").isNull(), "bad_record")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(sent.isNull() | F.exists(sent, _lacks_part), "bad_shape")
-        .when(F.exists(sent, _lacks_field), "null_field")
-        .when(F.exists(sent, _has_bad_value), "bad_value")
+        .when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(sent.isNull() | F.exists(items["played_at"], F.isnull), "bad_value")
+        .when(F.exists(_ids(sent), lambda text: F.length(text) > MAX_ID_LENGTH), "bad_value")
         .otherwise(ACCEPTED)
     )
-    accepted = F.col("verdict") == ACCEPTED
+    doubtful, accepted = F.col("doubtful"), F.col("verdict") == ACCEPTED
+    item_count = F.coalesce(F.array_size(sent), F.array_size("examined.items"))
     return (
-        polls.withColumn("document", read_json(F.col("body"), BODY_SCHEMA))
+        use_all_cores(polls)
+        .withColumn("sent", read_object(body, BODY_FIELDS.format(text="string"))["items"])
+        .withColumns({"items": F.transform(sent, _typed_item), "doubtful": ~complete.eqNullSafe(True)})
+        .withColumn("examined", F.when(doubtful, read_variant(body, f"struct<{BODY_FIELDS.format(text='variant')}>")))
+        .withColumn("fault", F.when(doubtful, _fault(F.col("examined"))))
         # Unlike a plain column, a generated one keeps later filters from repeating the parse below it.
         .withColumn("verdict", F.explode(F.array(verdict)))
         .select(
             "poll_id",
             "listener_id",
             "fetched_at",
-            F.when(~accepted, F.col("body")).alias("body"),
+            F.when(~accepted, body).alias("body"),
             "verdict",
-            F.when(sent.isNotNull() & (F.col("verdict") != "bad_shape"), F.size(sent)).alias("item_count"),
-            F.when(accepted, F.transform(sent, _typed_item)).alias("items"),
+            F.when(F.col("verdict") != "bad_shape", item_count).alias("item_count"),
+            F.when(accepted, items).alias("items"),
         )
     )
 
@@ -83,45 +90,37 @@ def poll_items(judged: DataFrame) -> DataFrame:
     return judged.select("poll_id", "listener_id", "fetched_at", F.inline("items"))
 
 
-def _lacks_part(item: Column) -> Column:
-    return item["track"]["album"].isNull() | item["track"]["artists"].isNull()
-
-
-def _ids(item: Column) -> Column:
-    return F.concat(F.array(item["track"]["id"]), item["track"]["artists"]["id"])
-
-
-def _required_texts(item: Column) -> Column:
-    track = item["track"]
-    return F.concat(F.array(item["played_at"], track["name"]), track["artists"]["name"], _ids(item))
+def _fault(document: Column) -> Column:
+    """The verdict for a body whose required texts are variants, or null if its form and types are right."""
+    items = document["items"]
+    lacks_part = F.exists(items["track"], lambda track: track["album"].isNull() | track["artists"].isNull())
+    texts = _required_texts(items)
+    return (
+        F.when(document.isNull(), "bad_json")
+        .when(items.isNull() | lacks_part, "bad_shape")
+        .when(F.exists(texts, is_missing), "null_field")
+        .when(~F.forall(texts, is_string), "bad_value")
+    )
 
 
-def _lacks_field(item: Column) -> Column:
-    return F.exists(_required_texts(item), is_missing)
+def _ids(items: Column) -> Column:
+    tracks = items["track"]
+    return F.concat(tracks["id"], F.flatten(tracks["artists"])["id"])
 
 
-def _has_bad_value(item: Column) -> Column:
-    duration = item["track"]["duration_ms"]
-    sound_duration = is_missing(duration) | (is_integer(duration) & as_type(duration, "int").isNotNull())
-    return (
-        ~F.forall(_required_texts(item), is_string)
-        | F.exists(_ids(item), lambda value: F.length(as_text(value)) > MAX_ID_LENGTH)
-        | ~sound_duration
-        | parse_instant(as_text(item["played_at"])).isNull()
-    )
+def _required_texts(items: Column) -> Column:
+    tracks = items["track"]
+    return F.concat(items["played_at"], tracks["name"], F.flatten(tracks["artists"])["name"], _ids(items))
 
 
 def _typed_item(item: Column, index: Column) -> Column:
-    def typed_artist(artist: Column) -> Column:
-        return F.struct(as_text(artist["id"]).alias("artist_id"), as_text(artist["name"]).alias("artist_name"))
-
     track = item["track"]
     return F.struct(
         (index + 1).alias("item_no"),
-        as_type(item["played_at"], "timestamp").alias("played_at"),
-        as_text(track["id"]).alias("track_id"),
-        as_text(track["name"]).alias("track_name"),
+        parse_instant(item["played_at"]).alias("played_at"),
+        track["id"].alias("track_id"),
+        track["name"].alias("track_name"),
         track["album"]["name"].alias("album_name"),
-        as_type(track["duration_ms"], "int").alias("duration_ms"),
-        F.transform(track["artists"], typed_artist).alias("artists"),
+        track["duration_ms"].alias("duration_ms"),
+        track["artists"].cast("array<struct<artist_id: string, artist_name: string>>").alias("artists"),
     )

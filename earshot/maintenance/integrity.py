@@ -1,5 +1,6 @@
 """The warehouse's constraints, as an audit of stored rows and as a gate for bulk appends."""
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from earshot.operators.joins import stack
 from earshot.schema import ARTISTS, GENRES, ID_COLUMNS, LEGACY, MAX_ID_LENGTH, PLAYS, STAR, TRACKS
 from earshot.sources.warehouse import Batch, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class KeyClashError(ValueError):
     """An append was refused. ``clashes`` lists the ``table_name`` and key of every row stored already."""
@@ -62,16 +65,24 @@ def validate(warehouse: Warehouse, batch: Batch) -> None:
     enforce([*_key_checks(batch), *_value_checks(warehouse, batch)])
 
 
-def append_strictly(warehouse: Warehouse, batch: Batch) -> Batch:
+def append_strictly(warehouse: Warehouse, batch: Batch, allow_copies: bool = False) -> Batch:
     """Append complete rows, all or none, and return them as they were written.
 
     Foreign keys are not checked, since tables that were exported one by one need not resolve them.
+    With ``allow_copies``, rows that are repeated exactly are appended as they are, with a warning.
 
     Raises:
         ConstraintError: A required value is null, or a primary key occurs twice in the batch.
         KeyClashError: A primary key is stored already.
     """
-    enforce(_key_checks(batch))
+    try:
+        enforce(_key_checks(batch))
+    except ConstraintError as error:
+        if not allow_copies:
+            raise
+        faulty = {violation.table_name for violation in error.violations}
+        enforce(_key_checks({table: rows.distinct() for table, rows in batch.items() if table.name in faulty}))
+        log.warning("Appending exact copies of rows: %s", error)
     clashes = materialize(
         stack(
             rows.join(warehouse.read(table), list(table.key), "left_semi").select(

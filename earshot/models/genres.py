@@ -28,7 +28,7 @@ def predict_genres(
         ).select("witness", "artist_id", "weight")
     )
     # Every tagged artist also carries the null genre, whose totals are the denominators of all shares.
-    labels = stack([known_genres, known_genres.select("artist_id").distinct()])
+    labels = stack([known_genres.distinct(), known_genres.select("artist_id").distinct()])
     shares = (
         spread_join(links, labels, "artist_id")
         .groupBy("witness", "genre_id")

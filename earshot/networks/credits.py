@@ -127,7 +127,7 @@ def spread_genres(artists: DataFrame, credits: DataFrame, artist_genres: DataFra
     outside = materialize(outside_neighbours(shared, waiting))
 
     waves = []
-    voters = artist_genres
+    voters = artist_genres.distinct()
     for wave_no in count(1):
         polled = materialize(waiting.join(_elect(waiting, voters, shared, outside), "artist_id", "left"))
         voters = polled.dropna(subset="genre_id").drop("home_id")

@@ -28,7 +28,7 @@ def collaborations(credits: DataFrame, artists: DataFrame, fact: DataFrame) -> D
 
 def genre_rules(artist_genres: DataFrame, genres: DataFrame, min_artists: int = 2) -> DataFrame:
     """Association rules between genres that at least ``min_artists`` artists share, in both directions."""
-    links = known_genre_links(artist_genres, genres)
+    links = known_genre_links(artist_genres, genres).distinct()
     tagged_artists = links.agg(F.count_distinct("artist_id")).scalar()
     sizes = links.groupBy("genre_id").count().join(genres, "genre_id")
     together = (

@@ -1,6 +1,6 @@
 WITH held AS (
   SELECT artist_id, regexp_replace(artist_name, ${outer_white_space}, '', 'g') AS lookup_name,
-         list(genre_name) AS old_genres
+         list(DISTINCT genre_name) AS old_genres
   FROM dim_artists JOIN bridge_artist_genres USING (artist_id) JOIN dim_genres USING (genre_id)
   GROUP BY ALL
 ),

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache of 100 holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.execution import map_together
 from earshot.operators.joins import stack
-from earshot.operators.keys import absent_from, with_ids
+from earshot.operators.keys import with_ids
 from earshot.schema import STAR, Table
 from earshot.sources import files, parquet
 from earshot.sources.parquet import Period, table_path
@@ -17,6 +17,8 @@ Batch = dict[Table, DataFrame]
 
 LOAD_PREFIX = "load_no="
 ID_MARK_PREFIX = "_highest_id_"
+# This many play keys take about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,21 +85,31 @@ class Warehouse:
             raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
         return self.append(batch)
 
-    def insert_absent(self, batch: Batch) -> Batch:
+    def insert_absent(self, batch: Batch, most_plays: int | None = None) -> Batch:
         """Insert the rows that are not stored yet, and return them as they were written.
 
         The batch must hold one row per identity and leave generated ids out. Stored rows always win,
         so repeating an insert, whether it finished or not, adds only what is still missing.
+
+        ``most_plays`` is a bound on the batch's plays, if the caller has counted them. The keys of a
+        small batch are broadcast to the scan of stored plays, which then need no shuffle.
         """
-        return self.append(map_together(self.spark, lambda table: self._new_rows(table, batch[table]), batch))
+        is_small = most_plays is not None and most_plays <= MAX_BROADCAST_KEYS
+        return self.append(map_together(self.spark, lambda table: self._new_rows(table, batch[table], is_small), batch))
 
     def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Fill the table's generated id with values above all stored ones."""
         return with_ids(rows, table.generated_id, identity, above=self._highest_id(table))
 
-    def _new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        absent = absent_from(rows, self.read(table, parquet.period_of(table, rows)), table.identity)
-        return self.with_fresh_ids(table, absent, table.identity) if table.generated_id else absent
+    def _new_rows(self, table: Table, rows: DataFrame, is_small: bool) -> DataFrame:
+        identity = list(table.identity)
+        stored = self.read(table, parquet.period_of(table, rows)).select(identity)
+        if table.time_column:
+            nearby = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi") if is_small else stored
+            # Unlike a dimension's key, that of a play was never enforced and may be stored any number of times.
+            stored = nearby.distinct()
+        absent = rows.join(stored, identity, "left_anti")
+        return self.with_fresh_ids(table, absent, identity) if table.generated_id else absent
 
     def _highest_id(self, table: Table) -> int:
         """Find the highest stored id, leaving a mark so that the next search reads only later appends."""
