@@ -10,6 +10,7 @@ from earshot.execution import materialize
 from earshot.functions.durations import seconds_to_ms
 from earshot.legacy.migrate import NEEDED_COLUMNS
 from earshot.operators.constraints import (
+    ConstraintError,
     check_foreign_key,
     check_rows,
     check_unique,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.functions.text import fold
 from earshot.operators.joins import spread_join
+from earshot.operators.keys import set_fingerprint
 from earshot.operators.sequences import number_runs, slot_of, slot_spans, whole_run
 
 MAX_LENGTH_GAP_MS = 2_000
@@ -35,7 +36,6 @@ def duplicate_recordings(tracks: DataFrame, credits: DataFrame, artists: DataFra
 
 
 def _casts(credits: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each track's set of artist names as a 128-bit fingerprint, which is as small for a choir as for a duo."""
+    """Each track's set of artist names as a fingerprint, which is as small for a choir as for a duo."""
     named = spread_join(credits, artists.select("artist_id", fold("artist_name").alias("name")), "artist_id")
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "name")) for seed in (1, 2))
-    return named.select("track_id", "name").distinct().groupBy("track_id").agg(F.struct(*halves).alias("cast"))
+    return named.select("track_id", "name").distinct().groupBy("track_id").agg(set_fingerprint("name").alias("cast"))

@@ -33,7 +33,8 @@ def taste_clusters(profiles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries"))
         .select("listener_id", _sparse_vector(last_axis + 1, F.col("entries.axis"), F.col("entries.share")))
     )
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_no").fit(points)
+    # The block solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_no").fit(points)
     return _distances(shares, model.transform(points).select("listener_id", "cluster_no"))
 
 

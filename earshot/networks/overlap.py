@@ -1,14 +1,12 @@
-"""Exact overlaps between artists, genres and listeners."""
+"""Which artists are credited together, and which genres are carried together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.execution import materialize
 from earshot.functions.text import strip
 from earshot.operators.joins import spread_join
-from earshot.operators.pairs import tiled_pairs
-from earshot.operators.ranking import top_per_group, with_position
-from earshot.star import count_by_track, distinct_plays, known_genre_links, listener_artist_plays
+from earshot.operators.pairs import both_ways, tiled_pairs
+from earshot.star import count_by_track, distinct_plays, known_genre_links
 
 
 def collaborations(credits: DataFrame, artists: DataFrame, fact: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def genre_rules(artist_genres: DataFrame, genres: DataFrame, min_artists: int =
         .groupBy(F.col("a.genre_id").alias("a"), F.col("b.genre_id").alias("b"))
         .agg(F.count("*").alias("artists"))
         .where(F.col("artists") >= min_artists)
-        .select(_both_ways("genre_id", "other_id"), "artists")
+        .select(both_ways("genre_id", "other_id"), "artists")
     )
     sized = spread_join(together, sizes, "genre_id")
     confidence = F.col("artists") / F.col("count")
@@ -47,105 +45,3 @@ def genre_rules(artist_genres: DataFrame, genres: DataFrame, min_artists: int =
         confidence.alias("confidence"),
         (confidence * tagged_artists / F.col("other_count")).alias("lift"),
     )
-
-
-def similar_artists(fact: DataFrame, credits: DataFrame, k: int = 5, plays_to_be_fan: int = 3) -> DataFrame:
-    """For each artist, the ``k`` others whose fans overlap most by cosine, given two shared fans or more."""
-    heard = listener_artist_plays(fact, credits)
-    fans = materialize(heard.where(F.col("plays") >= plays_to_be_fan).drop("plays"))
-    similarity = F.round(F.col("shared_fans") / F.sqrt("fan_product"), 6)
-    scored = _shared_fans(fans).select(
-        _both_ways("artist_id", "similar_artist_id"), "shared_fans", similarity.alias("similarity")
-    )
-    closest = top_per_group(scored, ["artist_id"], [F.desc("similarity"), "similar_artist_id"], k)
-    return closest.select("artist_id", "rank_no", "similar_artist_id", "shared_fans", "similarity")
-
-
-def _shared_fans(fans: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` with at least two ``shared_fans``, and the product of their fan counts.
-
-    Each artist's broadest fan is held back while pairs are formed, so a listener who follows
-    everything forms none. No pair is lost, since the narrower of two shared fans is held back for
-    neither artist. Only the narrower of a pair's two held-back fans can be shared, and is looked up.
-    """
-    breadth = fans.groupBy("listener_id").agg(F.count("*").alias("breadth"))
-    per_artist = (
-        spread_join(fans, breadth, "listener_id")
-        .groupBy("artist_id")
-        .agg(F.count("*").alias("fans"), F.max(F.struct("breadth", "listener_id")).alias("broadest"))
-    )
-    narrower = spread_join(fans, per_artist, "artist_id").where(F.col("listener_id") != F.col("broadest.listener_id"))
-
-    def held_back(by: str, other: str) -> Column:
-        return F.struct(f"{by}.broadest.breadth", f"{by}.broadest.listener_id", f"{other}.artist_id")
-
-    open_question = F.least(held_back("a", "b"), held_back("b", "a"))
-    counted = (
-        tiled_pairs(narrower, "listener_id", "artist_id")
-        .groupBy(
-            F.col("a.artist_id").alias("a"),
-            F.col("b.artist_id").alias("b"),
-            (F.col("a.fans").cast("double") * F.col("b.fans")).alias("fan_product"),
-            open_question["listener_id"].alias("listener_id"),
-            open_question["artist_id"].alias("artist_id"),
-        )
-        .count()
-    )
-    return (
-        spread_join(counted, fans.withColumn("found", F.lit(1)), ["listener_id", "artist_id"], "left")
-        .select("a", "b", "fan_product", (F.col("count") + F.coalesce("found", F.lit(0))).alias("shared_fans"))
-        .where(F.col("shared_fans") >= 2)
-    )
-
-
-def similar_listeners(fact: DataFrame, credits: DataFrame, threshold: float = 0.5, min_artists: int = 20) -> DataFrame:
-    """All pairs of listeners whose sets of heard artists have a Jaccard similarity of ``threshold`` or more.
-
-    This is a prefix filter (Xiao et al., WWW 2008), so no pair is missed. With each set sorted from rare
-    to popular, similar sets must meet among their rarest artists; popular artists thus pair nobody.
-    """
-    tracks_heard = fact.select("listener_id", "track_id").distinct()
-    heard = materialize(spread_join(tracks_heard, credits, "track_id").select("listener_id", "artist_id").distinct())
-    sizes = heard.groupBy("listener_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
-    # Coarse classes of popularity order the artists well enough and keep the bands per listener few.
-    rarity = heard.groupBy("artist_id").agg((-F.floor(F.log2(F.count("*")))).alias("rarity"))
-    members = materialize(spread_join(spread_join(heard, sizes, "listener_id"), rarity, "artist_id"))
-
-    def reaches_threshold(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return shared / (size_a + size_b - shared) >= threshold
-
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = (
-        with_position(members, "listener_id", "rarity", "artist_id")
-        .select("artist_id", "listener_id", "size", (size - F.col("position")).alias("remaining"))
-        .where(reaches_threshold(remaining, size, remaining))
-    )
-    # Beyond the last artist that two prefixes share, the sets can share at most the shorter remainder.
-    most_shared = F.count("*") - 1 + F.min(F.least("a.remaining", "b.remaining"))
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared_artists")
-    candidates = (
-        tiled_pairs(prefixes, "artist_id", "listener_id")
-        .where(reaches_threshold(F.least("a.size", "b.size"), F.col("a.size"), F.col("b.size")))
-        .groupBy(
-            F.col("a.listener_id").alias("listener_a"),
-            F.col("b.listener_id").alias("listener_b"),
-            F.col("a.size").alias("size_a"),
-            F.col("b.size").alias("size_b"),
-        )
-        .agg(most_shared.alias("most_shared"))
-        .where(reaches_threshold(F.col("most_shared"), size_a, size_b))
-    )
-    heard_by_a = spread_join(candidates, heard.toDF("listener_a", "artist_id"), "listener_a")
-    return (
-        spread_join(heard_by_a, heard.toDF("listener_b", "artist_id"), ["listener_b", "artist_id"], "left_semi")
-        .groupBy("listener_a", "listener_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_artists"))
-        .select("listener_a", "listener_b", "shared_artists", (shared / (size_a + size_b - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _both_ways(first: str, second: str) -> Column:
-    """Generate the pair of columns ``a`` and ``b`` in both orders, under the given names."""
-    orders = (F.struct(F.col(x).alias(first), F.col(y).alias(second)) for x, y in (("a", "b"), ("b", "a")))
-    return F.inline(F.array(*orders))

@@ -1,4 +1,4 @@
-"""One row per key, keyed difference and generated ids."""
+"""One row per key, keyed difference, and keys made from sets or generated."""
 
 from collections.abc import Callable, Sequence
 
@@ -42,6 +42,11 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
+def set_fingerprint(member: str) -> Column:
+    """Aggregate distinct members to 128 bits that identify their set, so that no set has to be collected."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)))
+
+
 def with_ids(
     rows: DataFrame, name: str, identity: Sequence[str], above: int = 0, lanes: int = ID_LANES
 ) -> DataFrame:

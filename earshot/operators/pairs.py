@@ -1,6 +1,6 @@
 """A tiled self-join for the jobs whose result consists of pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
@@ -37,3 +37,9 @@ def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_
         .where(F.col("a")[member] < F.col("b")[member])
         .select(group, "a", "b")
     )
+
+
+def both_ways(first: str, second: str) -> Column:
+    """Generate the columns ``a`` and ``b`` in both orders, under the given names."""
+    orders = (F.struct(F.col(x).alias(first), F.col(y).alias(second)) for x, y in (("a", "b"), ("b", "a")))
+    return F.inline(F.array(*orders))

@@ -1,4 +1,4 @@
-"""Queries that read, judge and load the polls of the history service."""
+"""Queries that read, validate and load the polls of the history service."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.networks import credits, overlap, scenes
+from earshot.networks import credits, overlap, scenes, similarity
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS
 from earshot.sources.parquet import read_tables
 
@@ -19,12 +19,12 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each artist the five whose fans overlap most with its own."""
-    return overlap.similar_artists(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    return similarity.similar_artists(*read_tables(spark, data_dir, PLAYS, CREDITS))
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of listeners who share at least half of the artists that either has heard."""
-    return overlap.similar_listeners(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    return similarity.similar_listeners(*read_tables(spark, data_dir, PLAYS, CREDITS))
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:

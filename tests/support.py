@@ -1,12 +1,78 @@
-"""Running SQL over a folder of tables, and comparing results."""
+"""Building small tables, running SQL over a folder of tables, and comparing results."""
 
+import json
 import math
-from datetime import datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot.schema import LEGACY, LISTENERS, POLLS, STAR, TAG_RESPONSES, Table
+from earshot.sources import parquet
+
+EXPORTED_TABLES = (POLLS, TAG_RESPONSES, LISTENERS, LEGACY, *STAR)
+ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+
+
+def at(text: str) -> datetime:
+    """The instant of a UTC wall-clock time."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def item(played_at="2024-03-01T10:00:00Z", artists=(("a1", "Ana"),), album="One", **track) -> dict:
+    """One item of a poll; keywords replace fields of its track."""
+    credited = [{"id": artist_id, "name": name} for artist_id, name in artists]
+    usual = {"id": "t1", "name": "Alpha", "duration_ms": 200_500, "album": {"name": album}, "artists": credited}
+    return {"played_at": played_at, "track": usual | track}
+
+
+def poll_body(*items) -> str:
+    """The history service's response with these items."""
+    return json.dumps({"items": list(items), "limit": 50})
+
+
+def tag_body(*names) -> str:
+    """The tag service's response with these tags."""
+    return json.dumps({"artist": {"tags": {"tag": [{"name": name} for name in names]}}})
+
+
+def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
+    """A frame with the table's columns."""
+    return spark.createDataFrame(_arrow_table(table, rows))
+
+
+def write_export(folder: Path, rows: dict[Table, list[tuple]]) -> str:
+    """Write an export in which the tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for table in EXPORTED_TABLES:
+        pq.write_table(_arrow_table(table, rows.get(table, [])), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def stop_before_writing(table_name: str) -> Iterator[None]:
+    """Make any job fail with ``InterruptedError`` when it is about to write to this table."""
+    write = parquet.write
+
+    def write_or_stop(table: Table, rows: DataFrame, folder: str) -> None:
+        if table.name == table_name:
+            raise InterruptedError(f"Stopped before {table_name}.")
+        write(table, rows, folder)
+
+    with patch.object(parquet, "write", write_or_stop):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -38,6 +104,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows
 
 
+def _arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
+    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
