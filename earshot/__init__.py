@@ -1,6 +1,7 @@
 """Earshot: a warehouse of music listening history on Spark."""
 
 from earshot.session import build_session
+from earshot.sources.tables import Tables
 from earshot.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "build_session"]
+__all__ = ["Tables", "Warehouse", "build_session"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import plans
 from earshot.genres.enrich import enrich_artists
 from earshot.history.daily_totals import DailyTotals
+from earshot.history.recent import RecentPlayTimes
 from earshot.legacy.migrate import migrate
 from earshot.maintenance.integrity import append_strictly
 from earshot.schema import LEGACY, STAR, TAG_RESPONSES, Table
@@ -51,6 +52,7 @@ def _migrate(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load the polls that landed since the last run, and enrich the artists without a genre."""
     job = IngestStream(_warehouse(options), _lookup(options))
+    RecentPlayTimes(job.warehouse).refresh()
     polls = PollFolder(_session(), options.polls).stream(options.max_batch_bytes)
     job.start(polls, options.every).awaitTermination()
 

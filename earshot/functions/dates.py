@@ -44,7 +44,7 @@ def utc_hour(instant: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 
-def floor_to_hours(instant: Column | str, hours: int) -> Column:
+def floor_to_hours(instant: Column | str, hours: Column | int) -> Column:
     """The start of the block of ``hours`` that holds an instant, counted from midnight UTC."""
     seconds = F.unix_seconds(instant)
     return F.timestamp_seconds(seconds - F.pmod(seconds, hours * SECONDS_PER_HOUR))

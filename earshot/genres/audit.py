@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import utc_month
-from earshot.genres.enrich import NO_RESPONSE, with_lookup_name
+from earshot.genres.enrich import NO_RESPONSE, pending_artists, with_lookup_name
 from earshot.genres.responses import ENRICHED, usable_responses, with_genres
 from earshot.operators.joins import spread_join
 from earshot.operators.keys import last_per_key
 from earshot.sources.tag_service import RESPONSE_ORDER
-from earshot.star import count_by_track, distinct_plays
+from earshot.star import count_by_track
 
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
@@ -69,22 +69,16 @@ def stale_genres(artists: DataFrame, artist_genres: DataFrame, genres: DataFrame
     )
 
 
-def genre_coverage(fact: DataFrame, credits: DataFrame, artist_genres: DataFrame) -> DataFrame:
+def genre_coverage(plays: DataFrame, credits: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Per month: the share of plays that reach a genre, and at which link the others drop out."""
-    tagged = artist_genres.select("artist_id").distinct().withColumn("tagged", F.lit(True))
-    credited_tracks = (
-        spread_join(credits, tagged, "artist_id", "left")
-        .groupBy("track_id")
-        .agg((F.count("tagged") > 0).alias("has_genre"))
-    )
-    counts = count_by_track(distinct_plays(fact), utc_month("played_at").alias("month_start"))
+    counts = count_by_track(plays, utc_month("played_at").alias("month_start"))
 
     def plays_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("plays")).otherwise(0))
 
     has_track, has_genre = F.col("track_id").isNotNull(), F.col("has_genre")
     return (
-        counts.join(credited_tracks, "track_id", "left")
+        counts.join(_credited_tracks(credits, artist_genres), "track_id", "left")
         .groupBy("month_start")
         .agg(
             F.sum("plays").alias("plays"),
@@ -97,5 +91,27 @@ def genre_coverage(fact: DataFrame, credits: DataFrame, artist_genres: DataFrame
     )
 
 
+def lookup_priorities(plays: DataFrame, credits: DataFrame, artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Each pending artist with its ``plays``, and with the ``plays_without_genre`` that tagging it would uncover."""
+    counts = count_by_track(plays).join(_credited_tracks(credits, artist_genres), "track_id")
+    uncovered = F.when(~F.col("has_genre"), F.col("plays"))
+    per_artist = (
+        spread_join(credits, counts, "track_id")
+        .groupBy("artist_id")
+        .agg(F.sum("plays").alias("plays"), F.sum(uncovered).alias("plays_without_genre"))
+    )
+    pending = pending_artists(artists, artist_genres).drop("artist_name")
+    return pending.join(per_artist, "artist_id", "left").fillna(0)
+
+
+def _credited_tracks(credits: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    tagged = artist_genres.select("artist_id").distinct().withColumn("tagged", F.lit(True))
+    return (
+        spread_join(credits, tagged, "artist_id", "left")
+        .groupBy("track_id")
+        .agg((F.count("tagged") > 0).alias("has_genre"))
+    )
+
+
 def _sorted_set(values: Column) -> Column:
     return F.sort_array(F.array_distinct(values))

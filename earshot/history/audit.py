@@ -67,6 +67,25 @@ def poll_gaps(judged: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def schedule_losses(plays: DataFrame, intervals: Sequence[int] = (1, 2, 3, 6, 12, 24)) -> DataFrame:
+    """For each polling interval in hours: the plays that would not fit into a poll, and how many listeners lose any."""
+    surplus = F.greatest(F.col("plays") - POLL_LIMIT, F.lit(0))
+    return (
+        plays.groupBy("listener_id", floor_to_hours("played_at", 1).alias("hour_start"))
+        .count()
+        .withColumn("interval_hours", F.explode(F.lit(list(intervals))))
+        .groupBy("interval_hours", "listener_id", floor_to_hours("hour_start", F.col("interval_hours")))
+        .agg(F.sum("count").alias("plays"))
+        .groupBy("interval_hours")
+        .agg(
+            F.count_if(surplus > 0).alias("overflowing_polls"),
+            F.count_distinct(F.when(surplus > 0, F.col("listener_id"))).alias("listeners_affected"),
+            F.sum(surplus).alias("lost_plays"),
+            (F.sum(surplus) / F.sum("plays")).alias("lost_share"),
+        )
+    )
+
+
 def metadata_drift(judged: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Polled names, albums and lengths that differ from the stored ones, which a load never replaces."""
 

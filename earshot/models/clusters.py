@@ -40,7 +40,8 @@ def taste_clusters(profiles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Build MLlib's sparse vector from its JSON form, the one way to do so without leaving the JVM."""
-    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
     as_json = F.to_json(F.struct(vector.alias("features")))
     return F.from_json(as_json, StructType().add("features", VectorUDT()))["features"].alias("features")
 

@@ -16,21 +16,24 @@ from earshot.reports.habits import with_next_track
 OWN_CONTEXT = 0.5
 
 
-def track_vectors(fact: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
+def track_vectors(plays: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
     """Each played track with a unit ``embedding``; the dot product of two is their similarity."""
-    contexts = materialize(_contexts(fact))
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    norm = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS norm"
-
-    vectors = contexts.selectExpr("*", *(f"xxhash64(context_id, '{axis}') / 9.3e18 AS {axis}" for axis in axes), "1 AS norm")
+    contexts = materialize(_contexts(plays))
+    # A column per axis keeps the sums in generated code, which the functions on arrays are not.
+    axes = [f"x{number}" for number in range(dimensions)]
+    sums = [F.expr(f"float(sum({axis} * weight / norm)) AS {axis}") for axis in axes]
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+
+    random_start = (f"xxhash64(context_id, '{axis}') / power(2, 63) AS {axis}" for axis in axes)
+    pulls = contexts.selectExpr("*", *random_start, "1 AS norm")
     for _ in range(passes):
-        sums = (F.expr(f"float(sum({axis} * weight / norm)) AS {axis}") for axis in axes)
-        placed = materialize(vectors.groupBy("track_id").agg(*sums).selectExpr("*", norm))
-        vectors = spread_join(contexts, placed.withColumnRenamed("track_id", "context_id"), "context_id")
-    return placed.selectExpr("track_id", f"array({', '.join(f'float({axis} / norm)' for axis in axes)}) AS embedding")
+        placed = materialize(pulls.groupBy("track_id").agg(*sums).selectExpr("*", f"sqrt({squares}) AS norm"))
+        pulls = spread_join(contexts, placed.withColumnRenamed("track_id", "context_id"), "context_id")
+    unit_vector = ", ".join(f"float({axis} / norm)" for axis in axes)
+    return placed.selectExpr("track_id", f"array({unit_vector}) AS embedding")
 
 
-def _contexts(fact: DataFrame) -> DataFrame:
+def _contexts(plays: DataFrame) -> DataFrame:
     """The ``weight`` of each ``context_id`` for each track. Hits are everyone's context and are discounted."""
 
     def context(track: str, neighbour: str, amount: float) -> Column:
@@ -41,7 +44,8 @@ def _contexts(fact: DataFrame) -> DataFrame:
         context("track_id", "next_track_id", 1.0),
         context("next_track_id", "track_id", 1.0),
     )
-    counts = with_next_track(fact).select(F.inline(seen)).dropna().groupBy("track_id", "context_id").agg(F.sum("n").alias("n"))
+    meetings = with_next_track(plays).select(F.inline(seen)).dropna()
+    counts = meetings.groupBy("track_id", "context_id").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("context_id").agg(F.sum("n").alias("total"))
     weight = F.col("n") / F.sqrt("total")
     return spread_join(counts, totals, "context_id").select("track_id", "context_id", weight.alias("weight"))

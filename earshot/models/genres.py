@@ -10,9 +10,7 @@ from earshot.operators.joins import spread_join, stack
 HOLDOUT_FOLDS = 5
 
 
-def predict_genres(
-    artist_ids: DataFrame, known_genres: DataFrame, credits: DataFrame, fact: DataFrame
-) -> DataFrame:
+def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: DataFrame, plays: DataFrame) -> DataFrame:
     """Add a ``genre_id`` and a ``confidence`` from 0 to 1 to each artist, learning from ``known_genres``.
 
     Each listener and each track is a witness, and knows which share of its tagged artists has each
@@ -22,18 +20,19 @@ def predict_genres(
     links = materialize(
         stack(
             [
-                listening_links(fact, credits).withColumn("witness", F.concat(F.lit("listener "), "listener_id")),
+                listening_links(plays, credits).withColumn("witness", F.concat(F.lit("listener "), "listener_id")),
                 credits.withColumns({"witness": F.concat(F.lit("track "), "track_id"), "weight": F.lit(1.0)}),
             ]
         ).select("witness", "artist_id", "weight")
     )
     # Every tagged artist also carries the null genre, whose totals are the denominators of all shares.
     labels = stack([known_genres.distinct(), known_genres.select("artist_id").distinct()])
+    all_seen = F.max("seen").over(Window.partitionBy("witness"))
     shares = (
         spread_join(links, labels, "artist_id")
         .groupBy("witness", "genre_id")
         .agg(F.sum("weight").alias("seen"))
-        .select("witness", "genre_id", (F.col("seen") / F.max("seen").over(Window.partitionBy("witness"))).alias("share"))
+        .select("witness", "genre_id", (F.col("seen") / all_seen).alias("share"))
     )
     strongest_first = F.struct(-F.round("support", 9), "genre_id", "support")
     verdicts = (
@@ -51,7 +50,9 @@ def predict_genres(
     )
 
 
-def predict_with_holdout(artists: DataFrame, artist_genres: DataFrame, credits: DataFrame, fact: DataFrame) -> DataFrame:
+def predict_with_holdout(
+    artists: DataFrame, artist_genres: DataFrame, credits: DataFrame, plays: DataFrame
+) -> DataFrame:
     """Predict for the untagged artists and for a fifth of the tagged ones, whose genres are kept from the model.
 
     Comparing the ``held_out`` rows with their stored genres shows how far the others can be trusted.
@@ -64,4 +65,4 @@ def predict_with_holdout(artists: DataFrame, artist_genres: DataFrame, credits:
         .select("artist_id", F.isnotnull("tagged").alias("held_out"))
         .where(~F.col("held_out") | in_test_fold)
     )
-    return predict_genres(wanted, training, credits, fact)
+    return predict_genres(wanted, training, credits, plays)

@@ -13,7 +13,7 @@ SCENE_PASSES = 3
 OVERALL_CHART = "overall"
 
 
-def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataFrame:
+def recommend_artists(plays: DataFrame, credits: DataFrame, k: int = 10) -> DataFrame:
     """Each listener's ``k`` best unheard artists.
 
     An artist's ``score`` is the number of listeners in the same scene who hear it, plus a fraction
@@ -21,7 +21,7 @@ def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataF
     artist is scored for every listener: someone who has heard ``n`` artists finds them within the
     first ``n + k`` places of their scene's chart and of the overall one.
     """
-    links = materialize(listening_links(fact, credits))
+    links = materialize(listening_links(plays, credits))
     scenes = find_scenes(links, SCENE_PASSES).listeners
     members = scenes.select("listener_id", F.col("scene").cast("string").alias("chart"))
 

@@ -27,8 +27,8 @@ def shared_credits(artists: DataFrame, credits: DataFrame) -> DataFrame:
 
 def home_tracks(shared: DataFrame) -> DataFrame:
     """Each artist's track with the largest cast, as ``home_id`` and ``home_size``."""
-    largest = F.max(F.struct("cast_size", "track_id"))
-    return shared.groupBy("artist_id").agg(largest["track_id"].alias("home_id"), largest["cast_size"].alias("home_size"))
+    largest = F.max(F.struct(F.col("cast_size").alias("home_size"), F.col("track_id").alias("home_id")))
+    return shared.groupBy("artist_id").agg(largest.alias("home")).select("artist_id", "home.*")
 
 
 def outside_neighbours(shared: DataFrame, homes: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from earshot.functions.text import strip
 from earshot.operators.joins import spread_join
 from earshot.operators.pairs import both_ways, tiled_pairs
-from earshot.star import count_by_track, distinct_plays, known_genre_links
+from earshot.star import count_by_track, known_genre_links
 
 
-def collaborations(credits: DataFrame, artists: DataFrame, fact: DataFrame) -> DataFrame:
+def collaborations(credits: DataFrame, artists: DataFrame, plays: DataFrame) -> DataFrame:
     """Each pair of artists credited together, with their shared tracks and the plays of those.
 
     Pairs with the same name are one artist under two ids and are left out.
     """
     named = spread_join(credits, artists.select("artist_id", strip("artist_name").alias("name")), "artist_id")
-    played = spread_join(named, count_by_track(distinct_plays(fact)), "track_id", "left")
+    played = spread_join(named, count_by_track(plays), "track_id", "left")
     return (
         tiled_pairs(played, "track_id", "artist_id")
         .where(F.col("a.name") != F.col("b.name"))

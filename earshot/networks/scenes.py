@@ -21,9 +21,9 @@ class Scenes(NamedTuple):
     listeners: DataFrame
 
 
-def listening_links(fact: DataFrame, credits: DataFrame) -> DataFrame:
+def listening_links(plays: DataFrame, credits: DataFrame) -> DataFrame:
     """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule."""
-    return listener_artist_plays(fact, credits).select("listener_id", "artist_id", F.log1p("plays").alias("weight"))
+    return listener_artist_plays(plays, credits).select("listener_id", "artist_id", F.log1p("plays").alias("weight"))
 
 
 def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:
@@ -32,7 +32,7 @@ def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:
     ``links`` is read twice per pass and should be materialized.
     """
     total = links.agg(F.sum("weight")).first()[0] or 1.0
-    artists = links.groupBy("artist_id").agg(F.sum("weight").alias("weight")).withColumn("scene", F.xxhash64("artist_id"))
+    artists = links.groupBy("artist_id").agg(F.sum("weight").alias("weight"), F.xxhash64("artist_id").alias("scene"))
     listeners = materialize(_choose_scenes(links, "listener_id", artists, "artist_id", total))
     for _ in range(passes - 1):
         artists = materialize(_choose_scenes(links, "artist_id", listeners, "listener_id", total))
@@ -59,13 +59,13 @@ def _choose_scenes(links: DataFrame, chooser: str, others: DataFrame, other: str
     )
 
 
-def artist_communities(fact: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
+def artist_communities(plays: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
     """Every artist with its community, which is named after its most heard member.
 
     ``affinity`` is the share of an artist's listening that comes from its community's listeners. An
     artist that nobody has played is a community of its own, with an affinity of 0.
     """
-    placed = find_scenes(materialize(listening_links(fact, known_credits(credits, artists)))).artists
+    placed = find_scenes(materialize(listening_links(plays, known_credits(credits, artists)))).artists
     members = materialize(placed.join(artists, "artist_id"))
     leader = F.min(F.struct(-F.round("weight", 9), "artist_id", "artist_name"))
     communities = members.groupBy("scene").agg(leader.alias("leader"), F.count("*").alias("size"))

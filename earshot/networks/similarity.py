@@ -14,13 +14,13 @@ PLAYS_TO_BE_FAN = 3
 MIN_SHARED_FANS = 2
 
 
-def similar_artists(fact: DataFrame, credits: DataFrame, k: int = 5, hub_breadth: int = TILE_SIDE) -> DataFrame:
+def similar_artists(plays: DataFrame, credits: DataFrame, k: int = 5, hub_breadth: int = TILE_SIDE) -> DataFrame:
     """For each artist, the ``k`` others whose fans overlap most by cosine, given two shared fans or more.
 
     Every listener counts in full. Only the work depends on ``hub_breadth``: a listener who follows more
     artists than that is a hub, and the artists of a hub are never paired with each other.
     """
-    heard = listener_artist_plays(fact, credits)
+    heard = listener_artist_plays(plays, credits)
     fans = materialize(heard.where(F.col("plays") >= PLAYS_TO_BE_FAN).drop("plays"))
     hubs = fans.groupBy("listener_id").agg((F.count("*") > hub_breadth).alias("is_hub")).where("is_hub")
     audiences = fans.groupBy("artist_id").agg(F.count("*").alias("fans"))

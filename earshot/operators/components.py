@@ -37,7 +37,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(F.lit(f"pass {seed}"), end).alias("draw"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["node"].alias("label"))

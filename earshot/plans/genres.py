@@ -8,14 +8,15 @@ from earshot.genres.enrich import TAG_ANSWERS, artist_outcomes, enrich_artists,
 from earshot.genres.responses import with_genres
 from earshot.operators.joins import spread_join, stack
 from earshot.plans.places import working_warehouse
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS, TAG_RESPONSES
-from earshot.sources.parquet import read_table, read_tables
+from earshot.schema import ARTIST_GENRES, GENRES
+from earshot.sources.tables import Tables
 from earshot.sources.tag_service import TagLookup, landed_lookup
 
 
 def artists_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artists that have no genre yet, with the name to look up."""
-    return pending_artists(*read_tables(spark, data_dir, ARTISTS, ARTIST_GENRES))
+    data = Tables(spark, data_dir)
+    return pending_artists(data.artists, data.artist_genres)
 
 
 def tag_lookup(
@@ -30,7 +31,7 @@ def tag_lookup(
 
 def parse_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each response of the tag service its status and its first five tags."""
-    parsed = with_genres(read_table(spark, data_dir, TAG_RESPONSES))
+    parsed = with_genres(Tables(spark, data_dir).tag_responses)
     return parsed.select("response_id", "lookup_name", "status", "genres").distinct()
 
 
@@ -44,7 +45,8 @@ def enrich_artist_genres(
 
     new_links = warehouse.added_after(ARTIST_GENRES, earlier_load)
     links = stack([earlier_links.withColumn("is_new", F.lit(False)), new_links.withColumn("is_new", F.lit(True))])
-    return spread_join(links, warehouse.read(GENRES), "genre_id").select("artist_id", "genre_id", "genre_name", "is_new")
+    named = spread_join(links, warehouse.read(GENRES), "genre_id")
+    return named.select("artist_id", "genre_id", "genre_name", "is_new")
 
 
 def enrichment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +57,26 @@ def enrichment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each pending artist how many runs it takes until a lookup succeeds or the responses run out."""
-    return audit.retry_history(artists_missing_genres(spark, data_dir), read_table(spark, data_dir, TAG_RESPONSES))
+    return audit.retry_history(artists_missing_genres(spark, data_dir), Tables(spark, data_dir).tag_responses)
 
 
 def genre_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how many plays reach a genre, and which missing link hides the rest."""
-    return audit.genre_coverage(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTIST_GENRES))
+    data = Tables(spark, data_dir)
+    return audit.genre_coverage(data.plays, data.credits, data.artist_genres)
+
+
+def enrichment_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each pending artist how many plays would gain a genre, so that manual tagging starts where it pays."""
+    data = Tables(spark, data_dir)
+    return audit.lookup_priorities(data.plays, data.credits, data.artists, data.artist_genres)
 
 
 def stale_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the artists whose stored genres differ from the tag service's newest usable answer."""
-    return audit.stale_genres(*read_tables(spark, data_dir, ARTISTS, ARTIST_GENRES, GENRES, TAG_RESPONSES))
+    data = Tables(spark, data_dir)
+    return audit.stale_genres(data.artists, data.artist_genres, data.genres, data.tag_responses)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> TagLookup:
-    return landed_lookup(read_table(spark, data_dir, TAG_RESPONSES))
+    return landed_lookup(Tables(spark, data_dir).tag_responses)

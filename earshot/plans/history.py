@@ -13,9 +13,9 @@ from earshot.history.polls import judge_polls, poll_items
 from earshot.operators.joins import stack
 from earshot.plans.places import working_warehouse
 from earshot.reports import inventory
-from earshot.schema import ARTISTS, CREDITS, LEGACY, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS
+from earshot.schema import ARTISTS, CREDITS, PLAYS, STAR, TRACKS
 from earshot.sources.landing import PollFolder
-from earshot.sources.parquet import period_of, read_table, read_tables
+from earshot.sources.tables import Tables
 from earshot.sources.tag_service import landed_lookup
 
 RELATION_NAMES = {ARTISTS: "artists", TRACKS: "tracks", CREDITS: "track_artist_links", PLAYS: "plays"}
@@ -23,9 +23,9 @@ RELATION_NAMES = {ARTISTS: "artists", TRACKS: "tracks", CREDITS: "track_artist_l
 
 def scheduled_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the landed polls into the star, enrich its artists, and count each table's rows before and after."""
+    data = Tables(spark, data_dir)
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    polls, responses = read_tables(spark, data_dir, POLLS, TAG_RESPONSES)
-    inserted = jobs.ingest(warehouse, polls, landed_lookup(responses))
+    inserted = jobs.ingest(warehouse, data.polls, landed_lookup(data.tag_responses))
 
     stored = {table: warehouse.read(table) for table in STAR}
     counts = inventory.row_counts(spark, STAR, rows_inserted=inserted, rows_after=stored)
@@ -35,13 +35,13 @@ def scheduled_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted polls into artists, tracks, credits and plays, stacked under ``relation_name``."""
-    relations = normalize(poll_items(judge_polls(read_table(spark, data_dir, POLLS))))
+    relations = normalize(poll_items(judge_polls(Tables(spark, data_dir).polls)))
     return _labelled("relation_name", {RELATION_NAMES[table]: rows for table, rows in relations.items()})
 
 
 def poll_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every poll its verdict, and quarantine the rejected ones."""
-    judged = judge_polls(read_table(spark, data_dir, POLLS))
+    judged = judge_polls(Tables(spark, data_dir).polls)
     verdicts = materialize(judged.drop("items"))
     quarantine_polls(working_warehouse(spark, warehouse_dir), verdicts)
     return verdicts.select("poll_id", "listener_id", "verdict", "item_count")
@@ -50,7 +50,7 @@ def poll_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def read_landed_polls(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the polls as JSON files and read them back as one row per item, setting broken polls aside."""
     landing = PollFolder(spark, scratch_folder(spark, "landing"))
-    landing.land(read_table(spark, data_dir, POLLS))
+    landing.land(Tables(spark, data_dir).polls)
     judged = materialize(judge_polls(landing.read()))
     quarantine_polls(working_warehouse(spark, warehouse_dir), judged)
     return poll_items(judged).select(
@@ -68,20 +68,20 @@ def read_landed_polls(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def load_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Insert what the star lacks of the landed polls, and describe the new plays from the stored tables."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    inserted = load_polls(warehouse, read_table(spark, data_dir, POLLS))
+    inserted = load_polls(warehouse, Tables(spark, data_dir).polls)
     return inventory.described_plays(warehouse, inserted[PLAYS]).drop("artist_ids")
 
 
 def load_plays_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every polled item to the fact table under a fresh id, known plays too, and return those rows."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    return load_polls(warehouse, read_table(spark, data_dir, POLLS), tables=[PLAYS], keep_repeats=True)[PLAYS]
+    return load_polls(warehouse, Tables(spark, data_dir).polls, tables=[PLAYS], keep_repeats=True)[PLAYS]
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: end a load after the dimensions, run it again, and stack the rows gained in all."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    polls = read_table(spark, data_dir, POLLS)
+    polls = Tables(spark, data_dir).polls
     loads_before = {table: warehouse.latest_load(table) for table in LOADED_TABLES}
     load_polls(warehouse, polls, tables=[ARTISTS, TRACKS])
     load_polls(warehouse, polls)
@@ -91,9 +91,9 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build a star from the legacy table, the polls and the tag responses alone, and report on each genre."""
+    data = Tables(spark, data_dir)
     warehouse = working_warehouse(spark, warehouse_dir)
-    legacy, polls, responses = read_tables(spark, data_dir, LEGACY, POLLS, TAG_RESPONSES)
-    jobs.rebuild(warehouse, legacy, polls, landed_lookup(responses))
+    jobs.rebuild(warehouse, data.legacy, data.polls, landed_lookup(data.tag_responses))
     return inventory.genre_reach(warehouse)
 
 
@@ -102,29 +102,34 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
     totals = DailyTotals(warehouse)
     totals.refresh()
-    load_polls(warehouse, read_table(spark, data_dir, POLLS), tables=[TRACKS, PLAYS])
+    load_polls(warehouse, Tables(spark, data_dir).polls, tables=[TRACKS, PLAYS])
     totals.refresh()
     return totals.read()
 
 
 def load_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each six-hourly run: polls received and rejected, and what was new or late in them."""
-    polls, tracks, artists = read_tables(spark, data_dir, POLLS, TRACKS, ARTISTS)
-    judged = materialize(judge_polls(polls).drop("body"))
-    fact = read_table(spark, data_dir, PLAYS, period_of(PLAYS, poll_items(judged)))
-    return audit.run_ledger(judged, fact, tracks, artists)
+    data = Tables(spark, data_dir)
+    judged = materialize(judge_polls(data.polls).drop("body"))
+    fact = data.fact_during(poll_items(judged))
+    return audit.run_ledger(judged, fact, data.tracks, data.artists)
 
 
 def poll_gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which plays may be lost because a poll hit the service's limit."""
-    polls, fact = read_tables(spark, data_dir, POLLS, PLAYS)
-    return audit.poll_gaps(judge_polls(polls), fact)
+    data = Tables(spark, data_dir)
+    return audit.poll_gaps(judge_polls(data.polls), data.fact)
+
+
+def poll_schedule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare polling intervals from one hour to one day by the stored plays that each would have lost."""
+    return audit.schedule_losses(Tables(spark, data_dir).plays)
 
 
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the polled artist names and track details that differ from the stored ones."""
-    polls, tracks, artists = read_tables(spark, data_dir, POLLS, TRACKS, ARTISTS)
-    return audit.metadata_drift(judge_polls(polls), tracks, artists)
+    data = Tables(spark, data_dir)
+    return audit.metadata_drift(judge_polls(data.polls), data.tracks, data.artists)
 
 
 def _labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:

@@ -8,26 +8,27 @@ from earshot.legacy.migrate import migrate, refused_rows, star_rows
 from earshot.maintenance.integrity import KeyClashError, append_strictly
 from earshot.plans.places import working_warehouse
 from earshot.reports import inventory
-from earshot.schema import CREDITS, LEGACY, PLAYS
-from earshot.sources.parquet import no_rows, period_of, read_table
+from earshot.schema import CREDITS, PLAYS
+from earshot.sources.parquet import no_rows
+from earshot.sources.tables import Tables
 
 
 def legacy_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the migration: list the legacy rows that it would quarantine, with their reasons."""
-    return refused_rows(read_table(spark, data_dir, LEGACY)).select("id", "listener_id", "reasons")
+    return refused_rows(Tables(spark, data_dir).legacy).select("id", "listener_id", "reasons")
 
 
 def migrate_legacy_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Migrate the legacy table into an empty star, and describe its plays from the written tables."""
     warehouse = working_warehouse(spark, warehouse_dir)
-    migrate(warehouse, read_table(spark, data_dir, LEGACY))
+    migrate(warehouse, Tables(spark, data_dir).legacy)
     return inventory.described_plays(warehouse, warehouse.read(PLAYS)).drop("artist_names")
 
 
 def migrate_into_live_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish the migration against the stored star, and count per table the rows offered, skipped and inserted."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    legacy = read_table(spark, data_dir, LEGACY)
+    legacy = Tables(spark, data_dir).legacy
     inserted = migrate(warehouse, legacy)
 
     offered = star_rows(legacy)
@@ -39,7 +40,7 @@ def migrate_into_live_star(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def strict_bulk_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the migrated tracks, artists and credits only if none is stored; return the keys that are."""
-    batch = star_rows(read_table(spark, data_dir, LEGACY))
+    batch = star_rows(Tables(spark, data_dir).legacy)
     del batch[PLAYS]
     try:
         append_strictly(working_warehouse(spark, warehouse_dir, base=data_dir), batch)
@@ -50,5 +51,5 @@ def strict_bulk_append(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per listener the legacy plays that are in the fact table, differ there or are still missing."""
-    legacy = read_table(spark, data_dir, LEGACY)
-    return migration_progress(legacy, read_table(spark, data_dir, PLAYS, period_of(PLAYS, legacy)))
+    data = Tables(spark, data_dir)
+    return migration_progress(data.legacy, data.fact_during(data.legacy))

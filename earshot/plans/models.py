@@ -5,31 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.models import clusters, embeddings, forecast, genres, recommend
 from earshot.models.holdout import PERIOD_DAYS, before_last_period
 from earshot.reports.listeners import taste_profiles
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS
-from earshot.sources.parquet import read_table, read_tables
+from earshot.sources.tables import Tables
 
 
 def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unheard artists to each listener, learning from all but the last four weeks."""
-    fact, credits = read_tables(spark, data_dir, PLAYS, CREDITS)
-    return recommend.recommend_artists(before_last_period(fact), credits)
+    data = Tables(spark, data_dir)
+    return recommend.recommend_artists(before_last_period(data.plays), data.credits)
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a genre from listeners and collaborators, for untagged artists and a held-out fifth of the rest."""
-    return genres.predict_with_holdout(*read_tables(spark, data_dir, ARTISTS, ARTIST_GENRES, CREDITS, PLAYS))
+    data = Tables(spark, data_dir)
+    return genres.predict_with_holdout(data.artists, data.artist_genres, data.credits, data.plays)
 
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listeners into eight clusters by the genres they play."""
-    return clusters.taste_clusters(taste_profiles(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTIST_GENRES, GENRES)))
+    data = Tables(spark, data_dir)
+    return clusters.taste_clusters(taste_profiles(data.plays, data.credits, data.artist_genres, data.genres))
 
 
 def forecast_listener_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each listener's plays in the last four weeks from the time before, beside the true count."""
-    return forecast.forecast_plays(read_table(spark, data_dir, PLAYS), days_ago=PERIOD_DAYS)
+    return forecast.forecast_plays(Tables(spark, data_dir).fact, days_ago=PERIOD_DAYS)
 
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a unit vector per track, such that tracks heard in like contexts lie close."""
-    return embeddings.track_vectors(read_table(spark, data_dir, PLAYS))
+    return embeddings.track_vectors(Tables(spark, data_dir).fact)

@@ -3,45 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.networks import credits, overlap, scenes, similarity
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS
-from earshot.sources.parquet import read_tables
+from earshot.sources.tables import Tables
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of artists credited together, with their shared tracks and plays."""
-    return overlap.collaborations(*read_tables(spark, data_dir, CREDITS, ARTISTS, PLAYS))
+    data = Tables(spark, data_dir)
+    return overlap.collaborations(data.credits, data.artists, data.plays)
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which genres imply each other, from the artists that carry both."""
-    return overlap.genre_rules(*read_tables(spark, data_dir, ARTIST_GENRES, GENRES))
+    data = Tables(spark, data_dir)
+    return overlap.genre_rules(data.artist_genres, data.genres)
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each artist the five whose fans overlap most with its own."""
-    return similarity.similar_artists(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    data = Tables(spark, data_dir)
+    return similarity.similar_artists(data.plays, data.credits)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of listeners who share at least half of the artists that either has heard."""
-    return similarity.similar_listeners(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    data = Tables(spark, data_dir)
+    return similarity.similar_listeners(data.fact, data.credits)
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the artists into networks that chains of shared credits connect."""
-    return credits.components(*read_tables(spark, data_dir, ARTISTS, CREDITS))
+    data = Tables(spark, data_dir)
+    return credits.components(data.artists, data.credits)
 
 
 def artist_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each artist is in the network of shared credits."""
-    return credits.influence(*read_tables(spark, data_dir, ARTISTS, CREDITS))
+    data = Tables(spark, data_dir)
+    return credits.influence(data.artists, data.credits)
 
 
 def propagate_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest genres for artists without any by spreading genres through shared credits."""
-    return credits.spread_genres(*read_tables(spark, data_dir, ARTISTS, CREDITS, ARTIST_GENRES))
+    data = Tables(spark, data_dir)
+    return credits.spread_genres(data.artists, data.credits, data.artist_genres)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover scenes as communities of artists that share listeners, without using any tags."""
-    return scenes.artist_communities(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTISTS))
+    data = Tables(spark, data_dir)
+    return scenes.artist_communities(data.plays, data.credits, data.artists)

@@ -4,142 +4,166 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.places import working_warehouse
 from earshot.reports import charts, estimates, flat, habits, listeners
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, LISTENERS, PLAYS, TRACKS
-from earshot.sources.parquet import read_table, read_tables
+from earshot.sources.tables import Tables
 
 
 def daily_listening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the legacy table's minutes of music per UTC date, newest first."""
-    return flat.daily_minutes(read_table(spark, data_dir, LEGACY))
+    return flat.daily_minutes(Tables(spark, data_dir).legacy)
 
 
 def hourly_playback_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the legacy table's plays per UTC hour of the day."""
-    return flat.hourly_plays(read_table(spark, data_dir, LEGACY))
+    return flat.hourly_plays(Tables(spark, data_dir).legacy)
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five names credited most often in the legacy table."""
-    return flat.top_credited_names(read_table(spark, data_dir, LEGACY))
+    return flat.top_credited_names(Tables(spark, data_dir).legacy)
 
 
 def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five most played tracks of the legacy table."""
-    return flat.top_tracks(read_table(spark, data_dir, LEGACY))
+    return flat.top_tracks(Tables(spark, data_dir).legacy)
 
 
 def star_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the star in the legacy table's shape, so that the legacy reports can run on new plays."""
-    return flat.flat_view(*read_tables(spark, data_dir, PLAYS, TRACKS, CREDITS, ARTISTS))
+    data = Tables(spark, data_dir)
+    return flat.flat_view(data.fact, data.tracks, data.credits, data.artists)
 
 
 def unified_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily listening over the legacy table and the star, counting migrated plays once."""
-    return flat.unified_daily_totals(*read_tables(spark, data_dir, LEGACY, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return flat.unified_daily_totals(data.legacy, data.fact, data.tracks)
 
 
 def star_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the star's five most played artists, crediting everyone on a track."""
-    return charts.top_artists(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTISTS))
+    data = Tables(spark, data_dir)
+    return charts.top_artists(data.plays, data.credits, data.artists)
+
+
+def star_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the star's five most played tracks with their artists."""
+    data = Tables(spark, data_dir)
+    return charts.top_tracks(data.plays, data.tracks, data.credits, data.artists)
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five most played genres."""
-    return charts.top_genres(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTIST_GENRES, GENRES))
+    data = Tables(spark, data_dir)
+    return charts.top_genres(data.plays, data.credits, data.artist_genres, data.genres)
 
 
 def weekly_track_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each week's five most played tracks, with last week's rank and the weeks on the chart."""
-    return charts.weekly_chart(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return charts.weekly_chart(data.plays, data.tracks)
 
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each genre's share of all plays from month to month."""
-    return charts.genre_trend(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTIST_GENRES, GENRES))
+    data = Tables(spark, data_dir)
+    return charts.genre_trend(data.plays, data.credits, data.artist_genres, data.genres)
 
 
 def listening_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show plays and listeners for all 168 local hours of the week."""
-    return charts.listening_clock(*read_tables(spark, data_dir, PLAYS, LISTENERS))
+    data = Tables(spark, data_dir)
+    return charts.listening_clock(data.plays, data.listeners)
 
 
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up listening by month, weekday and hour, with every subtotal."""
-    return charts.rollup(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return charts.rollup(data.plays, data.tracks)
 
 
 def recent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each listener's 50 latest plays."""
-    return listeners.recent_plays(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return listeners.recent_plays(data.plays, data.tracks)
 
 
 def listener_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each listener's five most played artists."""
-    return listeners.favourite_artists(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTISTS))
+    data = Tables(spark, data_dir)
+    return listeners.favourite_artists(data.plays, data.credits, data.artists)
 
 
 def listener_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each listener's plays among the genres they reach."""
-    return listeners.genre_shares(*read_tables(spark, data_dir, PLAYS, CREDITS, ARTIST_GENRES, GENRES))
+    data = Tables(spark, data_dir)
+    return listeners.genre_shares(data.plays, data.credits, data.artist_genres, data.genres)
 
 
 def listener_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listener a yearly recap of time, variety and favourites."""
-    return listeners.yearly_recap(*read_tables(spark, data_dir, PLAYS, TRACKS, CREDITS, ARTIST_GENRES, GENRES))
+    data = Tables(spark, data_dir)
+    return listeners.yearly_recap(data.plays, data.tracks, data.credits, data.artist_genres, data.genres)
 
 
 def artist_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per listener and month the artists that were new, and those heard again a month later."""
-    return listeners.artist_discovery(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    data = Tables(spark, data_dir)
+    return listeners.artist_discovery(data.fact, data.credits)
 
 
 def listener_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each listener's plays and minutes per day in their own time zone."""
-    return habits.local_daily_totals(*read_tables(spark, data_dir, PLAYS, TRACKS, LISTENERS))
+    data = Tables(spark, data_dir)
+    return habits.local_daily_totals(data.plays, data.tracks, data.listeners)
 
 
 def listening_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listener a daily series of minutes without gaps, with moving averages."""
-    return habits.daily_trend(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return habits.daily_trend(data.plays, data.tracks)
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each listener's history into sessions at pauses of more than 30 minutes."""
-    return habits.sessions(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return habits.sessions(data.plays, data.tracks)
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each listener's longest and current run of consecutive listening days."""
-    return habits.streaks(read_table(spark, data_dir, PLAYS))
+    return habits.streaks(Tables(spark, data_dir).fact)
 
 
 def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from the start of the next play how much of each track is heard."""
-    return habits.skip_rates(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return habits.skip_rates(data.plays, data.tracks)
 
 
 def track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five tracks that most often follow each track."""
-    return habits.likely_next_tracks(read_table(spark, data_dir, PLAYS))
+    return habits.likely_next_tracks(Tables(spark, data_dir).plays)
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different listeners each artist has."""
-    return estimates.artist_listeners(*read_tables(spark, data_dir, PLAYS, CREDITS))
+    data = Tables(spark, data_dir)
+    return estimates.artist_listeners(data.fact, data.credits)
 
 
 def approx_daily_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per month the minutes of a light, a typical and a heavy listening day."""
-    return estimates.daily_minutes_quantiles(*read_tables(spark, data_dir, PLAYS, TRACKS))
+    data = Tables(spark, data_dir)
+    return estimates.daily_minutes_quantiles(data.plays, data.tracks)
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tracks with at least 0.2% of a month's plays, with estimated counts."""
-    return estimates.heavy_tracks(read_table(spark, data_dir, PLAYS))
+    return estimates.heavy_tracks(Tables(spark, data_dir).plays)
 
 
 def approx_active_listeners(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one small sketch per date, and estimate the listeners of the last 1, 7 and 28 days from those."""
     warehouse = working_warehouse(spark, warehouse_dir)
-    warehouse.append({estimates.DAILY_SKETCHES: estimates.daily_sketches(read_table(spark, data_dir, PLAYS))})
+    warehouse.append({estimates.DAILY_SKETCHES: estimates.daily_sketches(Tables(spark, data_dir).fact)})
     return estimates.active_listeners(warehouse.read(estimates.DAILY_SKETCHES))

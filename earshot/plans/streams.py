@@ -13,9 +13,9 @@ from earshot.genres.enrich import OUTCOMES
 from earshot.operators.joins import spread_join
 from earshot.plans.places import working_warehouse
 from earshot.reports.inventory import with_link_counts
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, POLLS, TAG_RESPONSES, Table
+from earshot.schema import ARTIST_GENRES, GENRES, LEGACY, PLAYS, POLLS, TAG_RESPONSES, Table
 from earshot.sources.landing import LandingFolder
-from earshot.sources.parquet import read_table, read_tables
+from earshot.sources.tables import Tables
 from earshot.sources.tag_service import RESPONSE_ORDER, landed_lookup
 from earshot.streaming.job import StreamJob
 from earshot.streaming.plays import RecentPlays, UniquePlays
@@ -30,7 +30,7 @@ POLL_ORDER = ("fetched_at", "poll_id")
 def stream_ingest_history(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Load and enrich polls as they land, and return the new plays with their numbers of artists and genres."""
     warehouse = working_warehouse(spark, None, base=data_dir)
-    job = IngestStream(warehouse, landed_lookup(read_table(spark, data_dir, TAG_RESPONSES)))
+    job = IngestStream(warehouse, landed_lookup(Tables(spark, data_dir).tag_responses))
     _backfill(job, data_dir, POLLS, POLL_ORDER, deliveries)
     return with_link_counts(warehouse, warehouse.added_after(PLAYS, 0).drop("play_id"))
 
@@ -75,7 +75,8 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, deliveries: int = 2)
 
 def stream_top_artists(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Keep each day's chart of five artists current while plays arrive."""
-    job = DailyArtistChart(spark, scratch_folder(spark, "stream"), *read_tables(spark, data_dir, CREDITS, ARTISTS))
+    data = Tables(spark, data_dir)
+    job = DailyArtistChart(spark, scratch_folder(spark, "stream"), data.credits, data.artists)
     _backfill(job, data_dir, PLAYS, PLAYS.key, deliveries)
     return job.chart()
 
@@ -89,4 +90,4 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str, deliveries: in
 
 def _backfill(job: StreamJob, data_dir: str, table: Table, order: Sequence[str], deliveries: int) -> None:
     landing = LandingFolder(job.spark, scratch_folder(job.spark, "landing"), table, "parquet")
-    replay(job, landing, read_table(job.spark, data_dir, table), order, deliveries)
+    replay(job, landing, Tables(job.spark, data_dir).read(table), order, deliveries)

@@ -9,7 +9,7 @@ from earshot.functions.dates import utc_date, utc_month
 from earshot.functions.durations import MS_PER_MINUTE
 from earshot.operators.joins import spread_join
 from earshot.schema import Table
-from earshot.star import distinct_plays, listener_days
+from earshot.star import listener_days
 
 # HyperLogLog sizes as powers of two. Their standard errors are 1.1% and 0.8%.
 ARTIST_SKETCH_BITS = 13
@@ -57,12 +57,12 @@ def active_listeners(sketches: DataFrame, windows: Sequence[int] = (1, 7, 28)) -
 
 
 def daily_minutes_quantiles(
-    fact: DataFrame, tracks: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
+    plays: DataFrame, tracks: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimate per month the minutes of a listening day at each percentile."""
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        listener_days(distinct_plays(fact), tracks)
+        listener_days(plays, tracks)
         .dropna(subset="total_ms")
         .groupBy(F.trunc("listen_date", "month").alias("month_start"))
         .agg(
@@ -74,7 +74,7 @@ def daily_minutes_quantiles(
     )
 
 
-def heavy_tracks(fact: DataFrame, share: float = 0.002) -> DataFrame:
+def heavy_tracks(plays: DataFrame, share: float = 0.002) -> DataFrame:
     """Each month's tracks with at least ``share`` of its plays, and none with less than half of that.
 
     A frequent-items sketch of ``m`` counters errs by at most ``3.5 / m`` of the month's plays. It is
@@ -83,7 +83,7 @@ def heavy_tracks(fact: DataFrame, share: float = 0.002) -> DataFrame:
     counters = int(16 / share)
     leaders = F.call_function("approx_top_k", F.col("track_id"), F.lit(int(2 / share)), F.lit(counters))
     return (
-        distinct_plays(fact)
+        plays
         .dropna(subset="track_id")
         .groupBy(utc_month("played_at").alias("month_start"))
         .agg(F.count("*").alias("all_plays"), leaders.alias("leaders"))

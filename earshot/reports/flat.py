@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.dates import utc_date, utc_hour
 from earshot.functions.durations import report_minutes, whole_seconds
-from earshot.functions.text import CREDIT_SEPARATOR
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.keys import first_per_key
 from earshot.schema import LEGACY
-from earshot.star import PLAY_KEY, with_track_columns
+from earshot.star import PLAY_KEY, credit_lines, with_track_columns
 
 
 def daily_minutes(flat: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -55,15 +54,9 @@ def top_tracks(flat: DataFrame, k: int = 5) -> DataFrame:
 
 
 def flat_view(fact: DataFrame, tracks: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every fact row in the legacy shape. Credits have no order, so the distinct names are sorted."""
-    credit_lines = (
-        spread_join(credits, artists, "artist_id")
-        .groupBy("track_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("artist_name")), CREDIT_SEPARATOR).alias("artist"))
-    )
-    descriptions = tracks.join(credit_lines, "track_id", "full").withColumn(
-        "duration_s", whole_seconds(F.col("duration_ms"))
-    )
+    """Every fact row in the legacy shape."""
+    in_seconds = tracks.withColumn("duration_s", whole_seconds(F.col("duration_ms")))
+    descriptions = in_seconds.join(credit_lines(credits, artists), "track_id", "full")
     described = spread_join(fact, descriptions, "track_id", "left")
     return described.withColumnsRenamed({"play_id": "id", "album_name": "album"}).select(*LEGACY.columns)
 

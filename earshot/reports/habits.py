@@ -8,25 +8,25 @@ from earshot.functions.durations import MS_PER_MINUTE
 from earshot.operators.joins import spread_join
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sequences import merge_spans, number_runs, slot_of, slot_spans, with_next
-from earshot.star import distinct_plays, listener_days, with_local_time, with_track_columns
+from earshot.star import listener_days, with_local_time, with_track_columns
 
 # A session ends when the next play starts more than 30 minutes after the last one did.
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
 
-def local_daily_totals(fact: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
+def local_daily_totals(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Plays and minutes per listener and calendar day in the listener's own time zone."""
-    days = listener_days(with_local_time(distinct_plays(fact), listeners), tracks, clock="local_time")
+    days = listener_days(with_local_time(plays, listeners), tracks, clock="local_time")
     minutes = F.col("total_ms") / MS_PER_MINUTE
     return days.select("listener_id", F.col("listen_date").alias("local_date"), "plays", minutes.alias("total_mins"))
 
 
-def daily_trend(fact: DataFrame, tracks: DataFrame) -> DataFrame:
+def daily_trend(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Minutes on every date from a listener's first play to their last, with 7-day and 28-day means."""
     by_date = Window.partitionBy("listener_id").orderBy("listen_date")
     quiet_until = F.coalesce(F.date_sub(F.lead("listen_date").over(by_date), 1), "listen_date")
     series = (
-        listener_days(distinct_plays(fact), tracks)
+        listener_days(plays, tracks)
         .withColumn("dates", F.sequence("listen_date", quiet_until))
         .select("listener_id", "total_ms", F.posexplode("dates").alias("quiet_days", "listen_date"))
         .withColumn("total_ms", F.coalesce(F.when(F.col("quiet_days") == 0, F.col("total_ms")), F.lit(0)))
@@ -46,14 +46,14 @@ def daily_trend(fact: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def sessions(fact: DataFrame, tracks: DataFrame) -> DataFrame:
+def sessions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's sessions in order, with their plays, distinct tracks and playing time."""
     instant = F.unix_micros("played_at")
-    spans = slot_spans(fact, ["listener_id"], instant, SESSION_GAP_MICROS)
+    spans = slot_spans(plays, ["listener_id"], instant, SESSION_GAP_MICROS)
     numbered = number_runs(spans, ["listener_id"], SESSION_GAP_MICROS).select("listener_id", "slot", "run_no")
-    plays = with_track_columns(distinct_plays(fact), tracks, "duration_ms")
+    slotted = with_track_columns(plays, tracks, "duration_ms").select("*", slot_of(instant, SESSION_GAP_MICROS))
     return (
-        spread_join(plays.select("*", slot_of(instant, SESSION_GAP_MICROS)), numbered, ["listener_id", "slot"])
+        spread_join(slotted, numbered, ["listener_id", "slot"])
         .groupBy("listener_id", F.col("run_no").alias("session_no"))
         .agg(
             F.min("played_at").alias("first_played_at"),
@@ -85,9 +85,9 @@ def streaks(fact: DataFrame) -> DataFrame:
     )
 
 
-def skip_rates(fact: DataFrame, tracks: DataFrame) -> DataFrame:
+def skip_rates(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """How much of each track is heard before the listener's next play starts. Under half is a skip."""
-    gaps = with_next(distinct_plays(fact), "listener_id", "played_at", ["played_at"]).select(
+    gaps = with_next(plays, "listener_id", "played_at", ["played_at"]).select(
         "track_id", F.floor(micros_between("played_at", "next.played_at") / 1_000).alias("gap_ms")
     )
     length = F.col("duration_ms")
@@ -102,16 +102,16 @@ def skip_rates(fact: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def with_next_track(fact: DataFrame) -> DataFrame:
+def with_next_track(plays: DataFrame) -> DataFrame:
     """Each play's ``track_id`` and the ``next_track_id`` of its session, which is null at the session's end."""
-    linked = with_next(distinct_plays(fact), "listener_id", "played_at", ["played_at", "track_id"])
+    linked = with_next(plays, "listener_id", "played_at", ["played_at", "track_id"])
     same_session = micros_between("played_at", "next.played_at") <= SESSION_GAP_MICROS
     return linked.select("track_id", F.when(same_session, F.col("next.track_id")).alias("next_track_id"))
 
 
-def likely_next_tracks(fact: DataFrame, k: int = 5) -> DataFrame:
+def likely_next_tracks(plays: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` tracks that most often follow each track, with their share of all its transitions."""
-    counts = with_next_track(fact).dropna().groupBy("track_id", "next_track_id").agg(F.count("*").alias("transitions"))
+    counts = with_next_track(plays).dropna().groupBy("track_id", "next_track_id").agg(F.count("*").alias("transitions"))
     totals = counts.groupBy("track_id").agg(F.sum("transitions").alias("departures"))
     likeliest = top_per_group(counts, ["track_id"], [F.desc("transitions"), "next_track_id"], k)
     probability = F.col("transitions") / F.col("departures")

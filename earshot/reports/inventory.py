@@ -17,7 +17,9 @@ def row_counts(spark: SparkSession, tables: Iterable[Table], **batches: Batch) -
     for table in tables:
         label = f"'{table.name}' AS table_name"
         parts.append(spark.sql(f"SELECT {label}, '' AS batch"))
-        parts += [batch[table].selectExpr(label, f"'{name}' AS batch") for name, batch in batches.items() if table in batch]
+        for name, batch in batches.items():
+            if table in batch:
+                parts.append(batch[table].selectExpr(label, f"'{name}' AS batch"))
     counts = (F.count_if(F.col("batch") == name).alias(name) for name in batches)
     return stack(parts).groupBy("table_name").agg(*counts)
 

@@ -33,11 +33,6 @@ def read_table(spark: SparkSession, folder: str, table: Table, period: Period |
     return scan(spark, table, table_path(folder, table), period=period)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's schema."""
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())

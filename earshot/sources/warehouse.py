@@ -17,6 +17,7 @@ Batch = dict[Table, DataFrame]
 
 LOAD_PREFIX = "load_no="
 ID_MARK_PREFIX = "_highest_id_"
+COPIES_MARK = "_may_hold_copies"
 # This many play keys take about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -66,10 +67,39 @@ class Warehouse:
             return parquet.no_rows(self.spark, table)
         return parquet.scan(self.spark, table, table_path(self.root, table), folders)
 
-    def append(self, batch: Batch) -> Batch:
-        """Append rows unchecked, parents before children, and return them as they were written."""
+    def is_free_of_copies(self, table: Table) -> bool:
+        """Whether every row of the table is known to have been absent when it was written."""
+        in_base = self.base is not None and files.exists(self.spark, table_path(self.base, table))
+        return bool(self._loads(table)) and not in_base and not files.exists(self.spark, self._copies_mark(table))
+
+    def insert_absent(self, batch: Batch) -> Batch:
+        """Insert the rows that are not stored yet, and return them as they were written.
+
+        The batch must hold one row per identity and leave generated ids out. Stored rows always win,
+        so repeating an insert, whether it finished or not, adds only what is still missing.
+        """
+
+        def new_rows(table: Table) -> DataFrame:
+            absent = self.absent(table, batch[table])
+            return self.with_fresh_ids(table, absent) if table.generated_id else absent
+
+        return self.append(map_together(self.spark, new_rows, batch), all_absent=True)
+
+    def write_new(self, batch: Batch) -> Batch:
+        """Write whole tables, one row per identity, that must not exist yet. Returns them as written."""
+        if present := [table.name for table in batch if self.has(table)]:
+            raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
+        return self.append(batch, all_absent=True)
+
+    def append(self, batch: Batch, all_absent: bool = False) -> Batch:
+        """Append complete rows unchecked, parents before children, and return them as they were written.
+
+        With ``all_absent``, the caller vouches that no identity is stored already or offered twice.
+        """
 
         def append_table(table: Table) -> DataFrame:
+            if not all_absent:
+                files.touch(self.spark, self._copies_mark(table))
             folder = self._load_folder(table, self.latest_load(table) + 1)
             parquet.write(table, batch[table], folder)
             return parquet.scan(self.spark, table, folder)
@@ -79,37 +109,24 @@ class Warehouse:
             written |= map_together(self.spark, append_table, [table for table in batch if table.tier == tier])
         return written
 
-    def write_new(self, batch: Batch) -> Batch:
-        """Write whole tables that must not exist yet, such as repaired copies, and return them."""
-        if present := [table.name for table in batch if self.has(table)]:
-            raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
-        return self.append(batch)
+    def absent(self, table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Those of the rows whose identity is not stored.
 
-    def insert_absent(self, batch: Batch, most_plays: int | None = None) -> Batch:
-        """Insert the rows that are not stored yet, and return them as they were written.
-
-        The batch must hold one row per identity and leave generated ids out. Stored rows always win,
-        so repeating an insert, whether it finished or not, adds only what is still missing.
-
-        ``most_plays`` is a bound on the batch's plays, if the caller has counted them. The keys of a
-        small batch are broadcast to the scan of stored plays, which then need no shuffle.
+        If the caller has counted ``at_most`` so many rows and they are few, their keys are broadcast
+        to the scan of the stored table, which then needs no shuffle.
         """
-        is_small = most_plays is not None and most_plays <= MAX_BROADCAST_KEYS
-        return self.append(map_together(self.spark, lambda table: self._new_rows(table, batch[table], is_small), batch))
-
-    def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Fill the table's generated id with values above all stored ones."""
-        return with_ids(rows, table.generated_id, identity, above=self._highest_id(table))
-
-    def _new_rows(self, table: Table, rows: DataFrame, is_small: bool) -> DataFrame:
+        if not self.has(table):
+            return rows
         identity = list(table.identity)
         stored = self.read(table, parquet.period_of(table, rows)).select(identity)
-        if table.time_column:
-            nearby = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi") if is_small else stored
-            # Unlike a dimension's key, that of a play was never enforced and may be stored any number of times.
-            stored = nearby.distinct()
-        absent = rows.join(stored, identity, "left_anti")
-        return self.with_fresh_ids(table, absent, identity) if table.generated_id else absent
+        if at_most is not None and at_most <= MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi")
+        # A natural key, unlike a primary one, may have been stored any number of times.
+        return rows.join(stored.distinct() if table.natural_key else stored, identity, "left_anti")
+
+    def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+        """Fill the table's generated id with values above all stored ones. ``identity`` tells the rows apart."""
+        return with_ids(rows, table.generated_id, identity or table.identity, above=self._highest_id(table))
 
     def _highest_id(self, table: Table) -> int:
         """Find the highest stored id, leaving a mark so that the next search reads only later appends."""
@@ -128,5 +145,8 @@ class Warehouse:
     def _loads(self, table: Table) -> list[int]:
         return [int(number) for number in files.names_in(self.spark, table_path(self.root, table), LOAD_PREFIX)]
 
+    def _copies_mark(self, table: Table) -> str:
+        return f"{table_path(self.root, table)}/{COPIES_MARK}"
+
     def _load_folder(self, table: Table, load_no: int) -> str:
         return f"{table_path(self.root, table)}/{LOAD_PREFIX}{load_no}"

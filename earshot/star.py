@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import is_iana_zone, utc_date, wall_clock
+from earshot.functions.text import CREDIT_SEPARATOR
 from earshot.operators.joins import spread_join
+from earshot.operators.ranking import top_per_group
 from earshot.schema import PLAYS
 
 PLAY_KEY = list(PLAYS.natural_key)
@@ -19,6 +21,11 @@ def distinct_plays(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*PLAY_KEY).agg(F.min_by("track_id", "play_id").alias("track_id"))
 
 
+def latest_per_listener(plays: DataFrame, k: int) -> DataFrame:
+    """Each listener's ``k`` latest plays, with ``recency`` 1 for the very latest."""
+    return top_per_group(plays, ["listener_id"], [F.desc("played_at")], k, rank="recency")
+
+
 def count_by_track(plays: DataFrame, *group: str | Column) -> DataFrame:
     """Count ``plays`` per group and track. Done before a join, this shrinks a hit to one row per group."""
     return plays.groupBy(*group, "track_id").agg(F.count("*").alias("plays"))
@@ -30,9 +37,9 @@ def count_by_artist(track_counts: DataFrame, credits: DataFrame, *group: str) ->
     return credited.groupBy(*group, "artist_id").agg(F.sum("plays").alias("plays"))
 
 
-def listener_artist_plays(fact: DataFrame, credits: DataFrame) -> DataFrame:
+def listener_artist_plays(plays: DataFrame, credits: DataFrame) -> DataFrame:
     """How often each listener played each artist."""
-    return count_by_artist(count_by_track(distinct_plays(fact), "listener_id"), credits, "listener_id")
+    return count_by_artist(count_by_track(plays, "listener_id"), credits, "listener_id")
 
 
 def with_track_columns(rows: DataFrame, tracks: DataFrame, *columns: str) -> DataFrame:
@@ -56,6 +63,12 @@ def listener_days(plays: DataFrame, tracks: DataFrame, clock: str = "played_at")
     )
 
 
+def credit_lines(credits: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each track's distinct artist names joined into one ``artist`` text. Credits have no order, so they are sorted."""
+    line = F.array_join(F.sort_array(F.collect_set("artist_name")), CREDIT_SEPARATOR)
+    return spread_join(credits, artists, "artist_id").groupBy("track_id").agg(line.alias("artist"))
+
+
 def known_credits(credits: DataFrame, artists: DataFrame) -> DataFrame:
     """The credits whose artist is in the artist dimension."""
     return spread_join(credits, artists, "artist_id", "left_semi")

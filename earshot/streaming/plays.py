@@ -9,10 +9,9 @@ from earshot.history.normalize import LOAD_ORDER, PLAY_COLUMNS
 from earshot.history.polls import POLL_LIMIT, parse_polls, poll_items
 from earshot.operators.joins import stack
 from earshot.operators.keys import first_per_key
-from earshot.reports.listeners import latest_per_listener
 from earshot.schema import Table
 from earshot.sources.revisions import Revisions
-from earshot.star import PLAY_KEY
+from earshot.star import PLAY_KEY, latest_per_listener
 from earshot.streaming.job import BatchwiseJob, StreamJob
 
 TIMELY_HOURS = 168

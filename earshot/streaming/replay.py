@@ -25,7 +25,8 @@ def consecutive_slices(rows: DataFrame, order: Sequence[str], slices: int) -> li
     The order columns are integers or timestamps and never null. Every row is in exactly one slice.
     """
     kinds = dict(rows.dtypes)
-    key = F.array(*(F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name).cast("bigint") for name in order))
+    parts = (F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name).cast("bigint") for name in order)
+    key = F.array(*parts)
     drawn = rows.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(KEYS_TO_PLACE_CUTS).collect()
     keys = sorted({tuple(row.key) for row in drawn})
     places = sorted({len(keys) * cut // slices for cut in range(slices)} - {0})

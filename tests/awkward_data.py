@@ -38,6 +38,8 @@ ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu", None, "", "europ
 LISTENER_IDS = [1, 1, 1, 1, 1, *range(2, 12)]
 TRACK_IDS = [f"t{number}" for number in range(40)]
 LIVE_ARTIST_IDS = [f"a{number}" for number in range(60)]
+TITLES = ["Alpha", " ALPHA\t", ""]
+ALBUMS = [None, "One", "one"]
 LENGTHS = [None, 0, 100_000, 100_001, 102_000, 104_000, 106_001, 7_200_000, 2**31 - 1, -1_500]
 
 BROKEN_POLLS = [
@@ -71,10 +73,7 @@ def write(folder: Path, seed: int = 7) -> None:
     tables = {
         LISTENERS: list(enumerate(ZONES, start=1)),
         ARTISTS: artists,
-        TRACKS: [
-            (track_id, random.choice(["Alpha", " ALPHA\t", ""]), random.choice([None, "One", "one"]), random.choice(LENGTHS))
-            for track_id in TRACK_IDS[:35]
-        ],
+        TRACKS: [(track_id, *map(random.choice, (TITLES, ALBUMS, LENGTHS))) for track_id in TRACK_IDS[:35]],
         GENRES: [(3 * number + 2, name) for number, name in enumerate(genre_names)],
         CREDITS: _credits(random, artist_ids),
         ARTIST_GENRES: [

@@ -27,7 +27,10 @@ def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path):
     export = write_export(tmp_path / "export", {LEGACY: [(1, 1, "t0", "Zero", "Bo", None, 60, at("2023-12-01"))]})
     polls, tags, report = (str(tmp_path / name) for name in ("polls", "tags", "report"))
     PollFolder(spark, polls).land(frame(spark, POLLS, [(1, 1, at("2024-03-02"), poll_body(item()))]))
-    answers = [(1, "Ana", at("2024-03-02"), tag_body("Pop"), None), (2, "Bo", at("2024-03-02"), tag_body("pop", "Soul"), None)]
+    answers = [
+        (1, "Ana", at("2024-03-02"), tag_body("Pop"), None),
+        (2, "Bo", at("2024-03-02"), tag_body("pop", "Soul"), None),
+    ]
     LandingFolder(spark, tags, TAG_RESPONSES).land(frame(spark, TAG_RESPONSES, answers))
     database = embedded_database(spark)
 

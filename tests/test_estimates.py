@@ -48,7 +48,9 @@ def test_artist_listeners(spark, data_dir):
 def test_active_listeners_on_every_date(spark, data_dir):
     statement = f"""
         WITH active AS (SELECT DISTINCT listener_id, utc::DATE AS active_on FROM {PLAYS}),
-        calendar AS (SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE AS d FROM active)
+        calendar AS (
+          SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE AS d FROM active
+        )
         SELECT d, count(DISTINCT listener_id) FILTER (active_on = d),
                count(DISTINCT listener_id) FILTER (active_on > d - 7), count(DISTINCT listener_id)
         FROM calendar LEFT JOIN active ON active_on BETWEEN d - 27 AND d GROUP BY d

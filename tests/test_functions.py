@@ -73,5 +73,6 @@ def test_wall_clock_follows_summer_time(evaluate):
 )
 def test_json_must_be_one_whole_document(evaluate, read):
     # The broken documents are made up for this test.
-    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"a":1,"b":NaN}', '[{"a":1}]', ""]
+    overlong = ['{"a":1}' + rest for rest in (" x", '{"a":1}', ',{"a":1}', "]}")]
+    broken = [*overlong, "{'a':1}", '{"a":1,"b":NaN}', '[{"a":1}]', ""]
     assert evaluate(lambda body: read(body)["a"], [' {"a":1}\n', *broken]) == [1] + [None] * len(broken)

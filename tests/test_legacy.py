@@ -42,7 +42,8 @@ def test_top_names_count_empty_and_repeated_pieces_and_keep_tabs(legacy):
 
 
 def test_top_tracks_keeps_equal_titles_under_different_ids_apart(legacy):
-    assert rows_of(flat.top_tracks(legacy, k=3)) == [("Alpha", "Ana, Bo", 2), ("Alpha", "Ana, Bo", 1), ("Gamma", "Cy,Cy,", 1)]
+    tracks = [("Alpha", "Ana, Bo", 2), ("Alpha", "Ana, Bo", 1), ("Gamma", "Cy,Cy,", 1)]
+    assert rows_of(flat.top_tracks(legacy, k=3)) == tracks
 
 
 def test_migration_quarantines_bad_rows_and_can_be_repeated(legacy, warehouse):
@@ -74,7 +75,7 @@ def test_a_strict_append_writes_everything_or_nothing(spark, warehouse, tmp_path
 def test_whole_names_are_taken_longest_first_from_the_left(spark):
     artists = frame(spark, ARTISTS, [("1", "A, B"), ("2", "A, B, C"), ("3", "C, D"), ("4", "D")])
     lines = ["A,B, C ,D", "A, ,B,A, B", "B,C,D,"]
-    legacy = frame(spark, LEGACY, [(number, 1, None, None, line, None, None, None) for number, line in enumerate(lines)])
+    legacy = spark.createDataFrame([(line,) for line in lines], "artist string")
     assert sorted_rows(plays_per_whole_name(legacy, artists)) == [
         ("A, B", 1, True),
         ("A, B, C", 1, True),

@@ -5,13 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from earshot import Warehouse, jobs
+from earshot import Tables, Warehouse, jobs
+from earshot.history import recent
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES, load_polls
 from earshot.history.polls import QUARANTINED_POLLS
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS
 from earshot.sources.tag_service import landed_lookup
-from tests.support import at, frame, item, poll_body, rows_of, sorted_rows, stop_before_writing, tag_body, write_export
+from tests.support import (
+    at,
+    executed_plan,
+    frame,
+    item,
+    poll_body,
+    rows_of,
+    sorted_rows,
+    stop_before_writing,
+    tag_body,
+    write_export,
+)
 
 DUO = [("a1", "Ana"), ("a2", "Bo, Jr.")]
 FIRST = poll_body(
@@ -46,6 +58,39 @@ def test_append_mode_stores_every_item(spark, warehouse):
     assert sizes(warehouse) == [2, 3, 3, 5]
 
 
+def test_recent_play_times_give_the_same_plays_as_a_search_of_the_fact_table(spark, warehouse, monkeypatch):
+    def load(*plays: tuple[int, str]) -> list[tuple]:
+        polls = [
+            (poll_id, listener, at("2024-07-01"), poll_body(item(f"{day}T00:00:00Z")))
+            for poll_id, (listener, day) in enumerate(plays)
+        ]
+        written = load_polls(warehouse, frame(spark, POLLS, polls), tables=[PLAYS])[PLAYS]
+        return [(listener, f"{time:%F}") for listener, time in sorted_rows(written.select("listener_id", "played_at"))]
+
+    monkeypatch.setattr(recent, "TIMES_PER_LISTENER", 2)
+    load((1, "2024-01-01"), (1, "2024-03-01"), (1, "2024-05-01"), (2, "2024-03-01"))
+    recent.RecentPlayTimes(warehouse).refresh()
+
+    new = [(1, "2024-02-01"), (1, "2024-04-01"), (1, "2024-06-01"), (2, "2024-01-01"), (3, "2024-01-01")]
+    known = [(1, "2024-01-01"), (1, "2024-03-01"), (2, "2024-03-01")]
+    assert load(*known, *new) == new
+    assert load(*known, *new) == []
+
+    # The stored plays are corrupted on purpose: a load within the lists must not open them.
+    for file in Path(warehouse.root).glob(f"{PLAYS.name}.parquet/*/*/*.parquet"):
+        file.write_text("not parquet")
+    assert load((1, "2024-05-01"), (1, "2024-05-02"), (3, "2023-01-01")) == [(1, "2024-05-02"), (3, "2023-01-01")]
+
+
+def test_reports_skip_removing_copies_only_while_there_can_be_none(spark, warehouse):
+    polls, tables = frame(spark, POLLS, [FIRST_POLL, SECOND_POLL]), Tables(spark, warehouse.root)
+    load_polls(warehouse, polls, tables=[PLAYS])
+    assert "Exchange" not in executed_plan(tables.plays)
+
+    load_polls(warehouse, polls, tables=[PLAYS], keep_repeats=True)
+    assert (tables.fact.count(), tables.plays.count()) == (9, 4)
+
+
 def test_one_bad_item_quarantines_its_poll_and_enrichment_still_runs(spark, tmp_path):
     base = write_export(tmp_path / "base", {ARTISTS: [("a9", "Cy")]})
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), base)

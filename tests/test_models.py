@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import Tables
 from earshot.models import clusters, embeddings, forecast, genres
 from earshot.models.holdout import before_last_period, with_age
 from earshot.plans import models, sql
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS
-from earshot.sources.parquet import read_table, read_tables
 from tests.support import assert_same, rows_of, run_sql, sorted_rows
 
 AGED_PLAYS = f"(SELECT *, max(utc::DATE) OVER () - utc::DATE AS age FROM ({sql.statement('distinct_plays')}))"
@@ -50,7 +49,9 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     earlier, later = artists_heard(sample_dir, "age >= 28"), artists_heard(sample_dir, "age < 28")
     audience = Counter(artist for heard in earlier.values() for artist in heard)
     chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
-    popular = {listener: set([artist for artist in chart if artist not in heard][:10]) for listener, heard in earlier.items()}
+    popular = {
+        listener: set([artist for artist in chart if artist not in heard][:10]) for listener, heard in earlier.items()
+    }
 
     def hits(recommended: dict[int, set[str]]) -> int:
         return sum(len(artists & later[listener]) for listener, artists in recommended.items())
@@ -76,15 +77,19 @@ def test_predicted_genres_beat_the_commonest_genre(spark, sample_dir):
 
 
 def test_held_out_genres_do_not_influence_any_prediction(spark, awkward_dir):
-    artists, links, credits, fact = read_tables(spark, awkward_dir, ARTISTS, ARTIST_GENRES, CREDITS, PLAYS)
-    scrambled = links.withColumn("genre_id", F.expr("if(crc32(artist_id) % 5 = 0, 999, genre_id)"))
-    assert_same(*(genres.predict_with_holdout(artists, known, credits, fact) for known in (links, scrambled)))
+    data = Tables(spark, awkward_dir)
+
+    def predict(links):
+        return genres.predict_with_holdout(data.artists, links, data.credits, data.plays)
+
+    scrambled = F.expr("if(crc32(artist_id) % 5 = 0, 999, genre_id)")
+    assert_same(predict(data.artist_genres.withColumn("genre_id", scrambled)), predict(data.artist_genres))
 
 
 def test_clusters_are_tight_and_distances_exact(spark, sample_dir):
     shares = run_sql(sample_dir, sql.statement("listener_genre_shares")).to_pandas()
     profiles = shares.pivot(index="listener_id", columns="genre_name", values="genre_share").fillna(0)
-    placed = models.listener_taste_clusters(spark, sample_dir).toArrow().to_pandas().set_index("listener_id").sort_index()
+    placed = models.listener_taste_clusters(spark, sample_dir).toPandas().set_index("listener_id").sort_index()
     assert list(placed.index) == list(profiles.index)
     assert set(placed.cluster_no) <= set(range(8))
 
@@ -119,14 +124,14 @@ def test_forecast_beats_repeating_the_last_period(spark, sample_dir):
 
 
 def test_forecast_does_not_look_into_the_period_it_predicts(spark, sample_dir):
-    fact = read_table(spark, sample_dir, PLAYS)
+    fact = Tables(spark, sample_dir).fact
     thinned = with_age(fact).where("age = 0 OR age >= 28").drop("age")
     assert thinned.count() < fact.count()
     assert_same(*(forecast.forecast_plays(rows, days_ago=28).drop("actual_plays") for rows in (fact, thinned)))
 
 
 def test_tracks_that_follow_each_other_later_lie_closer_than_chance(spark, sample_dir):
-    learned = embeddings.track_vectors(before_last_period(read_table(spark, sample_dir, PLAYS)))
+    learned = embeddings.track_vectors(before_last_period(Tables(spark, sample_dir).plays))
     vectors = {track: np.array(vector) for track, vector in rows_of(learned)}
     played = f"SELECT DISTINCT track_id FROM {AGED_PLAYS} WHERE age >= 28 AND track_id IS NOT NULL"
     assert vectors.keys() == {track for (track,) in rows_of(run_sql(sample_dir, played))}

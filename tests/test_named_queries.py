@@ -19,7 +19,15 @@ WITH_GENERATED_IDS = {
     "stream_enrich_artists": ("first_usable_links", "genre_id"),
 }
 FULLY_STATED = [name for name in QUERIES if sql.has_statement(name)]
-ORDERED = ["daily_listening_totals", "hourly_playback_totals", "top_artists", "top_tracks", "star_top_artists", "top_genres"]
+ORDERED = [
+    "daily_listening_totals",
+    "hourly_playback_totals",
+    "top_artists",
+    "top_tracks",
+    "top_genres",
+    "star_top_artists",
+    "star_top_tracks",
+]
 
 on_both_exports = pytest.mark.parametrize("export", ["awkward", "sample"])
 

@@ -7,10 +7,10 @@ from random import Random
 
 import pytest
 
+from earshot import Tables
 from earshot.networks.similarity import similar_artists
 from earshot.plans import networks, sql
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS
-from earshot.sources.parquet import read_tables
 from tests.support import assert_same, at, rows_of, run_sql, sorted_rows, write_export
 
 
@@ -23,7 +23,7 @@ def crowded_dir(tmp_path_factory) -> str:
     credits += [(f"duet{number}", artists[number + side]) for number in range(109, 123) for side in (0, 1)]
     credits += [(f"solo-{artist}", artist) for artist in artists]
     followed = {1: artists, 2: artists[:100]} | {number: random.sample(artists, 8) for number in range(3, 30)}
-    plays = [(listener, f"solo-{artist}") for listener, theirs in followed.items() for artist in theirs for _ in range(3)]
+    plays = [(listener, f"solo-{artist}") for listener, theirs in followed.items() for artist in theirs] * 3
     tables = {
         ARTISTS: [(artist, artist.upper()) for artist in artists],
         CREDITS: credits,
@@ -48,7 +48,9 @@ def spread_by_brute_force(data_dir: str) -> list[tuple]:
 
     for wave in count(1):
         waiting = [artist for artist in results if not held[artist]]
-        ballots = {artist: Counter(genre for other in neighbours[artist] for genre in held[other]) for artist in waiting}
+        ballots = {
+            artist: Counter(genre for other in neighbours[artist] for genre in held[other]) for artist in waiting
+        }
         if not any(ballots.values()):
             return [(artist, *results[artist]) for artist in sorted(results)]
         for artist, votes in ballots.items():
@@ -71,7 +73,8 @@ def test_shortcuts_around_large_groups_lose_nothing(spark, crowded_dir, query):
 @pytest.mark.parametrize("export, hub_breadth", [("crowded_dir", 50), ("sample_dir", 25)])
 def test_similar_artists_do_not_depend_on_who_counts_as_a_hub(spark, request, export, hub_breadth):
     data_dir = request.getfixturevalue(export)
-    found = similar_artists(*read_tables(spark, data_dir, PLAYS, CREDITS), hub_breadth=hub_breadth)
+    data = Tables(spark, data_dir)
+    found = similar_artists(data.plays, data.credits, hub_breadth=hub_breadth)
     assert_same(found, run_sql(data_dir, sql.statement("similar_artists")))
 
 
@@ -79,7 +82,8 @@ def test_planted_scenes_are_found_although_everyone_hears_one_hit(spark, tmp_pat
     random = Random(5)
     scenes = [{f"s{scene}-{number}" for number in range(6)} for scene in range(4)]
     artists = [*sorted(set().union(*scenes)), "hit", "unplayed"]
-    plays = [(listener, artist) for listener in range(60) for artist in ["hit", *random.sample(sorted(scenes[listener % 4]), 5)]]
+    heard = {listener: ["hit", *random.sample(sorted(scenes[listener % 4]), 5)] for listener in range(60)}
+    plays = [(listener, artist) for listener, theirs in heard.items() for artist in theirs]
     tables = {
         ARTISTS: [(artist, artist) for artist in artists],
         CREDITS: [(artist, artist) for artist in artists],

@@ -1,6 +1,5 @@
 """The general operators against plain windows and brute force."""
 
-from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 from random import Random
@@ -106,7 +105,7 @@ def test_tiles_give_every_pair_exactly_once(spark):
     groups = {"large": range(40), "small": range(3), "lone": range(1)}
     rows = spark.createDataFrame([(name, n) for name, members in groups.items() for n in members], "name string, n int")
     pairs = rows_of(tiled_pairs(rows, "name", "n", tile_side=7).select("name", "a.n", F.col("b.n").alias("other")))
-    assert Counter(pairs) == Counter((name, *pair) for name, members in groups.items() for pair in combinations(members, 2))
+    assert sorted(pairs) == [(name, *pair) for name, members in groups.items() for pair in combinations(members, 2)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):

@@ -57,7 +57,7 @@ CASES = {
     "duration over 32 bits": (with_track(duration_ms=2**31), "bad_value", 2),
     "no items": (poll_body(), "accepted", 0),
     "50 characters beyond the basic plane": (with_track(id="🎻" * 50), "accepted", 2),
-    "names that look like other JSON": (poll_body(item(id="12", name="null", artists=[("true", "[x]")])), "accepted", 1),
+    "text like other JSON": (poll_body(item(id="12", name="null", artists=[("true", "[x]")])), "accepted", 1),
     "empty parts": (with_track(name="", album={}, artists=[], duration_ms=...), "accepted", 2),
     "lowest duration": (with_track(duration_ms=-(2**31)), "accepted", 2),
     "unknown fields": (with_track(markets=[{"x": None}], Name=5), "accepted", 2),

@@ -68,7 +68,10 @@ def test_a_late_play_joins_two_sessions_and_the_old_ones_vanish(spark, deliver,
 def test_hourly_counts_survive_a_failure_between_their_two_tables(spark, deliver, folder):
     job = HourlyPlays(spark, folder)
     deliver(job, POLLS, [poll(1, "2024-03-02", "2024-03-01 10:00"), (2, 1, at("2024-03-02"), None)])
-    late = [poll(3, "2024-09-01", "2024-03-01 10:00", "2024-03-01 10:59"), poll(4, "2024-09-01", "2024-03-01 10:00", listener_id=2)]
+    late = [
+        poll(3, "2024-09-01", "2024-03-01 10:00", "2024-03-01 10:59"),
+        poll(4, "2024-09-01", "2024-03-01 10:00", listener_id=2),
+    ]
     deliver(job, POLLS, late, failing_at="hour_totals")
     assert rows_of(job.totals()) == [(at("2024-03-01 10:00"), 3, 2)]
 
@@ -96,6 +99,6 @@ def test_unique_plays_keep_the_seven_day_limit_exactly_and_forget_older_plays(sp
     deliver(job, POLLS, [poll(2, "2024-03-08", "2024-03-08", "2024-03-01", "2024-02-29 23:59:59.999999", "2024-03-09")])
     query = deliver(job, POLLS, [poll(3, "2024-04-01", "2024-04-01", "2024-03-08")])
 
-    assert sorted_rows(job.plays().select("played_at")) == [(at("2024-03-01"),), (at("2024-03-08"),), (at("2024-04-01"),)]
+    assert sorted_rows(job.plays()) == [(1, at(day), "t1") for day in ("2024-03-01", "2024-03-08", "2024-04-01")]
     assert sorted_rows(job.untimely_items().select("poll_id")) == [(2,), (2,), (3,)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
