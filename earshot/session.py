@@ -8,6 +8,8 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts only what it measured as small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Ids and JSON compress so well that a megabyte of shuffle is already work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256kb",
     # Spark's default INT96 timestamps carry no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key keeps the last value instead of counting as broken.
@@ -16,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # A load generates more classes than the default cache of 100 holds, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

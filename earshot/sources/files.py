@@ -23,6 +23,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name that nothing else has."""
+    file_system, new_location = _locate(spark, target)
+    if file_system.exists(new_location):
+        raise FileExistsError(target)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], new_location):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,7 @@
 """A folder of Parquet tables that only ever grow."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from earshot.sources.parquet import Period, table_path
 
 Batch = dict[Table, DataFrame]
 
+STAGING = "_staging"
 LOAD_PREFIX = "load_no="
 ID_MARK_PREFIX = "_highest_id_"
 COPIES_MARK = "_may_hold_copies"
@@ -27,8 +29,8 @@ class Warehouse:
     """The tables under ``root``, optionally on top of an unchanging export in ``base``.
 
     Rows of ``base`` count as stored but are never copied or touched; everything new goes to ``root``.
-    Every append gets a numbered folder of its own, so what a stopped write leaves behind cannot mix
-    with a later one. A warehouse takes one writer at a time, and any number of readers.
+    Every append is a numbered folder of its own, so later jobs can read just the loads that they have
+    not seen. A warehouse takes one writer at a time, and any number of readers.
     """
 
     spark: SparkSession
@@ -83,31 +85,36 @@ class Warehouse:
             absent = self.absent(table, batch[table])
             return self.with_fresh_ids(table, absent) if table.generated_id else absent
 
-        return self.append(map_together(self.spark, new_rows, batch), all_absent=True)
+        return self.write(batch, new_rows, all_absent=True)
 
     def write_new(self, batch: Batch) -> Batch:
         """Write whole tables, one row per identity, that must not exist yet. Returns them as written."""
         if present := [table.name for table in batch if self.has(table)]:
             raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
-        return self.append(batch, all_absent=True)
+        return self.write(batch, batch.get, all_absent=True)
 
-    def append(self, batch: Batch, all_absent: bool = False) -> Batch:
-        """Append complete rows unchecked, parents before children, and return them as they were written.
+    def append(self, batch: Batch) -> Batch:
+        """Append complete rows unchecked, and return them as they were written."""
+        return self.write(batch, batch.get)
+
+    def write(self, tables: Iterable[Table], rows_for: Callable[[Table], DataFrame], all_absent: bool = False) -> Batch:
+        """Add rows to several tables, and return them as they were written.
+
+        The rows of all tables are first staged side by side in hidden folders. Only when that has
+        succeeded do they enter the tables, by one rename each: dimensions, then bridges, then plays.
+        A failure thus adds nothing, and even a stop between two renames leaves no orphans.
 
         With ``all_absent``, the caller vouches that no identity is stored already or offered twice.
         """
 
-        def append_table(table: Table) -> DataFrame:
-            if not all_absent:
-                files.touch(self.spark, self._copies_mark(table))
-            folder = self._load_folder(table, self.latest_load(table) + 1)
-            parquet.write(table, batch[table], folder)
-            return parquet.scan(self.spark, table, folder)
+        def stage(table: Table) -> str:
+            folder = f"{self.root}/{STAGING}/{table.name}-{uuid.uuid4().hex}"
+            parquet.write(table, rows_for(table), folder)
+            return folder
 
-        written = {}
-        for tier in sorted({table.tier for table in batch}):
-            written |= map_together(self.spark, append_table, [table for table in batch if table.tier == tier])
-        return written
+        staged = map_together(self.spark, stage, sorted(tables, key=lambda table: table.tier))
+        published = {table: self._publish(table, folder, all_absent) for table, folder in staged.items()}
+        return {table: parquet.scan(self.spark, table, folder) for table, folder in published.items()}
 
     def absent(self, table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
         """Those of the rows whose identity is not stored.
@@ -128,6 +135,13 @@ class Warehouse:
         """Fill the table's generated id with values above all stored ones. ``identity`` tells the rows apart."""
         return with_ids(rows, table.generated_id, identity or table.identity, above=self._highest_id(table))
 
+    def _publish(self, table: Table, staged: str, all_absent: bool) -> str:
+        if not all_absent:
+            files.touch(self.spark, self._copies_mark(table))
+        folder = self._load_folder(table, self.latest_load(table) + 1)
+        files.rename(self.spark, staged, folder)
+        return folder
+
     def _highest_id(self, table: Table) -> int:
         """Find the highest stored id, leaving a mark so that the next search reads only later appends."""
         path = table_path(self.root, table)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,8 @@ from earshot.history import recent
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES, load_polls
 from earshot.history.polls import QUARANTINED_POLLS
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS
+from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS, Table
+from earshot.sources import files
 from earshot.sources.tag_service import landed_lookup
 from tests.support import (
     at,
@@ -42,6 +44,18 @@ def sizes(warehouse: Warehouse) -> list[int]:
     return [warehouse.read(table).count() for table in LOADED_TABLES]
 
 
+def stop_before_publishing(table: Table):
+    """Make a job fail with ``InterruptedError`` when staged rows are about to enter this table."""
+    rename = files.rename
+
+    def rename_or_stop(spark, source: str, target: str) -> None:
+        if table.name in target:
+            raise InterruptedError(f"Stopped before {table.name}.")
+        rename(spark, source, target)
+
+    return patch.object(files, "rename", rename_or_stop)
+
+
 def test_overlapping_polls_add_only_what_is_new_and_never_change_stored_rows(spark, warehouse):
     load_polls(warehouse, frame(spark, POLLS, [FIRST_POLL]))
     assert sizes(warehouse) == [2, 2, 3, 3]
@@ -103,11 +117,17 @@ def test_one_bad_item_quarantines_its_poll_and_enrichment_still_runs(spark, tmp_
     assert rows_of(warehouse.read(ARTIST_GENRES).select("artist_id")) == [("a9",)]
 
 
+def test_a_load_that_fails_on_one_table_adds_to_none(spark, warehouse):
+    with stop_before_writing(PLAYS.name), pytest.raises(InterruptedError):
+        load_polls(warehouse, frame(spark, POLLS, [FIRST_POLL]))
+    assert sizes(warehouse) == [0, 0, 0, 0]
+
+
 def test_a_job_that_stops_again_and_again_leaves_no_orphans_and_ends_without_duplicates(spark, warehouse):
     polls = frame(spark, POLLS, [FIRST_POLL, SECOND_POLL, (4, 1, at("2024-03-02"), None)])
     lookup = landed_lookup(frame(spark, TAG_RESPONSES, [(1, "Ana", at("2024-03-02"), tag_body("Pop", "Soul"), None)]))
     for table, sizes_then in [(CREDITS, [2, 3, 0, 0]), (PLAYS, [2, 3, 3, 0]), (ARTIST_GENRES, [2, 3, 3, 4])]:
-        with stop_before_writing(table.name), pytest.raises(InterruptedError):
+        with stop_before_publishing(table), pytest.raises(InterruptedError):
             jobs.ingest(warehouse, polls, lookup)
         assert sizes(warehouse) == sizes_then
 
@@ -135,6 +155,6 @@ def test_daily_totals_rewrite_only_reopened_days_and_those_whose_track_arrives(s
     rewritten = spark.read.parquet(f"{warehouse.root}/listener_day_totals/revision=1")
     assert (date(2024, 1, 5),) not in rows_of(rewritten.select("listen_date"))
 
-    files = set(Path(warehouse.root).rglob("*"))
+    before = set(Path(warehouse.root).rglob("*"))
     totals.refresh()
-    assert set(Path(warehouse.root).rglob("*")) == files
+    assert set(Path(warehouse.root).rglob("*")) == before
