@@ -15,8 +15,8 @@ from earshot.maintenance.integrity import append_strictly
 from earshot.schema import LEGACY, STAR, TAG_RESPONSES, Table
 from earshot.session import build_session
 from earshot.sources.database import Database
-from earshot.sources.landing import LandingFolder, PollFolder
-from earshot.sources.parquet import read_table
+from earshot.sources.landing import LandingFolder, PollFolder, ResponseFolder
+from earshot.sources.tables import Tables
 from earshot.sources.tag_service import TagLookup, landed_lookup, live_lookup, url_fetch
 from earshot.sources.warehouse import Batch, Warehouse
 from earshot.streaming.warehouse import IngestStream
@@ -46,15 +46,15 @@ def _migrate(options: argparse.Namespace) -> None:
     """Move the legacy table of an export, a database or the warehouse itself into the star."""
     warehouse = _warehouse(options)
     warehouse.create()
-    _report(migrate(warehouse, _source_table(options, LEGACY)))
+    _report(migrate(warehouse, _source_table(options, LEGACY)).written)
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load the polls that landed since the last run, and enrich the artists without a genre."""
     job = IngestStream(_warehouse(options), _lookup(options))
     RecentPlayTimes(job.warehouse).refresh()
-    polls = PollFolder(_session(), options.polls).stream(options.max_batch_bytes)
-    job.start(polls, options.every).awaitTermination()
+    landing = PollFolder(job.spark, options.polls) if options.polls else ResponseFolder(job.spark, options.responses)
+    job.start(landing.stream(options.max_batch_bytes), options.every).awaitTermination()
 
 
 def _enrich(options: argparse.Namespace) -> None:
@@ -108,10 +108,15 @@ def _parser() -> argparse.ArgumentParser:
         source = job.add_mutually_exclusive_group()
         source.add_argument("--export", help="a folder with <table>.parquet for each table")
         source.add_argument("--jdbc-url", help="a database to read from")
+    for job in (create, migration, publish):
+        job.add_argument("--connections", type=int, default=Database.connections, help="per database transfer")
+        job.add_argument("--sole-listener", type=int, help="the id for a database that has no listener column")
     for job in (ingest, enrich):
         job.add_argument("--tag-responses", help=f"a folder of landed responses to use in place of ${TAG_URL_VARIABLE}")
     publish.add_argument("--jdbc-url", required=True, help="the database to write to")
-    ingest.add_argument("--polls", required=True, help="the folder in which polls land as JSON lines")
+    landing = ingest.add_mutually_exclusive_group(required=True)
+    landing.add_argument("--polls", help="a folder in which polls land as JSON lines")
+    landing.add_argument("--responses", help="a folder in which raw responses land under listener_id=<n>/")
     ingest.add_argument("--every", help="keep running at this interval, such as '6 hours'")
     ingest.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of about this size")
 
@@ -133,13 +138,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _database(options: argparse.Namespace) -> Database:
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return Database(_session(), options.jdbc_url, credentials)
+    return Database(_session(), options.jdbc_url, credentials, options.connections, options.sole_listener)
 
 
 def _source_table(options: argparse.Namespace, table: Table) -> DataFrame:
     if options.jdbc_url:
         return _database(options).read(table)
-    return read_table(_session(), options.export, table) if options.export else _warehouse(options).read(table)
+    return Tables(_session(), options.export or options.warehouse).read(table)
 
 
 def _lookup(options: argparse.Namespace) -> TagLookup:

@@ -45,9 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out if it has too few splits to keep half the cores busy; leave larger ones alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 @contextmanager

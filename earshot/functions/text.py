@@ -21,3 +21,9 @@ def fold(text: Column | str) -> Column:
 def split_credits(joined: Column | str) -> Column:
     """Cut at every comma and strip the pieces. Empty pieces stay, and null gives null."""
     return F.transform(F.split(joined, ","), strip)
+
+
+def has_credit_longer_than(joined: Column | str, characters: int) -> Column:
+    """Whether a piece of :func:`split_credits` is too long, by a pattern that stays in generated code."""
+    edge = f"[^,{WHITE_SPACE}]"
+    return (F.length(joined) > characters) & F.rlike(joined, F.lit(f"{edge}[^,]{{{characters - 1},}}{edge}"))

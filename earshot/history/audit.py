@@ -20,10 +20,10 @@ TRACK_FIELDS = ("track_name", "album_name", "duration_ms")
 LEDGER_COUNTS = ("polls", "rejected_polls", "item_count", "new_plays", "new_tracks", "new_artists", "late_plays")
 
 
-def run_ledger(judged: DataFrame, fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def run_ledger(parsed: DataFrame, fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Per six-hourly run: polls received and rejected, and the plays, tracks and artists it was first to bring."""
     run_start = floor_to_hours("fetched_at", HOURS_BETWEEN_RUNS)
-    items = poll_items(judged)
+    items = poll_items(parsed)
 
     def first_sightings(rows: DataFrame, stored: DataFrame, key: Sequence[str], count: str) -> DataFrame:
         sightings = rows.groupBy(*key).agg(F.min(run_start).alias("run_start"))
@@ -31,7 +31,7 @@ def run_ledger(judged: DataFrame, fact: DataFrame, tracks: DataFrame, artists: D
 
     late = micros_between("played_at", "run_start") > LATE_AFTER_HOURS * MICROS_PER_HOUR
     entries = [
-        judged.select(
+        parsed.select(
             run_start.alias("run_start"),
             F.lit(1).alias("polls"),
             F.when(F.col("verdict") != ACCEPTED, 1).alias("rejected_polls"),
@@ -45,10 +45,10 @@ def run_ledger(judged: DataFrame, fact: DataFrame, tracks: DataFrame, artists: D
     return stack(entries).groupBy("run_start").agg(*totals)
 
 
-def poll_gaps(judged: DataFrame, fact: DataFrame) -> DataFrame:
+def poll_gaps(parsed: DataFrame, fact: DataFrame) -> DataFrame:
     """Full polls that do not reach back to the listener's last known play, so plays may be lost between."""
     reach = materialize(
-        judged.where(F.col("verdict") == ACCEPTED).select(
+        parsed.where(F.col("verdict") == ACCEPTED).select(
             "poll_id",
             "listener_id",
             "fetched_at",
@@ -86,7 +86,7 @@ def schedule_losses(plays: DataFrame, intervals: Sequence[int] = (1, 2, 3, 6, 12
     )
 
 
-def metadata_drift(judged: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def metadata_drift(parsed: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Polled names, albums and lengths that differ from the stored ones, which a load never replaces."""
 
     def claim(entity: Column, id_name: str, field_name: str) -> Column:
@@ -104,7 +104,7 @@ def metadata_drift(judged: DataFrame, tracks: DataFrame, artists: DataFrame) ->
 
     per_item = F.transform("items", lambda item: F.concat(track_claims(item), artist_claims(item["artists"])))
     polled = (
-        judged.select("fetched_at", F.inline(F.array_distinct(F.flatten(per_item))))
+        parsed.select("fetched_at", F.inline(F.array_distinct(F.flatten(per_item))))
         .groupBy("field_name", "entity_id", F.col("value").alias("polled_value"))
         .agg(
             F.count("*").alias("polls"),

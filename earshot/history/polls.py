@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.execution import use_all_cores
 from earshot.functions.dates import parse_instant
 from earshot.functions.json import is_missing, is_string, read_object, read_variant, surely_strings
 from earshot.schema import MAX_ID_LENGTH, POLLS, Table
@@ -54,8 +53,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     doubtful, accepted = F.col("doubtful"), F.col("verdict") == ACCEPTED
     item_count = F.coalesce(F.array_size(sent), F.array_size("examined.items"))
     return (
-        use_all_cores(polls)
-        .withColumn("sent", read_object(body, BODY_FIELDS.format(text="string"))["items"])
+        polls.withColumn("sent", read_object(body, BODY_FIELDS.format(text="string"))["items"])
         .withColumns({"items": F.transform(sent, _typed_item), "doubtful": ~complete.eqNullSafe(True)})
         .withColumn("examined", F.when(doubtful, read_variant(body, f"struct<{BODY_FIELDS.format(text='variant')}>")))
         .withColumn("fault", F.when(doubtful, _fault(F.col("examined"))))
@@ -73,21 +71,25 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def judge_polls(polls: DataFrame) -> DataFrame:
-    """:func:`parse_polls` with one row per poll, however often it landed."""
-    parsed = parse_polls(polls)
+def once_per_poll(parsed: DataFrame) -> DataFrame:
+    """Keep one row of each parsed poll, however often it landed."""
     rest = F.struct(*(name for name in parsed.columns if name != "poll_id"))
     return parsed.groupBy("poll_id").agg(F.first(rest).alias("poll")).select("poll_id", "poll.*")
 
 
-def rejected_polls(judged: DataFrame) -> DataFrame:
-    """The polls that belong in the quarantine, with body and verdict."""
-    return judged.where(F.col("verdict") != ACCEPTED).select(*QUARANTINED_POLLS.columns)
+def distinct_polls(polls: DataFrame) -> DataFrame:
+    """Parse polls and drop their copies. Parsing comes first, so that raw bodies are not shuffled."""
+    return once_per_poll(parse_polls(polls))
 
 
-def poll_items(judged: DataFrame) -> DataFrame:
+def rejected_polls(parsed: DataFrame) -> DataFrame:
+    """The polls that belong in the quarantine, each once, with body and verdict."""
+    return once_per_poll(parsed.where(F.col("verdict") != ACCEPTED).select(*QUARANTINED_POLLS.columns))
+
+
+def poll_items(parsed: DataFrame) -> DataFrame:
     """One row per item of the accepted polls. ``item_no`` and the ``artists`` list keep the sent order."""
-    return judged.select("poll_id", "listener_id", "fetched_at", F.inline("items"))
+    return parsed.select("poll_id", "listener_id", "fetched_at", F.inline("items"))
 
 
 def _fault(document: Column) -> Column:

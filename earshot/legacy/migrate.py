@@ -1,10 +1,13 @@
 """The migration job. The legacy table has no artist ids, so a migrated artist's name is its id."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.execution import materialize
 from earshot.functions.durations import fits_int, seconds_to_ms
-from earshot.functions.text import split_credits
+from earshot.functions.text import has_credit_longer_than, split_credits
 from earshot.operators.keys import first_per_key
 from earshot.schema import ARTISTS, CREDITS, LEGACY, MAX_ID_LENGTH, PLAYS, TRACKS, Table
 from earshot.sources.warehouse import Batch, Warehouse
@@ -15,6 +18,13 @@ NEEDED_COLUMNS = ("track_id", "track_name", "artist", "played_at")
 QUARANTINED_ROWS = Table("quarantined_legacy_rows", {**LEGACY.columns, "reasons": "array<string>"}, key=("id",))
 
 
+class Migration(NamedTuple):
+    """The rows that a migration offered to each table, and those that it wrote because they were absent."""
+
+    offered: Batch
+    written: Batch
+
+
 def refused_rows(legacy: DataFrame) -> DataFrame:
     """The rows that the star's constraints would refuse, each with all of its ``reasons``."""
     reasons = F.array(*(F.when(applies, F.lit(reason)) for reason, applies in _faults().items()))
@@ -22,43 +32,38 @@ def refused_rows(legacy: DataFrame) -> DataFrame:
 
 
 def star_rows(legacy: DataFrame) -> Batch:
-    """The tracks, artists, credits and plays of the sound rows. Where rows disagree, the lowest id wins."""
+    """The tracks, artists, credits and plays of the sound rows. Where rows disagree, the lowest id wins.
+
+    A track's description repeats with every play. One scan reduces the table to its distinct
+    descriptions, and tracks, artists and credits are all made from those.
+    """
     sound = legacy.where(~_is_faulty())
-    described = sound.withColumns(
-        {"album_name": F.col("album"), "duration_ms": seconds_to_ms(F.col("duration_s")).try_cast("int")}
-    )
-    # Credit lines repeat with every play, so they are made distinct before they are split.
-    names = (
-        sound.select("track_id", "artist")
-        .distinct()
-        .select("track_id", F.explode(split_credits("artist")).alias("artist_id"))
-    )
+    duration_ms = seconds_to_ms(F.col("duration_s")).try_cast("int").alias("duration_ms")
+    description = ("track_id", "track_name", "artist", F.col("album").alias("album_name"), duration_ms)
+    descriptions = materialize(sound.groupBy(*description).agg(F.min("id").alias("id")))
+    names = descriptions.select("track_id", F.explode(split_credits("artist")).alias("artist_id"))
     return {
-        TRACKS: first_per_key(described, TRACKS.key, ["id"], list(TRACKS.columns)),
+        TRACKS: first_per_key(descriptions, TRACKS.key, ["id"], list(TRACKS.columns)),
         ARTISTS: names.select("artist_id").distinct().withColumn("artist_name", F.col("artist_id")),
         CREDITS: names.distinct(),
         PLAYS: first_per_key(sound, PLAY_KEY, ["id"], [*PLAY_KEY, "track_id"]),
     }
 
 
-def migrate(warehouse: Warehouse, legacy: DataFrame) -> Batch:
-    """Quarantine the refused rows, insert what the star lacks of the others, and return the rows written.
+def migrate(warehouse: Warehouse, legacy: DataFrame) -> Migration:
+    """Quarantine the refused rows, and insert what the star lacks of the others.
 
     The star may hold live data or an earlier, unfinished migration; stored rows always win.
     """
-    return warehouse.insert_absent({QUARANTINED_ROWS: refused_rows(legacy), **star_rows(legacy)})
+    offered = star_rows(legacy)
+    return Migration(offered, warehouse.insert_absent({QUARANTINED_ROWS: refused_rows(legacy), **offered}))
 
 
 def _faults() -> dict[str, Column]:
-    def too_long(text: Column) -> Column:
-        return F.length(text) > MAX_ID_LENGTH
-
-    artist = F.col("artist")
     return {
         **{f"null_{name}": F.col(name).isNull() for name in NEEDED_COLUMNS},
-        "long_track_id": too_long(F.col("track_id")),
-        # Testing the whole line first spares nearly every row the split.
-        "long_artist": too_long(artist) & F.exists(split_credits(artist), too_long),
+        "long_track_id": F.length("track_id") > MAX_ID_LENGTH,
+        "long_artist": has_credit_longer_than("artist", MAX_ID_LENGTH),
         "duration_overflow": ~fits_int(seconds_to_ms(F.col("duration_s"))),
     }
 

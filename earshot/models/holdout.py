@@ -1,4 +1,4 @@
-"""Setting the last four weeks aside, so that a model can be judged on days it has not seen."""
+"""Setting the last four weeks aside, so that a model can be tested on days it has not seen."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -32,6 +32,25 @@ def with_next(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> D
     return linked.where(~closes_day).drop("_opens_day").unionByName(overnight)
 
 
+def with_next_within(rows: DataFrame, key: str, time: str, column: str, max_gap_micros: int) -> DataFrame:
+    """Add ``next``: the ``column`` of the key's following row if that is near enough, else null.
+
+    This is cheaper than :func:`with_next`, since a day only has to borrow the first rows of the day after.
+    The gap must be shorter than a day.
+    """
+    micros, day = F.unix_micros(time), utc_date(time)
+    in_day = Window.partitionBy(key, "_day").orderBy(time)
+    is_near = F.lead(micros).over(in_day) - micros <= max_gap_micros
+    borrowing_day = utc_date(F.timestamp_micros(micros - max_gap_micros))
+    days = F.when(borrowing_day < day, F.array(borrowing_day, day)).otherwise(F.array(day))
+    return (
+        rows.withColumn("_day", F.explode(days))
+        .withColumn("next", F.when(is_near, F.lead(column).over(in_day)))
+        .where(F.col("_day") == day)
+        .drop("_day")
+    )
+
+
 def with_earlier_max(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
     """Add ``earlier_max``: the greatest ``value`` among the key's earlier rows, or null on its first."""
     dated = rows.withColumn("_day", utc_date(time))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.execution import use_all_cores
 from earshot.genres import audit
 from earshot.genres.enrich import TAG_ANSWERS, artist_outcomes, enrich_artists, look_up, pending_artists
 from earshot.genres.responses import with_genres
@@ -31,7 +32,7 @@ def tag_lookup(
 
 def parse_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each response of the tag service its status and its first five tags."""
-    parsed = with_genres(Tables(spark, data_dir).tag_responses)
+    parsed = with_genres(use_all_cores(Tables(spark, data_dir).tag_responses))
     return parsed.select("response_id", "lookup_name", "status", "genres").distinct()
 
 
@@ -75,7 +76,7 @@ def enrichment_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the artists whose stored genres differ from the tag service's newest usable answer."""
     data = Tables(spark, data_dir)
-    return audit.stale_genres(data.artists, data.artist_genres, data.genres, data.tag_responses)
+    return audit.stale_genres(data.artists, data.artist_genres, data.genres, use_all_cores(data.tag_responses))
 
 
 def _landed(spark: SparkSession, data_dir: str) -> TagLookup:

@@ -9,7 +9,7 @@ from earshot.history import audit
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES, load_polls, quarantine_polls
 from earshot.history.normalize import PLAY_COLUMNS, normalize
-from earshot.history.polls import judge_polls, poll_items
+from earshot.history.polls import distinct_polls, once_per_poll, parse_polls, poll_items
 from earshot.operators.joins import stack
 from earshot.plans.places import working_warehouse
 from earshot.reports import inventory
@@ -35,14 +35,13 @@ def scheduled_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted polls into artists, tracks, credits and plays, stacked under ``relation_name``."""
-    relations = normalize(poll_items(judge_polls(Tables(spark, data_dir).polls)))
+    relations = normalize(poll_items(distinct_polls(Tables(spark, data_dir).polls)))
     return _labelled("relation_name", {RELATION_NAMES[table]: rows for table, rows in relations.items()})
 
 
 def poll_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every poll its verdict, and quarantine the rejected ones."""
-    judged = judge_polls(Tables(spark, data_dir).polls)
-    verdicts = materialize(judged.drop("items"))
+    verdicts = materialize(once_per_poll(parse_polls(Tables(spark, data_dir).polls).drop("items")))
     quarantine_polls(working_warehouse(spark, warehouse_dir), verdicts)
     return verdicts.select("poll_id", "listener_id", "verdict", "item_count")
 
@@ -51,9 +50,9 @@ def read_landed_polls(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Land the polls as JSON files and read them back as one row per item, setting broken polls aside."""
     landing = PollFolder(spark, scratch_folder(spark, "landing"))
     landing.land(Tables(spark, data_dir).polls)
-    judged = materialize(judge_polls(landing.read()))
-    quarantine_polls(working_warehouse(spark, warehouse_dir), judged)
-    return poll_items(judged).select(
+    parsed = materialize(distinct_polls(landing.read()))
+    quarantine_polls(working_warehouse(spark, warehouse_dir), parsed)
+    return poll_items(parsed).select(
         "poll_id",
         "item_no",
         *PLAY_COLUMNS,
@@ -75,7 +74,7 @@ def load_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def load_plays_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every polled item to the fact table under a fresh id, known plays too, and return those rows."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    return load_polls(warehouse, Tables(spark, data_dir).polls, tables=[PLAYS], keep_repeats=True)[PLAYS]
+    return load_polls(warehouse, Tables(spark, data_dir).polls, keep_repeats=True)[PLAYS]
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -98,11 +97,11 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store daily totals per listener, load the polls' tracks and plays, and update the days that changed."""
+    """Store daily totals per listener, load the polls, and update the days that changed."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
     totals = DailyTotals(warehouse)
     totals.refresh()
-    load_polls(warehouse, Tables(spark, data_dir).polls, tables=[TRACKS, PLAYS])
+    load_polls(warehouse, Tables(spark, data_dir).polls)
     totals.refresh()
     return totals.read()
 
@@ -110,15 +109,15 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str, warehouse_dir: str
 def load_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each six-hourly run: polls received and rejected, and what was new or late in them."""
     data = Tables(spark, data_dir)
-    judged = materialize(judge_polls(data.polls).drop("body"))
-    fact = data.fact_during(poll_items(judged))
-    return audit.run_ledger(judged, fact, data.tracks, data.artists)
+    parsed = materialize(distinct_polls(data.polls).drop("body"))
+    fact = data.fact_during(poll_items(parsed))
+    return audit.run_ledger(parsed, fact, data.tracks, data.artists)
 
 
 def poll_gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which plays may be lost because a poll hit the service's limit."""
     data = Tables(spark, data_dir)
-    return audit.poll_gaps(judge_polls(data.polls), data.fact)
+    return audit.poll_gaps(distinct_polls(data.polls), data.fact)
 
 
 def poll_schedule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def poll_schedule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the polled artist names and track details that differ from the stored ones."""
     data = Tables(spark, data_dir)
-    return audit.metadata_drift(judge_polls(data.polls), data.tracks, data.artists)
+    return audit.metadata_drift(distinct_polls(data.polls), data.tracks, data.artists)
 
 
 def _labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:

@@ -28,10 +28,8 @@ def migrate_legacy_history(spark: SparkSession, data_dir: str, warehouse_dir: st
 def migrate_into_live_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish the migration against the stored star, and count per table the rows offered, skipped and inserted."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
-    legacy = Tables(spark, data_dir).legacy
-    inserted = migrate(warehouse, legacy)
+    offered, inserted = migrate(warehouse, Tables(spark, data_dir).legacy)
 
-    offered = star_rows(legacy)
     stored = {table: warehouse.read(table) for table in offered}
     counts = inventory.row_counts(spark, offered, rows_offered=offered, rows_inserted=inserted, rows_after=stored)
     skipped = F.col("rows_offered") - F.col("rows_inserted")

@@ -47,7 +47,7 @@ def stream_enrich_artists(spark: SparkSession, data_dir: str, deliveries: int =
 
 def stream_unique_plays(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Turn overlapping polls into distinct plays with bounded memory, setting very late items aside."""
-    job = UniquePlays(spark, scratch_folder(spark, "stream"))
+    job = UniquePlays(spark, scratch_folder(spark, "stream"), landing_delay_hours=0)
     _backfill(job, data_dir, POLLS, POLL_ORDER, deliveries)
     return job.plays()
 
@@ -90,4 +90,5 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str, deliveries: in
 
 def _backfill(job: StreamJob, data_dir: str, table: Table, order: Sequence[str], deliveries: int) -> None:
     landing = LandingFolder(job.spark, scratch_folder(job.spark, "landing"), table, "parquet")
-    replay(job, landing, Tables(job.spark, data_dir).read(table), order, deliveries)
+    data = Tables(job.spark, data_dir)
+    replay(job, landing, data.polls if table is POLLS else data.read(table), order, deliveries)

@@ -16,6 +16,7 @@ ARTIST_SKETCH_BITS = 13
 DAY_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
+MERGE_BRANCHES = 64
 
 DAILY_SKETCHES = Table("daily_listener_sketches", {"listen_date": "date", "sketch": "binary"})
 
@@ -80,14 +81,19 @@ def heavy_tracks(plays: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of ``m`` counters errs by at most ``3.5 / m`` of the month's plays. It is
     sized to keep that under a quarter of ``share``, and the cut lies midway between the two limits.
     """
-    counters = int(16 / share)
-    leaders = F.call_function("approx_top_k", F.col("track_id"), F.lit(int(2 / share)), F.lit(counters))
+    counters, most_above_half_share = F.lit(int(16 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("track_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, most_above_half_share)
     return (
-        plays
-        .dropna(subset="track_id")
-        .groupBy(utc_month("played_at").alias("month_start"))
-        .agg(F.count("*").alias("all_plays"), leaders.alias("leaders"))
-        .select("month_start", "all_plays", F.inline("leaders").alias("track_id", "plays"))
+        plays.dropna(subset="track_id")
+        # Merging in two steps spares one task the sketches of all others.
+        .withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy(utc_month("played_at").alias("month_start"), "branch")
+        .agg(F.count("*").alias("all_plays"), sketch.alias("sketch"))
+        .groupBy("month_start")
+        .agg(F.sum("all_plays").alias("all_plays"), leaders.alias("leaders"))
+        .select("month_start", "all_plays", F.inline_outer("leaders").alias("track_id", "plays"))
         .where(F.col("plays") >= 0.75 * share * F.col("all_plays"))
         .drop("all_plays")
     )

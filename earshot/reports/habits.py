@@ -7,7 +7,7 @@ from earshot.functions.dates import MICROS_PER_MINUTE, micros_between, utc_date
 from earshot.functions.durations import MS_PER_MINUTE
 from earshot.operators.joins import spread_join
 from earshot.operators.ranking import top_per_group
-from earshot.operators.sequences import merge_spans, number_runs, slot_of, slot_spans, with_next
+from earshot.operators.sequences import merge_spans, number_runs, slot_of, slot_spans, with_next, with_next_within
 from earshot.star import listener_days, with_local_time, with_track_columns
 
 # A session ends when the next play starts more than 30 minutes after the last one did.
@@ -104,9 +104,8 @@ def skip_rates(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def with_next_track(plays: DataFrame) -> DataFrame:
     """Each play's ``track_id`` and the ``next_track_id`` of its session, which is null at the session's end."""
-    linked = with_next(plays, "listener_id", "played_at", ["played_at", "track_id"])
-    same_session = micros_between("played_at", "next.played_at") <= SESSION_GAP_MICROS
-    return linked.select("track_id", F.when(same_session, F.col("next.track_id")).alias("next_track_id"))
+    linked = with_next_within(plays, "listener_id", "played_at", "track_id", SESSION_GAP_MICROS)
+    return linked.select("track_id", F.col("next").alias("next_track_id"))
 
 
 def likely_next_tracks(plays: DataFrame, k: int = 5) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer, for any Hadoop file system."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +12,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and independent of the working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of a folder's entries. A missing folder has none."""
     file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries)
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    if not file_system.exists(location):
+        return []
+    # Printing the paths as {a,b} takes one call to the JVM, where reading them one by one takes three each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall("/" + re.escape(prefix) + "([^/,}]*)[,}]", listing)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -23,6 +35,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as output:
+        output.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as content:
+        return content.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name that nothing else has."""
     file_system, new_location = _locate(spark, target)
@@ -34,5 +60,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

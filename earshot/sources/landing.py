@@ -3,12 +3,17 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from earshot.schema import POLLS, Table
 
+Reader = DataFrameReader | DataStreamReader
+
 RAW_LINE = "_raw_line"
+# A stream ignores a file that is older than the newest by this much. Spark's default is only a week.
+MAX_FILE_AGE = "90d"
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -36,9 +41,9 @@ class LandingFolder:
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The records in the order in which their files land, optionally in batches of bounded size."""
         limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-        return self._load(self.spark.readStream.options(**limit))
+        return self._load(self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         return reader.load(self.path, self.file_format, self.table.ddl)
 
 
@@ -52,7 +57,7 @@ class PollFolder(LandingFolder):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, POLLS)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         records = reader.json(self.path, f"{POLLS.ddl}, {RAW_LINE} string", columnNameOfCorruptRecord=RAW_LINE)
         sound = F.col(RAW_LINE).isNull() & F.col("poll_id").isNotNull()
         stand_in_id = F.xxhash64(RAW_LINE, *POLLS.columns).bitwiseOR(F.lit(-(2**63)))
@@ -62,3 +67,22 @@ class PollFolder(LandingFolder):
             "fetched_at",
             F.coalesce(RAW_LINE, "body").alias("body"),
         )
+
+
+class ResponseFolder(LandingFolder):
+    """Responses of the history service as they were sent, one per file under ``listener_id=<n>/``.
+
+    A file's modification time stands for the fetch time, and a hash of its path for the poll's id.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, POLLS)
+
+    def _load(self, reader: Reader) -> DataFrame:
+        responses = reader.schema("body string, listener_id bigint").text(self.path, wholetext=True)
+        return responses.select(
+            F.xxhash64("_metadata.file_path").alias("poll_id"),
+            "listener_id",
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            "body",
+        )

@@ -104,9 +104,13 @@ class KeyedTable:
         """Insert the rows, one per key, that no earlier revision has, and return them."""
         return self.put(rows.join(self.near(rows, revision), self._key, "left_anti"), revision)
 
-    def add(self, amounts: DataFrame, revision: int) -> DataFrame:
-        """Add amounts, one row per key, to the stored values and return the sums. Nulls add nothing."""
-        parts = stack([amounts.withColumn("_changed", F.lit(True)), self.near(amounts, revision)])
+    def add(self, amounts: DataFrame, revision: int, dated_like: DataFrame | None = None) -> DataFrame:
+        """Add amounts, one row per key, to the stored values and return the sums. Nulls add nothing.
+
+        If the amounts are costly to compute, pass cheaper rows of the same period as ``dated_like``.
+        """
+        stored = self.near(amounts if dated_like is None else dated_like, revision)
+        parts = stack([amounts.withColumn("_changed", F.lit(True)), stored])
         sums = (F.sum(name).alias(name) for name in self._values)
         summed = parts.groupBy(*self._key).agg(F.max("_changed").alias("_changed"), *sums)
         return self.put(summed.where("_changed"), revision)

@@ -1,11 +1,10 @@
 """Read access to an export or a warehouse."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schema
-from earshot.sources.parquet import period_of, read_table
+from earshot.execution import use_all_cores
+from earshot.sources.parquet import Period, period_of
 from earshot.sources.warehouse import Warehouse
 from earshot.star import distinct_plays
 
@@ -14,14 +13,9 @@ def _scan(table: schema.Table) -> property:
     return property(lambda tables: tables.read(table), doc=f"The rows of ``{table.name}``.")
 
 
-@dataclass(frozen=True)
 class Tables:
     """The tables in a folder that holds ``<table>.parquet`` for each, as lazy scans."""
 
-    spark: SparkSession
-    folder: str
-
-    polls = _scan(schema.POLLS)
     tag_responses = _scan(schema.TAG_RESPONSES)
     listeners = _scan(schema.LISTENERS)
     legacy = _scan(schema.LEGACY)
@@ -32,9 +26,19 @@ class Tables:
     artist_genres = _scan(schema.ARTIST_GENRES)
     fact = _scan(schema.PLAYS)
 
-    def read(self, table: schema.Table) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        self._stored = Warehouse(spark, folder)
+
+    def read(self, table: schema.Table, period: Period | None = None) -> DataFrame:
         """The rows of any table. One that is missing is an error."""
-        return read_table(self.spark, self.folder, table)
+        if not self._stored.has(table):
+            raise FileNotFoundError(f"There is no {table.name} in {self._stored.root}.")
+        return self._stored.read(table, period)
+
+    @property
+    def polls(self) -> DataFrame:
+        """The landed polls. Even a small file of them is much JSON to parse, so it is dealt out to all cores."""
+        return use_all_cores(self.read(schema.POLLS))
 
     @property
     def plays(self) -> DataFrame:
@@ -43,10 +47,10 @@ class Tables:
         Removing copies shuffles the whole fact table, which is most of the cost of most reports. It is
         skipped for a warehouse that has only ever taken plays that were absent.
         """
-        if Warehouse(self.spark, self.folder).is_free_of_copies(schema.PLAYS):
+        if self._stored.is_free_of_copies(schema.PLAYS):
             return self.fact.drop("play_id")
         return distinct_plays(self.fact)
 
     def fact_during(self, rows: DataFrame) -> DataFrame:
         """The fact rows from the period in which ``rows`` were played."""
-        return read_table(self.spark, self.folder, schema.PLAYS, period_of(schema.PLAYS, rows))
+        return self.read(schema.PLAYS, period_of(schema.PLAYS, rows))

@@ -1,8 +1,15 @@
-"""A folder of Parquet tables that only ever grow."""
+"""A folder of Parquet tables that only ever grow.
+
+::
+
+    <root>/<table>.parquet/load_no=<n>/[month_no=<yyyyMM>/]part-*.parquet
+
+Every append is a numbered folder of its own, so later jobs can read just the loads that they have not
+seen. Names that start with an underscore are notes of the warehouse, which Parquet readers skip.
+"""
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,43 +23,32 @@ from earshot.sources.parquet import Period, table_path
 
 Batch = dict[Table, DataFrame]
 
-STAGING = "_staging"
 LOAD_PREFIX = "load_no="
-ID_MARK_PREFIX = "_highest_id_"
-COPIES_MARK = "_may_hold_copies"
+STAGING = "_staging"
+BASE_NOTE = "_base"
+ID_NOTE_PREFIX = "_highest_id_"
+COPIES_NOTE = "_may_hold_copies"
+
 # This many play keys take about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``, optionally on top of an unchanging export in ``base``.
+    """The tables under ``root``. It takes one writer at a time, and any number of readers.
 
-    Rows of ``base`` count as stored but are never copied or touched; everything new goes to ``root``.
-    Every append is a numbered folder of its own, so later jobs can read just the loads that they have
-    not seen. A warehouse takes one writer at a time, and any number of readers.
+    A warehouse may stand on an unchanging export in ``base``, which it remembers from its first write
+    on. The export's rows count as stored but are never copied or touched.
     """
 
-    spark: SparkSession
-    root: str
-    base: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.base is not None and not files.exists(self.spark, self.base):
-            raise FileNotFoundError(f"The warehouse's base {self.base} does not exist.")
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = self._settle_base(base)
 
     def has(self, table: Table) -> bool:
-        """Whether the table has been created."""
+        """Whether the table exists."""
         return bool(self._folders_with(table))
 
-    def create(self, tables: Iterable[Table] = STAR) -> None:
-        """Create those of the tables that are absent."""
-
-        def create_table(table: Table) -> None:
-            parquet.write_schema(self.spark, table, self._load_folder(table, 0))
-
-        map_together(self.spark, create_table, [table for table in tables if not self.has(table)])
-
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The rows that are stored now, if need be only those of a period. An absent table has none."""
         parts = [parquet.read_table(self.spark, folder, table, period) for folder in self._folders_with(table)]
@@ -67,12 +63,40 @@ class Warehouse:
         folders = [self._load_folder(table, later) for later in self._loads(table) if later > load_no]
         if not folders:
             return parquet.no_rows(self.spark, table)
-        return parquet.scan(self.spark, table, table_path(self.root, table), folders)
+        return parquet.scan(self.spark, table, self._path(table), folders)
 
     def is_free_of_copies(self, table: Table) -> bool:
         """Whether every row of the table is known to have been absent when it was written."""
-        in_base = self.base is not None and files.exists(self.spark, table_path(self.base, table))
-        return bool(self._loads(table)) and not in_base and not files.exists(self.spark, self._copies_mark(table))
+        all_written_here = self._folders_with(table) == [self.root] and bool(self._loads(table))
+        return all_written_here and not files.exists(self.spark, self._path(table, COPIES_NOTE))
+
+    def absent(self, table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Those of the rows whose identity is not stored.
+
+        If the caller has counted ``at_most`` so many rows and they are few, their keys are broadcast
+        to the scan of the stored table, which then needs no shuffle.
+        """
+        if not self.has(table):
+            return rows
+        identity = list(table.identity)
+        stored = self.read(table, parquet.period_of(table, rows)).select(identity)
+        if at_most is not None and at_most <= MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi")
+        # A natural key, unlike a primary one, may have been stored any number of times.
+        return rows.join(stored.distinct() if table.natural_key else stored, identity, "left_anti")
+
+    def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+        """Fill the table's generated id with values above all stored ones. ``identity`` tells the rows apart."""
+        return with_ids(rows, table.generated_id, identity or table.identity, above=self._highest_id(table))
+
+    def create(self, tables: Iterable[Table] = STAR) -> None:
+        """Create those of the tables that are absent."""
+
+        def create_table(table: Table) -> None:
+            parquet.write_schema(self.spark, table, self._load_folder(table, 0))
+
+        self._note_base()
+        map_together(self.spark, create_table, [table for table in tables if not self.has(table)])
 
     def insert_absent(self, batch: Batch) -> Batch:
         """Insert the rows that are not stored yet, and return them as they were written.
@@ -87,16 +111,16 @@ class Warehouse:
 
         return self.write(batch, new_rows, all_absent=True)
 
+    def append(self, batch: Batch) -> Batch:
+        """Append complete rows unchecked, and return them as they were written."""
+        return self.write(batch, batch.get)
+
     def write_new(self, batch: Batch) -> Batch:
         """Write whole tables, one row per identity, that must not exist yet. Returns them as written."""
         if present := [table.name for table in batch if self.has(table)]:
             raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
         return self.write(batch, batch.get, all_absent=True)
 
-    def append(self, batch: Batch) -> Batch:
-        """Append complete rows unchecked, and return them as they were written."""
-        return self.write(batch, batch.get)
-
     def write(self, tables: Iterable[Table], rows_for: Callable[[Table], DataFrame], all_absent: bool = False) -> Batch:
         """Add rows to several tables, and return them as they were written.
 
@@ -112,55 +136,52 @@ class Warehouse:
             parquet.write(table, rows_for(table), folder)
             return folder
 
+        self._note_base()
         staged = map_together(self.spark, stage, sorted(tables, key=lambda table: table.tier))
         published = {table: self._publish(table, folder, all_absent) for table, folder in staged.items()}
         return {table: parquet.scan(self.spark, table, folder) for table, folder in published.items()}
 
-    def absent(self, table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
-        """Those of the rows whose identity is not stored.
-
-        If the caller has counted ``at_most`` so many rows and they are few, their keys are broadcast
-        to the scan of the stored table, which then needs no shuffle.
-        """
-        if not self.has(table):
-            return rows
-        identity = list(table.identity)
-        stored = self.read(table, parquet.period_of(table, rows)).select(identity)
-        if at_most is not None and at_most <= MAX_BROADCAST_KEYS:
-            stored = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi")
-        # A natural key, unlike a primary one, may have been stored any number of times.
-        return rows.join(stored.distinct() if table.natural_key else stored, identity, "left_anti")
-
-    def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
-        """Fill the table's generated id with values above all stored ones. ``identity`` tells the rows apart."""
-        return with_ids(rows, table.generated_id, identity or table.identity, above=self._highest_id(table))
-
     def _publish(self, table: Table, staged: str, all_absent: bool) -> str:
         if not all_absent:
-            files.touch(self.spark, self._copies_mark(table))
+            files.touch(self.spark, self._path(table, COPIES_NOTE))
         folder = self._load_folder(table, self.latest_load(table) + 1)
         files.rename(self.spark, staged, folder)
         return folder
 
     def _highest_id(self, table: Table) -> int:
-        """Find the highest stored id, leaving a mark so that the next search reads only later appends."""
-        path = table_path(self.root, table)
-        marks = [tuple(map(int, name.split("_"))) for name in files.names_in(self.spark, path, ID_MARK_PREFIX)]
-        searched_up_to, highest = max(marks, default=(0, 0))
-        unsearched = self.added_after(table, searched_up_to) if marks else self.read(table)
+        """Find the highest stored id, and note it so that the next search reads only later loads."""
+        notes = files.names_in(self.spark, self._path(table), ID_NOTE_PREFIX)
+        searched_up_to, highest = max((tuple(map(int, note.split("_"))) for note in notes), default=(0, 0))
+        unsearched = self.added_after(table, searched_up_to) if notes else self.read(table)
         highest = max(highest, unsearched.agg(F.max(table.generated_id)).first()[0] or 0)
-        files.touch(self.spark, f"{path}/{ID_MARK_PREFIX}{self.latest_load(table)}_{highest}")
+        files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{self.latest_load(table)}_{highest}"))
         return highest
 
+    def _settle_base(self, given: str | None) -> str | None:
+        note = f"{self.root}/{BASE_NOTE}"
+        noted = files.read_text(self.spark, note) if files.exists(self.spark, note) else None
+        in_place = given is None or files.full_path(self.spark, given) == files.full_path(self.spark, self.root)
+        base = noted if in_place else files.full_path(self.spark, given)
+        if noted not in (None, base):
+            raise ValueError(f"The warehouse at {self.root} stands on {noted}, not on {given}.")
+        if base is not None and not files.exists(self.spark, base):
+            raise FileNotFoundError(f"The warehouse's base {base} does not exist.")
+        return base
+
+    def _note_base(self) -> None:
+        note = f"{self.root}/{BASE_NOTE}"
+        if self.base and not files.exists(self.spark, note):
+            files.write_text(self.spark, note, self.base)
+
     def _folders_with(self, table: Table) -> list[str]:
-        folders = dict.fromkeys(folder.rstrip("/") for folder in (self.base, self.root) if folder)
-        return [folder for folder in folders if files.exists(self.spark, table_path(folder, table))]
+        below = Warehouse(self.spark, self.base)._folders_with(table) if self.base else []
+        return [*below, self.root] if files.exists(self.spark, self._path(table)) else below
 
     def _loads(self, table: Table) -> list[int]:
-        return [int(number) for number in files.names_in(self.spark, table_path(self.root, table), LOAD_PREFIX)]
-
-    def _copies_mark(self, table: Table) -> str:
-        return f"{table_path(self.root, table)}/{COPIES_MARK}"
+        return [int(number) for number in files.names_in(self.spark, self._path(table), LOAD_PREFIX)]
 
     def _load_folder(self, table: Table, load_no: int) -> str:
-        return f"{table_path(self.root, table)}/{LOAD_PREFIX}{load_no}"
+        return self._path(table, f"{LOAD_PREFIX}{load_no}")
+
+    def _path(self, table: Table, *parts: str) -> str:
+        return "/".join([table_path(self.root, table), *parts])

@@ -38,23 +38,29 @@ class UniquePlays(StreamJob):
     Polls must land in the order of their fetch, give or take ``landing_delay_hours``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing_delay_hours: int = 24):
+    def __init__(self, spark: SparkSession, folder: str, landing_delay_hours: int = TIMELY_HOURS):
         super().__init__(spark, folder)
         self.landing_delay_hours = landing_delay_hours
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Write both kinds of item through one file sink, which commits them together and exactly once."""
-        items = poll_items(parse_polls(stream)).select(*SIGHTINGS.columns)
         is_timely = micros_between("played_at", "fetched_at").between(0, TIMELY_HOURS * MICROS_PER_HOUR)
-        # The extra second keeps a play that is exactly on the limit ahead of the watermark.
-        timely = (
-            items.where(is_timely)
-            .withWatermark("played_at", f"{TIMELY_HOURS + self.landing_delay_hours} hours 1 second")
-            .dropDuplicates(list(PLAY_COLUMNS))
+        # A timely item sheds its origin, so all sightings of a play become equal. Any other keeps it, and
+        # is timed by its fetch, so that it neither moves the watermark ahead nor falls behind it.
+        origin = {name: F.when(~is_timely, F.col(name)) for name in LOAD_ORDER}
+        return (
+            poll_items(parse_polls(stream))
+            .select(*SIGHTINGS.columns)
+            .withColumns({"kind": F.when(is_timely, "timely").otherwise("untimely"), **origin})
+            .withColumn("event_time", F.coalesce("fetched_at", "played_at"))
+            # The extra second keeps a play that is exactly on the limit ahead of the watermark.
+            .withWatermark("event_time", f"{TIMELY_HOURS + self.landing_delay_hours} hours 1 second")
+            .dropDuplicates()
+            .drop("event_time")
+            .writeStream.format("parquet")
+            .partitionBy("kind")
+            .option("path", f"{self.folder}/output")
         )
-        untimely = items.where(~is_timely)
-        both = stack([timely.withColumn("kind", F.lit("timely")), untimely.withColumn("kind", F.lit("untimely"))])
-        return both.writeStream.format("parquet").partitionBy("kind").option("path", f"{self.folder}/output")
 
     def plays(self) -> DataFrame:
         """The distinct timely plays so far."""

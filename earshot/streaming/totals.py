@@ -103,9 +103,9 @@ class DailyArtistChart(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count the unseen plays. Counts only rise, so only artists who gained can displace those charted."""
         offered = batch.select(*SEEN_TRACK_PLAYS.key).dropna().distinct()
-        unseen = self._seen.insert_absent(offered, batch_id)
-        by_track = count_by_track(unseen, utc_date("played_at").alias("listen_date"))
-        risen = self._counts.add(count_by_artist(by_track, self.credits, "listen_date"), batch_id)
+        unseen = self._seen.insert_absent(offered, batch_id).withColumn("listen_date", utc_date("played_at"))
+        gains = count_by_artist(count_by_track(unseen, "listen_date"), self.credits, "listen_date")
+        risen = self._counts.add(gains, batch_id, dated_like=unseen)
 
         charted = self._chart.read(before=batch_id)
         contenders = stack([risen, charted]).groupBy(*ARTIST_DAYS.key).agg(F.max("plays").alias("plays"))

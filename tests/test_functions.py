@@ -29,6 +29,12 @@ def test_split_credits_keeps_empty_pieces(evaluate):
     assert evaluate(text.split_credits, ["Cy,\tCy,", "", None]) == [["Cy", "Cy", ""], [""], None]
 
 
+def test_a_credit_is_measured_in_code_points_after_stripping(evaluate):
+    lines = ["abc,abc", "\u00a0abc\t ,", "🎻🎻🎻 ,a", "a,ab c", "a\n\nb", "🎻🎻🎻🎻", "      ", None]
+    too_long = evaluate(lambda line: text.has_credit_longer_than(line, 3), lines)
+    assert too_long == [False, False, False, True, True, True, False, None]
+
+
 def test_calendar_parts_are_those_of_utc_also_before_1970(evaluate):
     instants = [at("2024-02-29 23:59:59.999999"), at("1969-12-31 23:59:59.5"), None]
     assert evaluate(dates.utc_date, instants) == [date(2024, 2, 29), date(1969, 12, 31), None]

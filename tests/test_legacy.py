@@ -48,7 +48,7 @@ def test_top_tracks_keeps_equal_titles_under_different_ids_apart(legacy):
 
 def test_migration_quarantines_bad_rows_and_can_be_repeated(legacy, warehouse):
     migrate(warehouse, legacy)
-    assert not any(rows.count() for rows in migrate(warehouse, legacy).values())
+    assert not any(rows.count() for rows in migrate(warehouse, legacy).written.values())
 
     assert sorted_rows(warehouse.read(ARTISTS)) == [(name, name) for name in ("", "Ana", "Bo", "Cy")]
     assert sorted_rows(warehouse.read(TRACKS))[0] == ("t1", "Alpha", "One", 200_000)

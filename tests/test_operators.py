@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import MICROS_PER_HOUR, micros_between
 from earshot.operators import sequences
 from earshot.operators.components import connected_components
 from earshot.operators.joins import spread_join
@@ -83,6 +84,13 @@ def test_with_next_equals_a_window_over_the_whole_key(events):
     assert_same(linked.select(*columns), events.withColumn("next", following).select(*columns))
 
 
+def test_with_next_within_equals_a_window_over_the_whole_key(events):
+    in_order, five_hours = Window.partitionBy("key").orderBy("time"), 5 * MICROS_PER_HOUR
+    is_near = micros_between("time", F.lead("time").over(in_order)) <= five_hours
+    expected = events.withColumn("next", F.when(is_near, F.lead("value").over(in_order)))
+    assert_same(sequences.with_next_within(events, "key", "time", "value", five_hours), expected)
+
+
 def test_earlier_max_equals_a_window_over_the_whole_key(events):
     earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     expected = events.withColumn("earlier_max", F.max("value").over(earlier))

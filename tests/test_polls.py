@@ -1,12 +1,13 @@
-"""Judging polls and reading their items. All bodies, the corrupted ones too, are made up for these tests."""
+"""Validating polls and reading their items. All bodies, the corrupted ones too, are made up for these tests."""
 
 import json
+import os
 
 import pytest
 
-from earshot.history.polls import judge_polls, poll_items
+from earshot.history.polls import distinct_polls, poll_items
 from earshot.schema import POLLS
-from earshot.sources.landing import PollFolder
+from earshot.sources.landing import PollFolder, ResponseFolder
 from tests.support import assert_same, at, frame, item, poll_body, rows_of, sorted_rows
 
 FETCHED = at("2024-03-02 06:00:00.000001")
@@ -67,8 +68,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def verdicts(spark) -> dict[str, tuple]:
     polls = frame(spark, POLLS, [(number, 1, FETCHED, case[0]) for number, case in enumerate(CASES.values())])
-    judged = sorted_rows(judge_polls(polls).select("poll_id", "verdict", "item_count"))
-    return {name: row[1:] for name, row in zip(CASES, judged, strict=True)}
+    parsed = sorted_rows(distinct_polls(polls).select("poll_id", "verdict", "item_count"))
+    return {name: row[1:] for name, row in zip(CASES, parsed, strict=True)}
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -79,7 +80,7 @@ def test_verdict_and_item_count(verdicts, case):
 def test_items_keep_their_order_and_repeats_but_a_poll_counts_once(spark):
     duet = item("2024-03-01T12:00:00.25+02:00", [("b", "Bo"), ("a", "Zoë\n"), ("b", "Bo")], album=None)
     polls = frame(spark, POLLS, [(7, 1, FETCHED, poll_body(duet, item(artists=[]), duet))] * 2)
-    items = poll_items(judge_polls(polls)).select("item_no", "played_at", "album_name", "artists.artist_name")
+    items = poll_items(distinct_polls(polls)).select("item_no", "played_at", "album_name", "artists.artist_name")
     assert sorted_rows(items) == [
         (1, at("2024-03-01 10:00:00.25"), None, ["Bo", "Zoë\n", "Bo"]),
         (2, at("2024-03-01 10:00"), "One", []),
@@ -98,10 +99,26 @@ def test_landing_as_json_changes_nothing(spark, tmp_path):
 def test_torn_landing_records_are_kept_for_the_quarantine(spark, tmp_path):
     sound = json.dumps({"poll_id": 1, "listener_id": 1, "fetched_at": FETCHED.isoformat(), "body": poll_body()})
     (tmp_path / "polls.json").write_text("\n".join([sound, sound[:30], sound[:30], '{"body": "lost"}']))
-    judged = judge_polls(PollFolder(spark, str(tmp_path)).read())
-    assert sorted_rows(judged.select("verdict", "body")) == [
+    parsed = distinct_polls(PollFolder(spark, str(tmp_path)).read())
+    assert sorted_rows(parsed.select("verdict", "body")) == [
         ("accepted", None),
         ("bad_record", "lost"),
         ("bad_record", sound[:30]),
     ]
-    assert rows_of(judged.where("poll_id >= 0").select("poll_id")) == [(1,)]
+    assert rows_of(parsed.where("poll_id >= 0").select("poll_id")) == [(1,)]
+
+
+def test_raw_response_files_are_polls_of_the_listener_in_their_path(spark, tmp_path):
+    for listener_id, body in ((7, json.dumps({"items": [item()]}, indent=2)), (8, "<html>busy</html>")):
+        file = tmp_path / "landing" / f"listener_id={listener_id}" / "response.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(body)
+        os.utime(file, (0, at("2024-03-02").timestamp()))
+    landing = ResponseFolder(spark, str(tmp_path / "landing"))
+
+    verdicts = distinct_polls(landing.read()).select("listener_id", "fetched_at", "verdict")
+    assert sorted_rows(verdicts) == [(7, at("2024-03-02"), "accepted"), (8, at("2024-03-02"), "bad_json")]
+
+    copy, progress = str(tmp_path / "copy"), str(tmp_path / "progress")
+    landing.stream().writeStream.trigger(availableNow=True).start(copy, checkpointLocation=progress).awaitTermination()
+    assert_same(spark.read.parquet(copy), landing.read())

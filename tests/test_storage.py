@@ -1,5 +1,6 @@
 """The warehouse, its constraints, keyed tables and the database."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -7,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from earshot import Warehouse
+from earshot import Tables, Warehouse
 from earshot.execution import materialize
 from earshot.maintenance.integrity import append_strictly, validate
 from earshot.operators.constraints import ConstraintError
@@ -18,7 +19,7 @@ from earshot.sources.database import embedded_database
 from earshot.sources.parquet import period_of, read_table
 from earshot.sources.revisions import KeyedTable
 from earshot.streaming.totals import DAY_TOTALS
-from tests.support import assert_same, at, frame, rows_of, sorted_rows
+from tests.support import assert_same, at, frame, rows_of, sorted_rows, write_export
 
 
 def test_created_tables_describe_themselves_and_survive_another_creation(spark, warehouse):
@@ -36,6 +37,16 @@ def test_a_missing_base_is_an_error_and_not_an_empty_star(spark, tmp_path):
         Warehouse(spark, str(tmp_path), base=str(tmp_path / "misspelt"))
 
 
+def test_a_warehouse_remembers_its_base_and_refuses_another(spark, tmp_path):
+    base, root = write_export(tmp_path / "base", {ARTISTS: [("a", "Ana")]}), str(tmp_path / "root")
+    Warehouse(spark, root, base).insert_absent({ARTISTS: frame(spark, ARTISTS, [("a", "Renamed"), ("b", "Bo")])})
+
+    assert sorted_rows(Tables(spark, root).artists) == [("a", "Ana"), ("b", "Bo")]
+    assert rows_of(Tables(spark, base).artists) == [("a", "Ana")]
+    with pytest.raises(ValueError, match="stands on"):
+        Warehouse(spark, root, base=str(tmp_path))
+
+
 def test_new_ids_stay_above_ids_that_were_appended_in_between(spark, warehouse):
     def insert(name: str) -> int:
         genre = spark.createDataFrame([(name,)], "genre_name string")
@@ -136,6 +147,14 @@ def test_the_database_returns_every_value_unchanged_and_takes_no_row_twice(spark
     assert_same(database.query(f"SELECT * FROM {LEGACY.name}", shaped_like=LEGACY), rows)
 
 
+def test_a_personal_database_is_read_as_one_listeners_history(spark):
+    database, rows = embedded_database(spark), frame(spark, LEGACY, AWKWARD_LEGACY_ROWS[2:])
+    personal = replace(LEGACY, columns={name: kind for name, kind in LEGACY.columns.items() if name != "listener_id"})
+    database.create(personal)
+    database.append(personal, rows)
+    assert_same(replace(database, sole_listener=2).read(LEGACY), rows)
+
+
 def test_a_database_append_recovers_when_a_committed_task_is_repeated(spark):
     database, rows = embedded_database(spark), frame(spark, LEGACY, AWKWARD_LEGACY_ROWS)
     database.create(LEGACY)

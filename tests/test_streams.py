@@ -101,4 +101,5 @@ def test_unique_plays_keep_the_seven_day_limit_exactly_and_forget_older_plays(sp
 
     assert sorted_rows(job.plays()) == [(1, at(day), "t1") for day in ("2024-03-01", "2024-03-08", "2024-04-01")]
     assert sorted_rows(job.untimely_items().select("poll_id")) == [(2,), (2,), (3,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    items_of_the_last_poll = 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == items_of_the_last_poll
