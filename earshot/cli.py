@@ -11,7 +11,9 @@ from earshot.genres.enrich import enrich_artists
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.recent import RecentPlayTimes
 from earshot.legacy.migrate import migrate
-from earshot.maintenance.integrity import append_strictly
+from earshot.maintenance.integrity import KeyClashError, append_strictly
+from earshot.maintenance.plays import compact
+from earshot.operators.constraints import ConstraintError
 from earshot.schema import LEGACY, STAR, TAG_RESPONSES, Table
 from earshot.session import build_session
 from earshot.sources.database import Database
@@ -19,7 +21,7 @@ from earshot.sources.landing import LandingFolder, PollFolder, ResponseFolder
 from earshot.sources.tables import Tables
 from earshot.sources.tag_service import TagLookup, landed_lookup, live_lookup, url_fetch
 from earshot.sources.warehouse import Batch, Warehouse
-from earshot.streaming.warehouse import IngestStream
+from earshot.streaming.warehouse import SCHEDULE, IngestStream
 
 # Secrets come from the environment, which keeps them out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "EARSHOT_DB_USER", "password": "EARSHOT_DB_PASSWORD"}
@@ -30,7 +32,10 @@ ROWS_TO_SHOW = 50
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ConstraintError, KeyClashError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"earshot: {refusal}") from refusal
 
 
 def _create(options: argparse.Namespace) -> None:
@@ -51,7 +56,7 @@ def _migrate(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load the polls that landed since the last run, and enrich the artists without a genre."""
-    job = IngestStream(_warehouse(options), _lookup(options))
+    job = IngestStream(_warehouse(options), _lookup(options), after_batch=_report)
     RecentPlayTimes(job.warehouse).refresh()
     landing = PollFolder(job.spark, options.polls) if options.polls else ResponseFolder(job.spark, options.responses)
     job.start(landing.stream(options.max_batch_bytes), options.every).awaitTermination()
@@ -59,17 +64,23 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _enrich(options: argparse.Namespace) -> None:
     """Look up the artists that have no genre."""
-    _report(enrich_artists(_warehouse(options), _lookup(options)))
+    lookup = _lookup(options)
+    _report(enrich_artists(_existing_warehouse(options), lookup))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Bring the stored totals per listener and day up to date."""
-    DailyTotals(_warehouse(options)).refresh()
+    DailyTotals(_existing_warehouse(options)).refresh()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the star into a new warehouse, with one load per table and without copies of plays."""
+    _report(compact(_existing_warehouse(options), Warehouse(_session(), options.target)))
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Copy the rows of the star that a database lacks into it."""
-    warehouse, database = _warehouse(options), _database(options)
+    warehouse, database = _existing_warehouse(options), _database(options)
     for table in STAR:
         database.create(table)
         database.append(table, warehouse.read(table))
@@ -99,9 +110,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    create, migration, publish = command("create", _create), command("migrate", _migrate), command("publish", _publish)
+    create, migration = command("create", _create), command("migrate", _migrate)
     ingest, enrich, refresh = command("ingest", _ingest), command("enrich", _enrich), command("refresh", _refresh)
-    for job in (create, migration, publish, ingest, enrich, refresh):
+    compaction, publish = command("compact", _compact), command("publish", _publish)
+    for job in (create, migration, ingest, enrich, refresh, compaction, publish):
         job.add_argument("--warehouse", required=True, help="the warehouse's folder")
         job.add_argument("--base", help="an export whose rows count as stored without being copied")
     for job in (create, migration):
@@ -113,11 +125,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--sole-listener", type=int, help="the id for a database that has no listener column")
     for job in (ingest, enrich):
         job.add_argument("--tag-responses", help=f"a folder of landed responses to use in place of ${TAG_URL_VARIABLE}")
+    compaction.add_argument("--target", required=True, help="the folder of the new warehouse")
     publish.add_argument("--jdbc-url", required=True, help="the database to write to")
     landing = ingest.add_mutually_exclusive_group(required=True)
     landing.add_argument("--polls", help="a folder in which polls land as JSON lines")
     landing.add_argument("--responses", help="a folder in which raw responses land under listener_id=<n>/")
-    ingest.add_argument("--every", help="keep running at this interval, such as '6 hours'")
+    ingest.add_argument("--every", nargs="?", const=SCHEDULE, help=f"keep running, by default every {SCHEDULE}")
     ingest.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of about this size")
 
     query = command("query", _query)
@@ -136,6 +149,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), options.warehouse, options.base)
 
 
+def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(options)
+    if missing := [table.name for table in STAR if not warehouse.has(table)]:
+        raise FileNotFoundError(f"The warehouse at {warehouse.root} lacks {', '.join(missing)}.")
+    return warehouse
+
+
 def _database(options: argparse.Namespace) -> Database:
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     return Database(_session(), options.jdbc_url, credentials, options.connections, options.sole_listener)
@@ -158,4 +178,4 @@ def _lookup(options: argparse.Namespace) -> TagLookup:
 
 def _report(written: Batch) -> None:
     for table, rows in written.items():
-        print(f"{table.name}: {rows.count()} rows written")
+        print(f"{table.name}: {rows.count()} rows written", flush=True)

@@ -14,6 +14,11 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/earshot-{label}-{uuid.uuid4().hex}"
@@ -24,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
     return context.getCheckpointDir()

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_to_hours, micros_between
 from earshot.history.normalize import item_credits
-from earshot.history.polls import ACCEPTED, POLL_LIMIT, poll_items
+from earshot.history.polls import ACCEPTED, HOURS_BETWEEN_RUNS, POLL_LIMIT, poll_items
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.keys import absent_from
 from earshot.operators.sequences import with_earlier_max
 from earshot.star import PLAY_KEY
 
-HOURS_BETWEEN_RUNS = 6
 LATE_AFTER_HOURS = 24
 TRACK_FIELDS = ("track_name", "album_name", "duration_ms")
 LEDGER_COUNTS = ("polls", "rejected_polls", "item_count", "new_plays", "new_tracks", "new_artists", "late_plays")

@@ -9,6 +9,8 @@ from earshot.schema import MAX_ID_LENGTH, POLLS, Table
 
 # The history service returns at most this many plays per poll.
 POLL_LIMIT = 50
+# Scheduled runs start at 00:00, 06:00, 12:00 and 18:00 UTC.
+HOURS_BETWEEN_RUNS = 6
 
 # The fields of a response that the load reads. Those of type {text} are required and must be strings.
 BODY_FIELDS = """

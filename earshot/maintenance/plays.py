@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.schema import PLAYS
-from earshot.sources.warehouse import Warehouse
+from earshot.schema import PLAYS, STAR
+from earshot.sources.warehouse import Batch, Warehouse
 from earshot.star import PLAY_KEY
 
 # The fact table with two audit columns, which readers of the plain fact table do not see.
@@ -28,3 +28,9 @@ def first_copies(fact: DataFrame) -> DataFrame:
 def repair_plays(fact: DataFrame, target: Warehouse) -> DataFrame:
     """Write the fact table without copies to a warehouse that has none yet, and return it."""
     return target.write_new({REPAIRED_PLAYS: first_copies(fact)})[REPAIRED_PLAYS]
+
+
+def compact(source: Warehouse, target: Warehouse) -> Batch:
+    """Write the whole star to a new warehouse, as one load per table and without copies of any row."""
+    star = {table: source.read(table).distinct() for table in STAR if table is not PLAYS}
+    return target.write_new({**star, REPAIRED_PLAYS: first_copies(source.read(PLAYS))})

@@ -10,7 +10,7 @@ from earshot.operators.joins import spread_join, stack
 HOLDOUT_FOLDS = 5
 
 
-def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: DataFrame, plays: DataFrame) -> DataFrame:
+def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: DataFrame, fact: DataFrame) -> DataFrame:
     """Add a ``genre_id`` and a ``confidence`` from 0 to 1 to each artist, learning from ``known_genres``.
 
     Each listener and each track is a witness, and knows which share of its tagged artists has each
@@ -20,7 +20,7 @@ def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: Data
     links = materialize(
         stack(
             [
-                listening_links(plays, credits).withColumn("witness", F.concat(F.lit("listener "), "listener_id")),
+                listening_links(fact, credits).withColumn("witness", F.concat(F.lit("listener "), "listener_id")),
                 credits.withColumns({"witness": F.concat(F.lit("track "), "track_id"), "weight": F.lit(1.0)}),
             ]
         ).select("witness", "artist_id", "weight")
@@ -51,7 +51,7 @@ def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: Data
 
 
 def predict_with_holdout(
-    artists: DataFrame, artist_genres: DataFrame, credits: DataFrame, plays: DataFrame
+    artists: DataFrame, artist_genres: DataFrame, credits: DataFrame, fact: DataFrame
 ) -> DataFrame:
     """Predict for the untagged artists and for a fifth of the tagged ones, whose genres are kept from the model.
 
@@ -65,4 +65,4 @@ def predict_with_holdout(
         .select("artist_id", F.isnotnull("tagged").alias("held_out"))
         .where(~F.col("held_out") | in_test_fold)
     )
-    return predict_genres(wanted, training, credits, plays)
+    return predict_genres(wanted, training, credits, fact)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join
-from earshot.star import known_credits, listener_artist_plays
+from earshot.star import known_credits
+
+SIDES = ("listener_id", "artist_id")
 
 
 class Scenes(NamedTuple):
@@ -21,9 +23,13 @@ class Scenes(NamedTuple):
     listeners: DataFrame
 
 
-def listening_links(plays: DataFrame, credits: DataFrame) -> DataFrame:
-    """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule."""
-    return listener_artist_plays(plays, credits).select("listener_id", "artist_id", F.log1p("plays").alias("weight"))
+def listening_links(fact: DataFrame, credits: DataFrame) -> DataFrame:
+    """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule.
+
+    Copies of a play count once, but for the artists of every track that any of them names.
+    """
+    weight = F.log1p(F.count_distinct("played_at"))
+    return spread_join(fact, credits, "track_id").groupBy(*SIDES).agg(weight.alias("weight"))
 
 
 def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:
@@ -32,18 +38,19 @@ def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:
     ``links`` is read twice per pass and should be materialized.
     """
     total = links.agg(F.sum("weight")).first()[0] or 1.0
-    artists = links.groupBy("artist_id").agg(F.sum("weight").alias("weight"), F.xxhash64("artist_id").alias("scene"))
-    listeners = materialize(_choose_scenes(links, "listener_id", artists, "artist_id", total))
-    for _ in range(passes - 1):
-        artists = materialize(_choose_scenes(links, "artist_id", listeners, "listener_id", total))
-        listeners = materialize(_choose_scenes(links, "listener_id", artists, "artist_id", total))
-    return Scenes(_choose_scenes(links, "artist_id", listeners, "listener_id", total), listeners)
+    listeners, artists = (links.groupBy(side).agg(F.sum("weight").alias("weight")) for side in SIDES)
+    artists = artists.withColumn("scene", F.xxhash64("artist_id"))
+    for _ in range(passes):
+        artists = materialize(artists)
+        listeners = materialize(_choose_scenes(links, listeners, artists, total))
+        artists = _choose_scenes(links, artists, listeners, total)
+    return Scenes(artists, listeners)
 
 
-def _choose_scenes(links: DataFrame, chooser: str, others: DataFrame, other: str, total: float) -> DataFrame:
+def _choose_scenes(links: DataFrame, choosers: DataFrame, others: DataFrame, total: float) -> DataFrame:
     """Put each chooser into the scene to which it has the most weight beyond what chance would give."""
+    chooser, other = SIDES if SIDES[0] in choosers.columns else reversed(SIDES)
     volumes = others.groupBy("scene").agg(F.sum("weight").alias("volume"))
-    own_weights = links.groupBy(chooser).agg(F.sum("weight").alias("weight"))
     ties = (
         spread_join(links, others.select(other, "scene"), other)
         .groupBy(chooser, "scene")
@@ -52,20 +59,20 @@ def _choose_scenes(links: DataFrame, chooser: str, others: DataFrame, other: str
     # Sums of doubles vary in their last digits from run to run, which must not decide a choice.
     surplus = F.round(F.col("tie") - F.col("weight") * F.col("volume") / total, 9)
     return (
-        spread_join(spread_join(ties, volumes, "scene"), own_weights, chooser)
+        spread_join(spread_join(ties, volumes, "scene"), choosers.select(chooser, "weight"), chooser)
         .groupBy(chooser)
         .agg(F.max(F.struct(surplus, "scene", "tie", "weight")).alias("best"))
         .select(chooser, "best.scene", "best.weight", (F.col("best.tie") / F.col("best.weight")).alias("affinity"))
     )
 
 
-def artist_communities(plays: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
+def artist_communities(fact: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
     """Every artist with its community, which is named after its most heard member.
 
     ``affinity`` is the share of an artist's listening that comes from its community's listeners. An
     artist that nobody has played is a community of its own, with an affinity of 0.
     """
-    placed = find_scenes(materialize(listening_links(plays, known_credits(credits, artists)))).artists
+    placed = find_scenes(materialize(listening_links(fact, known_credits(credits, artists)))).artists
     members = materialize(placed.join(artists, "artist_id"))
     leader = F.min(F.struct(-F.round("weight", 9), "artist_id", "artist_name"))
     communities = members.groupBy("scene").agg(leader.alias("leader"), F.count("*").alias("size"))

@@ -8,7 +8,7 @@ from earshot.operators.joins import spread_join, stack
 from earshot.operators.keys import set_fingerprint
 from earshot.operators.pairs import TILE_SIDE, both_ways, tiled_pairs
 from earshot.operators.ranking import top_per_group, with_position
-from earshot.star import listener_artist_plays
+from earshot.star import count_by_artist, count_by_track
 
 PLAYS_TO_BE_FAN = 3
 MIN_SHARED_FANS = 2
@@ -20,7 +20,7 @@ def similar_artists(plays: DataFrame, credits: DataFrame, k: int = 5, hub_breadt
     Every listener counts in full. Only the work depends on ``hub_breadth``: a listener who follows more
     artists than that is a hub, and the artists of a hub are never paired with each other.
     """
-    heard = listener_artist_plays(plays, credits)
+    heard = count_by_artist(count_by_track(plays, "listener_id"), credits, "listener_id")
     fans = materialize(heard.where(F.col("plays") >= PLAYS_TO_BE_FAN).drop("plays"))
     hubs = fans.groupBy("listener_id").agg((F.count("*") > hub_breadth).alias("is_hub")).where("is_hub")
     audiences = fans.groupBy("artist_id").agg(F.count("*").alias("fans"))

@@ -11,13 +11,13 @@ from earshot.sources.tables import Tables
 def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unheard artists to each listener, learning from all but the last four weeks."""
     data = Tables(spark, data_dir)
-    return recommend.recommend_artists(before_last_period(data.plays), data.credits)
+    return recommend.recommend_artists(before_last_period(data.fact), data.credits)
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a genre from listeners and collaborators, for untagged artists and a held-out fifth of the rest."""
     data = Tables(spark, data_dir)
-    return genres.predict_with_holdout(data.artists, data.artist_genres, data.credits, data.plays)
+    return genres.predict_with_holdout(data.artists, data.artist_genres, data.credits, data.fact)
 
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,4 +51,4 @@ def propagate_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover scenes as communities of artists that share listeners, without using any tags."""
     data = Tables(spark, data_dir)
-    return scenes.artist_communities(data.plays, data.credits, data.artists)
+    return scenes.artist_communities(data.fact, data.credits, data.artists)

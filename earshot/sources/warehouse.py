@@ -149,11 +149,15 @@ class Warehouse:
         return folder
 
     def _highest_id(self, table: Table) -> int:
-        """Find the highest stored id, and note it so that the next search reads only later loads."""
+        """Find the highest id in use, and note it so that the next search reads only later loads.
+
+        Foreign keys count too, or a link that points to nothing could come to point to a new row.
+        """
         notes = files.names_in(self.spark, self._path(table), ID_NOTE_PREFIX)
         searched_up_to, highest = max((tuple(map(int, note.split("_"))) for note in notes), default=(0, 0))
         unsearched = self.added_after(table, searched_up_to) if notes else self.read(table)
-        highest = max(highest, unsearched.agg(F.max(table.generated_id)).first()[0] or 0)
+        links = (self.read(child) for child in STAR if table in child.parents.values())
+        highest = max(highest, stack([unsearched, *links]).agg(F.max(table.generated_id)).first()[0] or 0)
         files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{self.latest_load(table)}_{highest}"))
         return highest
 

@@ -37,11 +37,6 @@ def count_by_artist(track_counts: DataFrame, credits: DataFrame, *group: str) ->
     return credited.groupBy(*group, "artist_id").agg(F.sum("plays").alias("plays"))
 
 
-def listener_artist_plays(plays: DataFrame, credits: DataFrame) -> DataFrame:
-    """How often each listener played each artist."""
-    return count_by_artist(count_by_track(plays, "listener_id"), credits, "listener_id")
-
-
 def with_track_columns(rows: DataFrame, tracks: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's track; they are null where the track is null or unknown."""
     return spread_join(rows, tracks.select("track_id", *columns), "track_id", "left")

@@ -71,8 +71,8 @@ class HourlyPlays(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the unseen plays to their hours, and each listener who had no play in that hour before."""
         with cached(poll_items(parse_polls(batch)).select(*PLAY_KEY).distinct()) as offered:
-            earlier = self._seen.near(offered, batch_id)
-            unseen = self._seen.put(offered.join(earlier, PLAY_KEY, "left_anti"), batch_id)
+            unseen = self._seen.insert_absent(offered, batch_id)
+        earlier = self._seen.near(unseen, batch_id)
         gains = (
             stack([unseen.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
             .groupBy(floor_to_hours("played_at", 1).alias("hour_start"), "listener_id")

@@ -1,29 +1,41 @@
 """Streams that feed the star. Its tables are their only state, so a repeated batch inserts nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from earshot.genres.enrich import link_genres, pending_artists
 from earshot.genres.responses import usable_responses
+from earshot.history.polls import HOURS_BETWEEN_RUNS
 from earshot.jobs import ingest
 from earshot.operators.joins import spread_join
 from earshot.operators.keys import first_per_key
 from earshot.schema import ARTIST_GENRES, ARTISTS
 from earshot.sources.tag_service import RESPONSE_ORDER, TagLookup
-from earshot.sources.warehouse import Warehouse
+from earshot.sources.warehouse import Batch, Warehouse
 from earshot.streaming.job import BatchwiseJob
 
+SCHEDULE = f"{HOURS_BETWEEN_RUNS} hours"
+
 
 class IngestStream(BatchwiseJob):
-    """Loads each batch of polls, then tries again every artist that still has no genre."""
+    """Loads each batch of polls, then tries again every artist that still has no genre.
+
+    Run it on demand with ``catch_up``, or continuously with ``start(polls, every=SCHEDULE)``.
+    ``after_batch`` is told the rows that each batch wrote.
+    """
 
-    def __init__(self, warehouse: Warehouse, lookup: TagLookup):
+    def __init__(self, warehouse: Warehouse, lookup: TagLookup, after_batch: Callable[[Batch], None] | None = None):
         super().__init__(warehouse.spark, f"{warehouse.root}/streams/ingest")
         self.warehouse = warehouse
         self.lookup = lookup
+        self.after_batch = after_batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Run the scheduled job on the batch's polls."""
-        ingest(self.warehouse, batch, self.lookup)
+        written = ingest(self.warehouse, batch, self.lookup)
+        if self.after_batch:
+            self.after_batch(written)
 
 
 class EnrichmentStream(BatchwiseJob):

@@ -69,10 +69,15 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
         yield
 
 
+def physical_plan(result: DataFrame) -> str:
+    """A query's physical plan as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -23,9 +23,14 @@ def test_enrichment_needs_a_source_of_tags(warehouse, monkeypatch):
         main(["enrich", "--warehouse", warehouse.root])
 
 
-def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path):
+def test_a_misspelt_warehouse_is_reported(warehouse):
+    with pytest.raises(SystemExit, match="lacks dim_artists"):
+        main(["refresh", "--warehouse", warehouse.root])
+
+
+def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path, capsys):
     export = write_export(tmp_path / "export", {LEGACY: [(1, 1, "t0", "Zero", "Bo", None, 60, at("2023-12-01"))]})
-    polls, tags, report = (str(tmp_path / name) for name in ("polls", "tags", "report"))
+    polls, tags, compacted, report = (str(tmp_path / name) for name in ("polls", "tags", "compacted", "report"))
     PollFolder(spark, polls).land(frame(spark, POLLS, [(1, 1, at("2024-03-02"), poll_body(item()))]))
     answers = [
         (1, "Ana", at("2024-03-02"), tag_body("Pop"), None),
@@ -38,7 +43,9 @@ def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path):
     main(["create", *place, "--export", export])
     main(["migrate", *place])
     main(["ingest", *place, "--polls", polls, "--tag-responses", tags, "--max-batch-bytes", "1000000"])
-    main(["query", "top_genres", "--data", warehouse.root, "--output", report])
+    assert "bridge_artist_genres: 3 rows written" in capsys.readouterr().out
+    main(["compact", *place, "--target", compacted])
+    main(["query", "top_genres", "--data", compacted, "--output", report])
     main(["publish", *place, "--jdbc-url", database.url])
 
     assert sorted_rows(spark.read.parquet(report)) == [("pop", 2), ("soul", 1)]

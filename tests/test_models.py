@@ -24,7 +24,11 @@ def sets_by_key(data_dir: str, statement: str) -> dict[object, set]:
 
 
 def artists_heard(data_dir: str, when: str) -> dict[int, set[str]]:
-    pairs = f"SELECT listener_id, artist_id FROM {AGED_PLAYS} JOIN bridge_track_artists USING (track_id) WHERE {when}"
+    pairs = f"""
+        SELECT listener_id, artist_id
+        FROM fact_recently_played JOIN bridge_track_artists USING (track_id)
+        JOIN {AGED_PLAYS} USING (listener_id, played_at) WHERE {when}
+    """
     return sets_by_key(data_dir, pairs)
 
 
@@ -80,7 +84,7 @@ def test_held_out_genres_do_not_influence_any_prediction(spark, awkward_dir):
     data = Tables(spark, awkward_dir)
 
     def predict(links):
-        return genres.predict_with_holdout(data.artists, links, data.credits, data.plays)
+        return genres.predict_with_holdout(data.artists, links, data.credits, data.fact)
 
     scrambled = F.expr("if(crc32(artist_id) % 5 = 0, 999, genre_id)")
     assert_same(predict(data.artist_genres.withColumn("genre_id", scrambled)), predict(data.artist_genres))

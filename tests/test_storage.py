@@ -12,7 +12,7 @@ from earshot import Tables, Warehouse
 from earshot.execution import materialize
 from earshot.maintenance.integrity import append_strictly, validate
 from earshot.operators.constraints import ConstraintError
-from earshot.schema import ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, STAR, TRACKS
+from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, STAR, TRACKS
 from earshot.sources import database as database_module
 from earshot.sources import files
 from earshot.sources.database import embedded_database
@@ -47,7 +47,7 @@ def test_a_warehouse_remembers_its_base_and_refuses_another(spark, tmp_path):
         Warehouse(spark, root, base=str(tmp_path))
 
 
-def test_new_ids_stay_above_ids_that_were_appended_in_between(spark, warehouse):
+def test_new_ids_stay_above_appended_ids_and_dangling_links(spark, warehouse):
     def insert(name: str) -> int:
         genre = spark.createDataFrame([(name,)], "genre_name string")
         return warehouse.insert_absent({GENRES: genre})[GENRES].first().genre_id
@@ -55,6 +55,8 @@ def test_new_ids_stay_above_ids_that_were_appended_in_between(spark, warehouse):
     first = insert("pop")
     warehouse.append({GENRES: frame(spark, GENRES, [(10**12, "imported")])})
     assert 0 < first < 10**12 < insert("rock") < insert("soul")
+    warehouse.append({ARTIST_GENRES: frame(spark, ARTIST_GENRES, [("a", 10**13)])})
+    assert insert("jazz") > 10**13
 
 
 def test_reading_a_period_opens_no_other_month(spark, warehouse):
