@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import plans
 from earshot.genres.enrich import enrich_artists
 from earshot.history.daily_totals import DailyTotals
+from earshot.history.load import LOADED_TABLES
 from earshot.history.recent import RecentPlayTimes
 from earshot.legacy.migrate import migrate
-from earshot.maintenance.integrity import KeyClashError, append_strictly
+from earshot.maintenance.integrity import KeyClashError, append_strictly, insert_checked
 from earshot.maintenance.plays import compact
 from earshot.operators.constraints import ConstraintError
-from earshot.schema import LEGACY, STAR, TAG_RESPONSES, Table
+from earshot.schema import LEGACY, PLAYS, STAR, TAG_RESPONSES, Table
 from earshot.session import build_session
 from earshot.sources.database import Database
 from earshot.sources.landing import LandingFolder, PollFolder, ResponseFolder
 from earshot.sources.tables import Tables
 from earshot.sources.tag_service import TagLookup, landed_lookup, live_lookup, url_fetch
 from earshot.sources.warehouse import Batch, Warehouse
+from earshot.star import distinct_plays
 from earshot.streaming.warehouse import SCHEDULE, IngestStream
 
 # Secrets come from the environment, which keeps them out of process lists and shell history.
@@ -54,6 +56,13 @@ def _migrate(options: argparse.Namespace) -> None:
     _report(migrate(warehouse, _source_table(options, LEGACY)).written)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Add the absent artists, tracks, credits and plays of another star, or nothing if it breaks a constraint."""
+    batch = {table: _source_table(options, table) for table in LOADED_TABLES}
+    batch[PLAYS] = distinct_plays(batch[PLAYS])
+    _report(insert_checked(_existing_warehouse(options), batch))
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Load the polls that landed since the last run, and enrich the artists without a genre."""
     job = IngestStream(_warehouse(options), _lookup(options), after_batch=_report)
@@ -88,11 +97,13 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on an export or a warehouse."""
-    result = plans.catalog()[options.name](_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(ROWS_TO_SHOW, truncate=False)
+    _deliver(plans.catalog()[options.name](_session(), options.data), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query of your own on an export or a warehouse."""
+    Tables(_session(), options.data).create_views()
+    _deliver(_session().sql(options.statement), options.output)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -102,41 +113,41 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    warehouse, source, database, tags, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    warehouse.add_argument("--base", help="an export whose rows count as stored without being copied")
+    origin = source.add_mutually_exclusive_group()
+    origin.add_argument("--export", help="a folder with <table>.parquet for each table")
+    origin.add_argument("--jdbc-url", help="a database to read from")
+    database.add_argument("--connections", type=int, default=Database.connections, help="per database transfer")
+    database.add_argument("--sole-listener", type=int, help="the id for a database that has no listener column")
+    tags.add_argument("--tag-responses", help=f"a folder of landed responses to use in place of ${TAG_URL_VARIABLE}")
+    result.add_argument("--data", required=True, help="a folder with <table>.parquet for each table")
+    result.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
+
     parser = argparse.ArgumentParser(prog="earshot", description="A warehouse of music listening history.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
-    create, migration = command("create", _create), command("migrate", _migrate)
-    ingest, enrich, refresh = command("ingest", _ingest), command("enrich", _enrich), command("refresh", _refresh)
-    compaction, publish = command("compact", _compact), command("publish", _publish)
-    for job in (create, migration, ingest, enrich, refresh, compaction, publish):
-        job.add_argument("--warehouse", required=True, help="the warehouse's folder")
-        job.add_argument("--base", help="an export whose rows count as stored without being copied")
-    for job in (create, migration):
-        source = job.add_mutually_exclusive_group()
-        source.add_argument("--export", help="a folder with <table>.parquet for each table")
-        source.add_argument("--jdbc-url", help="a database to read from")
-    for job in (create, migration, publish):
-        job.add_argument("--connections", type=int, default=Database.connections, help="per database transfer")
-        job.add_argument("--sole-listener", type=int, help="the id for a database that has no listener column")
-    for job in (ingest, enrich):
-        job.add_argument("--tag-responses", help=f"a folder of landed responses to use in place of ${TAG_URL_VARIABLE}")
-    compaction.add_argument("--target", required=True, help="the folder of the new warehouse")
-    publish.add_argument("--jdbc-url", required=True, help="the database to write to")
+    command("create", _create, warehouse, source, database)
+    command("migrate", _migrate, warehouse, source, database)
+    command("merge", _merge, warehouse, source, database)
+    ingest = command("ingest", _ingest, warehouse, tags)
     landing = ingest.add_mutually_exclusive_group(required=True)
     landing.add_argument("--polls", help="a folder in which polls land as JSON lines")
     landing.add_argument("--responses", help="a folder in which raw responses land under listener_id=<n>/")
     ingest.add_argument("--every", nargs="?", const=SCHEDULE, help=f"keep running, by default every {SCHEDULE}")
     ingest.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of about this size")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=plans.catalog(), metavar="name")
-    query.add_argument("--data", required=True, help="a folder with <table>.parquet for each table")
-    query.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
+    command("enrich", _enrich, warehouse, tags)
+    command("refresh", _refresh, warehouse)
+    command("compact", _compact, warehouse).add_argument("--target", required=True, help="the new warehouse's folder")
+    command("publish", _publish, warehouse, database).add_argument("--jdbc-url", required=True, help="the database")
+    command("query", _query, result).add_argument("name", choices=plans.catalog(), metavar="name")
+    command("sql", _sql, result).add_argument("statement", help="tables go by their names; 'plays' has no copies")
     command("list", _list)
     return parser
 
@@ -176,6 +187,13 @@ def _lookup(options: argparse.Namespace) -> TagLookup:
     return live_lookup(url_fetch(os.environ[TAG_URL_VARIABLE]))
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(ROWS_TO_SHOW, truncate=False)
+
+
 def _report(written: Batch) -> None:
     for table, rows in written.items():
         print(f"{table.name}: {rows.count()} rows written", flush=True)

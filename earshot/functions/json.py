@@ -60,6 +60,11 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
+def filter_barrier(value: Column) -> Column:
+    """The same value as a generated column. A filter on it is not pushed below, where it would parse again."""
+    return F.explode(F.array(value))
+
+
 def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 

@@ -1,4 +1,7 @@
-"""Reports on what the polls brought, what they may have missed and what the load ignores."""
+"""Reports on what the polls brought, what they may have missed and what the load ignores.
+
+``parsed`` is always the result of :func:`earshot.history.polls.distinct_polls`.
+"""
 
 from collections.abc import Sequence
 

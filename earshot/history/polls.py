@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import parse_instant
-from earshot.functions.json import is_missing, is_string, read_object, read_variant, surely_strings
+from earshot.functions.json import filter_barrier, is_missing, is_string, read_object, read_variant, surely_strings
 from earshot.schema import MAX_ID_LENGTH, POLLS, Table
 
 # The history service returns at most this many plays per poll.
@@ -43,24 +43,15 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     Only accepted polls have ``items``, and only rejected ones keep their ``body``. Most bodies are
     parsed once; those that the fast parser cannot vouch for are examined again as variants.
     """
-    body, sent, items = F.col("body"), F.col("sent"), F.col("items")
-    complete = ~F.exists(sent["track"]["album"], F.isnull) & surely_strings(_required_texts(sent))
-    verdict = (
-        F.when(F.col("listener_id").isNull() | F.col("fetched_at").isNull(), "bad_record")
-        .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(sent.isNull() | F.exists(items["played_at"], F.isnull), "bad_value")
-        .when(F.exists(_ids(sent), lambda text: F.length(text) > MAX_ID_LENGTH), "bad_value")
-        .otherwise(ACCEPTED)
-    )
-    doubtful, accepted = F.col("doubtful"), F.col("verdict") == ACCEPTED
+    body, sent, items, doubtful = map(F.col, ("body", "sent", "items", "doubtful"))
+    accepted = F.col("verdict") == ACCEPTED
     item_count = F.coalesce(F.array_size(sent), F.array_size("examined.items"))
     return (
         polls.withColumn("sent", read_object(body, BODY_FIELDS.format(text="string"))["items"])
-        .withColumns({"items": F.transform(sent, _typed_item), "doubtful": ~complete.eqNullSafe(True)})
+        .withColumns({"items": F.transform(sent, _typed_item), "doubtful": ~_is_plainly_complete(sent)})
         .withColumn("examined", F.when(doubtful, read_variant(body, f"struct<{BODY_FIELDS.format(text='variant')}>")))
         .withColumn("fault", F.when(doubtful, _fault(F.col("examined"))))
-        # Unlike a plain column, a generated one keeps later filters from repeating the parse below it.
-        .withColumn("verdict", F.explode(F.array(verdict)))
+        .withColumn("verdict", filter_barrier(_verdict(F.col("fault"), sent, items)))
         .select(
             "poll_id",
             "listener_id",
@@ -94,6 +85,24 @@ def poll_items(parsed: DataFrame) -> DataFrame:
     return parsed.select("poll_id", "listener_id", "fetched_at", F.inline("items"))
 
 
+def _is_plainly_complete(sent: Column) -> Column:
+    """Whether the fast parser found every part, and nothing that could have been of another type."""
+    return (~F.exists(sent["track"]["album"], F.isnull) & surely_strings(_required_texts(sent))).eqNullSafe(True)
+
+
+def _verdict(fault: Column, sent: Column, items: Column) -> Column:
+    # Once form and texts are right, only a duration that is no 32-bit integer makes the fast parser give up.
+    bad_duration = sent.isNull()
+    bad_time = F.exists(items["played_at"], F.isnull)
+    long_id = F.exists(_ids(sent), lambda text: F.length(text) > MAX_ID_LENGTH)
+    return (
+        F.when(F.col("listener_id").isNull() | F.col("fetched_at").isNull(), "bad_record")
+        .when(fault.isNotNull(), fault)
+        .when(bad_duration | bad_time | long_id, "bad_value")
+        .otherwise(ACCEPTED)
+    )
+
+
 def _fault(document: Column) -> Column:
     """The verdict for a body whose required texts are variants, or null if its form and types are right."""
     items = document["items"]

@@ -1,4 +1,4 @@
-"""The warehouse's constraints, as an audit of stored rows and as a gate for bulk appends."""
+"""The warehouse's constraints, as an audit of stored rows and as a gate for new ones."""
 
 import logging
 from collections.abc import Iterator
@@ -57,13 +57,16 @@ def audit(rows: Batch) -> DataFrame:
     return stack(checks)
 
 
-def validate(warehouse: Warehouse, batch: Batch) -> None:
-    """Raise ``ConstraintError`` if any row of the batch breaks any constraint of its table.
+def insert_checked(warehouse: Warehouse, batch: Batch) -> Batch:
+    """Insert the absent rows of a batch from any source, unless a single one breaks a constraint.
 
-    Use this before ``insert_absent`` for rows from a source of your own. A foreign key may point to a
-    stored row or to one of the same batch.
+    A foreign key may point to a stored row or to one of the same batch.
+
+    Raises:
+        ConstraintError: Some row is bad. Nothing was written to any table.
     """
     enforce([*_key_checks(batch), *_value_checks(warehouse, batch)])
+    return warehouse.insert_absent(batch)
 
 
 def append_strictly(warehouse: Warehouse, batch: Batch, allow_copies: bool = False) -> Batch:

@@ -47,7 +47,10 @@ def daily_trend(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def sessions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each listener's sessions in order, with their plays, distinct tracks and playing time."""
+    """Each listener's sessions in order, with their plays, distinct tracks and playing time.
+
+    Sessions are found among half-hour slots, and each play then looks up the session of its slot.
+    """
     instant = F.unix_micros("played_at")
     spans = slot_spans(plays, ["listener_id"], instant, SESSION_GAP_MICROS)
     numbered = number_runs(spans, ["listener_id"], SESSION_GAP_MICROS).select("listener_id", "slot", "run_no")

@@ -133,3 +133,4 @@ PLAYS = Table(
 )
 
 STAR = (ARTISTS, TRACKS, GENRES, CREDITS, ARTIST_GENRES, PLAYS)
+ALL_TABLES = (POLLS, TAG_RESPONSES, LISTENERS, LEGACY, *STAR)

@@ -51,6 +51,13 @@ class Tables:
             return self.fact.drop("play_id")
         return distinct_plays(self.fact)
 
+    def create_views(self) -> None:
+        """Make each table that is there available to ``spark.sql`` under its name, and :attr:`plays` as ``plays``."""
+        for table in filter(self._stored.has, schema.ALL_TABLES):
+            self.read(table).createOrReplaceTempView(table.name)
+        if self._stored.has(schema.PLAYS):
+            self.plays.createOrReplaceTempView("plays")
+
     def fact_during(self, rows: DataFrame) -> DataFrame:
         """The fact rows from the period in which ``rows`` were played."""
         return self.read(schema.PLAYS, period_of(schema.PLAYS, rows))

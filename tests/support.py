@@ -13,10 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.schema import LEGACY, LISTENERS, POLLS, STAR, TAG_RESPONSES, Table
+from earshot.schema import ALL_TABLES, Table
 from earshot.sources import parquet
 
-EXPORTED_TABLES = (POLLS, TAG_RESPONSES, LISTENERS, LEGACY, *STAR)
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -50,7 +49,7 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame
 def write_export(folder: Path, rows: dict[Table, list[tuple]]) -> str:
     """Write an export in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for table in EXPORTED_TABLES:
+    for table in ALL_TABLES:
         pq.write_table(_arrow_table(table, rows.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
 

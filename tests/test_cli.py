@@ -4,7 +4,7 @@ import pytest
 
 from earshot import plans
 from earshot.cli import main
-from earshot.schema import LEGACY, POLLS, STAR, TAG_RESPONSES
+from earshot.schema import LEGACY, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS
 from earshot.sources.database import embedded_database
 from earshot.sources.landing import LandingFolder, PollFolder
 from tests.support import assert_same, at, frame, item, poll_body, sorted_rows, tag_body, write_export
@@ -51,3 +51,17 @@ def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path, c
     assert sorted_rows(spark.read.parquet(report)) == [("pop", 2), ("soul", 1)]
     for table in STAR:
         assert_same(database.read(table), warehouse.read(table))
+
+
+def test_merging_another_star_renumbers_its_plays_and_sql_sees_the_result(spark, warehouse, tmp_path, capsys):
+    def star(listener_id: int, title: str) -> str:
+        plays = [(play_id, listener_id, at("2024-03-01"), "t1") for play_id in (1, 2)]
+        return write_export(tmp_path / title, {TRACKS: [("t1", title, None, None)], PLAYS: plays})
+
+    main(["merge", "--warehouse", warehouse.root, "--base", star(1, "Alpha"), "--export", star(2, "Renamed")])
+    statement = """
+        SELECT concat_ws(' ', track_name, count(DISTINCT play_id), (SELECT count(*) FROM plays)) AS summary
+        FROM fact_recently_played JOIN dim_tracks USING (track_id) GROUP BY track_name
+    """
+    main(["sql", statement, "--data", warehouse.root])
+    assert "Alpha 3 2" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot import Tables, Warehouse
 from earshot.execution import materialize
-from earshot.maintenance.integrity import append_strictly, validate
+from earshot.maintenance.integrity import append_strictly, insert_checked
 from earshot.operators.constraints import ConstraintError
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, STAR, TRACKS
 from earshot.sources import database as database_module
@@ -75,7 +75,7 @@ def test_repaired_tables_are_never_written_over_existing_ones(spark, warehouse):
         warehouse.write_new({ARTISTS: frame(spark, ARTISTS, [])})
 
 
-def test_validation_names_every_broken_constraint(spark, warehouse):
+def test_a_bad_batch_writes_nothing_and_names_every_broken_constraint(spark, warehouse):
     warehouse.append({ARTISTS: frame(spark, ARTISTS, [("stored", "Ana")])})
     batch = {
         ARTISTS: frame(spark, ARTISTS, [("a" * 51, "Bo"), ("a" * 50, None), ("twice", "Cy"), ("twice", "Di")]),
@@ -84,7 +84,8 @@ def test_validation_names_every_broken_constraint(spark, warehouse):
         PLAYS: frame(spark, PLAYS, [(None, 1, at("2024-03-01"), None)]).drop("play_id"),
     }
     with pytest.raises(ConstraintError) as refusal:
-        validate(warehouse, batch)
+        insert_checked(warehouse, batch)
+    assert [warehouse.read(table).count() for table in batch] == [1, 0, 0, 0]
     assert sorted(refusal.value.violations) == [
         ("bridge_track_artists", "foreign_key", "artist_id", 1),
         ("dim_artists", "max_length", "artist_id", 1),
