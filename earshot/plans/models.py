@@ -33,4 +33,4 @@ def forecast_listener_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a unit vector per track, such that tracks heard in like contexts lie close."""
-    return embeddings.track_vectors(Tables(spark, data_dir).fact)
+    return embeddings.track_vectors(Tables(spark, data_dir).plays)
