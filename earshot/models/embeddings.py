@@ -18,7 +18,7 @@ OWN_CONTEXT = 0.5
 
 def track_vectors(plays: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
     """Each played track with a unit ``embedding``; the dot product of two is their similarity."""
-    contexts = materialize(_contexts(plays))
+    contexts = materialize(_contexts(plays).hint("rebalance", "track_id"))
     # A column per axis keeps the sums in generated code, which the functions on arrays are not.
     axes = [f"x{number}" for number in range(dimensions)]
     sums = [F.expr(f"float(sum({axis} * weight / norm)) AS {axis}") for axis in axes]

@@ -1,27 +1,29 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join
 
+HOPS_PER_PASS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``label`` that only its component has.
 
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks any graph, long
-    chains and hubs included, by a constant factor on average, so the passes are logarithmic in number.
-    A node whose only edge leads to itself is left out.
+    Each pass merges every node into the one with the lowest hash within a few hops. That shrinks any
+    graph, long chains and hubs included, by a constant factor on average, so the passes are logarithmic
+    in number and the first costs most. A node whose only edge leads to itself is left out.
     """
     merges = []
-    for seed in count():
+    for pass_no in count():
         edges = materialize(_simplified(edges))
         if edges.isEmpty():
             break
-        merges.append(_lowest_neighbours(edges, seed))
+        merges.append(materialize(_lowest_nearby(edges, seed=f"pass {pass_no}")))
         edges = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
@@ -35,12 +37,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(f"pass {seed}"), end).alias("draw"), F.col(end).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("label"))
+def _lowest_nearby(edges: DataFrame, seed: str) -> DataFrame:
+    """Let both ends of every edge hear each other's best ticket, and their own, once per hop."""
+    ends = edges.select(F.array("a", "b").alias("hearers")).withColumn("node", F.explode("hearers"))
+    spoken = ends.withColumn("ticket", F.struct(F.xxhash64(F.lit(seed), "node"), "node"))
+    for _ in range(HOPS_PER_PASS):
+        heard = spoken.select(F.explode("hearers").alias("node"), "ticket")
+        best = heard.groupBy("node").agg(F.min("ticket").alias("ticket"))
+        spoken = spread_join(ends, best, "node")
+    return best.select("node", F.col("ticket.node").alias("label"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
