@@ -20,7 +20,7 @@ from earshot.session import build_session
 from earshot.sources.database import Database
 from earshot.sources.landing import LandingFolder, PollFolder, ResponseFolder
 from earshot.sources.tables import Tables
-from earshot.sources.tag_service import TagLookup, landed_lookup, live_lookup, url_fetch
+from earshot.sources.tag_service import PARALLEL_LOOKUPS, TagLookup, landed_lookup, live_lookup, url_fetch
 from earshot.sources.warehouse import Batch, Warehouse
 from earshot.star import distinct_plays
 from earshot.streaming.warehouse import SCHEDULE, IngestStream
@@ -51,9 +51,7 @@ def _create(options: argparse.Namespace) -> None:
 
 def _migrate(options: argparse.Namespace) -> None:
     """Move the legacy table of an export, a database or the warehouse itself into the star."""
-    warehouse = _warehouse(options)
-    warehouse.create()
-    _report(migrate(warehouse, _source_table(options, LEGACY)).written)
+    _report(migrate(_warehouse(options), _source_table(options, LEGACY)).written)
 
 
 def _merge(options: argparse.Namespace) -> None:
@@ -122,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--connections", type=int, default=Database.connections, help="per database transfer")
     database.add_argument("--sole-listener", type=int, help="the id for a database that has no listener column")
     tags.add_argument("--tag-responses", help=f"a folder of landed responses to use in place of ${TAG_URL_VARIABLE}")
+    tags.add_argument("--lookups", type=int, default=PARALLEL_LOOKUPS, help="live lookups at the same time")
     result.add_argument("--data", required=True, help="a folder with <table>.parquet for each table")
     result.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
 
@@ -184,7 +183,7 @@ def _lookup(options: argparse.Namespace) -> TagLookup:
         return lambda names: landed_lookup(landing.read())(names)
     if TAG_URL_VARIABLE not in os.environ:
         raise SystemExit(f"Give --tag-responses or set {TAG_URL_VARIABLE}.")
-    return live_lookup(url_fetch(os.environ[TAG_URL_VARIABLE]))
+    return live_lookup(url_fetch(os.environ[TAG_URL_VARIABLE]), options.lookups)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -51,10 +51,11 @@ def star_rows(legacy: DataFrame) -> Batch:
 
 
 def migrate(warehouse: Warehouse, legacy: DataFrame) -> Migration:
-    """Quarantine the refused rows, and insert what the star lacks of the others.
+    """Create absent tables, quarantine the refused rows, and insert what the star lacks of the others.
 
     The star may hold live data or an earlier, unfinished migration; stored rows always win.
     """
+    warehouse.create()
     offered = star_rows(legacy)
     return Migration(offered, warehouse.insert_absent({QUARANTINED_ROWS: refused_rows(legacy), **offered}))
 

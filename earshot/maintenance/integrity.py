@@ -20,7 +20,7 @@ from earshot.operators.constraints import (
     not_null,
 )
 from earshot.operators.joins import stack
-from earshot.schema import ARTISTS, GENRES, ID_COLUMNS, LEGACY, MAX_ID_LENGTH, PLAYS, STAR, TRACKS
+from earshot.schema import ARTISTS, GENRES, ID_COLUMNS, LEGACY, MAX_ID_LENGTH, PLAYS, STAR, TRACKS, Table
 from earshot.sources.warehouse import Batch, Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,20 +87,19 @@ def append_strictly(warehouse: Warehouse, batch: Batch, allow_copies: bool = Fal
         faulty = {violation.table_name for violation in error.violations}
         enforce(_key_checks({table: rows.distinct() for table, rows in batch.items() if table.name in faulty}))
         log.warning("Appending exact copies of rows: %s", error)
-    clashes = materialize(
-        stack(
-            rows.join(warehouse.read(table), list(table.key), "left_semi").select(
-                F.lit(table.name).alias("table_name"), *table.key
-            )
-            for table, rows in batch.items()
-        )
-    )
+    clashes = materialize(stack(_stored_keys(warehouse, table, rows) for table, rows in batch.items()))
     if not clashes.isEmpty():
         raise KeyClashError(clashes)
     return warehouse.append(batch)
 
 
+def _stored_keys(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    clashing = rows.join(warehouse.read(table), list(table.key), "left_semi")
+    return clashing.select(F.lit(table.name).alias("table_name"), *table.key)
+
+
 def _key_checks(batch: Batch) -> Iterator[DataFrame]:
+    """Required columns and uniqueness. Rows that have no generated id yet must differ in their natural key."""
     for table, rows in batch.items():
         key = table.key if table.generated_id in rows.columns else table.identity
         needed = [name for name in table.never_null if name in key or name != table.generated_id]
@@ -109,6 +108,7 @@ def _key_checks(batch: Batch) -> Iterator[DataFrame]:
 
 
 def _value_checks(warehouse: Warehouse, batch: Batch) -> Iterator[DataFrame]:
+    """Lengths of ids, ranges of integers and foreign keys."""
     for table, rows in batch.items():
         limits = [max_length(name, MAX_ID_LENGTH) for name in table.columns if name in ID_COLUMNS]
         limits += [int_range(name, F.col(name)) for name, kind in table.columns.items() if kind == "int"]

@@ -1,13 +1,13 @@
-"""Exact similarity of artists by their fans and of listeners by their artists."""
+"""The most similar artists by shared fans, found exactly."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.keys import set_fingerprint
 from earshot.operators.pairs import TILE_SIDE, both_ways, tiled_pairs
-from earshot.operators.ranking import top_per_group, with_position
+from earshot.operators.ranking import top_per_group
 from earshot.star import count_by_artist, count_by_track
 
 PLAYS_TO_BE_FAN = 3
@@ -25,14 +25,11 @@ def similar_artists(plays: DataFrame, credits: DataFrame, k: int = 5, hub_breadt
     hubs = fans.groupBy("listener_id").agg((F.count("*") > hub_breadth).alias("is_hub")).where("is_hub")
     audiences = fans.groupBy("artist_id").agg(F.count("*").alias("fans"))
 
-    overlaps = (
-        tiled_pairs(spread_join(fans, hubs, "listener_id", "left_anti"), "listener_id", "artist_id")
-        .groupBy(F.col("a.artist_id").alias("a"), F.col("b.artist_id").alias("b"))
-        .agg(F.count("*").alias("shared_fans"))
-        .select(both_ways("artist_id", "similar_artist_id"), "shared_fans")
-    )
-    if not hubs.isEmpty():
-        overlaps = _with_hub_fans(overlaps, spread_join(fans, hubs, "listener_id", "left_semi"), audiences, k)
+    if hubs.isEmpty():
+        overlaps = _overlaps(fans)
+    else:
+        ordinary_fans, hub_fans = (spread_join(fans, hubs, "listener_id", how) for how in ("left_anti", "left_semi"))
+        overlaps = _with_hub_fans(_overlaps(materialize(ordinary_fans)), hub_fans, audiences, k)
 
     sized = spread_join(overlaps, audiences, "artist_id")
     sized = spread_join(sized, audiences.toDF("similar_artist_id", "other_fans"), "similar_artist_id")
@@ -41,6 +38,15 @@ def similar_artists(plays: DataFrame, credits: DataFrame, k: int = 5, hub_breadt
     )
 
 
+def _overlaps(fans: DataFrame) -> DataFrame:
+    return (
+        tiled_pairs(fans, "listener_id", "artist_id")
+        .groupBy(F.col("a.artist_id").alias("a"), F.col("b.artist_id").alias("b"))
+        .agg(F.count("*").alias("shared_fans"))
+        .select(both_ways("artist_id", "similar_artist_id"), "shared_fans")
+    )
+
+
 def _closest(overlaps: DataFrame, group: list[str], k: int) -> DataFrame:
     cosine = F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
     scored = overlaps.where(F.col("shared_fans") >= MIN_SHARED_FANS).withColumn("similarity", F.round(cosine, 6))
@@ -82,50 +88,3 @@ def _with_hub_fans(overlaps: DataFrame, hub_fans: DataFrame, audiences: DataFram
         .groupBy("artist_id", "similar_artist_id")
         .agg(F.max("shared_fans").alias("shared_fans"))
     )
-
-
-def similar_listeners(fact: DataFrame, credits: DataFrame, threshold: float = 0.5, min_artists: int = 20) -> DataFrame:
-    """All pairs of listeners whose sets of heard artists have a Jaccard similarity of ``threshold`` or more.
-
-    This is a prefix filter (Xiao et al., WWW 2008), so no pair is missed. With each set sorted from rare
-    to popular, similar sets must meet among their rarest artists; popular artists thus pair nobody.
-    """
-    tracks_heard = fact.select("listener_id", "track_id").distinct()
-    heard = materialize(spread_join(tracks_heard, credits, "track_id").select("listener_id", "artist_id").distinct())
-    sizes = heard.groupBy("listener_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
-    # Coarse classes of popularity order the artists well enough and keep the bands per listener few.
-    rarity = heard.groupBy("artist_id").agg((-F.floor(F.log2(F.count("*")))).alias("rarity"))
-    members = materialize(spread_join(spread_join(heard, sizes, "listener_id"), rarity, "artist_id"))
-
-    def reaches_threshold(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return shared / (size_a + size_b - shared) >= threshold
-
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = (
-        with_position(members, "listener_id", "rarity", "artist_id")
-        .select("artist_id", "listener_id", "size", (size - F.col("position")).alias("remaining"))
-        .where(reaches_threshold(remaining, size, remaining))
-    )
-    # Beyond the last artist that two prefixes share, the sets can share at most the shorter remainder.
-    most_shared = F.count("*") - 1 + F.min(F.least("a.remaining", "b.remaining"))
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared_artists")
-    candidates = (
-        tiled_pairs(prefixes, "artist_id", "listener_id")
-        .where(reaches_threshold(F.least("a.size", "b.size"), F.col("a.size"), F.col("b.size")))
-        .groupBy(
-            F.col("a.listener_id").alias("listener_a"),
-            F.col("b.listener_id").alias("listener_b"),
-            F.col("a.size").alias("size_a"),
-            F.col("b.size").alias("size_b"),
-        )
-        .agg(most_shared.alias("most_shared"))
-        .where(reaches_threshold(F.col("most_shared"), size_a, size_b))
-    )
-    heard_by_a = spread_join(candidates, heard.toDF("listener_a", "artist_id"), "listener_a")
-    return (
-        spread_join(heard_by_a, heard.toDF("listener_b", "artist_id"), ["listener_b", "artist_id"], "left_semi")
-        .groupBy("listener_a", "listener_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_artists"))
-        .select("listener_a", "listener_b", "shared_artists", (shared / (size_a + size_b - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.execution import materialize
 from earshot.functions.text import strip
 from earshot.operators.joins import spread_join
 from earshot.operators.pairs import both_ways, tiled_pairs
@@ -15,7 +16,7 @@ def collaborations(credits: DataFrame, artists: DataFrame, plays: DataFrame) ->
     Pairs with the same name are one artist under two ids and are left out.
     """
     named = spread_join(credits, artists.select("artist_id", strip("artist_name").alias("name")), "artist_id")
-    played = spread_join(named, count_by_track(plays), "track_id", "left")
+    played = materialize(spread_join(named, count_by_track(plays), "track_id", "left"))
     return (
         tiled_pairs(played, "track_id", "artist_id")
         .where(F.col("a.name") != F.col("b.name"))
@@ -26,7 +27,7 @@ def collaborations(credits: DataFrame, artists: DataFrame, plays: DataFrame) ->
 
 def genre_rules(artist_genres: DataFrame, genres: DataFrame, min_artists: int = 2) -> DataFrame:
     """Association rules between genres that at least ``min_artists`` artists share, in both directions."""
-    links = known_genre_links(artist_genres, genres).distinct()
+    links = materialize(known_genre_links(artist_genres, genres).distinct())
     tagged_artists = links.agg(F.count_distinct("artist_id")).scalar()
     sizes = links.groupBy("genre_id").count().join(genres, "genre_id")
     together = (

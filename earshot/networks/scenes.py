@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join
-from earshot.star import known_credits
+from earshot.star import count_by_artist, known_credits
 
 SIDES = ("listener_id", "artist_id")
 
@@ -26,10 +26,10 @@ class Scenes(NamedTuple):
 def listening_links(fact: DataFrame, credits: DataFrame) -> DataFrame:
     """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule.
 
-    Copies of a play count once, but for the artists of every track that any of them names.
+    Copies of a play count once for each track that they name, so no heard artist is overlooked.
     """
-    weight = F.log1p(F.count_distinct("played_at"))
-    return spread_join(fact, credits, "track_id").groupBy(*SIDES).agg(weight.alias("weight"))
+    by_track = fact.groupBy("listener_id", "track_id").agg(F.count_distinct("played_at").alias("plays"))
+    return count_by_artist(by_track, credits, "listener_id").select(*SIDES, F.log1p("plays").alias("weight"))
 
 
 def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:

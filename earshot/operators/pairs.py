@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.execution import materialize
 from earshot.operators.joins import spread_join
 
 TILE_SIDE = 500
@@ -15,8 +14,8 @@ def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_
     A large group is hashed into strips of about ``tile_side`` members, and each pair of strips meets
     under a join key of its own. The work per key is thus bounded, but the total still grows with the
     square of a group, so callers first remove the rows that cannot contribute to their result.
+    ``rows`` is read several times and should be materialized.
     """
-    rows = materialize(rows)
     large_groups = (
         rows.groupBy(group).agg(F.ceil(F.count("*") / tile_side).alias("_strips")).where(F.col("_strips") > 1)
     )

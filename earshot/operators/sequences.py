@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earshot.functions.dates import utc_date
+from earshot.functions.dates import MICROS_PER_HOUR, floor_to_hours
+
+# Shorter stretches spread a hot key over more tasks, but leave more of their edges to stitch.
+STRETCH_HOURS = 3
 
 
 def with_next(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
@@ -19,51 +22,51 @@ def with_next(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> D
     ``time`` must be unique within a key.
     """
     following = F.lead(F.struct(*columns))
-    in_day = Window.partitionBy(key, utc_date(time)).orderBy(time)
-    linked = rows.withColumns({"next": following.over(in_day), "_opens_day": F.row_number().over(in_day) == 1})
+    in_stretch = Window.partitionBy(key, _stretch(time)).orderBy(time)
+    linked = rows.withColumns({"next": following.over(in_stretch), "_is_first": F.row_number().over(in_stretch) == 1})
 
-    closes_day = F.col("next").isNull()
-    overnight = (
-        linked.where(closes_day | F.col("_opens_day"))
+    is_last = F.col("next").isNull()
+    stitched = (
+        linked.where(is_last | F.col("_is_first"))
         .withColumn("_later", following.over(Window.partitionBy(key).orderBy(time)))
-        .where(closes_day)
+        .where(is_last)
         .select(*rows.columns, F.col("_later").alias("next"))
     )
-    return linked.where(~closes_day).drop("_opens_day").unionByName(overnight)
+    return linked.where(~is_last).drop("_is_first").unionByName(stitched)
 
 
 def with_next_within(rows: DataFrame, key: str, time: str, column: str, max_gap_micros: int) -> DataFrame:
     """Add ``next``: the ``column`` of the key's following row if that is near enough, else null.
 
-    This is cheaper than :func:`with_next`, since a day only has to borrow the first rows of the day after.
-    The gap must be shorter than a day.
+    This is cheaper than :func:`with_next`, since a stretch only has to borrow the first rows of the next.
     """
-    micros, day = F.unix_micros(time), utc_date(time)
-    in_day = Window.partitionBy(key, "_day").orderBy(time)
-    is_near = F.lead(micros).over(in_day) - micros <= max_gap_micros
-    borrowing_day = utc_date(F.timestamp_micros(micros - max_gap_micros))
-    days = F.when(borrowing_day < day, F.array(borrowing_day, day)).otherwise(F.array(day))
+    if max_gap_micros > STRETCH_HOURS * MICROS_PER_HOUR:
+        raise ValueError(f"Use with_next for gaps of more than {STRETCH_HOURS} hours.")
+    micros, own = F.unix_micros(time), _stretch(time)
+    borrower = _stretch(F.timestamp_micros(micros - max_gap_micros))
+    in_stretch = Window.partitionBy(key, "_stretch").orderBy(time)
+    is_near = F.lead(micros).over(in_stretch) - micros <= max_gap_micros
     return (
-        rows.withColumn("_day", F.explode(days))
-        .withColumn("next", F.when(is_near, F.lead(column).over(in_day)))
-        .where(F.col("_day") == day)
-        .drop("_day")
+        rows.withColumn("_stretch", F.explode(F.when(borrower < own, F.array(borrower, own)).otherwise(F.array(own))))
+        .withColumn("next", F.when(is_near, F.lead(column).over(in_stretch)))
+        .where(F.col("_stretch") == own)
+        .drop("_stretch")
     )
 
 
 def with_earlier_max(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
     """Add ``earlier_max``: the greatest ``value`` among the key's earlier rows, or null on its first."""
-    dated = rows.withColumn("_day", utc_date(time))
+    placed = rows.withColumn("_stretch", _stretch(time))
     preceding = (Window.unboundedPreceding, -1)
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(*preceding)
-    earlier_today = Window.partitionBy(key, "_day").orderBy(time, tiebreak).rowsBetween(*preceding)
+    earlier_stretches = Window.partitionBy(key).orderBy("_stretch").rowsBetween(*preceding)
+    earlier_in_stretch = Window.partitionBy(key, "_stretch").orderBy(time, tiebreak).rowsBetween(*preceding)
     carried = (
-        dated.groupBy(key, "_day")
-        .agg(F.max(value).alias("_day_max"))
-        .select(key, "_day", F.max("_day_max").over(earlier_days).alias("_carried"))
+        placed.groupBy(key, "_stretch")
+        .agg(F.max(value).alias("_max"))
+        .select(key, "_stretch", F.max("_max").over(earlier_stretches).alias("_carried"))
     )
-    earlier_max = F.greatest("_carried", F.max(value).over(earlier_today))
-    return dated.join(carried, [key, "_day"]).select(*rows.columns, earlier_max.alias("earlier_max"))
+    earlier_max = F.greatest("_carried", F.max(value).over(earlier_in_stretch))
+    return placed.join(carried, [key, "_stretch"]).select(*rows.columns, earlier_max.alias("earlier_max"))
 
 
 def slot_of(position: Column, max_gap: int) -> Column:
@@ -103,3 +106,7 @@ def merge_spans(spans: DataFrame, key: Sequence[str], max_gap: int) -> DataFrame
 def whole_run(key: Sequence[str]) -> WindowSpec:
     """A window over all spans of a run, for use after :func:`number_runs`. It adds no shuffle."""
     return Window.partitionBy(*key, "run_no")
+
+
+def _stretch(time: Column | str) -> Column:
+    return floor_to_hours(time, STRETCH_HOURS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.networks import credits, overlap, scenes, similarity
+from earshot.networks import credits, fans, lookalikes, overlap, scenes
 from earshot.sources.tables import Tables
 
 
@@ -21,13 +21,13 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each artist the five whose fans overlap most with its own."""
     data = Tables(spark, data_dir)
-    return similarity.similar_artists(data.plays, data.credits)
+    return fans.similar_artists(data.plays, data.credits)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of listeners who share at least half of the artists that either has heard."""
+    """Find the pairs of listeners who share at least half of the artists that either has heard."""
     data = Tables(spark, data_dir)
-    return similarity.similar_listeners(data.fact, data.credits)
+    return lookalikes.similar_listeners(data.fact, data.credits)
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:

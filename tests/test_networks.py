@@ -8,7 +8,8 @@ from random import Random
 import pytest
 
 from earshot import Tables
-from earshot.networks.similarity import similar_artists
+from earshot.networks.fans import similar_artists
+from earshot.networks.lookalikes import similar_listeners
 from earshot.plans import networks, sql
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS
 from tests.support import assert_same, at, rows_of, run_sql, sorted_rows, write_export
@@ -78,6 +79,13 @@ def test_similar_artists_do_not_depend_on_who_counts_as_a_hub(spark, request, ex
     assert_same(found, run_sql(data_dir, sql.statement("similar_artists")))
 
 
+def test_minhash_finds_nearly_all_similar_listeners_and_no_others(spark, sample_dir):
+    data = Tables(spark, sample_dir)
+    found = rows_of(similar_listeners(data.fact, data.credits, exact_pairs_per_link=0))
+    true_pairs = set(rows_of(run_sql(sample_dir, sql.statement("similar_listeners"))))
+    assert len(true_pairs.intersection(found)) == len(found) >= 0.95 * len(true_pairs)
+
+
 def test_planted_scenes_are_found_although_everyone_hears_one_hit(spark, tmp_path):
     random = Random(5)
     scenes = [{f"s{scene}-{number}" for number in range(6)} for scene in range(4)]

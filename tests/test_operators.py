@@ -85,10 +85,12 @@ def test_with_next_equals_a_window_over_the_whole_key(events):
 
 
 def test_with_next_within_equals_a_window_over_the_whole_key(events):
-    in_order, five_hours = Window.partitionBy("key").orderBy("time"), 5 * MICROS_PER_HOUR
-    is_near = micros_between("time", F.lead("time").over(in_order)) <= five_hours
+    in_order, two_hours = Window.partitionBy("key").orderBy("time"), 2 * MICROS_PER_HOUR
+    is_near = micros_between("time", F.lead("time").over(in_order)) <= two_hours
     expected = events.withColumn("next", F.when(is_near, F.lead("value").over(in_order)))
-    assert_same(sequences.with_next_within(events, "key", "time", "value", five_hours), expected)
+    assert_same(sequences.with_next_within(events, "key", "time", "value", two_hours), expected)
+    with pytest.raises(ValueError, match="Use with_next"):
+        sequences.with_next_within(events, "key", "time", "value", 24 * MICROS_PER_HOUR)
 
 
 def test_earlier_max_equals_a_window_over_the_whole_key(events):
