@@ -17,6 +17,7 @@ from earshot.schema import ARTISTS, CREDITS, PLAYS, STAR, TRACKS
 from earshot.sources.landing import PollFolder
 from earshot.sources.tables import Tables
 from earshot.sources.tag_service import landed_lookup
+from earshot.sources.warehouse import Warehouse
 
 RELATION_NAMES = {ARTISTS: "artists", TRACKS: "tracks", CREDITS: "track_artist_links", PLAYS: "plays"}
 
@@ -83,8 +84,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     polls = Tables(spark, data_dir).polls
     loads_before = {table: warehouse.latest_load(table) for table in LOADED_TABLES}
     load_polls(warehouse, polls, tables=[ARTISTS, TRACKS])
-    load_polls(warehouse, polls)
-    gained = {table.name: warehouse.added_after(table, load_no) for table, load_no in loads_before.items()}
+
+    reopened = Warehouse(spark, warehouse.root)
+    load_polls(reopened, polls)
+    gained = {table.name: reopened.added_after(table, load_no) for table, load_no in loads_before.items()}
     return _labelled("table_name", gained).drop("play_id")
 
 

@@ -12,7 +12,7 @@ from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES, load_polls
 from earshot.history.polls import QUARANTINED_POLLS
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS, Table
-from earshot.sources import files
+from earshot.sources import files, parquet
 from earshot.sources.tag_service import landed_lookup
 from tests.support import (
     at,
@@ -123,6 +123,19 @@ def test_a_load_that_fails_on_one_table_adds_to_none(spark, warehouse):
     assert sizes(warehouse) == [0, 0, 0, 0]
 
 
+def test_a_load_survives_the_loss_of_its_cached_polls(spark, warehouse):
+    write = parquet.write
+
+    def lose_cache_then_write(*arguments) -> None:
+        for cached_id in spark._jsc.getPersistentRDDs():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached_id)
+        write(*arguments)
+
+    with patch.object(parquet, "write", lose_cache_then_write):
+        load_polls(warehouse, frame(spark, POLLS, [FIRST_POLL, SECOND_POLL]))
+    assert sizes(warehouse) == [2, 3, 3, 4]
+
+
 def test_a_job_that_stops_again_and_again_leaves_no_orphans_and_ends_without_duplicates(spark, warehouse):
     polls = frame(spark, POLLS, [FIRST_POLL, SECOND_POLL, (4, 1, at("2024-03-02"), None)])
     lookup = landed_lookup(frame(spark, TAG_RESPONSES, [(1, "Ana", at("2024-03-02"), tag_body("Pop", "Soul"), None)]))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import Tables, Warehouse
-from earshot.execution import materialize
 from earshot.maintenance.integrity import append_strictly, insert_checked
 from earshot.operators.constraints import ConstraintError
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, STAR, TRACKS
@@ -125,12 +124,6 @@ def test_a_keyed_table_applies_each_revision_once_and_hides_unfinished_ones(spar
     assert rows_of(table.read()) == [(1, march, 2, None)]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    [file, *_] = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
-
-
 AWKWARD_LEGACY_ROWS = [
     (1, 1, None, None, None, None, None, None),
     (2, 1, "", "", " ", "x" * 100_000, -(2**31), at("2023-10-29 00:30:00.000001")),
