@@ -10,7 +10,6 @@ from earshot import plans
 from earshot.genres.enrich import enrich_artists
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES
-from earshot.history.recent import RecentPlayTimes
 from earshot.legacy.migrate import migrate
 from earshot.maintenance.integrity import KeyClashError, append_strictly, insert_checked
 from earshot.maintenance.plays import compact
@@ -64,7 +63,6 @@ def _merge(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load the polls that landed since the last run, and enrich the artists without a genre."""
     job = IngestStream(_warehouse(options), _lookup(options), after_batch=_report)
-    RecentPlayTimes(job.warehouse).refresh()
     landing = PollFolder(job.spark, options.polls) if options.polls else ResponseFolder(job.spark, options.responses)
     job.start(landing.stream(options.max_batch_bytes), options.every).awaitTermination()
 

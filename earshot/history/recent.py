@@ -1,7 +1,7 @@
-"""Telling new plays from known ones without searching the whole fact table.
+"""Telling new plays from known ones without searching all stored plays.
 
 A poll repeats its listener's last plays, however long ago they were. The polls of one run therefore
-reach into every month of the fact table, and partitions alone would spare a load nothing.
+reach into every month of history, and partitions alone would spare a load nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.history.polls import POLL_LIMIT
 from earshot.operators.joins import spread_join, stack
-from earshot.schema import PLAYS, Table
+from earshot.schema import Table
 from earshot.sources.revisions import Revisions
 from earshot.sources.warehouse import Warehouse
 from earshot.star import PLAY_KEY, latest_per_listener
@@ -18,49 +18,38 @@ from earshot.star import PLAY_KEY, latest_per_listener
 RECENT_TIMES = Table("recent_play_times", {"listener_id": "bigint", "times": "array<timestamp>"})
 # Twice a poll's length, so that a poll that lands late is usually still covered.
 TIMES_PER_LISTENER = 2 * POLL_LIMIT
-
-
-class RecentPlayTimes:
-    """The times of each listener's latest stored plays, kept under the warehouse's root.
-
-    The table's size depends on the number of listeners alone. It is built from the fact table once,
-    and from then on catches up from the loads that it has not seen.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._snapshots = Revisions(warehouse.spark, warehouse.root, RECENT_TIMES)
-
-    def is_kept(self) -> bool:
-        """Whether the table has been built."""
-        return self._snapshots.latest() is not None
-
-    def refresh(self) -> DataFrame:
-        """Build the table or bring it up to the latest load, and return it."""
-        covered_load = self._snapshots.latest()
-        if covered_load is None:
-            candidates = self._warehouse.read(PLAYS)
-        else:
-            kept = self._snapshots.read_latest().select("listener_id", F.explode("times").alias("played_at"))
-            candidates = stack([kept, self._warehouse.added_after(PLAYS, covered_load)])
-        latest = latest_per_listener(candidates.select(*PLAY_KEY).distinct(), TIMES_PER_LISTENER)
-        times = latest.groupBy("listener_id").agg(F.collect_list("played_at").alias("times"))
-        return self._snapshots.write(times, self._warehouse.latest_load(PLAYS))
-
-    def absent_plays(self, offered: DataFrame) -> DataFrame:
-        """The offered plays that the fact table lacks.
-
-        A listener's list is complete back to its oldest time. Only for the few plays that are older
-        still is the fact table read.
-        """
-        times = F.coalesce("times", F.array())
-        beyond_list = (F.size(times) == TIMES_PER_LISTENER) & (F.col("played_at") < F.array_min(times))
-        unlisted = materialize(
-            spread_join(offered, self.refresh(), "listener_id", "left")
-            .where(~F.array_contains(times, F.col("played_at")))
-            .select(*offered.columns, beyond_list.alias("uncertain"))
-        )
-        new, uncertain = (unlisted.where(F.col("uncertain") == flag).drop("uncertain") for flag in (False, True))
-        if count := uncertain.count():
-            return new.unionByName(self._warehouse.absent(PLAYS, uncertain, at_most=count))
-        return new
+# Building the lists takes a pass over all plays, which pays off only where loads keep coming.
+LOADS_BEFORE_LISTS = 4
+
+
+def absent_plays(warehouse: Warehouse, table: Table, offered: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The polled plays that the warehouse's table of plays lacks. ``at_most`` bounds their number if known."""
+    if warehouse.latest_load(table) < LOADS_BEFORE_LISTS:
+        return warehouse.absent(table, offered, at_most)
+
+    # A listener's list is complete back to its oldest time, so only plays older still need the table.
+    times = F.coalesce("times", F.array())
+    beyond_list = (F.size(times) == TIMES_PER_LISTENER) & (F.col("played_at") < F.array_min(times))
+    unlisted = materialize(
+        spread_join(offered, _recent_times(warehouse, table), "listener_id", "left")
+        .where(~F.array_contains(times, F.col("played_at")))
+        .select(*offered.columns, beyond_list.alias("uncertain"))
+    )
+    new, uncertain = (unlisted.where(F.col("uncertain") == flag).drop("uncertain") for flag in (False, True))
+    if count := uncertain.count():
+        return new.unionByName(warehouse.absent(table, uncertain, at_most=count))
+    return new
+
+
+def _recent_times(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The ``times`` of each listener's latest stored plays, built once and then updated from the later loads."""
+    lists = Revisions(warehouse.spark, warehouse.root, RECENT_TIMES)
+    covered_load = lists.latest()
+    if covered_load is None:
+        candidates = warehouse.read(table)
+    else:
+        listed = lists.read_latest().select("listener_id", F.explode("times").alias("played_at"))
+        candidates = stack([listed, warehouse.added_after(table, covered_load)])
+    latest = latest_per_listener(candidates.select(*PLAY_KEY).distinct(), TIMES_PER_LISTENER)
+    times = latest.groupBy("listener_id").agg(F.collect_list("played_at").alias("times"))
+    return lists.write(times, warehouse.latest_load(table))

@@ -38,6 +38,7 @@ def plays_per_whole_name(legacy: DataFrame, artists: DataFrame) -> DataFrame:
 def _known_runs(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Per line, the ``runs`` of two or more pieces that spell a known name, by start and longest first."""
     compound = known.where(F.col("artist_name").contains(CREDIT_SEPARATOR))
+    # Only runs with as many pieces as some known name can match; there are few such lengths.
     lengths = compound.agg(F.collect_set(F.size(F.split("artist_name", CREDIT_SEPARATOR)))).first()[0]
     run = F.struct("start", "length")
     candidates = (
@@ -55,6 +56,8 @@ def _known_runs(lines: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _take_greedily(runs: Column) -> Column:
+    """Go through the runs in order, and keep each that starts after the last kept one."""
+
     def take_if_free(taken: Column, run: Column) -> Column:
         overlaps = _covers(F.try_element_at(taken, F.lit(-1)), run["start"])
         return F.when(overlaps, taken).otherwise(F.array_append(taken, run))
@@ -63,6 +66,7 @@ def _take_greedily(runs: Column) -> Column:
 
 
 def _names(pieces: Column, taken: Column) -> Column:
+    """The names that the taken runs spell, and the pieces outside them."""
     alone = F.filter(pieces, lambda _, index: ~F.exists(taken, lambda run: _covers(run, index + 1)))
     return F.concat(alone, F.transform(taken, lambda run: _spelled(pieces, run)))
 

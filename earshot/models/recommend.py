@@ -26,6 +26,7 @@ def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataF
     members = scenes.select("listener_id", F.col("scene").cast("string").alias("chart"))
 
     places = with_position(materialize(_charts(links, members)), "chart", "score", "artist_id")
+    # Charts are joined page by page, which spreads a listener who needs many places over many tasks.
     pages = places.withColumn("page", F.floor(F.col("position") / PAGE_SIZE))
     last_page = F.floor((F.col("count") + k - 1) / PAGE_SIZE)
     pages_to_read = (

@@ -1,5 +1,6 @@
 WITH links AS (
-  SELECT artist_id, genre_name, count(*) OVER (PARTITION BY genre_id) AS n, count(DISTINCT artist_id) OVER () AS everyone
+  SELECT artist_id, genre_name, count(*) OVER (PARTITION BY genre_id) AS n,
+         count(DISTINCT artist_id) OVER () AS everyone
   FROM (SELECT DISTINCT * FROM bridge_artist_genres) JOIN dim_genres USING (genre_id)
 )
 SELECT a.genre_name, b.genre_name AS other_genre_name, count(*) AS artists,

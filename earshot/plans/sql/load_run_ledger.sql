@@ -18,6 +18,7 @@ SELECT run_start, count(*) AS polls, count(*) FILTER (verdict <> 'accepted') AS
        (SELECT count(*) FROM plays WHERE first_run = run_start) AS new_plays,
        (SELECT count(*) FROM tracks WHERE first_run = run_start) AS new_tracks,
        (SELECT count(*) FROM artists WHERE first_run = run_start) AS new_artists,
-       (SELECT count(*) FROM plays WHERE first_run = run_start AND played_at < first_run - INTERVAL 24 HOURS) AS late_plays
+       (SELECT count(*) FROM plays
+        WHERE first_run = run_start AND played_at < first_run - INTERVAL 24 HOURS) AS late_plays
 FROM ${poll_validation} JOIN runs USING (poll_id)
 GROUP BY run_start

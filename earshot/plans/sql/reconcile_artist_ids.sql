@@ -13,8 +13,10 @@ SELECT artist_id, candidates,
        CASE candidates WHEN 0 THEN 'unmatched' WHEN 1 THEN 'merged' ELSE 'ambiguous' END AS status, target_id,
        (SELECT count(*) FROM bridge_track_artists own
         WHERE own.artist_id = m.artist_id AND m.candidates = 1
-          AND track_id NOT IN (SELECT track_id FROM bridge_track_artists WHERE artist_id = m.target_id)) AS tracks_moved,
+          AND track_id NOT IN (SELECT track_id FROM bridge_track_artists WHERE artist_id = m.target_id)
+       ) AS tracks_moved,
        (SELECT count(*) FROM bridge_artist_genres own
         WHERE own.artist_id = m.artist_id AND m.candidates = 1
-          AND genre_id NOT IN (SELECT genre_id FROM bridge_artist_genres WHERE artist_id = m.target_id)) AS genres_moved
+          AND genre_id NOT IN (SELECT genre_id FROM bridge_artist_genres WHERE artist_id = m.target_id)
+       ) AS genres_moved
 FROM matches m

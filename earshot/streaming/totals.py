@@ -7,10 +7,13 @@ from earshot.execution import cached
 from earshot.functions.dates import floor_to_hours, utc_date
 from earshot.functions.durations import report_minutes
 from earshot.history.polls import parse_polls, poll_items
-from earshot.operators.joins import stack
+from earshot.history.recent import absent_plays
+from earshot.operators.joins import spread_join, stack
 from earshot.operators.ranking import top_per_group
 from earshot.schema import Table
+from earshot.sources.parquet import period_of
 from earshot.sources.revisions import KeyedTable
+from earshot.sources.warehouse import Warehouse
 from earshot.star import PLAY_KEY, count_by_artist, count_by_track, known_credits
 from earshot.streaming.job import BatchwiseJob
 
@@ -65,23 +68,24 @@ class HourlyPlays(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = KeyedTable(spark, folder, SEEN_PLAYS)
+        self._seen = Warehouse(spark, folder)
         self._hours = KeyedTable(spark, folder, HOUR_TOTALS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the unseen plays to their hours, and each listener who had no play in that hour before."""
-        with cached(poll_items(parse_polls(batch)).select(*PLAY_KEY).distinct()) as offered:
-            unseen = self._seen.insert_absent(offered, batch_id)
-        earlier = self._seen.near(unseen, batch_id)
-        gains = (
-            stack([unseen.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
-            .groupBy(floor_to_hours("played_at", 1).alias("hour_start"), "listener_id")
-            .agg(F.count_if("is_new").alias("new_plays"), F.every("is_new").alias("newcomer"))
-            .where(F.col("new_plays") > 0)
+        """Store the unseen plays, then count anew each hour that gained one since the counts were last written."""
+        seen = self._seen
+        with cached(poll_items(parse_polls(batch)).select(*PLAY_KEY)) as offered:
+            seen.write([SEEN_PLAYS], lambda table: absent_plays(seen, table, offered.distinct()), all_absent=True)
+
+        uncounted = seen.added_after(SEEN_PLAYS, self._hours.latest_revision() or 0)
+        hour = floor_to_hours("played_at", 1).alias("hour_start")
+        nearby = seen.read(SEEN_PLAYS, period_of(SEEN_PLAYS, uncounted)).select(hour, "listener_id")
+        counts = (
+            spread_join(nearby, uncounted.select(hour).distinct(), "hour_start", "left_semi")
             .groupBy("hour_start")
-            .agg(F.sum("new_plays").alias("play_count"), F.count_if("newcomer").alias("listeners"))
+            .agg(F.count("*").alias("play_count"), F.count_distinct("listener_id").alias("listeners"))
         )
-        self._hours.add(gains, batch_id)
+        self._hours.put(counts, seen.latest_load(SEEN_PLAYS))
 
     def totals(self) -> DataFrame:
         """The counts as they stand."""

@@ -82,8 +82,8 @@ def test_recent_play_times_give_the_same_plays_as_a_search_of_the_fact_table(spa
         return [(listener, f"{time:%F}") for listener, time in sorted_rows(written.select("listener_id", "played_at"))]
 
     monkeypatch.setattr(recent, "TIMES_PER_LISTENER", 2)
+    monkeypatch.setattr(recent, "LOADS_BEFORE_LISTS", 1)
     load((1, "2024-01-01"), (1, "2024-03-01"), (1, "2024-05-01"), (2, "2024-03-01"))
-    recent.RecentPlayTimes(warehouse).refresh()
 
     new = [(1, "2024-02-01"), (1, "2024-04-01"), (1, "2024-06-01"), (2, "2024-01-01"), (3, "2024-01-01")]
     known = [(1, "2024-01-01"), (1, "2024-03-01"), (2, "2024-03-01")]

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from earshot.history.recent import LOADS_BEFORE_LISTS
+from earshot.plans import sql, streams
 from earshot.schema import ARTISTS, CREDITS, PLAYS, POLLS, Table
 from earshot.sources.landing import LandingFolder
 from earshot.streaming.job import StreamJob
@@ -12,7 +14,7 @@ from earshot.streaming.plays import RecentPlays, UniquePlays
 from earshot.streaming.replay import consecutive_slices
 from earshot.streaming.sessions import Sessions
 from earshot.streaming.totals import DailyArtistChart, HourlyPlays
-from tests.support import at, frame, item, poll_body, rows_of, sorted_rows, stop_before_writing
+from tests.support import assert_same, at, frame, item, poll_body, rows_of, run_sql, sorted_rows, stop_before_writing
 
 
 @pytest.fixture
@@ -76,6 +78,11 @@ def test_hourly_counts_survive_a_failure_between_their_two_tables(spark, deliver
     assert rows_of(job.totals()) == [(at("2024-03-01 10:00"), 3, 2)]
 
 
+def test_hourly_counts_do_not_depend_on_the_number_of_batches(spark, awkward_dir):
+    in_many_batches = streams.stream_hourly_totals(spark, awkward_dir, deliveries=LOADS_BEFORE_LISTS + 2)
+    assert_same(in_many_batches, run_sql(awkward_dir, sql.statement("stream_hourly_totals")))
+
+
 def test_an_artist_outside_the_chart_keeps_its_count_and_can_overtake(spark, deliver, folder):
     credits = frame(spark, CREDITS, [("t1", "a"), ("t2", "b"), ("t2", "unknown")])
     job = DailyArtistChart(spark, folder, credits, frame(spark, ARTISTS, [("a", "Ana"), ("b", "Bo")]), k=1)
