@@ -8,8 +8,9 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts only what it measured as small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Ids and JSON compress so well that a megabyte of shuffle is already work for several cores.
+    # Ids and JSON compress so well that a few megabytes, stored or shuffled, are work for several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256kb",
+    "spark.sql.files.openCostInBytes": "1mb",
     # Spark's default INT96 timestamps carry no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key keeps the last value instead of counting as broken.
