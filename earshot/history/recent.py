@@ -44,7 +44,7 @@ def absent_plays(warehouse: Warehouse, table: Table, offered: DataFrame, at_most
 def _recent_times(warehouse: Warehouse, table: Table) -> DataFrame:
     """The ``times`` of each listener's latest stored plays, built once and then updated from the later loads."""
     lists = Revisions(warehouse.spark, warehouse.root, RECENT_TIMES)
-    covered_load = lists.latest()
+    covered_load, latest_load = lists.latest(), warehouse.latest_load(table)
     if covered_load is None:
         candidates = warehouse.read(table)
     else:
@@ -52,4 +52,4 @@ def _recent_times(warehouse: Warehouse, table: Table) -> DataFrame:
         candidates = stack([listed, warehouse.added_after(table, covered_load)])
     latest = latest_per_listener(candidates.select(*PLAY_KEY).distinct(), TIMES_PER_LISTENER)
     times = latest.groupBy("listener_id").agg(F.collect_list("played_at").alias("times"))
-    return lists.write(times, warehouse.latest_load(table))
+    return lists.write(times, latest_load)

@@ -129,6 +129,9 @@ class Warehouse:
         A failure thus adds nothing, and even a stop between two renames leaves no orphans.
 
         With ``all_absent``, the caller vouches that no identity is stored already or offered twice.
+
+        Raises:
+            FileExistsError: Another job added to one of the tables meanwhile, so these rows may not be new.
         """
 
         def stage(table: Table) -> str:
@@ -137,28 +140,30 @@ class Warehouse:
             return folder
 
         self._note_base()
-        staged = map_together(self.spark, stage, sorted(tables, key=lambda table: table.tier))
-        published = {table: self._publish(table, folder, all_absent) for table, folder in staged.items()}
-        return {table: parquet.scan(self.spark, table, folder) for table, folder in published.items()}
-
-    def _publish(self, table: Table, staged: str, all_absent: bool) -> str:
-        if not all_absent:
-            files.touch(self.spark, self._path(table, COPIES_NOTE))
-        folder = self._load_folder(table, self.latest_load(table) + 1)
-        files.rename(self.spark, staged, folder)
-        return folder
+        parents_first = sorted(tables, key=lambda table: table.tier)
+        targets = {table: self._load_folder(table, self.latest_load(table) + 1) for table in parents_first}
+        staged = map_together(self.spark, stage, targets)
+
+        if taken := [table.name for table, target in targets.items() if files.exists(self.spark, target)]:
+            raise FileExistsError(f"Another job wrote to {', '.join(taken)} meanwhile; run this one again.")
+        for table, target in targets.items():
+            if not all_absent:
+                files.touch(self.spark, self._path(table, COPIES_NOTE))
+            files.rename(self.spark, staged[table], target)
+        return {table: parquet.scan(self.spark, table, target) for table, target in targets.items()}
 
     def _highest_id(self, table: Table) -> int:
         """Find the highest id in use, and note it so that the next search reads only later loads.
 
         Foreign keys count too, or a link that points to nothing could come to point to a new row.
         """
+        latest_load = self.latest_load(table)
         notes = files.names_in(self.spark, self._path(table), ID_NOTE_PREFIX)
         searched_up_to, highest = max((tuple(map(int, note.split("_"))) for note in notes), default=(0, 0))
         unsearched = self.added_after(table, searched_up_to) if notes else self.read(table)
         links = (self.read(child) for child in STAR if table in child.parents.values())
         highest = max(highest, stack([unsearched, *links]).agg(F.max(table.generated_id)).first()[0] or 0)
-        files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{self.latest_load(table)}_{highest}"))
+        files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{latest_load}_{highest}"))
         return highest
 
     def _settle_base(self, given: str | None) -> str | None:

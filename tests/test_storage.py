@@ -58,6 +58,19 @@ def test_new_ids_stay_above_appended_ids_and_dangling_links(spark, warehouse):
     assert insert("jazz") > 10**13
 
 
+def test_a_write_that_was_overtaken_by_another_adds_nothing(spark, warehouse):
+    batch = {ARTISTS: frame(spark, ARTISTS, [("a", "Ana")]), CREDITS: frame(spark, CREDITS, [("t", "a")])}
+
+    def rows_while_another_job_writes(table):
+        if table is CREDITS:
+            Warehouse(spark, warehouse.root).insert_absent({CREDITS: batch[CREDITS]})
+        return batch[table]
+
+    with pytest.raises(FileExistsError, match="bridge_track_artists"):
+        warehouse.write(batch, rows_while_another_job_writes)
+    assert [warehouse.read(table).count() for table in batch] == [0, 1]
+
+
 def test_reading_a_period_opens_no_other_month(spark, warehouse):
     plays = frame(spark, PLAYS, [(month, 1, at(f"2024-0{month}-15"), "t") for month in (1, 2, 3)])
     warehouse.append({PLAYS: plays})
