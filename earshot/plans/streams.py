@@ -1,6 +1,7 @@
 """Queries that backfill a streaming job from a stored table and return what the job has written.
 
-The whole table lands in several deliveries. The job stops after each and resumes for the next.
+The whole table lands in several deliveries. The job stops after each and resumes for the next. Given
+a ``folder``, it keeps its landing folder, progress and tables there, and can carry on from them later.
 """
 
 from collections.abc import Sequence
@@ -27,17 +28,21 @@ from earshot.streaming.warehouse import EnrichmentStream, IngestStream
 POLL_ORDER = ("fetched_at", "poll_id")
 
 
-def stream_ingest_history(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_ingest_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Load and enrich polls as they land, and return the new plays with their numbers of artists and genres."""
-    warehouse = working_warehouse(spark, None, base=data_dir)
+    warehouse = working_warehouse(spark, folder, base=data_dir)
     job = IngestStream(warehouse, landed_lookup(Tables(spark, data_dir).tag_responses))
     _backfill(job, data_dir, POLLS, POLL_ORDER, deliveries)
     return with_link_counts(warehouse, warehouse.added_after(PLAYS, 0).drop("play_id"))
 
 
-def stream_enrich_artists(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_enrich_artists(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Apply tag responses as they land, and return each added link with the response that gave it."""
-    warehouse = working_warehouse(spark, None, base=data_dir)
+    warehouse = working_warehouse(spark, folder, base=data_dir)
     _backfill(EnrichmentStream(warehouse), data_dir, TAG_RESPONSES, RESPONSE_ORDER, deliveries)
     sources = warehouse.read(OUTCOMES).groupBy("artist_id").agg(F.max("response_id").alias("response_id"))
     links = warehouse.added_after(ARTIST_GENRES, 0).join(sources, "artist_id")
@@ -45,50 +50,60 @@ def stream_enrich_artists(spark: SparkSession, data_dir: str, deliveries: int =
     return named.select("artist_id", "genre_id", "genre_name", "response_id")
 
 
-def stream_unique_plays(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_unique_plays(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Turn overlapping polls into distinct plays with bounded memory, setting very late items aside."""
-    job = UniquePlays(spark, scratch_folder(spark, "stream"), landing_delay_hours=0)
+    job = UniquePlays(spark, folder or scratch_folder(spark, "stream"), landing_delay_hours=0)
     _backfill(job, data_dir, POLLS, POLL_ORDER, deliveries)
     return job.plays()
 
 
-def stream_recent_plays(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_recent_plays(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep each listener's 50 latest plays current while polls arrive."""
-    job = RecentPlays(spark, scratch_folder(spark, "stream"))
+    job = RecentPlays(spark, folder or scratch_folder(spark, "stream"))
     _backfill(job, data_dir, POLLS, ["poll_id"], deliveries)
     return job.plays()
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_hourly_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep the distinct plays and listeners of every clock hour current while polls arrive."""
-    job = HourlyPlays(spark, scratch_folder(spark, "stream"))
+    job = HourlyPlays(spark, folder or scratch_folder(spark, "stream"))
     _backfill(job, data_dir, POLLS, ["poll_id"], deliveries)
     return job.totals()
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep each listener's daily minutes current while rows in the legacy shape arrive."""
-    job = DailyMinutes(spark, scratch_folder(spark, "stream"))
+    job = DailyMinutes(spark, folder or scratch_folder(spark, "stream"))
     _backfill(job, data_dir, LEGACY, LEGACY.key, deliveries)
     return job.totals()
 
 
-def stream_top_artists(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_top_artists(spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2) -> DataFrame:
     """Keep each day's chart of five artists current while plays arrive."""
     data = Tables(spark, data_dir)
-    job = DailyArtistChart(spark, scratch_folder(spark, "stream"), data.credits, data.artists)
+    job = DailyArtistChart(spark, folder or scratch_folder(spark, "stream"), data.credits, data.artists)
     _backfill(job, data_dir, PLAYS, PLAYS.key, deliveries)
     return job.chart()
 
 
-def stream_listening_sessions(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_listening_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep listening sessions current while plays arrive, joining sessions when a late play bridges them."""
-    job = Sessions(spark, scratch_folder(spark, "stream"))
+    job = Sessions(spark, folder or scratch_folder(spark, "stream"))
     _backfill(job, data_dir, PLAYS, PLAYS.key, deliveries)
     return job.sessions()
 
 
 def _backfill(job: StreamJob, data_dir: str, table: Table, order: Sequence[str], deliveries: int) -> None:
-    landing = LandingFolder(job.spark, scratch_folder(job.spark, "landing"), table, "parquet")
+    landing = LandingFolder(job.spark, f"{job.folder}/landing", table, "parquet")
     data = Tables(job.spark, data_dir)
     replay(job, landing, data.polls if table is POLLS else data.read(table), order, deliveries)

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.sources import files
 from earshot.sources.landing import LandingFolder
 from earshot.streaming.job import StreamJob
 
@@ -14,6 +15,8 @@ KEYS_TO_PLACE_CUTS = 1_000
 
 def replay(job: StreamJob, landing: LandingFolder, rows: DataFrame, order: Sequence[str], deliveries: int) -> None:
     """Land all rows in consecutive deliveries. After each, the job resumes from its saved progress and stops."""
+    if files.exists(landing.spark, landing.path):
+        raise FileExistsError(f"{landing.path} is in use; a second backfill would deliver every row twice.")
     for delivery in consecutive_slices(rows, order, deliveries):
         landing.land(delivery)
         job.catch_up(landing.stream())
@@ -22,7 +25,8 @@ def replay(job: StreamJob, landing: LandingFolder, rows: DataFrame, order: Seque
 def consecutive_slices(rows: DataFrame, order: Sequence[str], slices: int) -> list[DataFrame]:
     """Divide rows into ranges of ``order`` of about equal size, without sorting them.
 
-    The order columns are integers or timestamps and never null. Every row is in exactly one slice.
+    The order columns are integers or timestamps and never null. A few drawn keys only place the cuts;
+    every row is in exactly one slice.
     """
     kinds = dict(rows.dtypes)
     parts = (F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name).cast("bigint") for name in order)

@@ -78,9 +78,11 @@ def test_hourly_counts_survive_a_failure_between_their_two_tables(spark, deliver
     assert rows_of(job.totals()) == [(at("2024-03-01 10:00"), 3, 2)]
 
 
-def test_hourly_counts_do_not_depend_on_the_number_of_batches(spark, awkward_dir):
-    in_many_batches = streams.stream_hourly_totals(spark, awkward_dir, deliveries=LOADS_BEFORE_LISTS + 2)
+def test_hourly_counts_do_not_depend_on_the_number_of_batches(spark, awkward_dir, folder):
+    in_many_batches = streams.stream_hourly_totals(spark, awkward_dir, folder, deliveries=LOADS_BEFORE_LISTS + 2)
     assert_same(in_many_batches, run_sql(awkward_dir, sql.statement("stream_hourly_totals")))
+    with pytest.raises(FileExistsError, match="second backfill"):
+        streams.stream_hourly_totals(spark, awkward_dir, folder)
 
 
 def test_an_artist_outside_the_chart_keeps_its_count_and_can_overtake(spark, deliver, folder):
