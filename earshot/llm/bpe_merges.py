@@ -10,8 +10,11 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from earshot.llm.batches import joined_bytes, list_array
+from earshot.llm.batches import joined_bytes, list_array, run_starts
+
+LONG_WORD_BYTES = 64
 
 
 class MergeTable:
@@ -23,7 +26,7 @@ class MergeTable:
         left, right, joined = merges.astype(np.int64).T
         self._pairs = pd.Index(left * self._width + right)
         self._rank_of_pair = dict(zip(self._pairs.tolist(), range(len(merges))))
-        self._joined = joined.tolist()
+        self._joined = joined
 
         # A token is made by the first merge that gives it. A single byte is there from the start, at rank -1.
         made, ranks = np.unique(joined, return_index=True)
@@ -37,10 +40,13 @@ class MergeTable:
         proposed = list_array(np.bincount(word_no, minlength=len(words)), tokens.astype(np.int32))
         inner = np.flatnonzero(word_no[1:] == word_no[:-1])
         failing = np.unique(word_no[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        merged = [self.merge(word) for word in words.take(failing).cast(pa.large_binary()).to_pylist()]
+        is_long = pc.binary_length(words).to_numpy()[failing] > LONG_WORD_BYTES
+        short, long = failing[~is_long], failing[is_long]
+        one_by_one = [self.merge_one(word) for word in words.take(long).cast(pa.large_binary()).to_pylist()]
+        encodings = [proposed, self.merge_together(words.take(short)), pa.array(one_by_one, proposed.type)]
         choice = np.arange(len(words))
-        choice[failing] = len(words) + np.arange(len(failing))
-        return pa.concat_arrays([proposed, pa.array(merged, proposed.type)]).take(choice)
+        choice[np.concatenate((short, long))] = len(words) + np.arange(len(failing))
+        return pa.concat_arrays(encodings).take(choice)
 
     def propose(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut all words greedily into longest matches; return each token's word and id, in order."""
@@ -76,8 +82,24 @@ class MergeTable:
             right = np.where(left_is_later, right, self._left[right])
         return apart
 
-    def merge(self, word: bytes) -> list[int]:
-        """Encode one word exactly, in n log n steps: always apply the first-ranked merge, leftmost first."""
+    def merge_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words exactly. In each round, every word applies its first-ranked merge, leftmost first."""
+        data, offsets = joined_bytes(words)
+        word_no = np.repeat(np.arange(len(words)), np.diff(offsets))
+        tokens, no_merge = np.array(self._byte_ids)[data], len(self._pairs)
+        live = np.arange(len(data))
+        while len(live):
+            starts = run_starts(word_no[live])
+            ranks = self._pairs.get_indexer(tokens[live] * self._width + np.roll(tokens[live], -1))
+            ranks[ranks < 0] = ranks[starts - 1] = no_merge
+            rank, at = np.divmod(np.minimum.reduceat(ranks * len(live) + np.arange(len(live)), starts), len(live))
+            merging = rank < no_merge
+            tokens[live[at[merging]]], tokens[live[at[merging] + 1]] = self._joined[rank[merging]], -1
+            live = live[np.repeat(merging, np.diff(starts, append=len(live))) & (tokens[live] >= 0)]
+        return list_array(np.bincount(word_no[tokens >= 0], minlength=len(words)), tokens[tokens >= 0].astype(np.int32))
+
+    def merge_one(self, word: bytes) -> list[int]:
+        """Encode one word by the same rule with a heap, which takes n log n steps where rounds would take n squared."""
         tokens: list[int | None] = [*(self._byte_ids[byte] for byte in word), None]
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
         width, rank_of_pair = self._width, self._rank_of_pair.get
@@ -93,7 +115,7 @@ class MergeTable:
             rank, at = heapq.heappop(queue)
             if rank_at(at) != rank:
                 continue
-            tokens[at], tokens[after[at]] = self._joined[rank], None
+            tokens[at], tokens[after[at]] = int(self._joined[rank]), None
             after[at] = after[after[at]]
             before[after[at]] = at
             for changed in (before[at], at):

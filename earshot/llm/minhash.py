@@ -1,15 +1,19 @@
-"""MinHash fingerprints of word shingles (Broder, 1997)."""
+"""MinHash fingerprints of word shingles (Broder, 1997), and near duplicates found through their bands."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import column_function, offsets_of, scramble
-from earshot.llm.frames import whole_text
+from earshot.execution import materialize
+from earshot.llm.batches import column_function, list_array, offsets_of, scramble
+from earshot.llm.copies import find_copies
+from earshot.llm.frames import WORD, broadcast_if_few, whole_text
+from earshot.llm.tiles import Strips, linked_classes
 from earshot.llm.words import SHINGLE_WORDS, shingle_sets
+from earshot.operators.joins import spread_join
 
 VALUE_BYTES = 4
 # Small enough for a slice's shingles to stay in the processor's cache through all permutations.
@@ -49,6 +53,37 @@ class MinHasher:
         bands = (F.substring(fingerprint, 1 + band_no * width, width) for band_no in range(self.bands))
         return F.array(*(F.xxhash64(F.lit(band_no), band) for band_no, band in enumerate(bands)))
 
+    def near_duplicates(self, docs: DataFrame, min_percent: int = 75, strips: Strips = Strips()) -> DataFrame:
+        """Per ``doc_id``, its ``component_id``: the smallest id that verified links reach from it.
+
+        Documents with an equal band are candidates, and link if the Jaccard similarity of their shingles is at
+        least ``min_percent``. No link is false. The default bands miss about 1 in 900 links at 75 percent, and
+        1 in 20,000 at 80.
+
+        Texts without words, null ones included, link with nothing. Texts of any length are read whole. Rows with
+        one id are one document, and rows without one are left out. Other columns are ignored, and no rows give
+        no rows.
+        """
+        copies = find_copies(docs.where(F.col("text").rlike(WORD)))
+        labels = materialize(linked_classes(self._candidates(copies.originals), min_percent, strips))
+        members = docs.select("doc_id").dropna().distinct().join(copies.components(labels), "doc_id", "left")
+        return members.select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        fingerprints = texts.select("doc_id", self.fingerprint("text").alias("fingerprint"))
+        band = F.explode(self.band_keys(F.col("fingerprint")))
+        bands = materialize(fingerprints.select("doc_id", band.alias("band")))
+        # Naming a band by its first and last holder gives near copies one block for all the bands they share.
+        holders = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        shared = holders.where("first < last").select("band", F.xxhash64("first", "last").alias("block"))
+        matched = spread_join(bands, shared, "band")
+        blocks = materialize(matched.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
+
+        shingles = column_function(lambda batch: list_array(*shingle_sets(batch, self.shingle_words)), "array<long>")
+        needed = texts.join(broadcast_if_few(blocks.select("doc_id")), "doc_id", "left_semi").distinct()
+        sets = needed.join(blocks, "doc_id").select("doc_id", "blocks", shingles("text").alias("tokens"))
+        return materialize(sets.withColumn("size", F.size("tokens")))
+
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         """Permute by ``a * x + b`` modulo 2^64 with odd ``a``; the upper half of that is a universal hash."""
         sizes, shingles = shingle_sets(texts, self.shingle_words)

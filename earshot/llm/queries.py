@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.llm import bpe, licenses, mixing, pii, quality, toxicity, urls
+from earshot.llm import bpe, licenses, mixing, pii, quality, repeats, toxicity, urls
+from earshot.llm.jaccard_join import JaccardJoin
 from earshot.llm.license_catalog import default_catalog
+from earshot.llm.minhash import MinHasher
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/"),
@@ -75,6 +77,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of near duplicates connect, missing no link."""
+    return JaccardJoin().components(read(spark, data_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents of the training mixture, once for each epoch in which they are read."""
     docs = with_domain(read(spark, data_dir, "documents"))
@@ -104,6 +111,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"), default_catalog(spark))
 
 
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the near duplicates that share a band of their fingerprints and pass an exact comparison."""
+    return MinHasher().near_duplicates(read(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A quarter of the labels is held out, so that accuracy can be measured."""
     docs = read(spark, data_dir, "documents")
@@ -111,3 +123,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice, and report what each document loses and keeps."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
