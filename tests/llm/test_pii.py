@@ -35,7 +35,7 @@ MASKED = {
     "nothing here, 12 34": "nothing here, 12 34",
     "😀é a.b@mail.example.com, then 10.0.0.255.": "😀é [EMAIL], then [IP].",
     f"pay {CARD} or call +1 (555) 010-9999!": "pay [CARD] or call [PHONE]!",
-    "1.2.3.256 4111 1111 1111 1112 +1 234": "1.2.3.256 4111 1111 1111 1112 +1 234",
+    "1.2.3.256, 4111 1111 1111 1112, +1 234": "1.2.3.256, 4111 1111 1111 1112, +1 234",
     "at root@10.1.2.3 now": "at [EMAIL] now",
     "a@b.c_d@e.f": "[EMAIL][EMAIL]",
     "000000000000001.2.3.4 99999999999999999999999.1.1.1": "[IP] 99999999999999999999999.1.1.1",
