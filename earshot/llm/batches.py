@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 2 << 20
@@ -32,6 +32,20 @@ def column_function(
     return F.arrow_udf(sliced, return_type)
 
 
+def per_bucket(rows: DataFrame, n_buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Give each ``bucket``, numbered from 0, a task of its own that passes all its rows to the kernel at once.
+
+    Unlike grouping, this needs no sort, never deals two buckets to one task, and lets a worker finish
+    reading before it starts to write.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield from kernel(pa.Table.from_batches(received)).to_batches()
+
+    return rows.repartitionById(n_buckets, F.col("bucket").cast("int")).mapInArrow(whole, schema)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of one length as a single array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -14,16 +14,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earshot.execution import materialize
 from earshot.llm.anchors import STRETCHES, stretches
-from earshot.llm.batches import column_function, joined_bytes, ranges
+from earshot.llm.batches import column_function, joined_bytes, per_bucket, ranges
 from earshot.llm.frames import let, shuffle_partitions, whole_text
 from earshot.llm.suffix_sort import MIN_DEPTH, SuffixSorter
 from earshot.operators.joins import spread_join
 
 _ANCHOR_SLICE_BYTES = 1 << 17
+# A hash of the text tells rows apart whose id is null or not unique.
+_ROW = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -51,50 +52,56 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 200, shards: Shards = Sh
     if window_bytes < MIN_DEPTH:
         raise ValueError(f"A window must have at least {MIN_DEPTH} bytes.")
     data = whole_text().cast("binary")
-    texts = docs.select(F.struct("doc_id", F.xxhash64(data).alias("version")).alias("row"), data.alias("data"))
+    texts = docs.select("doc_id", F.xxhash64(data).alias("version"), data.alias("data"))
 
     wanted = materialize(_shared_stretches(texts, window_bytes, shards.stretches_per_anchor))
     n_stretches = wanted.agg(F.sum(F.size("stretches") * F.col("copies"))).first()[0] or 0
     n_shards = max(shuffle_partitions(docs), math.ceil(n_stretches / shards.stretches))
-    pieces = _pieces(spread_join(texts, wanted, "row", "left"), window_bytes, n_shards)
+    pieces = _pieces(_with_findings(texts, wanted), window_bytes, n_shards)
 
-    runs = _repeated_windows(pieces, window_bytes, n_shards).groupBy("row")
+    runs = _repeated_windows(pieces, window_bytes, n_shards).groupBy(*_ROW)
     found = runs.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    marked = spread_join(texts, found.select("row", _merged(F.col("runs")).alias("spans")), "row", "left")
+    marked = _with_findings(texts, found.select(*_ROW, _merged(F.col("runs")).alias("spans")))
     return marked.withColumn("spans", F.coalesce("spans", no_spans)).select(
-        "row.doc_id",
+        "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
         let(F.col("data"), partial(_without, F.col("spans"))).alias("kept"),
     )
 
 
+def _with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Both joins with the texts have this one form, so Spark shuffles the texts once and reads them twice."""
+    theirs = findings.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    return texts.join(theirs, F.expr("doc_id <=> found_id AND version = found_version"), "left")
+
+
 def _shared_stretches(texts: DataFrame, window_bytes: int, stretches_per_anchor: int) -> DataFrame:
     """Per row, the stretches whose anchor occurs again, each with the ``key`` that decides its shard."""
     cut = column_function(partial(stretches, window_bytes), STRETCHES, _ANCHOR_SLICE_BYTES)
-    every = texts.select("row", cut("data").alias("stretches")).select("row", F.inline_outer("stretches"))
+    every = texts.select(*_ROW, cut("data").alias("stretches")).select(*_ROW, F.inline_outer("stretches"))
     # Counting a stretch twice if it repeats its anchor keeps those that may hold two equal windows by themselves.
     uses = every.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("uses")).where("uses > 1")
     parts = F.ceil(F.col("uses") / stretches_per_anchor)
-    key = F.hash("anchor", F.pmod(F.xxhash64("row", "start"), parts))
+    key = F.hash("anchor", F.pmod(F.xxhash64(*_ROW, "start"), parts))
     stretch = F.struct("start", "windows", key.alias("key"), (parts > 1).alias("spread"))
-    by_row = spread_join(every, uses, "anchor").groupBy("row")
+    by_row = spread_join(every, uses, "anchor").groupBy(*_ROW)
     collected = by_row.agg(F.collect_set(stretch).alias("stretches"), F.count("*").alias("uses"))
-    return collected.select("row", "stretches", (F.col("uses") / F.size("stretches")).alias("copies"))
+    return collected.select(*_ROW, "stretches", (F.col("uses") / F.size("stretches")).alias("copies"))
 
 
 def _pieces(texts: DataFrame, window_bytes: int, n_shards: int) -> DataFrame:
     def piece(data: Column, stretch: Column) -> Column:
         return F.struct(
-            F.pmod(stretch["key"], F.lit(n_shards)).alias("shard"),
+            F.pmod(stretch["key"], F.lit(n_shards)).alias("bucket"),
             stretch["start"].alias("start"),
             stretch["spread"].alias("spread"),
             F.substring(data, stretch["start"] + 1, stretch["windows"] + window_bytes - 1).alias("piece"),
         )
 
     cut = let(F.col("data"), lambda data: F.transform("stretches", lambda stretch: piece(data, stretch)))
-    return texts.select("row", F.inline(cut))
+    return texts.select(*_ROW, F.inline(cut))
 
 
 def _repeated_windows(pieces: DataFrame, window_bytes: int, n_shards: int) -> DataFrame:
@@ -104,18 +111,17 @@ def _repeated_windows(pieces: DataFrame, window_bytes: int, n_shards: int) -> Da
     128-bit digest, as an empty range if the shard has already settled it. However frequent a window is,
     that leaves one row per shard to compare.
     """
-    schema = StructType([pieces.schema["row"]]).add("start", "integer").add("end", "integer").add("digest", "binary")
-    by_shard = pieces.repartition(n_shards, "shard").groupBy("shard")
-    found = by_shard.applyInArrow(lambda shard: _search_shard(shard, window_bytes), schema)
+    schema = f"doc_id {dict(pieces.dtypes)['doc_id']}, version long, start int, end int, digest binary"
+    found = per_bucket(pieces, n_shards, partial(_search_shard, window_bytes), schema)
     settled = F.col("digest").isNull()
-    equals = F.count("*").over(Window.partitionBy("digest", F.when(settled, F.xxhash64("row", "start"))))
-    return found.withColumn("equals", equals).where((settled | (F.col("equals") > 1)) & (F.col("end") > F.col("start")))
+    equals = F.count("*").over(Window.partitionBy("digest", F.when(settled, F.xxhash64(*_ROW, "start"))))
+    return found.withColumn("repeated", settled | (equals > 1)).where("repeated AND end > start")
 
 
-def _search_shard(shard: pa.Table, window_bytes: int) -> pa.Table:
+def _search_shard(window_bytes: int, shard: pa.Table) -> pa.Table:
     """Sort the suffixes of a shard's distinct pieces. A suffix of a piece that came twice stands for two."""
     coded = shard["piece"].combine_chunks().dictionary_encode()
-    piece_no, origin = coded.indices.to_numpy(), shard["start"].to_numpy()
+    piece_no, origin, owners = coded.indices.to_numpy(), shard["start"].to_numpy(), shard.select(_ROW)
     text, offsets = joined_bytes(coded.dictionary)
     lengths = np.diff(offsets)
 
@@ -129,7 +135,7 @@ def _search_shard(shard: pa.Table, window_bytes: int) -> pa.Table:
     def report(row_no: np.ndarray, start: np.ndarray, end: np.ndarray, digests: pa.Array) -> pa.Table:
         shift = origin[row_no] - offsets[piece_no[row_no]]
         start, end = (start + shift).astype(np.int32), (end + shift).astype(np.int32)
-        return pa.table({"row": shard["row"].take(row_no), "start": start, "end": end, "digest": digests})
+        return pa.table([*owners.take(row_no).columns, start, end, digests], [*_ROW, "start", "end", "digest"])
 
     run_start, run_end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     first_run = np.searchsorted(run_start, offsets)

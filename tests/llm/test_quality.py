@@ -62,7 +62,8 @@ def judged(spark, even_labels):
 
 
 def test_statistics_equal_plain_counts(judged):
-    found = [(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in judged]
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    found = [tuple(row[name] for name in columns) for row in judged]
     assert Counter(found) == Counter((doc_id, *counted(text)) for doc_id, text in ROWS)
     assert not any(row.kept for row in judged if row.base_failed)
 
