@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.llm.copies import find_copies
-from earshot.llm.frames import broadcast_if_few
+from earshot.llm.frames import broadcast_if_few, whole_text
 from earshot.llm.shared_shingles import Buckets, sizes_and_candidates
 from earshot.llm.tiles import Strips, linked_classes, linked_pairs
 from earshot.llm.words import SHINGLE_WORDS
@@ -57,7 +57,7 @@ class JaccardJoin:
         return linked_pairs(candidates, self.min_percent, self.strips), copies.members
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each component, with all its columns: the least of those with its smallest id."""
+        """Keep one row of each component, with all its columns: of those with its smallest id, the least text."""
         rows_per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
         judged = self.components(docs).join(rows_per_id, "doc_id")
         first = F.col("doc_id") == F.col("component_id")
@@ -66,4 +66,5 @@ class JaccardJoin:
         packed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
         single = packed.join(broadcast_if_few(exceptions.select("doc_id")), "doc_id", "left_anti")
         repeated = packed.join(broadcast_if_few(exceptions.where("first").select("doc_id")), "doc_id", "left_semi")
-        return single.unionByName(repeated.groupBy("doc_id").agg(F.min("row").alias("row"))).select("row.*")
+        once = repeated.groupBy("doc_id").agg(F.min_by("row", whole_text("row.text")).alias("row"))
+        return single.unionByName(once).select("row.*")
