@@ -8,7 +8,7 @@ Shingles travel in parcels, one row of arrays per sender and bucket, which spare
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.llm.batches import list_array, opens_run, run_starts, scramble, slices, struct_array
+from earshot.llm.batches import list_array, opens_run, per_bucket, run_starts, scramble, slices, struct_array
 from earshot.llm.frames import shuffle_partitions
 from earshot.llm.words import shingle_sets
 
@@ -57,15 +57,11 @@ def sizes_and_candidates(
     hot = _hot_shingles(survey.select(F.inline("frequent")), buckets)
 
     by_shingle = texts.mapInArrow(partial(_post, shingle_words, n_buckets, hot), _POSTINGS)
-    by_document = _per_bucket(by_shingle, n_buckets, lambda parcels: _keep_shared(parcels, n_buckets, hot), _SHARED)
-    candidates = _per_bucket(by_document, n_buckets, lambda parcels: _candidates(parcels, min_percent), _CANDIDATES)
+    by_document = per_bucket(by_shingle, n_buckets, partial(_keep_shared, n_buckets, hot), _SHARED)
+    candidates = per_bucket(by_document, n_buckets, partial(_candidates, min_percent), _CANDIDATES)
     return sizes.distinct(), materialize(candidates)
 
 
-def _per_bucket(parcels: DataFrame, n_buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return parcels.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
-
-
 def _hot_shingles(frequent: DataFrame, buckets: Buckets) -> np.ndarray:
     """Three rows: the hot shingles in ascending order, their numbers of holders and their blocks."""
     totals = frequent.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("block"))
@@ -128,7 +124,7 @@ def _post(width: int, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.Reco
         yield _parcels(keys, n_buckets, doc_id=holder, size=size, shingle=shingles)
 
 
-def _keep_shared(parcels: pa.Table, n_buckets: int, hot: np.ndarray) -> pa.Table:
+def _keep_shared(n_buckets: int, hot: np.ndarray, parcels: pa.Table) -> pa.Table:
     """Send each occurrence of a shared shingle on to its document, with the shingle's rarity and block."""
     postings = _opened(parcels)
     shingles, doc_ids = postings["shingle"], postings["doc_id"]
@@ -144,7 +140,7 @@ def _keep_shared(parcels: pa.Table, n_buckets: int, hot: np.ndarray) -> pa.Table
     return pa.Table.from_batches([_parcels(scramble(kept["doc_id"]), n_buckets, **kept)])
 
 
-def _candidates(parcels: pa.Table, min_percent: int) -> pa.Table:
+def _candidates(min_percent: int, parcels: pa.Table) -> pa.Table:
     """Keep the documents with a shared shingle among their rarest, and note the blocks of those shingles."""
     postings = _opened(parcels)
     order = np.lexsort((postings["shingle"], postings["holders"], postings["doc_id"]))
