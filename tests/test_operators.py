@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.dates import MICROS_PER_HOUR, micros_between
 from earshot.operators import sequences
+from earshot.operators.bloom import probably_in
 from earshot.operators.components import connected_components
 from earshot.operators.joins import spread_join
 from earshot.operators.keys import first_per_key, last_per_key, with_ids
@@ -124,3 +125,11 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     edges = spark.createDataFrame([*chain, *hub, (2_001, 2_000), (2_000, 2_001), (3_000, 3_000)], "a int, b int")
     members = connected_components(edges).groupBy("label").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted_rows(members.drop("label")) == [(0, 400, 401), (1_000, 1_199, 200), (2_000, 2_001, 2)]
+
+
+@pytest.mark.parametrize("word_no_bits, most_rows", [(21, 102), (5, 2_000)])
+def test_a_bloom_filter_keeps_every_wanted_key_even_when_it_is_crowded(spark, word_no_bits, most_rows):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 100_000, 1_000).selectExpr("int(nullif(id, 0)) AS key")
+    passed = {row.key for row in probably_in(rows, wanted, ["key"], word_no_bits).collect()}
+    assert passed >= {None, *range(1_000, 100_000, 1_000)} and len(passed) <= most_rows
