@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.dates import parse_instant
 from earshot.functions.json import filter_barrier, is_missing, is_string, read_object, read_variant, surely_strings
 from earshot.schema import MAX_ID_LENGTH, POLLS, Table
+from earshot.session import require_settings
 
 # The history service returns at most this many plays per poll.
 POLL_LIMIT = 50
@@ -43,6 +44,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     Only accepted polls have ``items``, and only rejected ones keep their ``body``. Most bodies are
     parsed once; those that the fast parser cannot vouch for are examined again as variants.
     """
+    require_settings(polls.sparkSession)
     body, sent, items, doubtful = map(F.col, ("body", "sent", "items", "doubtful"))
     accepted = F.col("verdict") == ACCEPTED
     item_count = F.coalesce(F.array_size(sent), F.array_size("examined.items"))

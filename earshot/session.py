@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What results and stored files depend on. Any session that reaches the library is given these.
+REQUIRED_SETTINGS = {
+    # Spark's default INT96 timestamps carry no statistics, so time filters could not skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A JSON object that repeats a key keeps the last value instead of counting as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     # Adaptive execution sizes shuffles, broadcasts only what it measured as small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Ids and JSON compress so well that a few megabytes, stored or shuffled, are work for several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256kb",
     "spark.sql.files.openCostInBytes": "1mb",
-    # Spark's default INT96 timestamps carry no statistics, so time filters could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a key keeps the last value instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Results never depend on the session's zone; it only decides how instants are displayed.
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down the building of large plans.
@@ -31,3 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
     builder = SparkSession.builder.appName("earshot").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def require_settings(spark: SparkSession) -> SparkSession:
+    """Give a session, whoever built it, the :data:`REQUIRED_SETTINGS`. Spark has no way to pass them per call."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark

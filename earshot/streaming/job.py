@@ -5,12 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from earshot.session import require_settings
+
 
 class StreamJob(ABC):
     """A job that keeps its output and its saved progress under one ``folder``, and resumes from there."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = require_settings(spark)
         self.folder = folder.rstrip("/")
 
     @abstractmethod
