@@ -12,8 +12,9 @@ from earshot.execution import materialize
 from earshot.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_to_hours, micros_between
 from earshot.history.normalize import item_credits
 from earshot.history.polls import ACCEPTED, HOURS_BETWEEN_RUNS, POLL_LIMIT, poll_items
+from earshot.operators.bloom import probably_in
 from earshot.operators.joins import spread_join, stack
-from earshot.operators.keys import absent_from
+from earshot.operators.keys import absent_from, first_per_key
 from earshot.operators.sequences import with_earlier_max
 from earshot.star import PLAY_KEY
 
@@ -47,6 +48,26 @@ def run_ledger(parsed: DataFrame, fact: DataFrame, tracks: DataFrame, artists: D
     return stack(entries).groupBy("run_start").agg(*totals)
 
 
+def load_outcomes(items: DataFrame, fact_before: DataFrame, inserted: DataFrame) -> DataFrame:
+    """What one load made of each play among its items: the first row that holds it, and two flags.
+
+    A play was ``inserted`` unless it was known. It was ``behind`` if its listener had a later play stored.
+    """
+    offered = materialize(items.select(*PLAY_KEY).distinct())
+    known = first_per_key(probably_in(fact_before, offered, PLAY_KEY), PLAY_KEY, ["play_id"])
+    rows = stack([known.join(offered, PLAY_KEY, "left_semi"), inserted.withColumn("is_new", F.lit(True))])
+    theirs = probably_in(fact_before, offered, ["listener_id"])
+    newest = theirs.groupBy("listener_id").agg(F.max("played_at").alias("newest_stored"))
+    return spread_join(rows, newest, "listener_id", "left").select(
+        "listener_id",
+        "played_at",
+        F.isnotnull("is_new").alias("inserted"),
+        (F.col("newest_stored") > F.col("played_at")).eqNullSafe(True).alias("behind"),
+        "play_id",
+        "track_id",
+    )
+
+
 def poll_gaps(parsed: DataFrame, fact: DataFrame) -> DataFrame:
     """Full polls that do not reach back to the listener's last known play, so plays may be lost between."""
     reach = materialize(

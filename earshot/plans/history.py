@@ -1,5 +1,7 @@
 """Queries that read, validate and load the polls of the history service."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,18 @@ from earshot.sources.tag_service import landed_lookup
 from earshot.sources.warehouse import Warehouse
 
 RELATION_NAMES = {ARTISTS: "artists", TRACKS: "tracks", CREDITS: "track_artist_links", PLAYS: "plays"}
+SECOND_WEEK = datetime(2024, 7, 8, tzinfo=UTC)
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the landed polls into the star, enrich its artists, and count each table's rows before and after."""
     data = Tables(spark, data_dir)
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)
+    # A scan lists its files when it is made, so these keep showing the star as it was.
+    before = {table: warehouse.read(table) for table in STAR}
     inserted = jobs.ingest(warehouse, data.polls, landed_lookup(data.tag_responses))
-
-    stored = {table: warehouse.read(table) for table in STAR}
-    counts = inventory.row_counts(spark, STAR, rows_inserted=inserted, rows_after=stored)
-    rows_before = F.col("rows_after") - F.col("rows_inserted")
-    return counts.select("table_name", rows_before.alias("rows_before"), "rows_inserted", "rows_after")
+    after = {table: warehouse.read(table) for table in STAR}
+    return inventory.row_counts(spark, STAR, rows_before=before, rows_inserted=inserted, rows_after=after)
 
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,22 @@ def load_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return inventory.described_plays(warehouse, inserted[PLAYS]).drop("artist_ids")
 
 
+def load_against_recent_plays(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, second_run_from: datetime = SECOND_WEEK
+) -> DataFrame:
+    """Load the earlier polls and then all of them, and tell for each run which plays were new and which came late."""
+    polls, root = Tables(spark, data_dir).polls, working_warehouse(spark, warehouse_dir).root
+
+    def run(run_no: int, landed: DataFrame) -> DataFrame:
+        warehouse = Warehouse(spark, root, base=data_dir)
+        fact_before = warehouse.read(PLAYS)
+        inserted = load_polls(warehouse, landed)[PLAYS]
+        outcomes = audit.load_outcomes(poll_items(parse_polls(landed)), fact_before, inserted)
+        return materialize(outcomes.select(F.lit(run_no).alias("run_no"), "*"))
+
+    return stack([run(1, polls.where(F.col("fetched_at") < second_run_from)), run(2, polls)])
+
+
 def load_plays_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every polled item to the fact table under a fresh id, known plays too, and return those rows."""
     warehouse = working_warehouse(spark, warehouse_dir, base=data_dir)

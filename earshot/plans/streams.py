@@ -5,19 +5,21 @@ a ``folder``, it keeps its landing folder, progress and tables there, and can ca
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.execution import scratch_folder
+from earshot.execution import materialize, scratch_folder
 from earshot.genres.enrich import OUTCOMES
-from earshot.operators.joins import spread_join
+from earshot.operators.joins import spread_join, stack
 from earshot.plans.places import working_warehouse
 from earshot.reports.inventory import with_link_counts
 from earshot.schema import ARTIST_GENRES, GENRES, LEGACY, PLAYS, POLLS, TAG_RESPONSES, Table
 from earshot.sources.landing import LandingFolder
 from earshot.sources.tables import Tables
 from earshot.sources.tag_service import RESPONSE_ORDER, landed_lookup
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming.job import StreamJob
 from earshot.streaming.plays import RecentPlays, UniquePlays
 from earshot.streaming.replay import replay
@@ -26,6 +28,7 @@ from earshot.streaming.totals import DailyArtistChart, DailyMinutes, HourlyPlays
 from earshot.streaming.warehouse import EnrichmentStream, IngestStream
 
 POLL_ORDER = ("fetched_at", "poll_id")
+EARLIER_RUNS = (datetime(2024, 7, 5, tzinfo=UTC), datetime(2024, 7, 10, tzinfo=UTC))
 
 
 def stream_ingest_history(
@@ -38,6 +41,31 @@ def stream_ingest_history(
     return with_link_counts(warehouse, warehouse.added_after(PLAYS, 0).drop("play_id"))
 
 
+def ingest_without_new_polls(
+    spark: SparkSession, data_dir: str, folder: str | None = None, earlier_runs: Sequence[datetime] = EARLIER_RUNS
+) -> DataFrame:
+    """Ingest the polls once and rerun the job as more tag responses land, listing each run's pending artists.
+
+    The ``earlier_runs`` see the responses fetched before them, and one last run sees all.
+    """
+    data, root = Tables(spark, data_dir), working_warehouse(spark, folder).root
+    landing = LandingFolder(spark, f"{root}/landing", POLLS, "parquet")
+    landing.land(data.polls.sortWithinPartitions(*POLL_ORDER))
+
+    def run(run_no: int, responses: DataFrame) -> DataFrame:
+        warehouse = Warehouse(spark, root, base=data_dir)
+        loads_before = {table: warehouse.latest_load(table) for table in (OUTCOMES, ARTIST_GENRES)}
+        IngestStream(warehouse, landed_lookup(responses)).catch_up(landing.stream())
+        outcomes, links = (warehouse.added_after(table, load_no) for table, load_no in loads_before.items())
+        named = spread_join(links, warehouse.read(GENRES), "genre_id")
+        linked = named.groupBy("artist_id").agg(F.sort_array(F.collect_set("genre_name")).alias("linked"))
+        columns = ("artist_id", "response_id", "status", F.coalesce("linked", F.array()).alias("genres"))
+        return materialize(outcomes.join(linked, "artist_id", "left").select(F.lit(run_no).alias("run_no"), *columns))
+
+    seen = [*(data.tag_responses.where(F.col("fetched_at") < start) for start in earlier_runs), data.tag_responses]
+    return stack(run(run_no, responses) for run_no, responses in enumerate(seen, start=1))
+
+
 def stream_enrich_artists(
     spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
 ) -> DataFrame:
@@ -54,7 +82,7 @@ def stream_unique_plays(
     spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 2
 ) -> DataFrame:
     """Turn overlapping polls into distinct plays with bounded memory, setting very late items aside."""
-    job = UniquePlays(spark, folder or scratch_folder(spark, "stream"), landing_delay_hours=0)
+    job = UniquePlays(spark, folder or scratch_folder(spark, "stream"))
     _backfill(job, data_dir, POLLS, POLL_ORDER, deliveries)
     return job.plays()
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.bloom import probably_in
 from earshot.operators.joins import spread_join, stack
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS, TRACKS, Table
 from earshot.sources.warehouse import Batch, Warehouse
@@ -46,12 +47,13 @@ def column_profile(tables: Batch) -> DataFrame:
 
 def described_plays(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Fact rows with their track's columns, and its ``artist_ids`` and ``artist_names`` in order of id."""
+    tracks, credits = (probably_in(warehouse.read(table), fact, ["track_id"]) for table in (TRACKS, CREDITS))
     casts = (
-        spread_join(warehouse.read(CREDITS), warehouse.read(ARTISTS), "artist_id")
+        spread_join(credits, warehouse.read(ARTISTS), "artist_id")
         .groupBy("track_id")
         .agg(F.sort_array(F.collect_list(F.struct("artist_id", "artist_name"))).alias("cast"))
     )
-    descriptions = warehouse.read(TRACKS).join(casts, "track_id", "left")
+    descriptions = tracks.join(casts, "track_id", "left")
     return spread_join(fact, descriptions, "track_id", "left").select(
         *PLAYS.columns,
         "track_name",
@@ -64,8 +66,9 @@ def described_plays(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 
 def with_link_counts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Add the number of artists and of distinct genres that each row's track is linked to."""
+    credits = probably_in(warehouse.read(CREDITS), fact, ["track_id"])
     counts = (
-        spread_join(warehouse.read(CREDITS), warehouse.read(ARTIST_GENRES), "artist_id", "left")
+        spread_join(credits, warehouse.read(ARTIST_GENRES), "artist_id", "left")
         .groupBy("track_id")
         .agg(F.count_distinct("artist_id").alias("artist_count"), F.count_distinct("genre_id").alias("genre_count"))
     )

@@ -12,8 +12,8 @@ from earshot.schema import POLLS, Table
 Reader = DataFrameReader | DataStreamReader
 
 RAW_LINE = "_raw_line"
-# A stream ignores a file that is older than the newest by this much. Spark's default is only a week.
-MAX_FILE_AGE = "90d"
+# By default a stream ignores files a week older than the newest. No file is this old, so none is ever ignored.
+NO_AGE_LIMIT = "3650000d"
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -21,7 +21,8 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 class LandingFolder:
     """A folder of JSON-lines or Parquet files with the columns of ``table``.
 
-    Files must appear whole and never change. A JSON line that cannot be read gives a row of nulls.
+    Files must appear whole and never change, and may bear any date. A JSON line that cannot be read gives a
+    row of nulls.
     """
 
     spark: SparkSession
@@ -41,7 +42,7 @@ class LandingFolder:
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The records in the order in which their files land, optionally in batches of bounded size."""
         limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-        return self._load(self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit))
+        return self._load(self.spark.readStream.options(maxFileAge=NO_AGE_LIMIT, **limit))
 
     def _load(self, reader: Reader) -> DataFrame:
         return reader.load(self.path, self.file_format, self.table.ddl)

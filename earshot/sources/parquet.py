@@ -15,12 +15,12 @@ MONTH = "month_no"
 class Period(NamedTuple):
     """The part of the calendar that some rows touch: months as yyyyMM, and days since 1970.
 
-    Rows without a time belong to every period.
+    Rows without a time belong to every period. Without ``months`` and ``last_day``, a period never ends.
     """
 
-    months: Sequence[int]
     first_day: int
-    last_day: int
+    last_day: int | None = None
+    months: Sequence[int] | None = None
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -44,8 +44,8 @@ def period_of(table: Table, rows: DataFrame) -> Period | None:
     if table.time_column is None:
         return None
     day = F.unix_date(_date(table))
-    months, first_day, last_day = rows.agg(F.collect_set(_month(table)), F.min(day), F.max(day)).first()
-    return Period(months, first_day or 0, last_day or 0)
+    months, first_day, last_day = rows.agg(F.collect_set(_month(_date(table))), F.min(day), F.max(day)).first()
+    return Period(first_day or 0, last_day or 0, months)
 
 
 def scan(
@@ -68,7 +68,7 @@ def write(table: Table, rows: DataFrame, folder: str) -> None:
         typed.write.parquet(folder)
         return
     by_day = typed.withColumn("_day", _date(table)).hint("rebalance", "_day").drop("_day")
-    in_order = by_day.withColumn(MONTH, _month(table)).sortWithinPartitions(MONTH, table.time_column)
+    in_order = by_day.withColumn(MONTH, _month(_date(table))).sortWithinPartitions(MONTH, table.time_column)
     in_order.write.partitionBy(MONTH).parquet(folder)
 
 
@@ -85,8 +85,7 @@ def _date(table: Table) -> Column:
     return F.col(table.time_column) if _holds_dates(table) else utc_date(table.time_column)
 
 
-def _month(table: Table) -> Column:
-    date = _date(table)
+def _month(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
@@ -96,8 +95,11 @@ def _within(table: Table, period: Period) -> Column:
             return F.date_from_unix_date(F.lit(day))
         return F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
 
-    time = F.col(table.time_column)
+    time, month = F.col(table.time_column), F.col(MONTH)
+    in_days = time >= start_of(period.first_day)
+    if period.months is None:
+        in_months = month >= _month(F.date_from_unix_date(F.lit(period.first_day)))
+    else:
+        in_months, in_days = month.isin(*period.months), in_days & (time < start_of(period.last_day + 1))
     # An export has no month folders; there, the range alone prunes by file statistics.
-    in_months = F.col(MONTH).isNull() | F.col(MONTH).isin(*period.months)
-    in_days = (time >= start_of(period.first_day)) & (time < start_of(period.last_day + 1))
-    return in_months & (in_days | time.isNull())
+    return (month.isNull() | in_months) & (in_days | time.isNull())

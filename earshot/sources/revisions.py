@@ -6,17 +6,20 @@ written again, so a stream that uses its batch id as the revision applies each b
 """
 
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.bloom import probably_in
 from earshot.operators.joins import stack
 from earshot.schema import Table
 from earshot.sources import files, parquet
 from earshot.sources.parquet import Period
 
 MARKER_PREFIX = "_complete_"
+FOLD_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class Revisions:
     folder: str
     table: Table
 
+    def numbers(self, before: int | None = None) -> list[int]:
+        """The numbers of all revisions, or of those below ``before``, in ascending order."""
+        return sorted(self._complete(before))
+
     def latest(self, before: int | None = None) -> int | None:
         """The number of the newest revision, or of the newest below ``before``."""
         return max(self._complete(before), default=None)
@@ -46,10 +53,10 @@ class Revisions:
             return parquet.no_rows(self.spark, self.table)
         return parquet.scan(self.spark, self.table, complete[max(complete)])
 
-    def read_all(self, period: Period | None = None, before: int | None = None) -> DataFrame:
-        """The rows of every revision, or of those below ``before``, each with its ``revision``."""
+    def read_some(self, numbers: Collection[int], period: Period | None = None) -> DataFrame:
+        """The rows of the given revisions, each with its ``revision``."""
         numbered = replace(self.table, columns={**self.table.columns, "revision": "bigint"})
-        folders = list(self._complete(before).values())
+        folders = [folder for number, folder in self._complete().items() if number in numbers]
         if not folders:
             return parquet.no_rows(self.spark, numbered)
         return parquet.scan(self.spark, numbered, self._root, folders, period)
@@ -73,14 +80,18 @@ class Revisions:
 class KeyedTable:
     """A table whose rows are replaced or removed by key. Each revision holds only the rows that changed.
 
-    The table's time column must be part of its key, so that an update reads only the months it touches.
+    Every 4th revision is folded with the 3 before it, every 16th with the 15 before it, and so on. A read thus
+    opens at most 3 parts of each size, and a row is rewritten only each time the table's history quadruples.
+    The table's time column must be part of its key, so that an update reads only the days it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.table = table
         self._key = list(table.key)
         self._values = [name for name in table.columns if name not in table.key]
-        self._changes = Revisions(spark, folder, replace(table, columns={**table.columns, "removed": "boolean"}))
+        flagged = replace(table, columns={**table.columns, "removed": "boolean"})
+        self._changes = Revisions(spark, folder, flagged)
+        self._folds = Revisions(spark, folder, replace(flagged, name=f"{table.name}_folded"))
 
     def latest_revision(self) -> int | None:
         """The number of the last change, or None before the first."""
@@ -88,9 +99,18 @@ class KeyedTable:
 
     def read(self, period: Period | None = None, before: int | None = None) -> DataFrame:
         """The rows as they stand, or as they stood before a revision."""
-        newest = (F.max_by(name, "revision").alias(name) for name in (*self._values, "removed"))
-        current = self._changes.read_all(period, before).groupBy(*self._key).agg(*newest)
-        return current.where(~F.col("removed")).select(*self.table.columns)
+        return self._current(self._versions(self._changes.numbers(before), period))
+
+    def near(self, rows: DataFrame, before: int, on: Sequence[str] = (), period: Period | None = None) -> DataFrame:
+        """The rows before a revision that share their key, or the part ``on`` of it, with ``rows``, and a few others.
+
+        No more than those are shuffled. Only ``period`` is read, by default that of ``rows``.
+        """
+        numbers = self._changes.numbers(before)
+        if not numbers:
+            return parquet.no_rows(rows.sparkSession, self.table)
+        versions = self._versions(numbers, period or parquet.period_of(self.table, rows))
+        return self._current(probably_in(versions, rows, on or self._key))
 
     def put(self, rows: DataFrame, revision: int) -> DataFrame:
         """Insert or replace rows, one per key, and return them as written.
@@ -98,25 +118,45 @@ class KeyedTable:
         A row whose optional ``removed`` column is true takes its key out of the table instead.
         """
         flagged = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
-        return self._changes.write(flagged, revision).where(~F.col("removed")).drop("removed")
+        written = self._changes.write(flagged, revision)
+        numbers = self._changes.numbers(before=revision + 1)
+        if (span := _fold_span(len(numbers))) > 1:
+            self._folds.write(self._newest(self._versions(numbers, skip=len(numbers) - span)), revision)
+        return written.where(~F.col("removed")).drop("removed")
 
     def insert_absent(self, rows: DataFrame, revision: int) -> DataFrame:
         """Insert the rows, one per key, that no earlier revision has, and return them."""
         return self.put(rows.join(self.near(rows, revision), self._key, "left_anti"), revision)
 
-    def add(self, amounts: DataFrame, revision: int, dated_like: DataFrame | None = None) -> DataFrame:
+    def add(self, amounts: DataFrame, revision: int, period: Period | None = None) -> DataFrame:
         """Add amounts, one row per key, to the stored values and return the sums. Nulls add nothing.
 
-        If the amounts are costly to compute, pass cheaper rows of the same period as ``dated_like``.
+        If the amounts are costly to compute, pass their ``period``.
         """
-        stored = self.near(amounts if dated_like is None else dated_like, revision)
-        parts = stack([amounts.withColumn("_changed", F.lit(True)), stored])
+        parts = stack([amounts.withColumn("_changed", F.lit(True)), self.near(amounts, revision, period=period)])
         sums = (F.sum(name).alias(name) for name in self._values)
         summed = parts.groupBy(*self._key).agg(F.max("_changed").alias("_changed"), *sums)
         return self.put(summed.where("_changed"), revision)
 
-    def near(self, rows: DataFrame, revision: int) -> DataFrame:
-        """The stored rows in the period that ``rows`` touch, as they stood before a revision."""
-        if self._changes.latest(before=revision) is None:
-            return parquet.no_rows(rows.sparkSession, self.table)
-        return self.read(parquet.period_of(self.table, rows), before=revision)
+    def _versions(self, numbers: Sequence[int], period: Period | None = None, skip: int = 0) -> DataFrame:
+        """What the first revisions, bar ``skip`` of them, say about each key, from the largest folds there are."""
+        folded, parts = set(self._folds.numbers()), {False: [], True: []}
+        count = len(numbers)
+        while count > skip:
+            last = numbers[count - 1]
+            parts[last in folded].append(last)
+            count -= _fold_span(count) if last in folded else 1
+        changes = self._changes.read_some(parts[False], period)
+        return changes.unionByName(self._folds.read_some(parts[True], period)) if parts[True] else changes
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "revision").alias(name) for name in (*self._values, "removed"))
+        return versions.groupBy(*self._key).agg(*newest)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._newest(versions).where(~F.col("removed")).select(*self.table.columns)
+
+
+def _fold_span(count: int) -> int:
+    """How many revisions the fold after so many covers: the highest power of :data:`FOLD_EVERY` that divides them."""
+    return FOLD_EVERY * _fold_span(count // FOLD_EVERY) if count % FOLD_EVERY == 0 else 1

@@ -10,14 +10,17 @@ seen. Names that start with an underscore are notes of the warehouse, which Parq
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.execution import map_together
+from earshot.operators.bloom import probably_in
 from earshot.operators.joins import stack
 from earshot.operators.keys import with_ids
-from earshot.schema import STAR, Table
+from earshot.schema import ALL_TABLES, STAR, Table
+from earshot.session import require_settings
 from earshot.sources import files, parquet
 from earshot.sources.parquet import Period, table_path
 
@@ -27,21 +30,19 @@ LOAD_PREFIX = "load_no="
 STAGING = "_staging"
 BASE_NOTE = "_base"
 ID_NOTE_PREFIX = "_highest_id_"
-COPIES_NOTE = "_may_hold_copies"
-
-# This many play keys take about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+NO_COPIES_NOTE = "_no_copies_so_far"
 
 
 class Warehouse:
     """The tables under ``root``. It takes one writer at a time, and any number of readers.
 
     A warehouse may stand on an unchanging export in ``base``, which it remembers from its first write
-    on. The export's rows count as stored but are never copied or touched.
+    on. The export's rows count as stored but are never copied or touched. An export in ``root`` itself can
+    be read but not added to, since Parquet readers would then see the added folders in place of its files.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        self.spark = spark
+        self.spark = require_settings(spark)
         self.root = root.rstrip("/")
         self.base = self._settle_base(base)
 
@@ -65,23 +66,29 @@ class Warehouse:
             return parquet.no_rows(self.spark, table)
         return parquet.scan(self.spark, table, self._path(table), folders)
 
+    def is_blank(self, table: Table) -> bool:
+        """Whether it is known without a scan that the table has no rows."""
+        return self._folders_with(table) in ([], [self.root]) and not self.latest_load(table) and not self._is_export
+
     def is_free_of_copies(self, table: Table) -> bool:
-        """Whether every row of the table is known to have been absent when it was written."""
-        all_written_here = self._folders_with(table) == [self.root] and bool(self._loads(table))
-        return all_written_here and not files.exists(self.spark, self._path(table, COPIES_NOTE))
+        """Whether the last load has a note that every row so far was absent when it was written."""
+        return files.exists(self.spark, f"{self._load_folder(table, self.latest_load(table))}/{NO_COPIES_NOTE}")
 
-    def absent(self, table: Table, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    def absent(
+        self, table: Table, rows: DataFrame, sightings: DataFrame | None = None, period: Period | None = None
+    ) -> DataFrame:
         """Those of the rows whose identity is not stored.
 
-        If the caller has counted ``at_most`` so many rows and they are few, their keys are broadcast
-        to the scan of the stored table, which then needs no shuffle.
+        Of a table that is kept by time, only the rows' period is read, and only what passes a Bloom filter of
+        their identities is shuffled. If ``rows`` is costly, pass cheaper ``sightings`` of the same identities,
+        in any number, and their ``period`` if it is known.
         """
-        if not self.has(table):
+        if self.is_blank(table):
             return rows
-        identity = list(table.identity)
-        stored = self.read(table, parquet.period_of(table, rows)).select(identity)
-        if at_most is not None and at_most <= MAX_BROADCAST_KEYS:
-            stored = stored.join(F.broadcast(rows.select(identity)), identity, "left_semi")
+        identity, sightings = list(table.identity), rows if sightings is None else sightings
+        stored = self.read(table, period or parquet.period_of(table, sightings)).select(identity)
+        if table.time_column:
+            stored = probably_in(stored, sightings, identity)
         # A natural key, unlike a primary one, may have been stored any number of times.
         return rows.join(stored.distinct() if table.natural_key else stored, identity, "left_anti")
 
@@ -95,7 +102,7 @@ class Warehouse:
         def create_table(table: Table) -> None:
             parquet.write_schema(self.spark, table, self._load_folder(table, 0))
 
-        self._note_base()
+        self._prepare_to_write()
         map_together(self.spark, create_table, [table for table in tables if not self.has(table)])
 
     def insert_absent(self, batch: Batch) -> Batch:
@@ -115,11 +122,11 @@ class Warehouse:
         """Append complete rows unchecked, and return them as they were written."""
         return self.write(batch, batch.get)
 
-    def write_new(self, batch: Batch) -> Batch:
-        """Write whole tables, one row per identity, that must not exist yet. Returns them as written."""
+    def write_new(self, batch: Batch, free_of_copies: bool = True) -> Batch:
+        """Write whole tables that must not exist yet, by default with one row per identity. Returns them as written."""
         if present := [table.name for table in batch if self.has(table)]:
             raise FileExistsError(f"The warehouse at {self.root} already has {', '.join(present)}.")
-        return self.write(batch, batch.get, all_absent=True)
+        return self.write(batch, batch.get, all_absent=free_of_copies)
 
     def write(self, tables: Iterable[Table], rows_for: Callable[[Table], DataFrame], all_absent: bool = False) -> Batch:
         """Add rows to several tables, and return them as they were written.
@@ -131,15 +138,18 @@ class Warehouse:
         With ``all_absent``, the caller vouches that no identity is stored already or offered twice.
 
         Raises:
-            FileExistsError: Another job added to one of the tables meanwhile, so these rows may not be new.
+            FileExistsError: The root holds an export. Or another job added to one of the tables meanwhile,
+                so these rows may not be new.
         """
 
         def stage(table: Table) -> str:
             folder = f"{self.root}/{STAGING}/{table.name}-{uuid.uuid4().hex}"
             parquet.write(table, rows_for(table), folder)
+            if all_absent and (self.is_free_of_copies(table) or self.is_blank(table)):
+                files.touch(self.spark, f"{folder}/{NO_COPIES_NOTE}")
             return folder
 
-        self._note_base()
+        self._prepare_to_write()
         parents_first = sorted(tables, key=lambda table: table.tier)
         targets = {table: self._load_folder(table, self.latest_load(table) + 1) for table in parents_first}
         staged = map_together(self.spark, stage, targets)
@@ -147,23 +157,26 @@ class Warehouse:
         if taken := [table.name for table, target in targets.items() if files.exists(self.spark, target)]:
             raise FileExistsError(f"Another job wrote to {', '.join(taken)} meanwhile; run this one again.")
         for table, target in targets.items():
-            if not all_absent:
-                files.touch(self.spark, self._path(table, COPIES_NOTE))
             files.rename(self.spark, staged[table], target)
         return {table: parquet.scan(self.spark, table, target) for table, target in targets.items()}
 
     def _highest_id(self, table: Table) -> int:
-        """Find the highest id in use, and note it so that the next search reads only later loads.
-
-        Foreign keys count too, or a link that points to nothing could come to point to a new row.
-        """
+        """Foreign keys count too, or a link that points to nothing could come to point to a new row."""
+        holders = [table, *(child for child in STAR if table in child.parents.values())]
+        return max(map_together(self.spark, partial(self._highest_in, table.generated_id), holders).values())
+
+    def _highest_in(self, id_column: str, table: Table) -> int:
+        """Find the highest id in one table, and note it so that the next search reads only later loads."""
+        if self.is_blank(table):
+            return 0
         latest_load = self.latest_load(table)
         notes = files.names_in(self.spark, self._path(table), ID_NOTE_PREFIX)
-        searched_up_to, highest = max((tuple(map(int, note.split("_"))) for note in notes), default=(0, 0))
-        unsearched = self.added_after(table, searched_up_to) if notes else self.read(table)
-        links = (self.read(child) for child in STAR if table in child.parents.values())
-        highest = max(highest, stack([unsearched, *links]).agg(F.max(table.generated_id)).first()[0] or 0)
-        files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{latest_load}_{highest}"))
+        searched_up_to, highest = max((tuple(map(int, note.split("_"))) for note in notes), default=(-1, 0))
+        if searched_up_to < latest_load:
+            unsearched = self.added_after(table, searched_up_to) if notes else self.read(table)
+            top = unsearched.select(id_column).dropna().orderBy(F.desc(id_column)).first()
+            highest = max(highest, top[0] if top else 0)
+            files.touch(self.spark, self._path(table, f"{ID_NOTE_PREFIX}{latest_load}_{highest}"))
         return highest
 
     def _settle_base(self, given: str | None) -> str | None:
@@ -177,7 +190,15 @@ class Warehouse:
             raise FileNotFoundError(f"The warehouse's base {base} does not exist.")
         return base
 
-    def _note_base(self) -> None:
+    @cached_property
+    def _is_export(self) -> bool:
+        """Whether some table in the root has data outside numbered loads."""
+        names = (name for table in ALL_TABLES for name in files.names_in(self.spark, self._path(table), ""))
+        return any(not name.startswith((LOAD_PREFIX, "_", ".")) for name in names)
+
+    def _prepare_to_write(self) -> None:
+        if self._is_export:
+            raise FileExistsError(f"{self.root} holds an export; write to a new folder that has it as its base.")
         note = f"{self.root}/{BASE_NOTE}"
         if self.base and not files.exists(self.spark, note):
             files.write_text(self.spark, note, self.base)

@@ -1,78 +1,54 @@
 """Streams that turn overlapping polls into plays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from earshot.execution import cached, map_together
 from earshot.functions.dates import MICROS_PER_HOUR, micros_between
 from earshot.history.normalize import LOAD_ORDER, PLAY_COLUMNS
 from earshot.history.polls import POLL_LIMIT, parse_polls, poll_items
 from earshot.operators.joins import stack
 from earshot.operators.keys import first_per_key
 from earshot.schema import Table
-from earshot.sources.revisions import Revisions
+from earshot.sources.revisions import KeyedTable
 from earshot.star import PLAY_KEY, latest_per_listener
-from earshot.streaming.job import BatchwiseJob, StreamJob
+from earshot.streaming.job import BatchwiseJob
 
 TIMELY_HOURS = 168
 
-SIGHTINGS = Table(
-    "sightings",
-    {
-        "listener_id": "bigint",
-        "played_at": "timestamp",
-        "track_id": "string",
-        "fetched_at": "timestamp",
-        "poll_id": "bigint",
-        "item_no": "int",
-    },
-)
-RECENT_PLAYS = Table("recent_plays", {**SIGHTINGS.columns, "recency": "int"})
-
-
-class UniquePlays(StreamJob):
-    """Appends each timely play once to ``output/kind=timely``, and all other items to ``output/kind=untimely``.
-
-    An item is timely if it was played within the seven days before its poll was fetched. A watermark
-    forgets the plays that are too old to come back as timely, which bounds the job's memory.
-    Polls must land in the order of their fetch, give or take ``landing_delay_hours``.
+PLAY = {"listener_id": "bigint", "played_at": "timestamp", "track_id": "string"}
+SIGHTING = {**PLAY, "fetched_at": "timestamp", "poll_id": "bigint", "item_no": "int"}
+TIMELY_PLAYS = Table("timely_plays", PLAY, key=PLAY_COLUMNS, time_column="played_at")
+UNTIMELY_ITEMS = Table("untimely_items", SIGHTING, key=LOAD_ORDER, time_column="fetched_at")
+RECENT_PLAYS = Table("recent_plays", {**SIGHTING, "recency": "int"}, key=("listener_id", "recency"))
+
+
+class UniquePlays(BatchwiseJob):
+    """Appends each timely play once to the folder ``timely_plays``, and every other item to ``untimely_items``.
+
+    An item is timely if it was played within the seven days before its poll was fetched. The job holds no plays
+    in memory: a batch looks up just those seven days in the output, so older plays are as good as forgotten.
+    Unlike a watermark, this loses nothing of a poll that lands late, however late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing_delay_hours: int = TIMELY_HOURS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.landing_delay_hours = landing_delay_hours
+        self._timely = KeyedTable(spark, folder, TIMELY_PLAYS)
+        self._untimely = KeyedTable(spark, folder, UNTIMELY_ITEMS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Write both kinds of item through one file sink, which commits them together and exactly once."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add to both folders what they lack of the batch."""
         is_timely = micros_between("played_at", "fetched_at").between(0, TIMELY_HOURS * MICROS_PER_HOUR)
-        # A timely item sheds its origin, so all sightings of a play become equal. Any other keeps it, and
-        # is timed by its fetch, so that it neither moves the watermark ahead nor falls behind it.
-        origin = {name: F.when(~is_timely, F.col(name)) for name in LOAD_ORDER}
-        return (
-            poll_items(parse_polls(stream))
-            .select(*SIGHTINGS.columns)
-            .withColumns({"kind": F.when(is_timely, "timely").otherwise("untimely"), **origin})
-            .withColumn("event_time", F.coalesce("fetched_at", "played_at"))
-            # The extra second keeps a play that is exactly on the limit ahead of the watermark.
-            .withWatermark("event_time", f"{TIMELY_HOURS + self.landing_delay_hours} hours 1 second")
-            .dropDuplicates()
-            .drop("event_time")
-            .writeStream.format("parquet")
-            .partitionBy("kind")
-            .option("path", f"{self.folder}/output")
-        )
+        with cached(_sightings(batch)) as items:
+            offered = {self._timely: items.where(is_timely).select(*PLAY), self._untimely: items.where(~is_timely)}
+            map_together(self.spark, lambda output: output.insert_absent(offered[output].distinct(), batch_id), offered)
 
     def plays(self) -> DataFrame:
         """The distinct timely plays so far."""
-        return self._output("timely").select(*PLAY_COLUMNS)
+        return self._timely.read()
 
     def untimely_items(self) -> DataFrame:
         """The items that were set aside, with the poll that brought each."""
-        return self._output("untimely")
-
-    def _output(self, kind: str) -> DataFrame:
-        written = self.spark.read.schema(f"{SIGHTINGS.ddl}, kind string").parquet(f"{self.folder}/output")
-        return written.where(F.col("kind") == kind).drop("kind")
+        return self._untimely.read()
 
 
 class RecentPlays(BatchwiseJob):
@@ -84,14 +60,19 @@ class RecentPlays(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = POLL_LIMIT):
         super().__init__(spark, folder)
         self.k = k
-        self._lists = Revisions(spark, folder, RECENT_PLAYS)
+        self._lists = KeyedTable(spark, folder, RECENT_PLAYS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch's items into the lists of the batch before."""
-        sources = (self._lists.read_latest(before=batch_id), poll_items(parse_polls(batch)))
-        sightings = stack(rows.select(*SIGHTINGS.columns) for rows in sources)
-        self._lists.write(latest_per_listener(first_per_key(sightings, PLAY_KEY, LOAD_ORDER), self.k), batch_id)
+        """Merge the batch's items into the lists of its listeners, and write the places that change."""
+        with cached(_sightings(batch)) as items:
+            listed = self._lists.near(items, batch_id, ["listener_id"])
+            plays = first_per_key(stack([listed.drop("recency"), items]), PLAY_KEY, LOAD_ORDER)
+            self._lists.put(latest_per_listener(plays, self.k).join(listed, listed.columns, "left_anti"), batch_id)
 
     def plays(self) -> DataFrame:
         """Every listener's list as it stands."""
-        return self._lists.read_latest().select("listener_id", "recency", "played_at", "track_id")
+        return self._lists.read().select("listener_id", "recency", "played_at", "track_id")
+
+
+def _sightings(polls: DataFrame) -> DataFrame:
+    return poll_items(parse_polls(polls)).select(*SIGHTING)

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
 from earshot.operators.joins import stack
 from earshot.operators.sequences import merge_spans, slot_spans
 from earshot.reports.habits import SESSION_GAP_MICROS
 from earshot.schema import Table
+from earshot.sources.parquet import Period
 from earshot.sources.revisions import KeyedTable
 from earshot.star import PLAY_KEY
 from earshot.streaming.job import BatchwiseJob
 from earshot.streaming.totals import SEEN_PLAYS
 
-# Both ends, in microseconds, are part of the key, so that filters on them reach the Parquet files.
+# Both ends are in microseconds. Sessions are filed under their end, which no play in their reach is far beyond.
 SESSIONS = Table(
     "sessions",
-    {"listener_id": "bigint", "low": "bigint", "high": "bigint", "members": "bigint"},
-    key=("listener_id", "low", "high"),
+    {"listener_id": "bigint", "low": "bigint", "high": "bigint", "last_played_at": "timestamp", "members": "bigint"},
+    key=("listener_id", "low", "high", "last_played_at"),
+    time_column="last_played_at",
 )
 
 
@@ -35,24 +38,24 @@ class Sessions(BatchwiseJob):
         earliest, latest = unseen.agg(F.min(instant), F.max(instant)).first()
         if earliest is None:
             return
-        in_reach = (
-            self._sessions.read(before=batch_id)
-            .where((F.col("high") >= earliest - SESSION_GAP_MICROS) & (F.col("low") <= latest + SESSION_GAP_MICROS))
-            .join(unseen.select("listener_id").distinct(), "listener_id", "left_semi")
-        )
+        low, high = earliest - SESSION_GAP_MICROS, latest + SESSION_GAP_MICROS
+        since = Period(first_day=low // (SECONDS_PER_DAY * MICROS_PER_SECOND))
+        theirs = self._sessions.near(unseen, batch_id, ["listener_id"], since).drop("last_played_at")
+        in_reach = theirs.where((F.col("high") >= low) & (F.col("low") <= high))
         spans = stack([in_reach, slot_spans(unseen, ["listener_id"], instant, SESSION_GAP_MICROS)])
         changes = (
             merge_spans(spans, ["listener_id"], SESSION_GAP_MICROS)
-            .join(in_reach.withColumnRenamed("members", "members_before"), list(SESSIONS.key), "full")
+            .join(in_reach.withColumnRenamed("members", "members_before"), ["listener_id", "low", "high"], "full")
             .where(~F.col("members").eqNullSafe(F.col("members_before")))
+            .withColumns({"last_played_at": F.timestamp_micros("high"), "removed": F.isnull("members")})
         )
-        self._sessions.put(changes.withColumn("removed", F.isnull("members")), batch_id)
+        self._sessions.put(changes, batch_id)
 
     def sessions(self) -> DataFrame:
         """All sessions as they stand, those that may still go on included."""
         return self._sessions.read().select(
             "listener_id",
             F.timestamp_micros("low").alias("first_played_at"),
-            F.timestamp_micros("high").alias("last_played_at"),
+            "last_played_at",
             F.col("members").alias("plays"),
         )

@@ -7,7 +7,6 @@ from earshot.execution import cached
 from earshot.functions.dates import floor_to_hours, utc_date
 from earshot.functions.durations import report_minutes
 from earshot.history.polls import parse_polls, poll_items
-from earshot.history.recent import absent_plays
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.ranking import top_per_group
 from earshot.schema import Table
@@ -43,7 +42,12 @@ ARTIST_DAYS = Table(
     key=("listen_date", "artist_id"),
     time_column="listen_date",
 )
-ARTIST_CHART = Table("artist_chart", {**ARTIST_DAYS.columns, "rank_no": "int"}, key=("listen_date", "rank_no"))
+ARTIST_CHART = Table(
+    "artist_chart",
+    {**ARTIST_DAYS.columns, "rank_no": "int"},
+    key=("listen_date", "rank_no"),
+    time_column="listen_date",
+)
 
 
 class DailyMinutes(BatchwiseJob):
@@ -75,7 +79,7 @@ class HourlyPlays(BatchwiseJob):
         """Store the unseen plays, then count anew each hour that gained one since the counts were last written."""
         seen = self._seen
         with cached(poll_items(parse_polls(batch)).select(*PLAY_KEY)) as offered:
-            seen.write([SEEN_PLAYS], lambda table: absent_plays(seen, table, offered.distinct()), all_absent=True)
+            seen.write([SEEN_PLAYS], lambda table: seen.absent(table, offered.distinct(), offered), all_absent=True)
 
         uncounted = seen.added_after(SEEN_PLAYS, self._hours.latest_revision() or 0)
         hour = floor_to_hours("played_at", 1).alias("hour_start")
@@ -109,9 +113,10 @@ class DailyArtistChart(BatchwiseJob):
         offered = batch.select(*SEEN_TRACK_PLAYS.key).dropna().distinct()
         unseen = self._seen.insert_absent(offered, batch_id).withColumn("listen_date", utc_date("played_at"))
         gains = count_by_artist(count_by_track(unseen, "listen_date"), self.credits, "listen_date")
-        risen = self._counts.add(gains, batch_id, dated_like=unseen)
+        period = period_of(ARTIST_DAYS, unseen)
+        risen = self._counts.add(gains, batch_id, period)
 
-        charted = self._chart.read(before=batch_id)
+        charted = self._chart.read(period, before=batch_id)
         contenders = stack([risen, charted]).groupBy(*ARTIST_DAYS.key).agg(F.max("plays").alias("plays"))
         chart = top_per_group(contenders, ["listen_date"], [F.desc("plays"), "artist_id"], self.k)
         self._chart.put(chart.join(charted, list(ARTIST_CHART.columns), "left_anti"), batch_id)

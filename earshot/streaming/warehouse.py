@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.genres.enrich import link_genres, pending_artists
 from earshot.genres.responses import usable_responses
@@ -21,8 +22,8 @@ SCHEDULE = f"{HOURS_BETWEEN_RUNS} hours"
 class IngestStream(BatchwiseJob):
     """Loads each batch of polls, then tries again every artist that still has no genre.
 
-    Run it on demand with ``catch_up``, or continuously with ``start(polls, every=SCHEDULE)``.
-    ``after_batch`` is told the rows that each batch wrote.
+    Run it on demand with ``catch_up``, or continuously with ``start(polls, every=SCHEDULE)``. Every run
+    has a batch, also one that finds no new poll. ``after_batch`` is told the rows that each batch wrote.
     """
 
     def __init__(self, warehouse: Warehouse, lookup: TagLookup, after_batch: Callable[[Batch], None] | None = None):
@@ -31,6 +32,11 @@ class IngestStream(BatchwiseJob):
         self.lookup = lookup
         self.after_batch = after_batch
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Spark skips a run without input, so a second source ticks once per run. Its rows are filtered away."""
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return super().writer(stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Run the scheduled job on the batch's polls."""
         written = ingest(self.warehouse, batch, self.lookup)

@@ -79,6 +79,19 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query and count the rows that all its shuffles moved."""
+
+    def below(node) -> int:
+        metric = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        inner = [node.plan()] if "QueryStage" in node.nodeName() else children
+        return (metric.get().value() if metric.isDefined() else 0) + sum(map(below, inner))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement with every table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -5,15 +5,17 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import Tables, Warehouse, jobs
-from earshot.history import recent
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES, load_polls
 from earshot.history.polls import QUARANTINED_POLLS
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS, Table
+from earshot.plans.history import scheduled_run
+from earshot.schema import ALL_TABLES, ARTIST_GENRES, ARTISTS, CREDITS, PLAYS, POLLS, STAR, TAG_RESPONSES, TRACKS, Table
 from earshot.sources import files, parquet
 from earshot.sources.tag_service import landed_lookup
+from earshot.sources.warehouse import NO_COPIES_NOTE
 from tests.support import (
     at,
     executed_plan,
@@ -21,6 +23,7 @@ from tests.support import (
     item,
     poll_body,
     rows_of,
+    shuffled_rows,
     sorted_rows,
     stop_before_writing,
     tag_body,
@@ -72,7 +75,7 @@ def test_append_mode_stores_every_item(spark, warehouse):
     assert sizes(warehouse) == [2, 3, 3, 5]
 
 
-def test_recent_play_times_give_the_same_plays_as_a_search_of_the_fact_table(spark, warehouse, monkeypatch):
+def test_known_plays_are_skipped_and_new_ones_taken_however_old(spark, warehouse):
     def load(*plays: tuple[int, str]) -> list[tuple]:
         polls = [
             (poll_id, listener, at("2024-07-01"), poll_body(item(f"{day}T00:00:00Z")))
@@ -81,8 +84,6 @@ def test_recent_play_times_give_the_same_plays_as_a_search_of_the_fact_table(spa
         written = load_polls(warehouse, frame(spark, POLLS, polls), tables=[PLAYS])[PLAYS]
         return [(listener, f"{time:%F}") for listener, time in sorted_rows(written.select("listener_id", "played_at"))]
 
-    monkeypatch.setattr(recent, "TIMES_PER_LISTENER", 2)
-    monkeypatch.setattr(recent, "LOADS_BEFORE_LISTS", 1)
     load((1, "2024-01-01"), (1, "2024-03-01"), (1, "2024-05-01"), (2, "2024-03-01"))
 
     new = [(1, "2024-02-01"), (1, "2024-04-01"), (1, "2024-06-01"), (2, "2024-01-01"), (3, "2024-01-01")]
@@ -90,12 +91,54 @@ def test_recent_play_times_give_the_same_plays_as_a_search_of_the_fact_table(spa
     assert load(*known, *new) == new
     assert load(*known, *new) == []
 
-    # The stored plays are corrupted on purpose: a load within the lists must not open them.
-    for file in Path(warehouse.root).glob(f"{PLAYS.name}.parquet/*/*/*.parquet"):
+    # Two months are corrupted on purpose: a load without plays in them must not open them.
+    for file in Path(warehouse.root).glob(f"{PLAYS.name}.parquet/*/month_no=20240[13]/*.parquet"):
         file.write_text("not parquet")
     assert load((1, "2024-05-01"), (1, "2024-05-02"), (3, "2023-01-01")) == [(1, "2024-05-02"), (3, "2023-01-01")]
 
 
+def test_the_rows_that_a_load_shuffles_do_not_grow_with_the_stored_plays(spark, warehouse, settings):
+    def history(first: int, end: int):
+        played_at = F.timestamp_seconds(1_700_000_000 + F.col("id") * 7_919 % 1_000_003)
+        rows = spark.range(first, end).select("id", F.col("id") % 5, played_at, F.lit("t1"))
+        return rows.toDF(*PLAYS.columns)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    offered, shuffled = history(-50, 50), []
+    for first, end in [(0, 1_000), (1_000, 200_000)]:
+        warehouse.append({PLAYS: history(first, end)})
+        shuffled.append(shuffled_rows(warehouse.absent(PLAYS, offered)))
+    offered_rows, filter_words, known_plays = 100, 100, 50
+    assert shuffled == [offered_rows + filter_words + known_plays] * 2
+    assert warehouse.absent(PLAYS, offered).count() == 50
+
+
+@pytest.mark.parametrize("layout", ["files", "folders"])
+def test_a_load_into_an_export_itself_is_refused_before_any_write(spark, tmp_path, layout):
+    export = write_export(tmp_path / "files", {POLLS: [FIRST_POLL], PLAYS: [(1, 1, at("2023-01-01"), None)]})
+    for table in ALL_TABLES if layout == "folders" else ():
+        Tables(spark, export).read(table).write.parquet(f"{tmp_path}/folders/{table.name}.parquet")
+    folder, before = str(tmp_path / layout), set(tmp_path.rglob("*"))
+
+    with pytest.raises(FileExistsError, match="holds an export"):
+        scheduled_run(spark, folder, folder)
+    assert set(tmp_path.rglob("*")) == before
+    assert Tables(spark, folder).plays.count() == 1
+
+
+def test_a_run_in_place_counts_the_rows_that_were_there(spark, warehouse):
+    warehouse.append({POLLS: frame(spark, POLLS, [FIRST_POLL]), TAG_RESPONSES: frame(spark, TAG_RESPONSES, [])})
+    load_polls(warehouse, frame(spark, POLLS, [SECOND_POLL]))
+    assert (PLAYS.name, 2, 2, 4) in rows_of(scheduled_run(spark, warehouse.root, warehouse.root))
+
+
+def test_reports_remove_copies_again_if_the_note_on_them_is_lost(spark, warehouse):
+    load_polls(warehouse, frame(spark, POLLS, [FIRST_POLL]), tables=[PLAYS])
+    for note in Path(warehouse.root).rglob(NO_COPIES_NOTE):
+        note.unlink()
+    assert "Exchange" in executed_plan(Tables(spark, warehouse.root).plays)
+
+
 def test_reports_skip_removing_copies_only_while_there_can_be_none(spark, warehouse):
     polls, tables = frame(spark, POLLS, [FIRST_POLL, SECOND_POLL]), Tables(spark, warehouse.root)
     load_polls(warehouse, polls, tables=[PLAYS])

@@ -13,6 +13,7 @@ QUERIES = plans.catalog()
 # Queries with a generated id, whose values are free: the statement for the other columns, and the id.
 WITH_GENERATED_IDS = {
     "load_history": ("described_inserted_plays", "play_id"),
+    "load_against_recent_plays": ("plays_of_two_runs", "play_id"),
     "load_plays_append": ("appended_plays", "play_id"),
     "migrate_legacy_history": ("described_migrated_plays", "play_id"),
     "enrich_artist_genres": ("enriched_links", "genre_id"),

@@ -1,20 +1,40 @@
 """Streaming jobs under late rows, repeats and failures in the middle of a batch."""
 
-from datetime import date
-
+import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from earshot.history.recent import LOADS_BEFORE_LISTS
+from earshot.genres.enrich import OUTCOMES
 from earshot.plans import sql, streams
-from earshot.schema import ARTISTS, CREDITS, PLAYS, POLLS, Table
-from earshot.sources.landing import LandingFolder
+from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, POLLS, STAR, TAG_RESPONSES, Table
+from earshot.sources.landing import LandingFolder, ResponseFolder
+from earshot.sources.revisions import KeyedTable
+from earshot.sources.tag_service import landed_lookup
 from earshot.streaming.job import StreamJob
 from earshot.streaming.plays import RecentPlays, UniquePlays
 from earshot.streaming.replay import consecutive_slices
 from earshot.streaming.sessions import Sessions
-from earshot.streaming.totals import DailyArtistChart, HourlyPlays
-from tests.support import assert_same, at, frame, item, poll_body, rows_of, run_sql, sorted_rows, stop_before_writing
+from earshot.streaming.totals import DailyArtistChart, DailyMinutes, HourlyPlays
+from earshot.streaming.warehouse import EnrichmentStream, IngestStream
+from tests.support import (
+    assert_same,
+    at,
+    frame,
+    item,
+    poll_body,
+    rows_of,
+    run_sql,
+    sorted_rows,
+    stop_before_writing,
+    tag_body,
+)
 
 
 @pytest.fixture
@@ -27,9 +47,7 @@ def deliver(spark, tmp_path):
         if failing_at:
             with stop_before_writing(failing_at), pytest.raises(StreamingQueryException):
                 job.catch_up(landing.stream())
-        query = job.start(landing.stream())
-        query.awaitTermination()
-        return query
+        job.catch_up(landing.stream())
 
     return run
 
@@ -79,7 +97,7 @@ def test_hourly_counts_survive_a_failure_between_their_two_tables(spark, deliver
 
 
 def test_hourly_counts_do_not_depend_on_the_number_of_batches(spark, awkward_dir, folder):
-    in_many_batches = streams.stream_hourly_totals(spark, awkward_dir, folder, deliveries=LOADS_BEFORE_LISTS + 2)
+    in_many_batches = streams.stream_hourly_totals(spark, awkward_dir, folder, deliveries=6)
     assert_same(in_many_batches, run_sql(awkward_dir, sql.statement("stream_hourly_totals")))
     with pytest.raises(FileExistsError, match="second backfill"):
         streams.stream_hourly_totals(spark, awkward_dir, folder)
@@ -102,13 +120,95 @@ def test_recent_plays_stay_bounded_and_an_earlier_poll_wins_though_it_lands_late
     assert sorted_rows(job.plays()) == [(1, 1, at("2024-03-01 12:00"), "t1"), (1, 2, at("2024-03-01 11:00"), "t2")]
 
 
-def test_unique_plays_keep_the_seven_day_limit_exactly_and_forget_older_plays(spark, deliver, folder):
-    job = UniquePlays(spark, folder, landing_delay_hours=0)
+def test_unique_plays_keep_the_seven_day_limit_exactly_and_lose_nothing_of_a_late_poll(spark, deliver, folder):
+    job = UniquePlays(spark, folder)
     deliver(job, POLLS, [poll(1, "2024-03-08", "2024-03-08")])
     deliver(job, POLLS, [poll(2, "2024-03-08", "2024-03-08", "2024-03-01", "2024-02-29 23:59:59.999999", "2024-03-09")])
-    query = deliver(job, POLLS, [poll(3, "2024-04-01", "2024-04-01", "2024-03-08")])
+    deliver(job, POLLS, [poll(3, "2024-04-01", "2024-04-01", "2024-03-08")])
 
     assert sorted_rows(job.plays()) == [(1, at(day), "t1") for day in ("2024-03-01", "2024-03-08", "2024-04-01")]
     assert sorted_rows(job.untimely_items().select("poll_id")) == [(2,), (2,), (3,)]
-    items_of_the_last_poll = 2
-    assert query.lastProgress.stateOperators[0].numRowsTotal == items_of_the_last_poll
+
+    late = poll(4, "2024-03-09", "2024-03-08", "2024-03-04", "2024-01-01")
+    deliver(job, POLLS, [late, poll(3, "2024-04-01", "2024-04-01", "2024-03-08")], failing_at="untimely_items")
+    assert [f"{day:%m-%d}" for _, day, _ in sorted_rows(job.plays())] == ["03-01", "03-04", "03-08", "04-01"]
+    assert sorted_rows(job.untimely_items().select("poll_id")) == [(2,), (2,), (3,), (4,)]
+
+
+def test_daily_minutes_count_a_failed_batch_once(spark, deliver, folder):
+    job, row = DailyMinutes(spark, folder), (1, 1, "t", "Alpha", "Ana", None, 90, at("2024-03-01"))
+    deliver(job, LEGACY, [row])
+    deliver(job, LEGACY, [row], failing_at="day_totals")
+    assert rows_of(job.totals()) == [(1, date(2024, 3, 1), 2, 3.0)]
+
+
+def test_enrichment_completes_a_batch_that_failed_between_genres_and_links(spark, deliver, warehouse):
+    warehouse.append({ARTISTS: frame(spark, ARTISTS, [("a1", "Ana")])})
+    response = (1, "Ana", at("2024-03-01"), tag_body("Pop", "Soul"), None)
+    deliver(EnrichmentStream(warehouse), TAG_RESPONSES, [response], failing_at=ARTIST_GENRES.name)
+    assert [warehouse.read(table).count() for table in (GENRES, ARTIST_GENRES)] == [2, 2]
+
+
+def test_ingest_survives_a_failed_batch_and_retries_artists_on_a_run_without_polls(spark, deliver, warehouse, tmp_path):
+    def job(*responses: tuple) -> IngestStream:
+        return IngestStream(warehouse, landed_lookup(frame(spark, TAG_RESPONSES, responses)))
+
+    deliver(job(), POLLS, [poll(1, "2024-03-02", "2024-03-01")], failing_at=OUTCOMES.name)
+    assert [warehouse.read(table).count() for table in STAR] == [1, 1, 0, 1, 0, 1]
+
+    answered = job((1, "Ana", at("2024-03-03"), tag_body("Pop"), None))
+    answered.catch_up(LandingFolder(spark, str(tmp_path / "landing"), POLLS).stream())
+    assert [warehouse.read(table).count() for table in STAR] == [1, 1, 1, 1, 1, 1]
+
+
+def test_a_file_dated_years_back_is_read(spark, folder, tmp_path):
+    job, landing = RecentPlays(spark, folder), tmp_path / "responses" / "listener_id=1"
+    landing.mkdir(parents=True)
+    for day in ("2024-03-01", "2009-03-01"):
+        (landing / day).write_text(poll_body(item(at(day).isoformat())))
+        os.utime(landing / day, (at(day).timestamp(),) * 2)
+        job.catch_up(ResponseFolder(spark, str(landing.parent)).stream())
+    assert job.plays().count() == 2
+
+
+def test_the_thirtieth_batch_reads_and_writes_about_as_much_as_the_third(spark, tmp_path, settings):
+    def times(day: int) -> list:
+        return [at("2024-03-01") + timedelta(days=day, hours=hours) for hours in (-1, 3, 9)]
+
+    def fact(day: int):
+        return frame(spark, PLAYS, [(0, listener, time, "t1") for listener in range(5) for time in times(day)])
+
+    def legacy(day: int):
+        return frame(spark, LEGACY, [(0, n, "t1", "", "", "", 60, time) for n in range(5) for time in times(day)])
+
+    def polls(day: int):
+        sent = [poll(2 * day + n, "2024-05-01", *map(str, times(day)), listener_id=day + n) for n in (0, 1)]
+        return frame(spark, POLLS, sent)
+
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
+    credits, artists = frame(spark, CREDITS, [("t1", "a")]), frame(spark, ARTISTS, [("a", "Ana")])
+    feeds = {
+        DailyMinutes(spark, f"{tmp_path}/minutes"): legacy,
+        DailyArtistChart(spark, f"{tmp_path}/chart", credits, artists): fact,
+        Sessions(spark, f"{tmp_path}/sessions"): fact,
+        RecentPlays(spark, f"{tmp_path}/recent"): polls,
+    }
+    regrouped, newest = {}, KeyedTable._current
+
+    def note_regrouped(table, versions):
+        regrouped[threading.get_ident()].append(versions)
+        return newest(table, versions)
+
+    def costs(job) -> dict[int, tuple[int, int]]:
+        measured = {}
+        for day in range(30):
+            regrouped[threading.get_ident()] = own = []
+            job.apply(feeds[job](day), day)
+            if day in (2, 29):
+                written = Path(job.folder).glob(f"*/revision={day}/**/*.parquet")
+                measured[day] = sum(rows.count() for rows in own), sum(pq.read_metadata(f).num_rows for f in written)
+        return measured
+
+    with patch.object(KeyedTable, "_current", note_regrouped), ThreadPoolExecutor() as pool:
+        for measured in pool.map(costs, feeds):
+            assert all(0 < late <= 1.5 * early for early, late in zip(measured[2], measured[29])), measured
