@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import plans
+from earshot.execution import materialize
 from earshot.genres.enrich import enrich_artists
 from earshot.history.daily_totals import DailyTotals
 from earshot.history.load import LOADED_TABLES
 from earshot.legacy.migrate import migrate
 from earshot.maintenance.integrity import KeyClashError, append_strictly, insert_checked
 from earshot.maintenance.plays import compact
+from earshot.maintenance.publish import publish
 from earshot.operators.constraints import ConstraintError
 from earshot.schema import LEGACY, PLAYS, STAR, TAG_RESPONSES, Table
 from earshot.session import build_session
@@ -61,7 +63,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    """Load the polls that landed since the last run, and enrich the artists without a genre."""
+    """Load the polls that landed since the last run, if any, and enrich the artists without a genre."""
     job = IngestStream(_warehouse(options), _lookup(options), after_batch=_report)
     landing = PollFolder(job.spark, options.polls) if options.polls else ResponseFolder(job.spark, options.responses)
     job.start(landing.stream(options.max_batch_bytes), options.every).awaitTermination()
@@ -84,11 +86,8 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Copy the rows of the star that a database lacks into it."""
-    warehouse, database = _existing_warehouse(options), _database(options)
-    for table in STAR:
-        database.create(table)
-        database.append(table, warehouse.read(table))
+    """Insert what a database lacks of the star, matching plays and genres by natural key."""
+    _report(publish(_existing_warehouse(options), _database(options)))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -171,7 +170,8 @@ def _database(options: argparse.Namespace) -> Database:
 
 def _source_table(options: argparse.Namespace, table: Table) -> DataFrame:
     if options.jdbc_url:
-        return _database(options).read(table)
+        # Jobs read their input several times, and the database is to be asked just once.
+        return materialize(_database(options).read(table))
     return Tables(_session(), options.export or options.warehouse).read(table)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.functions.text import strip
-from earshot.operators.joins import spread_join
+from earshot.operators.joins import repointed, spread_join
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS
 from earshot.sources.warehouse import Warehouse
 
@@ -42,8 +42,8 @@ def reconcile_artists(artists: DataFrame, credits: DataFrame, artist_genres: Dat
     target.write_new(
         {
             ARTISTS: artists.join(merges, "artist_id", "left_anti"),
-            CREDITS: _repointed(credits, merges),
-            ARTIST_GENRES: _repointed(artist_genres, merges),
+            CREDITS: repointed(credits, merges).distinct(),
+            ARTIST_GENRES: repointed(artist_genres, merges).distinct(),
         }
     )
     return (
@@ -53,11 +53,6 @@ def reconcile_artists(artists: DataFrame, credits: DataFrame, artist_genres: Dat
     )
 
 
-def _repointed(bridge: DataFrame, merges: DataFrame) -> DataFrame:
-    matched = spread_join(bridge, merges, "artist_id", "left")
-    return matched.withColumn("artist_id", F.coalesce("target_id", "artist_id")).drop("target_id").distinct()
-
-
 def _count_moved(bridge: DataFrame, merges: DataFrame, name: str) -> DataFrame:
     held_by_target = bridge.withColumnRenamed("artist_id", "target_id")
     moved = spread_join(bridge, merges, "artist_id").join(held_by_target, held_by_target.columns, "left_anti")

@@ -73,7 +73,7 @@ def append_strictly(warehouse: Warehouse, batch: Batch, allow_copies: bool = Fal
     """Append complete rows, all or none, and return them as they were written.
 
     Foreign keys are not checked, since tables that were exported one by one need not resolve them.
-    With ``allow_copies``, rows that are repeated exactly are appended as they are, with a warning.
+    With ``allow_copies``, rows that are repeated exactly are appended once, with a warning.
 
     Raises:
         ConstraintError: A required value is null, or a primary key occurs twice in the batch.
@@ -85,11 +85,14 @@ def append_strictly(warehouse: Warehouse, batch: Batch, allow_copies: bool = Fal
         if not allow_copies:
             raise
         faulty = {violation.table_name for violation in error.violations}
-        enforce(_key_checks({table: rows.distinct() for table, rows in batch.items() if table.name in faulty}))
-        log.warning("Appending exact copies of rows: %s", error)
-    clashes = materialize(stack(_stored_keys(warehouse, table, rows) for table, rows in batch.items()))
-    if not clashes.isEmpty():
-        raise KeyClashError(clashes)
+        once = {table: rows.distinct() for table, rows in batch.items() if table.name in faulty}
+        enforce(_key_checks(once))
+        log.warning("Appending exact copies of rows once: %s", error)
+        batch = batch | once
+    if filled := [table for table in batch if not warehouse.is_blank(table)]:
+        clashes = materialize(stack(_stored_keys(warehouse, table, batch[table]) for table in filled))
+        if not clashes.isEmpty():
+            raise KeyClashError(clashes)
     return warehouse.append(batch)
 
 

@@ -21,6 +21,12 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return joined.withColumns(same_values)
 
 
+def repointed(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Replace ids in the column named like the first of ``moves`` by its second, where it lists them."""
+    old, new = moves.columns
+    return spread_join(rows, moves, old, "left").withColumn(old, F.coalesce(new, old)).select(*rows.columns)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

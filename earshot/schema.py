@@ -18,6 +18,7 @@ class Table:
         columns: Spark type per column, in order.
         key: The primary key; empty for a log.
         natural_key: Set where the primary key is a generated id: the columns that identify a row.
+        unique: Columns that no two rows may share unless one of them is null, where there is no natural key.
         required: Columns beyond the keys that are never null.
         parents: The table that each foreign key points to, under the same column name.
         time_column: The date or timestamp by whose month the files are partitioned.
@@ -28,6 +29,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     natural_key: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     time_column: str | None = None
@@ -51,6 +53,16 @@ class Table:
         """The column that the warehouse numbers on insert, if any."""
         return self.key[0] if self.natural_key else None
 
+    @property
+    def unique_key(self) -> tuple[str, ...]:
+        """The columns, other than a serial id, that a database keeps unique."""
+        return self.unique or self.identity
+
+    @property
+    def serial_id(self) -> str | None:
+        """The column that a database numbers on insert, if any."""
+        return self.key[0] if self.unique_key != self.key else None
+
     @property
     def never_null(self) -> list[str]:
         """The keys and the required columns."""
@@ -86,6 +98,7 @@ LEGACY = Table(
         "played_at": "timestamp",
     },
     key=("id",),
+    unique=("played_at", "listener_id"),
     required=("listener_id",),
 )
 

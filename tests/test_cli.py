@@ -50,7 +50,7 @@ def test_from_an_export_to_a_report_and_a_database(spark, warehouse, tmp_path, c
 
     assert sorted_rows(spark.read.parquet(report)) == [("pop", 2), ("soul", 1)]
     for table in STAR:
-        assert_same(database.read(table), warehouse.read(table))
+        assert_same(*(side.read(table).drop("play_id", "genre_id") for side in (database, warehouse)))
 
 
 def test_merging_another_star_renumbers_its_plays_and_sql_sees_the_result(spark, warehouse, tmp_path, capsys):

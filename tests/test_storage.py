@@ -1,6 +1,5 @@
-"""The warehouse, its constraints, keyed tables and the database."""
+"""The warehouse, its constraints and keyed tables."""
 
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 from earshot import Tables, Warehouse
 from earshot.maintenance.integrity import append_strictly, insert_checked
 from earshot.operators.constraints import ConstraintError
-from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, LEGACY, PLAYS, STAR, TRACKS
-from earshot.sources import database as database_module
-from earshot.sources import files
-from earshot.sources.database import embedded_database
+from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, GENRES, PLAYS, STAR, TRACKS
+from earshot.sources import files, revisions
 from earshot.sources.parquet import period_of, read_table
 from earshot.sources.revisions import KeyedTable
 from earshot.streaming.totals import DAY_TOTALS
@@ -107,7 +104,7 @@ def test_a_bad_batch_writes_nothing_and_names_every_broken_constraint(spark, war
     ]
 
 
-def test_an_import_may_keep_exact_copies_but_never_two_versions_of_a_key(spark, warehouse):
+def test_an_import_may_take_exact_copies_once_but_never_two_versions_of_a_key(spark, warehouse):
     copies = frame(spark, ARTISTS, [("a", "Ana"), ("a", "Ana")])
     with pytest.raises(ConstraintError):
         append_strictly(warehouse, {ARTISTS: copies})
@@ -116,7 +113,7 @@ def test_an_import_may_keep_exact_copies_but_never_two_versions_of_a_key(spark,
     assert not warehouse.has(ARTISTS)
 
     append_strictly(warehouse, {ARTISTS: copies}, allow_copies=True)
-    assert_same(warehouse.read(ARTISTS), copies)
+    assert_same(warehouse.read(ARTISTS), copies.distinct())
 
 
 def test_a_keyed_table_applies_each_revision_once_and_hides_unfinished_ones(spark, tmp_path):
@@ -137,40 +134,13 @@ def test_a_keyed_table_applies_each_revision_once_and_hides_unfinished_ones(spar
     assert rows_of(table.read()) == [(1, march, 2, None)]
 
 
-AWKWARD_LEGACY_ROWS = [
-    (1, 1, None, None, None, None, None, None),
-    (2, 1, "", "", " ", "x" * 100_000, -(2**31), at("2023-10-29 00:30:00.000001")),
-    (50, 2, "T ", "O'Neil \"Z\"\n", "🎻, Zoë", "NULL", 0, at("2023-10-29 01:30:00.000001")),
-    (10**15, 2, "t", "b", "c", "d", 1, at("1969-12-31 23:59:59.999999")),
-]
-
-
-def test_the_database_returns_every_value_unchanged_and_takes_no_row_twice(spark):
-    database, rows = embedded_database(spark), frame(spark, LEGACY, AWKWARD_LEGACY_ROWS)
-    for part in (rows.where("id < 10"), rows):
-        database.create(LEGACY)
-        database.append(LEGACY, part)
-
-    assert database.read(LEGACY).rdd.getNumPartitions() == database.connections
-    assert_same(database.read(LEGACY), rows)
-    assert_same(database.query(f"SELECT * FROM {LEGACY.name}", shaped_like=LEGACY), rows)
-
-
-def test_a_personal_database_is_read_as_one_listeners_history(spark):
-    database, rows = embedded_database(spark), frame(spark, LEGACY, AWKWARD_LEGACY_ROWS[2:])
-    personal = replace(LEGACY, columns={name: kind for name, kind in LEGACY.columns.items() if name != "listener_id"})
-    database.create(personal)
-    database.append(personal, rows)
-    assert_same(replace(database, sole_listener=2).read(LEGACY), rows)
-
-
-def test_a_database_append_recovers_when_a_committed_task_is_repeated(spark):
-    database, rows = embedded_database(spark), frame(spark, LEGACY, AWKWARD_LEGACY_ROWS)
-    database.create(LEGACY)
-    database.append(LEGACY, rows.where("id = 1"))
-
-    # The first attempt offers the stored row again, as a task does that is lost after its commit.
-    choices = iter([lambda *_: rows, database_module.absent_from, database_module.absent_from])
-    with patch.object(database_module, "absent_from", lambda *arguments: next(choices)(*arguments)):
-        database.append(LEGACY, rows)
-    assert_same(database.read(LEGACY), rows)
+def test_folds_change_no_answer_of_a_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FOLD_EVERY", 2)
+    table, states = KeyedTable(spark, str(tmp_path), ARTISTS), [{}]
+    for step, (artist_id, removed) in enumerate(zip("abacbcadb", [0, 0, 1, 0, 0, 1, 0, 0, 1])):
+        table.put(frame(spark, ARTISTS, [(artist_id, str(step))]).withColumn("removed", F.lit(bool(removed))), 3 * step)
+        changed = states[-1] | {artist_id: str(step)}
+        states.append({key: name for key, name in changed.items() if not (removed and key == artist_id)})
+    for steps in (3, 6, 7, 9):
+        assert dict(rows_of(table.read(before=3 * steps))) == states[steps]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
