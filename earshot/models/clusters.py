@@ -10,7 +10,8 @@ from earshot.execution import materialize
 from earshot.operators.joins import spread_join
 from earshot.operators.keys import with_ids
 
-MAX_ITERATIONS = 100
+# Every step of k-means lowers its cost, so it ends by itself when the centres rest.
+UNTIL_SETTLED = 2**31 - 1
 # Few lanes number the genres almost without gaps, which keeps the cluster centres short.
 AXIS_LANES = 16
 
@@ -34,7 +35,7 @@ def taste_clusters(profiles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
         .select("listener_id", _sparse_vector(last_axis + 1, F.col("entries.axis"), F.col("entries.share")))
     )
     # The block solver fails if there are fewer distinct points than clusters.
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_no").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_SETTLED, solver="row", predictionCol="cluster_no").fit(points)
     return _distances(shares, model.transform(points).select("listener_id", "cluster_no"))
 
 

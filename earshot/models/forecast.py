@@ -3,68 +3,92 @@
 A listener's long-run pace is a steadier guide than their last four weeks, unless they have left. How
 telling a silence is depends on habit: a quiet week means little for someone who listens twice a month.
 The model classes listeners by how many listening days their silence has skipped, and learns from
-earlier periods by which factor each class falls short of its pace.
+earlier periods by which factor each class falls short of its pace. All earlier plays count towards the
+pace and all earlier periods towards the factors, the older ones less.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.models.holdout import PERIOD_DAYS, with_age
 from earshot.operators.joins import spread_join
 
-HISTORY_DAYS = 4 * PERIOD_DAYS
-TRAINING_PERIODS = 2
+HALF_LIFE_DAYS = 2 * PERIOD_DAYS
 # A newcomer's first days are spread over at least this many, so that one evening does not set the pace.
 MIN_OBSERVED_DAYS = 14
 LONGEST_SILENCE_CLASS = 3
 
 
-def forecast_plays(fact: DataFrame, days_ago: int = 0) -> DataFrame:
+def forecast_plays(fact: DataFrame, days_ago: int = 0, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast the 28 days after the table's end, or after the date ``days_ago`` before it.
 
     Later plays are never used for the forecast; they are counted as ``actual_plays`` to check it.
-    ``previous_plays`` are those of the last 28 days that the forecast knows.
+    ``previous_plays`` are those of the last 28 days that the forecast knows. The weight of a period halves
+    with every ``half_life_days`` of age.
     """
-    cutoffs = [days_ago + period * PERIOD_DAYS for period in range(TRAINING_PERIODS + 1)]
-    habits = materialize(_habits(fact, cutoffs))
+    weight = F.pow(0.5, F.col("period") * PERIOD_DAYS / half_life_days)
+    habits = materialize(_habits(_periods(fact, days_ago), weight))
     pace = F.col("pace")
 
     # The median of actual over pace, weighted by pace, is the factor with the least absolute error.
     # Two decimals keep the number of distinct values, and so the size of the aggregate, small.
-    factor = F.percentile(F.round(F.col("actual_plays") / pace, 2), 0.5, F.ceil(pace))
-    factors = habits.where((F.col("cutoff") > days_ago) & (pace > 0)).groupBy("silence").agg(factor.alias("factor"))
+    factor = F.percentile(F.round(F.col("actual_plays") / pace, 2), 0.5, F.ceil(pace * weight))
+    factors = habits.where((F.col("period") > 0) & (pace > 0)).groupBy("silence").agg(factor.alias("factor"))
     predicted = pace * F.coalesce("factor", F.lit(1.0))
-    return spread_join(habits.where(F.col("cutoff") == days_ago), factors, "silence", "left").select(
+    return spread_join(habits.where(F.col("period") == 0), factors, "silence", "left").select(
         "listener_id", "previous_plays", "actual_plays", predicted.alias("predicted_plays")
     )
 
 
-def _habits(fact: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """What was known of each listener at each cutoff, beside what they played in the period after it."""
-    days_back = F.col("age") - F.col("cutoff")
-
-    def plays_between(nearest: int, farthest: int) -> Column:
-        return F.sum(F.when(days_back.between(nearest, farthest), F.col("plays")).otherwise(0))
-
-    observed = F.greatest(F.least(F.max(days_back) + 1, F.lit(HISTORY_DAYS)), F.lit(MIN_OBSERVED_DAYS))
-    quiet_days = F.min(F.when(days_back >= 0, days_back))
-    listening_days = F.count_if(days_back.between(0, HISTORY_DAYS - 1))
-    skipped_days = quiet_days * listening_days / F.greatest(observed - quiet_days, F.lit(MIN_OBSERVED_DAYS))
-    return (
+def _periods(fact: DataFrame, days_ago: int) -> DataFrame:
+    """Each listener's periods since their first play, quiet ones too. 0 is the last known, -1 the one to forecast."""
+    days_back, period = F.col("age") - days_ago, F.col("period")
+    active = (
         with_age(fact)
-        .groupBy("listener_id", "age")
+        .where(days_back >= -PERIOD_DAYS)
+        .groupBy("listener_id", days_back.alias("days_back"))
         .agg(F.count_distinct("played_at").alias("plays"))
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .groupBy("listener_id", "cutoff")
+        .groupBy("listener_id", F.floor(F.col("days_back") / PERIOD_DAYS).alias("period"))
         .agg(
-            quiet_days.alias("quiet_days"),
-            plays_between(0, PERIOD_DAYS - 1).alias("previous_plays"),
-            plays_between(-PERIOD_DAYS, -1).alias("actual_plays"),
-            (plays_between(0, HISTORY_DAYS - 1) * PERIOD_DAYS / observed).alias("pace"),
-            F.least(F.floor(F.log2(skipped_days + 1)), F.lit(LONGEST_SILENCE_CLASS)).alias("silence"),
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("listening_days"),
+            F.min("days_back").alias("newest_day"),
+            F.max("days_back").alias("oldest_day"),
         )
-        .dropna(subset="quiet_days")
     )
+    quiet_after = period - F.lead(period, 1, -2).over(_oldest_first()) - 1
+    unless_quiet = {name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in ("plays", "listening_days")}
+    return (
+        active.withColumn("quiet_after", quiet_after)
+        .withColumn("quiet", F.explode(F.sequence(F.lit(0), "quiet_after")))
+        .withColumns({"period": period - F.col("quiet"), **unless_quiet})
+    )
+
+
+def _habits(periods: DataFrame, weight: Column) -> DataFrame:
+    """What was known of each listener at the end of each period, beside what they played in the next."""
+    so_far, period_end = _oldest_first(), F.col("period") * PERIOD_DAYS
+
+    def weighted_total(value: Column) -> Column:
+        return F.try_divide(F.sum(value * weight).over(so_far), weight)
+
+    known_days, quiet_days = F.col("known_days"), F.col("newest_day") - period_end
+    observed = F.greatest(weighted_total(F.least(known_days, F.lit(PERIOD_DAYS))), F.lit(MIN_OBSERVED_DAYS))
+    habit = F.sum("listening_days").over(so_far) / F.greatest(known_days - quiet_days, F.lit(MIN_OBSERVED_DAYS))
+    return (
+        periods.withColumn("known_days", F.max("oldest_day").over(so_far) - period_end + 1)
+        .select(
+            "listener_id",
+            "period",
+            F.col("plays").alias("previous_plays"),
+            F.lead("plays").over(so_far).alias("actual_plays"),
+            (weighted_total(F.col("plays")) * PERIOD_DAYS / observed).alias("pace"),
+            F.least(F.floor(F.log2(quiet_days * habit + 1)), F.lit(LONGEST_SILENCE_CLASS)).alias("silence"),
+        )
+        .where(F.col("period") >= 0)
+    )
+
+
+def _oldest_first() -> WindowSpec:
+    return Window.partitionBy("listener_id").orderBy(F.desc("period"))

@@ -9,7 +9,6 @@ from earshot.operators.joins import spread_join, stack
 from earshot.operators.ranking import top_per_group, with_position
 
 PAGE_SIZE = 16
-SCENE_PASSES = 3
 OVERALL_CHART = "overall"
 
 
@@ -22,7 +21,7 @@ def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataF
     first ``n + k`` places of their scene's chart and of the overall one.
     """
     links = materialize(listening_links(fact, credits))
-    scenes = find_scenes(links, SCENE_PASSES).listeners
+    scenes = find_scenes(links).listeners
     members = scenes.select("listener_id", F.col("scene").cast("string").alias("chart"))
 
     places = with_position(materialize(_charts(links, members)), "chart", "score", "artist_id")

@@ -2,6 +2,7 @@
 
 A track with ``n`` artists stands for ``n²`` edges. These jobs pass their messages through the track
 instead, which takes ``n`` rows, and never list the neighbours that an artist has on its largest track.
+Artists with the same set of shared tracks form a troupe, whose neighbours are found once, for its delegate.
 """
 
 from itertools import count
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.operators.components import connected_components
 from earshot.operators.joins import spread_join, stack
-from earshot.operators.keys import absent_from, first_per_key
+from earshot.operators.keys import absent_from, first_per_key, set_fingerprint
 from earshot.star import known_credits
 
 STEPS_PER_LINEAGE_CUT = 5
@@ -25,6 +26,20 @@ def shared_credits(artists: DataFrame, credits: DataFrame) -> DataFrame:
     return spread_join(known, sizes.where(F.col("cast_size") > 1), "track_id")
 
 
+def troupes(shared: DataFrame) -> DataFrame:
+    """Each artist's ``delegate_id``, the lowest id in its troupe, and the ``troupe_size``."""
+    repertoires = shared.groupBy("artist_id").agg(set_fingerprint("track_id").alias("repertoire"))
+    delegates = repertoires.groupBy("repertoire").agg(
+        F.min("artist_id").alias("delegate_id"), F.count("*").alias("troupe_size")
+    )
+    return spread_join(repertoires, delegates, "repertoire").drop("repertoire")
+
+
+def delegates_credits(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """The shared credits of the delegates of :func:`troupes`, each with its ``troupe_size``."""
+    return spread_join(shared, members.where("artist_id = delegate_id").drop("delegate_id"), "artist_id")
+
+
 def home_tracks(shared: DataFrame) -> DataFrame:
     """Each artist's track with the largest cast, as ``home_id`` and ``home_size``."""
     largest = F.max(F.struct(F.col("cast_size").alias("home_size"), F.col("track_id").alias("home_id")))
@@ -32,14 +47,15 @@ def home_tracks(shared: DataFrame) -> DataFrame:
 
 
 def outside_neighbours(shared: DataFrame, homes: DataFrame) -> DataFrame:
-    """Each ``artist_id`` with each ``neighbour_id`` that is not on its home track."""
-    visits = spread_join(shared, homes, "artist_id").where(F.col("track_id") != F.col("home_id"))
-    cast = shared.select("track_id", F.col("artist_id").alias("neighbour_id"))
+    """Each ``artist_id`` with each ``neighbour_id`` that is not on its home track, and that one's ``troupe_size``."""
+    visits = spread_join(shared.drop("troupe_size"), homes, "artist_id").where(F.col("track_id") != F.col("home_id"))
+    cast = shared.select("track_id", F.col("artist_id").alias("neighbour_id"), "troupe_size")
     # Artists with the same home meet the same strangers on a track, so those are found just once.
     strangers = spread_join(visits.select("track_id", "home_id").distinct(), cast, "track_id").join(
         cast.withColumnRenamed("track_id", "home_id"), ["home_id", "neighbour_id"], "left_anti"
     )
-    return spread_join(visits, strangers, ["track_id", "home_id"]).select("artist_id", "neighbour_id").distinct()
+    met = spread_join(visits, strangers, ["track_id", "home_id"])
+    return met.select("artist_id", "neighbour_id", "troupe_size").distinct()
 
 
 def components(artists: DataFrame, credits: DataFrame) -> DataFrame:
@@ -86,7 +102,10 @@ def influence(artists: DataFrame, credits: DataFrame, steps: int = 20, damping:
             .agg((loner_score + damping * F.sum(F.col("pooled") * F.col("gain"))).alias("score"))
         )
 
-    met_outside = outside_neighbours(shared, homes).groupBy("artist_id").agg(F.count("*").alias("outside"))
+    members = materialize(troupes(shared))
+    met = outside_neighbours(materialize(delegates_credits(shared, members)), homes)
+    per_troupe = met.groupBy(F.col("artist_id").alias("delegate_id")).agg(F.sum("troupe_size").alias("outside"))
+    met_outside = spread_join(members, per_troupe, "delegate_id")
     return (
         artists.join(homes, "artist_id", "left")
         .join(met_outside, "artist_id", "left")
@@ -122,20 +141,29 @@ def spread_genres(artists: DataFrame, credits: DataFrame, artist_genres: DataFra
     ``round_no`` is the wave that reached an artist; all columns are null for one never reached.
     """
     shared = materialize(shared_credits(artists, credits))
+    members = materialize(troupes(shared))
+    shared = materialize(delegates_credits(shared, members))
+
+    def per_troupe(rows: DataFrame, *group: str) -> DataFrame:
+        by_delegate = rows.join(members, "artist_id").groupBy(F.col("delegate_id").alias("artist_id"), *group)
+        return by_delegate.agg(F.count("*").alias("voices"))
+
+    # The untagged artists of a troupe have the same voters, so they wait, choose and then vote as one.
     untagged = absent_from(artists.select("artist_id"), artist_genres, ["artist_id"])
-    waiting = materialize(home_tracks(shared).join(untagged, "artist_id", "left_semi").drop("home_size"))
+    waiting = materialize(home_tracks(shared).join(per_troupe(untagged), "artist_id").drop("home_size"))
     outside = materialize(outside_neighbours(shared, waiting))
 
     waves = []
-    voters = artist_genres.distinct()
+    voters = per_troupe(artist_genres.distinct(), "genre_id")
     for wave_no in count(1):
         polled = materialize(waiting.join(_elect(waiting, voters, shared, outside), "artist_id", "left"))
         voters = polled.dropna(subset="genre_id").drop("home_id")
         waves.append(voters.withColumn("round_no", F.lit(wave_no)))
         if voters.isEmpty():
             break
-        waiting = polled.where(F.isnull("genre_id")).select("artist_id", "home_id")
-    return untagged.join(stack(waves), "artist_id", "left").select("artist_id", "genre_id", "round_no", "votes")
+        waiting = polled.where(F.isnull("genre_id")).select(*waiting.columns)
+    chosen = spread_join(members, stack(waves).withColumnRenamed("artist_id", "delegate_id"), "delegate_id")
+    return untagged.join(chosen, "artist_id", "left").select("artist_id", "genre_id", "round_no", "votes")
 
 
 def _elect(waiting: DataFrame, voters: DataFrame, shared: DataFrame, outside: DataFrame) -> DataFrame:
@@ -144,16 +172,16 @@ def _elect(waiting: DataFrame, voters: DataFrame, shared: DataFrame, outside: Da
     A genre without votes from outside can win only if it leads on the artist's home track.
     """
     best_first = [-F.col("votes"), "genre_id"]
-    ballots = voters.select("artist_id", "genre_id")
+    ballots = voters.select("artist_id", "genre_id", "voices")
     at_home = (
         spread_join(shared, ballots, "artist_id")
         .groupBy(F.col("track_id").alias("home_id"), "genre_id")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.sum("voices").alias("votes"))
     )
     from_outside = (
         spread_join(outside, ballots.withColumnRenamed("artist_id", "neighbour_id"), "neighbour_id")
         .groupBy("artist_id", "genre_id")
-        .agg(F.count("*").alias("outside_votes"))
+        .agg(F.sum("voices").alias("outside_votes"))
         .join(waiting, "artist_id")
     )
     contenders = [

@@ -6,31 +6,37 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.keys import set_fingerprint
-from earshot.operators.pairs import TILE_SIDE, both_ways, tiled_pairs
+from earshot.operators.pairs import TILE_SIDE, both_ways, tiled_join, tiled_pairs
 from earshot.operators.ranking import top_per_group
 from earshot.star import count_by_artist, count_by_track
 
 PLAYS_TO_BE_FAN = 3
 MIN_SHARED_FANS = 2
+DECIMALS = 6
 
 
 def similar_artists(plays: DataFrame, credits: DataFrame, k: int = 5, hub_breadth: int = TILE_SIDE) -> DataFrame:
     """For each artist, the ``k`` others whose fans overlap most by cosine, given two shared fans or more.
 
     Every listener counts in full. Only the work depends on ``hub_breadth``: a listener who follows more
-    artists than that is a hub, and the artists of a hub are never paired with each other.
+    artists than that is a hub, and the artists of a hub are never paired with each other. Artists with
+    a single fan cannot qualify and are not paired at all.
     """
     heard = count_by_artist(count_by_track(plays, "listener_id"), credits, "listener_id")
-    fans = materialize(heard.where(F.col("plays") >= PLAYS_TO_BE_FAN).drop("plays"))
+    all_fans = materialize(heard.where(F.col("plays") >= PLAYS_TO_BE_FAN).drop("plays"))
+    audiences = all_fans.groupBy("artist_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= MIN_SHARED_FANS)
+    fans = materialize(spread_join(all_fans, audiences, "artist_id", "left_semi"))
     hubs = fans.groupBy("listener_id").agg((F.count("*") > hub_breadth).alias("is_hub")).where("is_hub")
-    audiences = fans.groupBy("artist_id").agg(F.count("*").alias("fans"))
 
     if hubs.isEmpty():
         overlaps = _overlaps(fans)
     else:
         ordinary_fans, hub_fans = (spread_join(fans, hubs, "listener_id", how) for how in ("left_anti", "left_semi"))
         overlaps = _with_hub_fans(_overlaps(materialize(ordinary_fans)), hub_fans, audiences, k)
+    return _best_partners(overlaps, audiences, k)
 
+
+def _best_partners(overlaps: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
     sized = spread_join(overlaps, audiences, "artist_id")
     sized = spread_join(sized, audiences.toDF("similar_artist_id", "other_fans"), "similar_artist_id")
     return _closest(sized, ["artist_id"], k).select(
@@ -48,8 +54,8 @@ def _overlaps(fans: DataFrame) -> DataFrame:
 
 
 def _closest(overlaps: DataFrame, group: list[str], k: int) -> DataFrame:
-    cosine = F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
-    scored = overlaps.where(F.col("shared_fans") >= MIN_SHARED_FANS).withColumn("similarity", F.round(cosine, 6))
+    cosine = F.round(F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans")), DECIMALS)
+    scored = overlaps.where(F.col("shared_fans") >= MIN_SHARED_FANS).withColumn("similarity", cosine)
     return top_per_group(scored, group, [F.desc("similarity"), "similar_artist_id"], k)
 
 
@@ -60,31 +66,56 @@ def _with_hub_fans(overlaps: DataFrame, hub_fans: DataFrame, audiences: DataFram
     far as hubs go, members of a circle with equally many fans differ only in their id. They all have
     the same best partners, and only the first few of them can be anyone's best partner.
     """
-    circles = hub_fans.groupBy("artist_id").agg(set_fingerprint("listener_id").alias("circle"))
-    members = materialize(circles.join(audiences, "artist_id"))
-    circle_hubs = spread_join(hub_fans, members, "artist_id").select("listener_id", "circle").distinct()
-    between = tiled_pairs(circle_hubs, "listener_id", "circle").selectExpr("a.circle AS a", "b.circle AS b")
-    within = circle_hubs.select("circle", F.col("circle").alias("other_circle"))
-    shared_hubs = materialize(
-        stack([between.select(both_ways("circle", "other_circle")), within])
-        .groupBy("circle", "other_circle")
-        .agg(F.count("*").alias("shared_hubs"))
-    )
-
-    others = members.toDF("similar_artist_id", "other_circle", "other_fans")
-    placed = spread_join(spread_join(overlaps, members, "artist_id", "left"), others, "similar_artist_id", "left")
-    topped_up = spread_join(placed, shared_hubs, ["circle", "other_circle"], "left").withColumn(
-        "shared_fans", F.col("shared_fans") + F.coalesce("shared_hubs", F.lit(0))
+    circles = hub_fans.groupBy("artist_id").agg(set_fingerprint("listener_id").alias("circle"), F.count("*"))
+    members = materialize(circles.toDF("artist_id", "circle", "hubs").join(audiences, "artist_id"))
+    circle_hubs = materialize(spread_join(hub_fans, members, "artist_id").select("listener_id", "circle").distinct())
+    topped_up = materialize(_topped_up(overlaps, members, circle_hubs))
+
+    eligible = members.where(F.col("hubs") >= MIN_SHARED_FANS)
+    seekers = materialize(_seekers(eligible, topped_up, audiences, k))
+    asking, answering = (spread_join(circle_hubs, side, "circle", "left_semi") for side in _circles(seekers, eligible))
+    shared_hubs = (
+        tiled_join(asking, materialize(answering), "listener_id", "circle")
+        .groupBy(F.col("a.circle").alias("circle"), F.col("b.circle").alias("other_circle"))
+        .agg(F.count("*").alias("shared_fans"))
     )
 
     # One more than k is kept, since an artist may find itself among the partners of its kind.
+    others = eligible.drop("hubs").toDF("similar_artist_id", "other_circle", "other_fans")
     delegates = top_per_group(others, ["other_circle", "other_fans"], ["similar_artist_id"], k + 1)
-    offers = spread_join(shared_hubs.withColumnRenamed("shared_hubs", "shared_fans"), delegates, "other_circle")
+    offers = spread_join(shared_hubs.where(F.col("shared_fans") >= MIN_SHARED_FANS), delegates, "other_circle")
     kind = ["circle", "fans"]
-    best_offers = _closest(spread_join(offers, members.select(kind).distinct(), "circle"), kind, k + 1)
-    through_hubs = spread_join(members, best_offers, kind).where(F.col("artist_id") != F.col("similar_artist_id"))
+    best_offers = _closest(spread_join(offers, seekers.select(kind).distinct(), "circle"), kind, k + 1)
+    through_hubs = spread_join(seekers, best_offers, kind).where(F.col("artist_id") != F.col("similar_artist_id"))
     return (
         stack([topped_up, through_hubs])
         .groupBy("artist_id", "similar_artist_id")
         .agg(F.max("shared_fans").alias("shared_fans"))
     )
+
+
+def _circles(*memberships: DataFrame) -> list[DataFrame]:
+    return [members.select("circle").distinct() for members in memberships]
+
+
+def _topped_up(overlaps: DataFrame, members: DataFrame, circle_hubs: DataFrame) -> DataFrame:
+    """Add to each overlap the hubs that its artists share, counted just for the circles that meet there."""
+    circles, pair = members.select("artist_id", "circle"), ["circle", "other_circle"]
+    placed = spread_join(overlaps, circles, "artist_id", "left")
+    placed = spread_join(placed, circles.toDF("similar_artist_id", "other_circle"), "similar_artist_id", "left")
+    own_hubs = spread_join(placed.select(pair).dropna().distinct(), circle_hubs, "circle")
+    shared = spread_join(own_hubs, circle_hubs.toDF("listener_id", "other_circle"), ["listener_id", "other_circle"])
+    shared_fans = F.col("shared_fans") + F.coalesce("count", F.lit(0))
+    return spread_join(placed, shared.groupBy(pair).count(), pair, "left").select(
+        "artist_id", "similar_artist_id", shared_fans.alias("shared_fans")
+    )
+
+
+def _seekers(members: DataFrame, overlaps: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
+    """The members whose top ``k`` a partner could still enter through hubs alone.
+
+    Such a partner's cosine is at most the root of the hubs' share among the artist's fans.
+    """
+    last_places = _best_partners(overlaps, audiences, k).where(F.col("rank_no") == k).select("artist_id", "similarity")
+    reachable = F.sqrt(F.col("hubs") / F.col("fans")) >= F.coalesce("similarity", F.lit(0.0)) - 10**-DECIMALS
+    return members.join(last_places, "artist_id", "left").where(reachable).drop("similarity")

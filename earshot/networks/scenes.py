@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.operators.joins import spread_join
-from earshot.star import count_by_artist, known_credits
+from earshot.star import PLAY_KEY, known_credits
 
 SIDES = ("listener_id", "artist_id")
+# Modularity lies between -1 and 1. A smaller rise than this is an error of rounding.
+MIN_RISE = 1e-12
 
 
 class Scenes(NamedTuple):
@@ -26,25 +28,33 @@ class Scenes(NamedTuple):
 def listening_links(fact: DataFrame, credits: DataFrame) -> DataFrame:
     """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule.
 
-    Copies of a play count once for each track that they name, so no heard artist is overlooked.
+    A play counts once for every artist of any track that its copies name.
     """
-    by_track = fact.groupBy("listener_id", "track_id").agg(F.count_distinct("played_at").alias("plays"))
-    return count_by_artist(by_track, credits, "listener_id").select(*SIDES, F.log1p("plays").alias("weight"))
+    versions = fact.groupBy(*PLAY_KEY).agg(F.sort_array(F.collect_set("track_id")).alias("tracks"))
+    alike = versions.groupBy("listener_id", "tracks").agg(F.count("*").alias("plays"))
+    named = alike.withColumn("kind", F.xxhash64("tracks")).withColumn("track_id", F.explode("tracks"))
+    heard = spread_join(named, credits, "track_id").select(*SIDES, "kind", "plays").distinct()
+    return heard.groupBy(*SIDES).agg(F.log1p(F.sum("plays")).alias("weight"))
 
 
-def find_scenes(links: DataFrame, passes: int = 4) -> Scenes:
+def find_scenes(links: DataFrame) -> Scenes:
     """Start with one scene per artist, then let listeners and artists in turn move to the scene that fits best.
 
+    This goes on until no artist moves or modularity stops rising. No pass can lower it, so that always happens.
     ``links`` is read twice per pass and should be materialized.
     """
     total = links.agg(F.sum("weight")).first()[0] or 1.0
     listeners, artists = (links.groupBy(side).agg(F.sum("weight").alias("weight")) for side in SIDES)
-    artists = artists.withColumn("scene", F.xxhash64("artist_id"))
-    for _ in range(passes):
-        artists = materialize(artists)
+    listeners = listeners.withColumn("scene", F.lit(None).cast("bigint"))
+    artists = materialize(artists.withColumn("scene", F.xxhash64("artist_id")))
+    modularity = -1.0
+    while True:
         listeners = materialize(_choose_scenes(links, listeners, artists, total))
-        artists = _choose_scenes(links, artists, listeners, total)
-    return Scenes(artists, listeners)
+        artists = materialize(_choose_scenes(links, artists, listeners, total))
+        moves, reached = artists.agg(F.count_if("moved"), F.sum("surplus") / total).first()
+        if not moves or reached - modularity < MIN_RISE:
+            return Scenes(*(side.drop("moved", "surplus") for side in (artists, listeners)))
+        modularity = reached
 
 
 def _choose_scenes(links: DataFrame, choosers: DataFrame, others: DataFrame, total: float) -> DataFrame:
@@ -58,11 +68,14 @@ def _choose_scenes(links: DataFrame, choosers: DataFrame, others: DataFrame, tot
     )
     # Sums of doubles vary in their last digits from run to run, which must not decide a choice.
     surplus = F.round(F.col("tie") - F.col("weight") * F.col("volume") / total, 9)
+    standing = choosers.select(chooser, "weight", F.col("scene").alias("before"))
     return (
-        spread_join(spread_join(ties, volumes, "scene"), choosers.select(chooser, "weight"), chooser)
+        spread_join(spread_join(ties, volumes, "scene"), standing, chooser)
         .groupBy(chooser)
-        .agg(F.max(F.struct(surplus, "scene", "tie", "weight")).alias("best"))
-        .select(chooser, "best.scene", "best.weight", (F.col("best.tie") / F.col("best.weight")).alias("affinity"))
+        .agg(F.max(F.struct(surplus.alias("surplus"), "scene", "tie", "weight", "before")).alias("best"))
+        .select(chooser, "best.*")
+        .withColumns({"affinity": F.col("tie") / F.col("weight"), "moved": ~F.col("scene").eqNullSafe(F.col("before"))})
+        .drop("tie", "before")
     )
 
 

@@ -1,4 +1,4 @@
-"""A tiled self-join for the jobs whose result consists of pairs."""
+"""Tiled joins for the jobs whose result consists of pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,12 @@ TILE_SIDE = 500
 
 
 def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Pair rows that share ``group``, as structs ``a`` and ``b`` with ``a`` the lower ``member``.
+    """Pair rows that share ``group``, as structs ``a`` and ``b`` with ``a`` the lower ``member``."""
+    return tiled_join(rows, rows, group, member, tile_side).where(F.col("a")[member] < F.col("b")[member])
+
+
+def tiled_join(some: DataFrame, rows: DataFrame, group: str, member: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Pair ``some`` of the rows, as struct ``a``, with all ``rows`` of their ``group``, as struct ``b``.
 
     A large group is hashed into strips of about ``tile_side`` members, and each pair of strips meets
     under a join key of its own. The work per key is thus bounded, but the total still grows with the
@@ -19,23 +24,21 @@ def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_
     large_groups = (
         rows.groupBy(group).agg(F.ceil(F.count("*") / tile_side).alias("_strips")).where(F.col("_strips") > 1)
     )
-    sized = spread_join(rows, large_groups, group, "left")
     strips = F.coalesce("_strips", F.lit(1))
     own_strip = F.pmod(F.xxhash64(member), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
     payload = F.struct(*(name for name in rows.columns if name != group))
-    lower = sized.select(group, own_strip.alias("_row"), every_strip.alias("_column"), payload.alias("a"))
-    upper = sized.select(group, every_strip.alias("_row"), own_strip.alias("_column"), payload.alias("b"))
-
     # An explicit count stops adaptive execution from merging tiles, which are small only before the join.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [group, "_row", "_column"]
-    return (
-        lower.repartition(partitions, *tile)
-        .join(upper.repartition(partitions, *tile), tile)
-        .where(F.col("a")[member] < F.col("b")[member])
-        .select(group, "a", "b")
-    )
+
+    def in_tiles(side: DataFrame, row: Column, column: Column, name: str) -> DataFrame:
+        sized = spread_join(side, large_groups, group, "left")
+        placed = sized.select(group, row.alias("_row"), column.alias("_column"), payload.alias(name))
+        return placed.repartition(partitions, *tile)
+
+    lower, upper = in_tiles(some, own_strip, every_strip, "a"), in_tiles(rows, every_strip, own_strip, "b")
+    return lower.join(upper, tile).select(group, "a", "b")
 
 
 def both_ways(first: str, second: str) -> Column:

@@ -11,7 +11,8 @@ from earshot import Tables
 from earshot.models import clusters, embeddings, forecast, genres
 from earshot.models.holdout import before_last_period, with_age
 from earshot.plans import models, sql
-from tests.support import assert_same, rows_of, run_sql, sorted_rows
+from earshot.schema import PLAYS
+from tests.support import assert_same, at, frame, rows_of, run_sql, sorted_rows
 
 AGED_PLAYS = f"(SELECT *, max(utc::DATE) OVER () - utc::DATE AS age FROM ({sql.statement('distinct_plays')}))"
 
@@ -134,6 +135,15 @@ def test_forecast_does_not_look_into_the_period_it_predicts(spark, sample_dir):
     assert_same(*(forecast.forecast_plays(rows, days_ago=28).drop("actual_plays") for rows in (fact, thinned)))
 
 
+def test_forecast_learns_from_plays_of_any_age(spark):
+    def predicted(old_plays: int) -> float:
+        days = [*(f"2024-{month:02}-15" for month in range(1, 13)), *["2023-12-15"] * old_plays]
+        fact = frame(spark, PLAYS, [(n, 1, at(f"{day} 10:{n:02}"), None) for n, day in enumerate(days)])
+        return forecast.forecast_plays(fact).first().predicted_plays
+
+    assert predicted(1) != predicted(40)
+
+
 def test_tracks_that_follow_each_other_later_lie_closer_than_chance(spark, sample_dir):
     learned = embeddings.track_vectors(before_last_period(Tables(spark, sample_dir).plays))
     vectors = {track: np.array(vector) for track, vector in rows_of(learned)}

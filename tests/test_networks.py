@@ -3,16 +3,20 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import count
+from math import log1p
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from earshot import Tables
+from earshot.execution import materialize
+from earshot.networks import credits as credit_network
+from earshot.networks import fans, scenes
 from earshot.networks.fans import similar_artists
-from earshot.networks.lookalikes import similar_listeners
 from earshot.plans import networks, sql
 from earshot.schema import ARTIST_GENRES, ARTISTS, CREDITS, PLAYS
-from tests.support import assert_same, at, rows_of, run_sql, sorted_rows, write_export
+from tests.support import assert_same, at, frame, rows_of, run_sql, sorted_rows, write_export
 
 
 @pytest.fixture(scope="module")
@@ -79,18 +83,60 @@ def test_similar_artists_do_not_depend_on_who_counts_as_a_hub(spark, request, ex
     assert_same(found, run_sql(data_dir, sql.statement("similar_artists")))
 
 
-def test_minhash_finds_nearly_all_similar_listeners_and_no_others(spark, sample_dir):
+def solo_export(folder, heard: dict[int, list[str]], repeats: int = 1) -> str:
+    """An export in which every artist has one track of its name."""
+    artists = sorted({artist for theirs in heard.values() for artist in theirs})
+    plays = [(listener, artist) for listener, theirs in heard.items() for artist in theirs] * repeats
+    return write_export(folder, {CREDITS: [(artist, artist) for artist in artists], PLAYS: numbered_plays(plays)})
+
+
+def test_no_similar_listeners_are_missed_where_all_hear_the_same_few_artists(spark, tmp_path):
+    random, artists = Random(1), [f"a{number}" for number in range(60)]
+    dense_dir = solo_export(tmp_path, {listener: random.sample(artists, 21) for listener in range(1_400)})
+    assert_same(networks.similar_listeners(spark, dense_dir), run_sql(dense_dir, sql.statement("similar_listeners")))
+
+
+def test_fifty_differing_hubs_cost_few_pairs_and_lose_none(spark, tmp_path):
+    random, artists = Random(2), [f"a{number:03}" for number in range(124)]
+    hubs = {hub: random.sample(artists, 20) for hub in range(50)}
+    regulars = {100 + n: artists[n % 20 * 6 : n % 20 * 6 + 6] for n in range(600)}
+    data_dir = solo_export(tmp_path, hubs | regulars, repeats=3)
+    data = Tables(spark, data_dir)
+
+    with patch.object(fans, "tiled_join", wraps=fans.tiled_join) as hub_join:
+        found = similar_artists(data.plays, data.credits, hub_breadth=10)
+    assert_same(found, run_sql(data_dir, sql.statement("similar_artists")))
+    assert 0 < fans.tiled_join(*hub_join.call_args.args).count() < 50 * 20 * 19 / 2 / 5
+
+
+def test_two_overlapping_casts_meet_as_troupes_and_not_as_artists(spark, crowded_dir):
+    data = Tables(spark, crowded_dir)
+    shared = credit_network.shared_credits(data.artists, data.credits)
+    delegates = credit_network.delegates_credits(shared, credit_network.troupes(shared))
+    # Artist by artist, the 20 who sing in both choirs would each meet the 40 who sing only in the second.
+    assert credit_network.outside_neighbours(delegates, credit_network.home_tracks(shared)).count() < 30
+
+
+def test_a_play_stored_under_two_tracks_counts_once_for_their_artist(spark):
+    fact = frame(spark, PLAYS, [(1, 1, at("2024-01-01"), "t1"), (2, 1, at("2024-01-01"), "t2")])
+    credits = frame(spark, CREDITS, [("t1", "a"), ("t2", "a"), ("t2", "b")])
+    assert sorted_rows(scenes.listening_links(fact, credits)) == [(1, "a", log1p(1)), (1, "b", log1p(1))]
+
+
+def test_scenes_are_settled_when_the_search_ends(spark, sample_dir):
     data = Tables(spark, sample_dir)
-    found = rows_of(similar_listeners(data.fact, data.credits, exact_pairs_per_link=0))
-    true_pairs = set(rows_of(run_sql(sample_dir, sql.statement("similar_listeners"))))
-    assert len(true_pairs.intersection(found)) == len(found) >= 0.95 * len(true_pairs)
+    links = materialize(scenes.listening_links(data.fact, data.credits))
+    found = scenes.find_scenes(links)
+    total = sum(weight for _, _, weight in rows_of(links))
+    listeners = materialize(scenes._choose_scenes(links, found.listeners, found.artists, total))
+    assert scenes._choose_scenes(links, found.artists, listeners, total).where("moved").isEmpty()
 
 
 def test_planted_scenes_are_found_although_everyone_hears_one_hit(spark, tmp_path):
     random = Random(5)
-    scenes = [{f"s{scene}-{number}" for number in range(6)} for scene in range(4)]
-    artists = [*sorted(set().union(*scenes)), "hit", "unplayed"]
-    heard = {listener: ["hit", *random.sample(sorted(scenes[listener % 4]), 5)] for listener in range(60)}
+    planted = [{f"s{scene}-{number}" for number in range(6)} for scene in range(4)]
+    artists = [*sorted(set().union(*planted)), "hit", "unplayed"]
+    heard = {listener: ["hit", *random.sample(sorted(planted[listener % 4]), 5)] for listener in range(60)}
     plays = [(listener, artist) for listener, theirs in heard.items() for artist in theirs]
     tables = {
         ARTISTS: [(artist, artist) for artist in artists],
@@ -102,6 +148,7 @@ def test_planted_scenes_are_found_although_everyone_hears_one_hit(spark, tmp_pat
     communities = defaultdict(set)
     for row in placed:
         communities[row.community_id].add(row.artist_id)
-    assert sorted(sorted(members - {"hit"}) for members in communities.values()) == [*map(sorted, scenes), ["unplayed"]]
+    found = sorted(sorted(members - {"hit"}) for members in communities.values())
+    assert found == [*map(sorted, planted), ["unplayed"]]
     assert all(row.community_size == len(communities[row.community_id]) for row in placed)
     assert all(row.affinity == 1 for row in placed if row.artist_id.startswith("s"))
