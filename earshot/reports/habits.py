@@ -7,7 +7,7 @@ from earshot.functions.dates import MICROS_PER_MINUTE, micros_between, utc_date
 from earshot.functions.durations import MS_PER_MINUTE
 from earshot.operators.joins import spread_join
 from earshot.operators.ranking import top_per_group
-from earshot.operators.sequences import merge_spans, number_runs, slot_of, slot_spans, with_next, with_next_within
+from earshot.operators.sequences import merge_spans, number_runs, slot_spans, whole_run, with_next, with_next_within
 from earshot.star import listener_days, with_local_time, with_track_columns
 
 # A session ends when the next play starts more than 30 minutes after the last one did.
@@ -49,21 +49,27 @@ def daily_trend(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 def sessions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's sessions in order, with their plays, distinct tracks and playing time.
 
-    Sessions are found among half-hour slots, and each play then looks up the session of its slot.
+    Plays are tallied per half-hour slot and track. Sessions are found among the slots, and each tally then
+    looks up the session of its slot.
     """
     instant = F.unix_micros("played_at")
-    spans = slot_spans(plays, ["listener_id"], instant, SESSION_GAP_MICROS)
-    numbered = number_runs(spans, ["listener_id"], SESSION_GAP_MICROS).select("listener_id", "slot", "run_no")
-    slotted = with_track_columns(plays, tracks, "duration_ms").select("*", slot_of(instant, SESSION_GAP_MICROS))
+    # No slot is null. Saying so keeps the join from filtering just one side, so that both share a single scan.
+    tallies = slot_spans(plays, ["listener_id", "track_id"], instant, SESSION_GAP_MICROS).fillna({"slot": 0})
+    spans = tallies.groupBy("listener_id", "slot").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("members").alias("members")
+    )
+    numbered = number_runs(spans, ["listener_id"], SESSION_GAP_MICROS).select(
+        "listener_id", "slot", "run_no", F.sum("members").over(whole_run(["listener_id"])).alias("plays")
+    )
     return (
-        spread_join(slotted, numbered, ["listener_id", "slot"])
+        spread_join(with_track_columns(tallies, tracks, "duration_ms"), numbered, ["listener_id", "slot"])
         .groupBy("listener_id", F.col("run_no").alias("session_no"))
         .agg(
-            F.min("played_at").alias("first_played_at"),
-            F.max("played_at").alias("last_played_at"),
-            F.count("*").alias("plays"),
+            F.timestamp_micros(F.min("low")).alias("first_played_at"),
+            F.timestamp_micros(F.max("high")).alias("last_played_at"),
+            F.max("plays").alias("plays"),
             F.count_distinct("track_id").alias("tracks"),
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum(F.col("members") * F.col("duration_ms")).alias("total_ms"),
         )
     )
 

@@ -40,7 +40,15 @@ def test_a_period_reaches_the_scan_of_an_export(spark, awkward_dir, settings):
 
 
 @pytest.mark.parametrize(
-    "name", ["listener_top_artists", "track_skip_rates", "track_transitions", "genre_monthly_trend"]
+    "name",
+    [
+        "listener_top_artists",
+        "track_skip_rates",
+        "track_transitions",
+        "genre_monthly_trend",
+        "listening_sessions",
+        "listening_rollup",
+    ],
 )
 def test_reports_with_several_branches_scan_the_fact_table_once(spark, awkward_dir, name):
     plan = executed_plan(plans.catalog()[name](spark, awkward_dir))
