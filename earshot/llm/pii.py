@@ -21,6 +21,7 @@ from earshot.operators.joins import spread_join
 
 TERM = r"[\p{L}\p{M}]++"
 TERM_KIND = "term"
+_PLACE = ("start", "end", "start_byte", "end_byte")
 _NO_SPANS = "CAST(array() AS array<struct<kind: string, start: long, end: long>>)"
 
 
@@ -97,14 +98,14 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     texts = materialize(affected.groupBy("text_id", text.alias("text")).agg(F.count("*").alias("copies")))
 
     mentions = materialize(_mentions(texts, policy.context_chars))
-    masks = mentions.select("text_id", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("mask"))
+    masks = mentions.select("text_id", "kind", *_PLACE, F.format_string("[%s]", F.upper("kind")).alias("mask"))
     terms = _term_masks(texts, _disclosing_terms(docs, mentions, policy), policy)
     edited = spread_join(affected, _edits(masks.unionByName(terms)), "text_id")
 
-    changed = edited.select(F.col("row").withField("text", _masked(text, F.col("edits"))).alias("row"), "spans")
-    untouched = packed.where(~_has_entity(text)).withColumn("spans", F.expr(_NO_SPANS))
-    carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "spans")
-    return untouched.unionByName(changed).select(*carried, "spans")
+    changed = edited.select("row", _masked(text, F.col("edits")).alias("text"), "spans")
+    untouched = packed.where(~_has_entity(text)).select("row", "row.text", F.expr(_NO_SPANS).alias("spans"))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
+    return untouched.unionByName(changed).select(*(columns | {"text": "text", "spans": "spans"}).values())
 
 
 def _has_entity(text: Column) -> Column:
@@ -131,10 +132,13 @@ def _pieces(text: Column, pattern: str) -> Column:
 
 
 def _located(pieces: DataFrame) -> DataFrame:
-    """Add ``start`` and ``end`` to all pieces of a text and kind, by summing their lengths."""
-    measured = pieces.withColumn("step", F.length("before") + F.length("value")).drop("before", "after")
-    end = F.sum("step").over(Window.partitionBy("text_id", "kind").orderBy("match_no"))
-    return measured.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    """Find where all pieces of a text and kind start and end, in code points and in bytes, by summing lengths."""
+    in_order = Window.partitionBy("text_id", "kind").orderBy("match_no")
+    places = {}
+    for unit, length in (("", F.length), ("_byte", F.octet_length)):
+        end = F.sum(length("before") + length("value")).over(in_order)
+        places |= {f"start{unit}": end - length("value"), f"end{unit}": end}
+    return pieces.withColumns(places).drop("before", "after")
 
 
 def _mentions(texts: DataFrame, context_chars: int) -> DataFrame:
@@ -197,27 +201,32 @@ def _term_masks(texts: DataFrame, disclosing: DataFrame, policy: DisclosurePolic
     by_shape = F.when(F.col("value").rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
     mask = F.coalesce(F.when(F.col("disclosure") >= policy.remove_from, ""), *broader, by_shape)
     found = words.withColumn("term", F.lower("value")).join(disclosing, ["text_id", "term"])
-    return found.select("text_id", "kind", "start", "end", mask.alias("mask"))
+    return found.select("text_id", "kind", *_PLACE, mask.alias("mask"))
 
 
 def _edits(masks: DataFrame) -> DataFrame:
-    """Per text, its ``spans`` and its ``edits``, each of which knows how far the earlier ones reach."""
-    start, is_term = F.col("start"), F.col("kind") == TERM_KIND
+    """Per text, its ``spans`` and its ``edits``, each of which knows the byte that the earlier ones reach."""
+    reach, is_term = F.col("reach"), F.col("kind") == TERM_KIND
     in_order = Window.partitionBy("text_id").orderBy("start", is_term, F.desc("end"), "kind")
-    reach = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    needed = masks.withColumn("reach", reach).where(~is_term | (F.col("end") > F.col("reach")))
+    earlier_end = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    needed = masks.withColumn("reach", F.coalesce(earlier_end, F.lit(0))).where(~is_term | (F.col("end_byte") > reach))
 
-    edit = F.struct("reach", "start", "end", F.when(start >= F.col("reach"), F.col("mask")).otherwise("").alias("mask"))
+    mask = F.when(F.col("start_byte") >= reach, F.col("mask")).otherwise("")
     ranked_span = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     return needed.groupBy("text_id").agg(
-        F.sort_array(F.collect_list(edit)).alias("edits"),
+        F.sort_array(F.collect_list(F.struct("reach", "start_byte", "end_byte", mask.alias("mask")))).alias("edits"),
         F.transform(F.sort_array(F.collect_list(ranked_span)), lambda span: span.dropFields("rank")).alias("spans"),
     )
 
 
 def _masked(text: Column, edits: Column) -> Column:
-    def up_to_mask(edit: Column) -> Column:
-        return F.concat(F.substr(text, edit["reach"] + 1, edit["start"] - edit["reach"]), edit["mask"])
+    """Cut by bytes, since finding a code point takes a walk from the start of the text."""
 
-    rest = F.substr(text, F.array_max(edits["end"]) + 1)
-    return F.concat(F.array_join(F.transform(edits, up_to_mask), ""), rest)
+    def rebuilt(data: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.substr(data, start + 1, end - start).cast("string")
+
+        parts = F.transform(edits, lambda edit: F.concat(between(edit["reach"], edit["start_byte"]), edit["mask"]))
+        return F.concat(F.array_join(parts, ""), between(F.array_max(edits["end_byte"]), F.length(data)))
+
+    return let(text.cast("binary"), rebuilt)

@@ -64,7 +64,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def sanitized(spark, texts):
-    docs = documents(spark, [*texts.items(), (3, texts[3]), (None, texts[4]), (-1, LONG)])
+    docs = documents(spark, [*texts.items(), (3, texts[3]), (None, texts[4]), (-1, LONG), (-2, "é a@b.c " * 50_000)])
     return sanitize(docs, DisclosurePolicy(min_texts=1000)).collect()
 
 
@@ -77,12 +77,14 @@ def test_entities_are_masked_and_all_else_stays(sanitized, texts):
     masked = {row.doc_id: row.text for row in sanitized}
     assert [masked[doc_id] for doc_id in range(len(MASKED))] == list(MASKED.values())
     assert masked[None] == masked[4]
-    assert Counter(row.doc_id for row in sanitized) == Counter([*texts, 3, None, -1])
+    assert Counter(row.doc_id for row in sanitized) == Counter([*texts, 3, None, -1, -2])
     assert {(row.kind, row.text_id, row["odd.name"]) for row in sanitized} == {("extra",) * 3}
 
 
-def test_long_runs_are_read_to_their_end(sanitized):
-    assert next(row.text for row in sanitized if row.doc_id == -1) == f"{LONG[:600_002]}[EMAIL] [CARD]"
+def test_long_runs_and_long_lists_are_read_to_their_end(sanitized):
+    masked = {row.doc_id: row.text for row in sanitized}
+    assert masked[-1] == f"{LONG[:600_002]}[EMAIL] [CARD]"
+    assert masked[-2] == "é [EMAIL] " * 50_000
 
 
 def test_disclosing_terms_are_removed_or_generalised(spark):
