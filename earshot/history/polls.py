@@ -78,8 +78,8 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def rejected_polls(parsed: DataFrame) -> DataFrame:
-    """The polls that belong in the quarantine, each once, with body and verdict."""
-    return once_per_poll(parsed.where(F.col("verdict") != ACCEPTED).select(*QUARANTINED_POLLS.columns))
+    """The polls that belong in the quarantine, with body and verdict."""
+    return parsed.where(F.col("verdict") != ACCEPTED).select(*QUARANTINED_POLLS.columns)
 
 
 def poll_items(parsed: DataFrame) -> DataFrame:

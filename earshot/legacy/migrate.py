@@ -57,7 +57,9 @@ def migrate(warehouse: Warehouse, legacy: DataFrame) -> Migration:
     """
     warehouse.create()
     offered = star_rows(legacy)
-    return Migration(offered, warehouse.insert_absent({QUARANTINED_ROWS: refused_rows(legacy), **offered}))
+    # The insert picks each play's first row itself, in the one shuffle that also finds the stored ones.
+    batch = {QUARANTINED_ROWS: refused_rows(legacy), **offered, PLAYS: legacy.where(~_is_faulty())}
+    return Migration(offered, warehouse.insert_absent(batch, orders={PLAYS: ["id"]}))
 
 
 def _faults() -> dict[str, Column]:

@@ -9,7 +9,7 @@ seen. Names that start with an underscore are notes of the warehouse, which Parq
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from earshot.execution import map_together
 from earshot.operators.bloom import probably_in
 from earshot.operators.joins import stack
-from earshot.operators.keys import with_ids
+from earshot.operators.keys import first_per_key, with_ids
 from earshot.schema import ALL_TABLES, STAR, Table
 from earshot.session import require_settings
 from earshot.sources import files, parquet
@@ -75,22 +75,25 @@ class Warehouse:
         return files.exists(self.spark, f"{self._load_folder(table, self.latest_load(table))}/{NO_COPIES_NOTE}")
 
     def absent(
-        self, table: Table, rows: DataFrame, sightings: DataFrame | None = None, period: Period | None = None
+        self, table: Table, rows: DataFrame, order: Sequence[str] = (), period: Period | None = None
     ) -> DataFrame:
-        """Those of the rows whose identity is not stored.
+        """One row for each identity among ``rows`` that is not stored: the first by ``order``.
 
-        Of a table that is kept by time, only the rows' period is read, and only what passes a Bloom filter of
-        their identities is shuffled. If ``rows`` is costly, pass cheaper ``sightings`` of the same identities,
-        in any number, and their ``period`` if it is known.
+        Offered rows and stored identities meet in a single aggregation, which reduces any number of copies on
+        either side before its shuffle. Of a table that is kept by time, only the rows' ``period`` is read,
+        and only what passes a Bloom filter of their identities takes part.
         """
-        if self.is_blank(table):
-            return rows
-        identity, sightings = list(table.identity), rows if sightings is None else sightings
-        stored = self.read(table, period or parquet.period_of(table, sightings)).select(identity)
-        if table.time_column:
-            stored = probably_in(stored, sightings, identity)
-        # A natural key, unlike a primary one, may have been stored any number of times.
-        return rows.join(stored.distinct() if table.natural_key else stored, identity, "left_anti")
+        identity, columns = list(table.identity), [name for name in table.columns if name != table.generated_id]
+        stored = parquet.no_rows(self.spark, table)
+        if not self.is_blank(table):
+            stored = self.read(table, period or parquet.period_of(table, rows))
+            stored = probably_in(stored, rows, identity) if table.time_column else stored
+        versions = stack([rows.withColumn("_new", F.lit(True)), stored.select(*identity, F.lit(False).alias("_new"))])
+        if set(columns) == set(identity):
+            firsts = versions.groupBy(*columns).agg(F.min("_new").alias("_new"))
+        else:
+            firsts = first_per_key(versions, identity, ["_new", *order], [*columns, "_new"])
+        return firsts.where("_new").drop("_new")
 
     def with_fresh_ids(self, table: Table, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
         """Fill the table's generated id with values above all stored ones. ``identity`` tells the rows apart."""
@@ -105,15 +108,15 @@ class Warehouse:
         self._prepare_to_write()
         map_together(self.spark, create_table, [table for table in tables if not self.has(table)])
 
-    def insert_absent(self, batch: Batch) -> Batch:
+    def insert_absent(self, batch: Batch, orders: Mapping[Table, Sequence[str]] | None = None) -> Batch:
         """Insert the rows that are not stored yet, and return them as they were written.
 
-        The batch must hold one row per identity and leave generated ids out. Stored rows always win,
-        so repeating an insert, whether it finished or not, adds only what is still missing.
+        Where rows of one identity differ, the table needs an entry in ``orders``. Generated ids are given anew.
+        Stored rows always win, so repeating an insert, whether it finished or not, adds only what is missing.
         """
 
         def new_rows(table: Table) -> DataFrame:
-            absent = self.absent(table, batch[table])
+            absent = self.absent(table, batch[table], (orders or {}).get(table, ()))
             return self.with_fresh_ids(table, absent) if table.generated_id else absent
 
         return self.write(batch, new_rows, all_absent=True)

@@ -79,7 +79,7 @@ class HourlyPlays(BatchwiseJob):
         """Store the unseen plays, then count anew each hour that gained one since the counts were last written."""
         seen = self._seen
         with cached(poll_items(parse_polls(batch)).select(*PLAY_KEY)) as offered:
-            seen.write([SEEN_PLAYS], lambda table: seen.absent(table, offered.distinct(), offered), all_absent=True)
+            seen.insert_absent({SEEN_PLAYS: offered})
 
         uncounted = seen.added_after(SEEN_PLAYS, self._hours.latest_revision() or 0)
         hour = floor_to_hours("played_at", 1).alias("hour_start")
