@@ -38,7 +38,7 @@ ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu", None, "", "europ
 LISTENER_IDS = [1, 1, 1, 1, 1, *range(2, 12)]
 TRACK_IDS = [f"t{number}" for number in range(40)]
 LIVE_ARTIST_IDS = [f"a{number}" for number in range(60)]
-LONG_GONE_LISTENERS_PLAY = (10**6, 99, "t1", "Alpha", "Ana", None, 60, at("2023-06-01"))
+LONG_GONE_LISTENERS_PLAY = (10**6, 1_000, "t1", "Alpha", "Ana", None, 60, at("2023-06-01"))
 TITLES = ["Alpha", " ALPHA\t", ""]
 ALBUMS = [None, "One", "one"]
 LENGTHS = [None, 0, 100_000, 100_001, 102_000, 104_000, 106_001, 7_200_000, 2**31 - 1, -1_500]
