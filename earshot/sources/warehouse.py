@@ -71,8 +71,9 @@ class Warehouse:
         return self._folders_with(table) in ([], [self.root]) and not self.latest_load(table) and not self._is_export
 
     def is_free_of_copies(self, table: Table) -> bool:
-        """Whether the last load has a note that every row so far was absent when it was written."""
-        return files.exists(self.spark, f"{self._load_folder(table, self.latest_load(table))}/{NO_COPIES_NOTE}")
+        """Whether all rows were written here, and the last load notes that each was absent at the time."""
+        note = f"{self._load_folder(table, self.latest_load(table))}/{NO_COPIES_NOTE}"
+        return files.exists(self.spark, note) and self._folders_with(table) == [self.root]
 
     def absent(
         self, table: Table, rows: DataFrame, order: Sequence[str] = (), period: Period | None = None
