@@ -83,7 +83,7 @@ class MergeTable:
         return apart
 
     def merge_together(self, words: pa.Array) -> pa.ListArray:
-        """Encode words exactly. In each round, every word applies its first-ranked merge, leftmost first."""
+        """Encode words exactly. In each pass, every word applies its first-ranked merge, leftmost first."""
         data, offsets = joined_bytes(words)
         word_no = np.repeat(np.arange(len(words)), np.diff(offsets))
         tokens, no_merge = np.array(self._byte_ids)[data], len(self._pairs)
@@ -99,7 +99,7 @@ class MergeTable:
         return list_array(np.bincount(word_no[tokens >= 0], minlength=len(words)), tokens[tokens >= 0].astype(np.int32))
 
     def merge_one(self, word: bytes) -> list[int]:
-        """Encode one word by the same rule with a heap, which takes n log n steps where rounds would take n squared."""
+        """Encode one word by the same rule with a heap, which takes n log n steps where passes would take n squared."""
         tokens: list[int | None] = [*(self._byte_ids[byte] for byte in word), None]
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
         width, rank_of_pair = self._width, self._rank_of_pair.get

@@ -21,13 +21,13 @@ URL_RULES = (
 )
 # The training mixture: the sources that count as curated, all others being "web", and the weights of each level.
 CURATED_DOMAINS = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedic": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7"),
     "forums": ("src8", "src9", "src10", "src11"),
 }
 MIXTURE = mixing.Mixture(
     levels=(
-        mixing.Level("domain", {"web": 0.45, "reference": 0.2, "news": 0.2, "forums": 0.15}),
+        mixing.Level("domain", {"web": 0.45, "encyclopedic": 0.2, "news": 0.2, "forums": 0.15}),
         mixing.Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, other=0.02),
         mixing.Level("source"),
     ),

@@ -23,7 +23,7 @@ from earshot.llm.batches import list_array, opens_run, per_bucket, run_starts, s
 from earshot.llm.frames import shuffle_partitions
 from earshot.llm.words import shingle_sets
 
-_SURVEY = (
+_CENSUS = (
     "sizes array<struct<doc_id: long, n_shingles: long>>, "
     "frequent array<struct<shingle: long, holders: long, block: long>>"
 )
@@ -50,11 +50,11 @@ def sizes_and_candidates(
     texts: DataFrame, shingle_words: int, min_percent: int, buckets: Buckets
 ) -> tuple[DataFrame, DataFrame]:
     """From ``doc_id`` and ``text``, each document's ``n_shingles``, and the candidates that :mod:`tiles` takes."""
-    survey = materialize(texts.mapInArrow(partial(_survey, shingle_words), _SURVEY))
-    sizes = survey.select(F.inline("sizes"))
+    census = materialize(texts.mapInArrow(partial(_census, shingle_words), _CENSUS))
+    sizes = census.select(F.inline("sizes"))
     postings = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(shuffle_partitions(texts), math.ceil(postings / buckets.postings))
-    hot = _hot_shingles(survey.select(F.inline("frequent")), buckets)
+    hot = _hot_shingles(census.select(F.inline("frequent")), buckets)
 
     by_shingle = texts.mapInArrow(partial(_post, shingle_words, n_buckets, hot), _POSTINGS)
     by_document = per_bucket(by_shingle, n_buckets, partial(_keep_shared, n_buckets, hot), _SHARED)
@@ -88,7 +88,7 @@ def _held_by(shingles: np.ndarray, at_least: int) -> np.ndarray:
     return order[np.repeat(holders >= at_least, holders)]
 
 
-def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_ids, sizes, shingles in _shingled(batches, width):
         chosen = _held_by(shingles, _FREQUENT_IN_SLICE)
         starts = run_starts(shingles[chosen])
