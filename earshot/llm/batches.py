@@ -9,13 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into ranges of about ``size`` bytes or elements. A single value is never cut."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    slice_no = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size
+    """Cut values into ranges of about ``size`` bytes, elements or fields. A single value is never cut."""
+    if pa.types.is_struct(values.type):
+        sizes = np.full(len(values), values.type.num_fields)
+    else:
+        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        sizes = measure(values).fill_null(0).to_numpy()
+    slice_no = offsets_of(sizes)[:-1] // size
     cuts = [0, *run_starts(slice_no)[1:].tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
@@ -32,6 +36,15 @@ def column_function(
     return F.arrow_udf(sliced, return_type)
 
 
+def streaming_function(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
+    """A column function for large results, which leave the worker slice by slice. Spark allows one per select."""
+
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(batch[part]) for batch in batches for part in slices(batch))
+
+    return F.arrow_udf(sliced, return_type)
+
+
 def per_bucket(rows: DataFrame, n_buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Give each ``bucket``, numbered from 0, a task of its own that passes all its rows to the kernel at once.
 

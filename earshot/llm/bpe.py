@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import column_function, joined_bytes, list_array, offsets_of
+from earshot.llm.batches import column_function, joined_bytes, list_array, offsets_of, streaming_function, struct_array
 from earshot.llm.bpe_merges import MergeTable
 from earshot.llm.frames import whole_text
 
@@ -33,12 +33,21 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text; none for a null or empty one. An added token's spelling gives its id."""
-        return column_function(self.encode_batch, "array<int>")(F.make_valid_utf8(whole_text(text)))
+        return column_function(self.encode_batch, "array<int>")(_valid(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids. Null and unknown ids give nothing, and bytes that are not UTF-8 give U+FFFD."""
         return column_function(self.decode_batch, "string", slice_size=1 << 19)(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and what they are ``decoded`` to. Chaining the two functions would encode twice."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return struct_array(token_ids=ids, decoded=self.decode_batch(ids))
+
+        return column_function(both, "token_ids array<int>, decoded string")(_valid(text))
+
     def merge_table(self) -> MergeTable:
         """The tables that encode single words."""
         if self._table is None:
@@ -102,10 +111,15 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null and empty texts have no tokens, and texts of any length are encoded whole. Repeated rows stay. Other
     columns are carried along, unless they have one of the two new names. No rows give no rows.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
+    encode = streaming_function(tokenizer.encode_batch, "array<int>")
+    encoded = docs.withColumn("token_ids", encode(_valid("text")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
+def _valid(text: Column | str) -> Column:
+    return F.make_valid_utf8(whole_text(text))
+
+
 def _require_plain_byte_level(spec: dict, path: str | Path) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     options = [

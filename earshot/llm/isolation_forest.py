@@ -9,45 +9,35 @@ from typing import NamedTuple
 import numpy as np
 
 
-class IsolationTree(NamedTuple):
-    """Nodes as parallel arrays. The upper child follows the lower one, and a leaf leads back to itself."""
+class IsolationForest(NamedTuple):
+    """The nodes of all trees as parallel arrays, the roots first.
+
+    A node's upper child follows its lower one, and a leaf leads back to itself. ``longest_path`` is the path
+    length of a point that no cut parts from a tree's sample.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     lower_child: np.ndarray
     path_length: np.ndarray
-
-
-class IsolationForest(NamedTuple):
-    """Random trees, and the path length of a point that no cut parts from their samples."""
-
-    trees: list[IsolationTree]
+    trees: int
     max_depth: int
     longest_path: float
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
         """Score points from 0.5, never isolated, up to 1, isolated at once."""
-        rows = np.arange(len(points))
-        total = np.zeros(len(points))
-        for tree in self.trees:
-            node = np.zeros(len(points), np.int64)
-            for _ in range(self.max_depth):
-                node = tree.lower_child[node] + (points[rows, tree.feature[node]] > tree.cut[node])
-            total += tree.path_length[node]
-        return 2 ** (-total / len(self.trees) / self.longest_path)
+        nodes = np.tile(np.arange(self.trees), (len(points), 1))
+        for _ in range(self.max_depth):
+            nodes = self.lower_child[nodes] + (np.take_along_axis(points, self.feature[nodes], 1) > self.cut[nodes])
+        return 2 ** (-self.path_length[nodes].mean(axis=1) / self.longest_path)
 
 
 def grow_forest(points: np.ndarray, trees: int, rows_per_tree: int, max_depth: int, seed: int) -> IsolationForest:
     """Grow each tree on its own random choice of the points."""
-    random = np.random.default_rng(seed)
+    random, axes = np.random.default_rng(seed), np.arange(points.shape[1])
     size = min(rows_per_tree, len(points))
-    grown = [_grow_tree(points[random.permutation(len(points))[:size]], max_depth, random) for _ in range(trees)]
-    return IsolationForest(grown, max_depth, max_depth + _expected_depth(size))
-
-
-def _grow_tree(points: np.ndarray, max_depth: int, random: np.random.Generator) -> IsolationTree:
-    axes = np.arange(points.shape[1])
-    cells = [(points, np.zeros(len(axes)), np.ones(len(axes)), 0)]
+    samples = (points[random.permutation(len(points))[:size]] for _ in range(trees))
+    cells = [(sample, np.zeros(len(axes)), np.ones(len(axes)), 0) for sample in samples]
     nodes = []
     while len(nodes) < len(cells):
         inside, low, high, depth = cells[len(nodes)]
@@ -60,7 +50,7 @@ def _grow_tree(points: np.ndarray, max_depth: int, random: np.random.Generator)
         nodes.append((feature, cut, len(cells), np.nan))
         cells.append((inside[~above], low, np.where(axes == feature, cut, high), depth + 1))
         cells.append((inside[above], np.where(axes == feature, cut, low), high, depth + 1))
-    return IsolationTree(*map(np.array, zip(*nodes)))
+    return IsolationForest(*map(np.array, zip(*nodes)), trees, max_depth, max_depth + _expected_depth(size))
 
 
 def _expected_depth(points: int) -> float:

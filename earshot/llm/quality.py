@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.llm.batches import column_function, offsets_of, opens_run, ranges, scramble, struct_array
-from earshot.llm.frames import ratio, training_sample, whole_text
+from earshot.llm.frames import training_sample, whole_text
 from earshot.llm.isolation_forest import IsolationForest, grow_forest
 from earshot.llm.words import Words, split_lines, split_words
 from earshot.operators.joins import spread_join
@@ -33,6 +33,7 @@ STATISTICS = (
     "n_letterless_words",
     "n_echoed_words",
 )
+_STATISTICS_TYPE = "struct<" + ", ".join(f"{name}: long" for name in STATISTICS) + ">"
 # What the forest sees: each statistic as a share of the one that bounds it, so that length alone is no anomaly.
 SHARES = (
     ("n_words", "word_chars"),
@@ -70,17 +71,24 @@ class QualityModel:
 
     def anomaly(self, statistics: Column) -> Column:
         """The forest's score for a struct from :func:`rule_statistics`."""
-        forest = self.forest
+        return column_function(self._anomalies, "double")(statistics)
 
-        def score(shares: pa.Array) -> pa.Array:
-            return pa.array(forest.anomaly(shares.flatten().to_numpy().reshape(-1, len(SHARES))))
+    def keeps(self, statistics: Column, anomaly: Column) -> Column:
+        """Whether a document passes both the fixed limits and the forest."""
+        return ~fails_base_rules(statistics) & (anomaly <= self.threshold)
 
-        shares = F.array(*(ratio(statistics[part], statistics[whole]) for part, whole in SHARES))
-        return column_function(score, "double")(shares)
+    def keeps_text(self, text: Column | str) -> Column:
+        """The same verdict straight from a text. One worker does all, where two functions would need one each."""
 
-    def keeps(self, statistics: Column) -> Column:
-        """Whether a document passes both the fixed limits and the forest."""
-        return ~fails_base_rules(statistics) & (self.anomaly(statistics) <= self.threshold)
+        def examine(texts: pa.Array) -> pa.Array:
+            statistics = _measure(texts)
+            return struct_array(statistics=statistics, anomaly=self._anomalies(statistics))
+
+        examined = column_function(examine, f"statistics {_STATISTICS_TYPE}, anomaly double")(whole_text(text))
+        return self.keeps(examined["statistics"], examined["anomaly"])
+
+    def _anomalies(self, statistics: pa.StructArray) -> pa.Array:
+        return pa.array(self.forest.anomaly(_shares(statistics)))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -95,18 +103,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: ForestSettings =
     measured = materialize(_measured(docs))
     model = _fit(measured, labels, settings)
     statistics = F.col("statistics")
-    return measured.select(
+    return measured.withColumn("anomaly", model.anomaly(statistics)).select(
         "doc_id",
         "statistics.*",
         fails_base_rules(statistics).alias("base_failed"),
-        model.keeps(statistics).alias("kept"),
-        model.anomaly(statistics).alias("anomaly"),
+        model.keeps(statistics, F.col("anomaly")).alias("kept"),
+        "anomaly",
     )
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged. Measuring twice spares the texts a shuffle."""
-    return docs.where(_fit(_measured(docs), labels, settings).keeps(rule_statistics("text")))
+    return docs.where(_fit(_measured(docs), labels, settings).keeps_text("text"))
 
 
 def rule_statistics(text: Column | str) -> Column:
@@ -115,8 +123,7 @@ def rule_statistics(text: Column | str) -> Column:
     Symbols are ``#*$%&|<>``. A duplicate line has a word and equals an earlier line. A repeat word lies in a
     window of five words that the text has more than once. An echoed word equals the word before it.
     """
-    fields = ", ".join(f"{name} long" for name in STATISTICS)
-    return column_function(_measure, fields)(whole_text(text))
+    return column_function(_measure, _STATISTICS_TYPE)(whole_text(text))
 
 
 def fails_base_rules(statistics: Column) -> Column:
@@ -136,14 +143,18 @@ def _fit(measured: DataFrame, labels: DataFrame, settings: ForestSettings) -> Qu
 
     good = labelled.where("good").select("doc_id", "statistics")
     sample = training_sample(good, settings.trees * settings.rows_per_tree, settings.seed)
-    shares = sample.select(*(ratio(statistics[part], statistics[whole]) for part, whole in SHARES)).collect()
-    points = np.array(shares, float).reshape(-1, len(SHARES))
+    points = _shares(sample.toArrow()["statistics"].combine_chunks())
     forest = grow_forest(points, settings.trees, settings.rows_per_tree, settings.max_depth, settings.seed)
 
     scored = labelled.select("good", QualityModel(forest, 1.0).anomaly(statistics).alias("anomaly"))
     return QualityModel(forest, _cheapest_threshold(scored, settings.false_reject_cost))
 
 
+def _shares(statistics: pa.StructArray) -> np.ndarray:
+    counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in SHARES])
+
+
 def _cheapest_threshold(scored: DataFrame, false_reject_cost: float) -> float:
     """The middle one of the thresholds that cost least, from a histogram of all labelled rows."""
     step = F.ceil(F.col("anomaly") * SCORE_STEPS)

@@ -75,7 +75,8 @@ def test_documents_make_a_round_trip(spark, tokenizer_path, library):
     encoded = encode_documents(documents(spark, rows), tokenizer)
     found = encoded.select("doc_id", "n_tokens", tokenizer.decode("token_ids")).collect()
     assert Counter(map(tuple, found)) == Counter((n, len(library.encode(text or "")), text or "") for n, text in rows)
-    assert encode_documents(documents(spark, [(1, None)]), tokenizer).first().token_ids == []
+    two_columns = documents(spark, [(1, None)]).select(tokenizer.encode("text"), tokenizer.encode("label"))
+    assert tuple(two_columns.first()) == ([], library.encode("extra").ids)
     assert encode_documents(documents(spark, []), tokenizer).collect() == []
 
 
