@@ -10,8 +10,6 @@ from earshot.execution import materialize
 from earshot.llm.frames import WORD, uniform, whole_text
 from earshot.operators.joins import spread_join
 
-DOCS_PER_RANGE = 10_000
-
 
 @dataclass(frozen=True)
 class Level:
@@ -54,7 +52,7 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
 
 
-def mix(docs: DataFrame, mixture: Mixture, tokens: Column, docs_per_range: int = DOCS_PER_RANGE) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
     """Return each chosen row once for every ``epoch``, counted from 0, in which it is read.
 
     A leaf is read epoch after epoch, each in its own seeded order, until its share from :func:`leaf_budgets`
@@ -67,7 +65,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column, docs_per_range: int =
     """
     sized = materialize(_sized(docs, mixture, tokens))
     leaves = materialize(_budgets(sized, mixture).withColumn("full_epochs", F.expr("budget div supply")))
-    borders = _borders(sized, leaves, mixture.seed, docs_per_range)
+    borders = _borders(sized, leaves, mixture.seed)
     plan = materialize(leaves.select("leaf", "full_epochs").join(borders, "leaf", "left"))
 
     # Rows travel as one struct, so that no name of theirs can clash with the plan's.
@@ -143,15 +141,18 @@ def _shared_out(children: DataFrame) -> DataFrame:
     )
 
 
-def _borders(sized: DataFrame, leaves: DataFrame, seed: int, docs_per_range: int) -> DataFrame:
-    """The ``last_place`` taken in each leaf: sum the tokens by range of places, then look into one range."""
+def _borders(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
+    """The ``last_place`` taken in each leaf: sum the tokens by range of places, then look into one range.
+
+    A leaf of n documents has √n ranges, so neither step gives one task much more than √n of its rows.
+    """
     place = _place(seed, F.col("doc_id"))
     placed = spread_join(sized.where("tokens > 0"), leaves, "leaf").select(
         "leaf",
         "tokens",
         (F.col("budget") % F.col("supply")).alias("wanted"),
         place.alias("place"),
-        F.floor(place * F.ceil(F.col("docs") / docs_per_range)).alias("range"),
+        F.floor(place * F.ceil(F.sqrt("docs"))).alias("range"),
     )
     tokens, by_range = F.col("tokens"), Window.partitionBy("leaf").orderBy("range")
     crossed = (

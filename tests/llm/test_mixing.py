@@ -62,7 +62,7 @@ def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark):
                 expected[row[0], epoch] = copies if tokens / 2 <= room else 0
                 room -= tokens
 
-    mixed = mix(docs, mixture, word_count(), docs_per_range=10).collect()
+    mixed = mix(docs, mixture, word_count()).collect()
     assert sum(row.budget for row in budgets) == 2001
     assert Counter((row.doc_id, row.epoch) for row in mixed) == +expected
     assert {row.epoch for row in mixed} == {0, 1, 2} and {row.leaf for row in mixed} == {"extra"}
