@@ -97,12 +97,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return the number of tokens with a digest of each result."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    return bpe.encode_documents(read(spark, data_dir, "documents"), tokenizer).select(
+    trip = default_tokenizer(tokenizer_dir).round_trip("text")
+    encoded = read(spark, data_dir, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    return encoded.select(
         "doc_id",
-        "n_tokens",
+        F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
