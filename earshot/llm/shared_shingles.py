@@ -22,14 +22,16 @@ from earshot.execution import materialize
 from earshot.llm.batches import list_array, opens_run, per_bucket, run_starts, scramble, slices, struct_array
 from earshot.llm.frames import shuffle_partitions
 from earshot.llm.words import shingle_sets
+from earshot.operators.joins import stack
 
 _CENSUS = (
     "sizes array<struct<doc_id: long, n_shingles: long>>, "
     "frequent array<struct<shingle: long, holders: long, block: long>>"
 )
-_POSTINGS = "bucket long, doc_id array<long>, size array<int>, shingle array<long>"
+_POSTINGS = "bucket long, doc_id array<long>, shingle array<long>"
 _SHARED = f"{_POSTINGS}, holders array<long>, block array<long>"
-_CANDIDATES = "doc_id long, size int, tokens array<long>, blocks array<long>"
+_SIZES = "bucket long, sized_id array<long>, size array<long>"
+_CANDIDATES = "doc_id long, size long, tokens array<long>, blocks array<long>"
 _FREQUENT_IN_SLICE = 3
 
 
@@ -57,7 +59,8 @@ def sizes_and_candidates(
     hot = _hot_shingles(census.select(F.inline("frequent")), buckets)
 
     by_shingle = texts.mapInArrow(partial(_post, shingle_words, n_buckets, hot), _POSTINGS)
-    by_document = per_bucket(by_shingle, n_buckets, partial(_keep_shared, n_buckets, hot), _SHARED)
+    shared = per_bucket(by_shingle, n_buckets, partial(_keep_shared, n_buckets, hot), _SHARED)
+    by_document = stack([shared, sizes.mapInArrow(partial(_post_sizes, n_buckets), _SIZES)])
     candidates = per_bucket(by_document, n_buckets, partial(_candidates, min_percent), _CANDIDATES)
     return sizes.distinct(), materialize(candidates)
 
@@ -120,8 +123,13 @@ def _is_hot(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
 def _post(width: int, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_ids, sizes, shingles in _shingled(batches, width):
         keys = np.where(_is_hot(shingles, hot), np.repeat(scramble(doc_ids).view(np.int64), sizes), shingles)
-        holder, size = np.repeat(doc_ids, sizes), np.repeat(sizes.astype(np.int32), sizes)
-        yield _parcels(keys, n_buckets, doc_id=holder, size=size, shingle=shingles)
+        yield _parcels(keys, n_buckets, doc_id=np.repeat(doc_ids, sizes), shingle=shingles)
+
+
+def _post_sizes(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        yield _parcels(scramble(doc_ids), n_buckets, sized_id=doc_ids, size=batch["n_shingles"].to_numpy())
 
 
 def _keep_shared(n_buckets: int, hot: np.ndarray, parcels: pa.Table) -> pa.Table:
@@ -146,11 +154,12 @@ def _candidates(min_percent: int, parcels: pa.Table) -> pa.Table:
     order = np.lexsort((postings["shingle"], postings["holders"], postings["doc_id"]))
     order = order[opens_run(postings["doc_id"][order], postings["shingle"][order])]
     starts = run_starts(postings["doc_id"][order])
-    n_shared, sizes = np.diff(starts, append=len(order)), postings["size"][order[starts]]
-    n_rarest = n_shared - (sizes.astype(np.int64) * min_percent + 99) // 100 + 1
+    doc_ids, n_shared = postings["doc_id"][order[starts]], np.diff(starts, append=len(order))
+    sizes = postings["size"][pc.index_in(doc_ids, pa.array(postings["sized_id"])).to_numpy()]
+    n_rarest = n_shared - (sizes * min_percent + 99) // 100 + 1
 
     kept = n_rarest > 0
     blocks = [np.unique(postings["block"][order[start : start + n]]) for start, n in zip(starts[kept], n_rarest[kept])]
     tokens = list_array(n_shared[kept], postings["shingle"][order[np.repeat(kept, n_shared)]])
-    columns = [postings["doc_id"][order[starts[kept]]], sizes[kept], tokens, pa.array(blocks, pa.list_(pa.int64()))]
+    columns = [doc_ids[kept], sizes[kept], tokens, pa.array(blocks, pa.list_(pa.int64()))]
     return pa.table(columns, ["doc_id", "size", "tokens", "blocks"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from earshot.execution import materialize
 from earshot.llm.frames import shuffle_partitions
 from earshot.llm.signature_tree import Classes, TokenSet, build_trees, similar_pairs
+from earshot.operators.bloom import probably_in
 from earshot.operators.components import connected_components
 from earshot.operators.joins import spread_join
 
@@ -54,7 +55,8 @@ def linked_classes(candidates: DataFrame, min_percent: int, strips: Strips) -> D
 
     labels = materialize(connected_components(merges).select(F.col("node").alias("doc_id"), "label"))
     placed = _against_outsiders(_with_labels(split, labels), strips)
-    late_merges = _in_tiles(candidates, placed).mapInArrow(partial(_merges, min_percent), "a long, b long")
+    involved = probably_in(candidates, split, ["doc_id"])
+    late_merges = _in_tiles(involved, placed).mapInArrow(partial(_merges, min_percent), "a long, b long")
     renames = connected_components(late_merges).select(F.col("node").alias("label"), F.col("label").alias("merged"))
     renamed = spread_join(_with_labels(members, labels), renames, "label", "left")
     return renamed.select("doc_id", F.coalesce("merged", "label").alias("label"))
