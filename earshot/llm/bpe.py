@@ -8,16 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import column_function, joined_bytes, list_array, offsets_of, streaming_function, struct_array
 from earshot.llm.bpe_merges import MergeTable
+from earshot.llm.bpe_words import cut_into_words
 from earshot.llm.frames import whole_text
 
-# How byte-level tokenizers cut a text into words, and the bytes that their files spell as themselves.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes that the files of byte-level tokenizers spell as themselves.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
@@ -56,7 +55,8 @@ class Tokenizer:
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts without nulls. Each distinct word of the batch is encoded once."""
-        words = pa.array(map(self._words, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        cut = (cut_into_words(text, self.added_tokens) for text in texts.to_pylist())
+        words = pa.array(cut, pa.list_(pa.string()), size=len(texts))
         coded = words.flatten().dictionary_encode()
         ordinary = self.merge_table().encode(coded.dictionary)
         added = pa.array([[token] for token in self.added_tokens.values()], ordinary.type)
@@ -75,14 +75,6 @@ class Tokenizer:
         texts = [data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(offsets)]
         return pa.array(texts, pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        present = sorted((spelling for spelling in self.added_tokens if spelling in text), key=len, reverse=True)
-        parts = regex.split(f"({'|'.join(map(regex.escape, present))})", text) if present else [text]
-        words = []
-        for part_no, part in enumerate(parts):
-            words += [part] if part_no % 2 else regex.findall(WORD_PATTERN, part)
-        return words
-
 
 def load_tokenizer(path: str | Path) -> Tokenizer:
     """Read a byte-level BPE tokenizer. Truncation and padding are ignored; other options are refused."""

@@ -1,6 +1,7 @@
 """BPE against the tokenizers library, and speculation against exact merging."""
 
 import random
+import sys
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -12,6 +13,7 @@ import tokenizers
 
 from earshot.llm.bpe import encode_documents, load_tokenizer
 from earshot.llm.bpe_merges import MergeTable
+from earshot.llm.bpe_words import cut_into_words
 from tests.llm.corpus import documents, prose
 
 ODD_TEXTS = [
@@ -20,6 +22,7 @@ ODD_TEXTS = [
     "I'll say they've 'twas DON'T  two   spaces \n\n\tand\r\n the end  ",
     "a  <|endoftext|> b<|endoftext|><|endoftext|>\n\n<|endoftext",
     "é 😀 日本語 é ٣٤ ½   x \x00\x1c\x85 ﻿�",
+    "\ua7ce's \U000323b0're \U00011de0'll",
     "a" * 5001,
     "=" * 333 + " " * 100 + "1234567890" * 30,
 ]
@@ -44,6 +47,14 @@ def test_batches_encode_as_the_library_does(tokenizer, library):
     assert tokenizer.decode_batch(encoded).to_pylist() == texts
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it(library):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    for start in range(0, len(characters), 4096):
+        text = "".join(f"a{character}1{character}" for character in characters[start : start + 4096])
+        expected = [end - begin for _, (begin, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert list(map(len, cut_into_words(text))) == expected
+
+
 def test_any_ids_decode_as_the_library_does(tokenizer, library):
     draw = random.Random(0)
     ids = [[draw.randrange(draw.choice((256, 51_000))) for _ in range(12)] for _ in range(500)]
