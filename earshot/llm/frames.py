@@ -32,9 +32,12 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def training_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most ``size`` rows, chosen and ordered by their content. Tasks pass on about twice as many in all."""
+    """At most ``size`` different rows, chosen and ordered by their content. Tasks pass on about twice as many.
+
+    Copies of a row count once. They share a draw, so a large group of them could otherwise fill the sample.
+    """
     draw = uniform(F.lit(seed), *rows.columns)
-    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw).limit(size)
+    return rows.where(draw * rows.count() < 2 * size + 100).distinct().orderBy(draw).limit(size)
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

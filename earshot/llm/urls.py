@@ -90,8 +90,8 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from rows of ``url`` and ``blocked``. Those with a null are ignored; without any, nothing is blocked.
 
-    Suffix statistics count all rows, and the trees are fitted on at most ``max_training_rows``. The rows form
-    two halves, each of which is shown the other's statistics, so that no label leaks into its own features.
+    Suffix statistics count all rows, and the trees are fitted on at most ``max_training_rows`` different ones.
+    The rows form two halves, each shown the other's statistics, so that no label leaks into its own features.
     """
     known = _parsed(labelled.dropna(subset=["url", "blocked"]), F.col("blocked").cast("int"))
     rows = materialize(known.withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2))))
