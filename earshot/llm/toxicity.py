@@ -55,7 +55,8 @@ class ToxicitySettings:
     """The classifier, lexicon included, is fitted on at most ``max_training_rows`` labelled documents.
 
     A word or stem enters the lexicon if ``min_term_texts`` different toxic texts have it, and if its share
-    of toxic texts is ``min_term_lift`` of the way from that of all texts to 1.
+    of toxic texts is ``min_term_lift`` of the way from that of all texts to 1. The lexicon is part of the
+    classifier and travels to every task, so it holds the ``max_lexicon_terms`` with the most toxic texts.
     """
 
     max_training_rows: int = 30_000
