@@ -14,7 +14,8 @@ from earshot.execution import materialize
 from earshot.llm.copies import find_copies
 from earshot.llm.frames import broadcast_if_few, whole_text
 from earshot.llm.shared_shingles import Buckets, sizes_and_candidates
-from earshot.llm.tiles import Strips, linked_classes, linked_pairs
+from earshot.llm.strips import Strips
+from earshot.llm.tiles import linked_classes, linked_pairs
 from earshot.llm.words import SHINGLE_WORDS
 from earshot.operators.joins import spread_join
 

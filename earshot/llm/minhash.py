@@ -11,7 +11,8 @@ from earshot.execution import materialize
 from earshot.llm.batches import column_function, list_array, offsets_of, scramble
 from earshot.llm.copies import find_copies
 from earshot.llm.frames import WORD, broadcast_if_few, whole_text
-from earshot.llm.tiles import Strips, linked_classes
+from earshot.llm.strips import Strips
+from earshot.llm.tiles import linked_classes
 from earshot.llm.words import SHINGLE_WORDS, shingle_sets
 from earshot.operators.joins import spread_join
 

@@ -2,60 +2,45 @@
 
 Candidates are rows of ``doc_id``, ``size``, ``tokens`` and ``blocks``; only sets that have a block in common
 can link. Blocks that share a set form one group, so that a set is shipped to its group once and not once per
-block. A large group is cut into strips, and a tile is the work on one or two of them.
+block. A large group is cut into :mod:`strips`, and a tile is the work on one or two of them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.llm.frames import shuffle_partitions
 from earshot.llm.signature_tree import Classes, TokenSet, build_trees, similar_pairs
+from earshot.llm.strips import Strips, against_all, against_neighbours, against_outsiders
 from earshot.operators.bloom import probably_in
 from earshot.operators.components import connected_components
 from earshot.operators.joins import spread_join
 
 
-@dataclass(frozen=True)
-class Strips:
-    """How many sets, and how many tokens, a strip holds on average at most. Results do not depend on either."""
-
-    sets: int = 500
-    tokens: int = 1_000_000
-
-    def needed(self, chosen: Column) -> Column:
-        """The aggregate that counts the strips for a group's chosen rows."""
-        by_tokens = F.sum(F.when(chosen, F.col("size"))) / self.tokens
-        return F.ceil(F.greatest(F.count_if(chosen) / self.sets, by_tokens))
-
-
 def linked_classes(candidates: DataFrame, min_percent: int, strips: Strips) -> DataFrame:
     """Give the candidates that links connect a ``label`` that only they have. Others may be left out.
 
-    Strips first meet their neighbours, which is enough to unite a large group of near copies. Then every set
-    outside its group's largest class meets the whole group; no other pair could still join two classes.
+    Strips first meet their neighbours, which is enough to unite a large group of near copies. A second pass
+    brings together only the sets that could still join two classes.
     """
     members = _grouped(candidates, strips)
-    strip = F.pmod(F.xxhash64("doc_id"), F.col("strips"))
-    with_next = F.array_distinct(F.array(strip, F.least(strip + 1, F.col("strips") - 1)))
-    placed = members.withColumn("label", F.col("doc_id")).withColumn("row", F.explode(with_next))
-    placed = placed.withColumns({"column": F.col("row"), "in_row": F.lit(True)})
+    placed = against_neighbours(members.withColumn("label", F.col("doc_id")))
     merges = materialize(_in_tiles(candidates, placed).mapInArrow(partial(_merges, min_percent), "a long, b long"))
     split = members.where("strips > 1")
     if split.isEmpty():
         return merges.toDF("doc_id", "label")
 
     labels = materialize(connected_components(merges).select(F.col("node").alias("doc_id"), "label"))
-    placed = _against_outsiders(_with_labels(split, labels), strips)
     involved = probably_in(candidates, split, ["doc_id"])
+    described = involved.select("doc_id", "blocks", F.size("tokens").alias("n_shared"))
+    placed = against_outsiders(materialize(_with_labels(split, labels).join(described, "doc_id")), min_percent, strips)
     late_merges = _in_tiles(involved, placed).mapInArrow(partial(_merges, min_percent), "a long, b long")
     renames = connected_components(late_merges).select(F.col("node").alias("label"), F.col("label").alias("merged"))
     renamed = spread_join(_with_labels(members, labels), renames, "label", "left")
@@ -64,8 +49,7 @@ def linked_classes(candidates: DataFrame, min_percent: int, strips: Strips) -> D
 
 def linked_pairs(candidates: DataFrame, min_percent: int, strips: Strips) -> DataFrame:
     """Every link between candidates, as ``doc_a`` below ``doc_b`` with their ``jaccard`` similarity."""
-    members = _grouped(candidates, strips).withColumn("label", F.col("doc_id"))
-    placed = _meeting(members, F.pmod(F.xxhash64("doc_id"), F.col("strips")), F.col("strips"))
+    placed = against_all(_grouped(candidates, strips).withColumn("label", F.col("doc_id")))
     schema = "doc_a long, doc_b long, jaccard double"
     return _in_tiles(candidates, placed).mapInArrow(partial(_links, min_percent), schema)
 
@@ -75,7 +59,7 @@ def _grouped(candidates: DataFrame, strips: Strips) -> DataFrame:
     edges = candidates.select(F.col("doc_id").alias("a"), F.explode("blocks").alias("b"))
     groups = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
     members = materialize(candidates.select("doc_id", "size").join(groups, "doc_id"))
-    counted = members.groupBy("group").agg(F.count("*").alias("sets"), strips.needed(F.lit(True)).alias("strips"))
+    counted = members.groupBy("group").agg(F.count("*").alias("sets"), strips.needed().alias("strips"))
     return materialize(spread_join(members, counted.where("sets > 1").drop("sets"), "group"))
 
 
@@ -83,26 +67,6 @@ def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _against_outsiders(members: DataFrame, strips: Strips) -> DataFrame:
-    """Strips of outsiders come first and meet all strips. Those of the largest class meet only them."""
-    classes = members.groupBy("group", "label").count()
-    largest = classes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    marked = materialize(spread_join(members, largest, "group"))
-    outside = F.col("label") != F.col("largest")
-    counted = marked.groupBy("group").agg(strips.needed(outside).alias("outer"), strips.needed(~outside).alias("inner"))
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-    strip = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    partners = F.when(outside, outer + inner).otherwise(outer)
-    return _meeting(spread_join(marked, counted.where(outer > 0), "group"), strip, partners)
-
-
-def _meeting(members: DataFrame, strip: Column, partners: Column) -> DataFrame:
-    """Place each member in the tiles where its strip meets the first ``partners`` strips."""
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    row = F.least(strip, F.col("partner"))
-    return paired.withColumns({"row": row, "column": F.greatest(strip, F.col("partner")), "in_row": strip == row})
-
-
 def _in_tiles(candidates: DataFrame, placed: DataFrame) -> DataFrame:
     tile = ["group", "row", "column"]
     rows = candidates.select("doc_id", "tokens").join(placed, "doc_id")

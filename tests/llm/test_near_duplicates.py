@@ -11,7 +11,7 @@ from earshot.llm.jaccard_join import JaccardJoin
 from earshot.llm.minhash import MinHasher
 from earshot.llm.shared_shingles import Buckets
 from earshot.llm.signature_tree import Classes, TokenSet, build_trees, similar_pairs
-from earshot.llm.tiles import Strips
+from earshot.llm.strips import Strips
 from tests.llm.corpus import all_components, all_links, documents, edited, prose, shingles, words
 
 CHAIN, PASSAGE, CROWD, LONG = words("chain", 300), prose("passage", 60), prose("crowd", 60), prose("long", 80_000)
@@ -80,6 +80,13 @@ def test_components_equal_brute_force(spark, join):
     assert sorted(map(tuple, join.components(documents(spark, ROWS)).collect())) == sorted(expected)
 
 
+def test_a_long_chain_of_small_classes_equals_brute_force(spark):
+    ribbon, starts = words("ribbon", 1500), random.Random(1).sample(range(1460), 300)
+    chain = {doc_id: " ".join(ribbon[start : start + 40]) for doc_id, start in enumerate(starts)}
+    found = CRAMPED.components(documents(spark, chain.items())).select("doc_id", "component_id")
+    assert dict(found.collect()) == all_components(chain)
+
+
 def test_links_and_membership_equal_brute_force(spark):
     links, members = CRAMPED.links(documents(spark, ROWS))
     originals = {text or "": doc_id for doc_id, text in sorted(CORPUS.items(), reverse=True)}
