@@ -5,14 +5,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.sources import files
+
 K = TypeVar("K")
 V = TypeVar("V")
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
@@ -41,10 +46,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor. Unlike ``checkpoint()`` it also gives the planner a true size and
     lets each reader prune columns, which keeps the joins of iterative jobs well planned.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of several steps, and free the space that those steps took."""
+    folder = _step_folder(spark)
+    with temporary_steps(spark):
+        return _stored(job(), folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free the folders that :func:`materialize` makes inside this block, and no others, once it ends or fails.
+
+    Whatever is to outlast the block must have been written elsewhere by then.
+    """
+    folders: list[str] = []
+    outer_block = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer_block)
+        for folder in folders:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark, "step")
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -65,5 +102,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def map_together(spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
     """Run an independent Spark action per key at the same time, and wait for all before raising."""
     with ThreadPoolExecutor() as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        running = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: outcome.result() for key, outcome in running.items()}

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.execution import materialize
+from earshot.execution import materialize, materialize_job
 from earshot.operators.joins import spread_join
 from earshot.star import PLAY_KEY, known_credits
 
@@ -85,8 +85,12 @@ def artist_communities(fact: DataFrame, credits: DataFrame, artists: DataFrame)
     ``affinity`` is the share of an artist's listening that comes from its community's listeners. An
     artist that nobody has played is a community of its own, with an affinity of 0.
     """
-    placed = find_scenes(materialize(listening_links(fact, known_credits(credits, artists)))).artists
-    members = materialize(placed.join(artists, "artist_id"))
+
+    def place_artists() -> DataFrame:
+        links = materialize(listening_links(fact, known_credits(credits, artists)))
+        return find_scenes(links).artists.join(artists, "artist_id")
+
+    members = materialize_job(fact.sparkSession, place_artists)
     leader = F.min(F.struct(-F.round("weight", 9), "artist_id", "artist_name"))
     communities = members.groupBy("scene").agg(leader.alias("leader"), F.count("*").alias("size"))
     described = spread_join(members.select("artist_id", "scene", "affinity"), communities, "scene")

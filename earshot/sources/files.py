@@ -8,19 +8,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def full_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme and independent of the working directory."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of a folder's entries. A missing folder has none."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     # Printing the paths as {a,b} takes one call to the JVM, where reading them one by one takes three each.
@@ -31,35 +31,36 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as output:
         output.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as content:
         return content.readAllBytes().decode()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name that nothing else has."""
-    file_system, new_location = _locate(spark, target)
+    file_system, new_location = locate(spark, target)
     if file_system.exists(new_location):
         raise FileExistsError(target)
     file_system.mkdirs(new_location.getParent())
-    if not file_system.rename(_locate(spark, source)[1], new_location):
+    if not file_system.rename(locate(spark, source)[1], new_location):
         raise OSError(f"Could not rename {source} to {target}.")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -1,10 +1,20 @@
 """Scratch space and parallel actions."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from earshot.execution import map_together, materialize, scratch_folder, use_all_cores
+from earshot.execution import (
+    map_together,
+    materialize,
+    materialize_job,
+    scratch_folder,
+    temporary_steps,
+    use_all_cores,
+)
+from earshot.plans.streams import stream_ingest_history
 from earshot.sources.database import embedded_database
 
 
@@ -17,6 +27,14 @@ def cluster_session(checkpoint_dir: str | None) -> Mock:
     return session
 
 
+@pytest.fixture
+def new_steps(spark):
+    """Count the materialized steps that scratch space has gained since the test began."""
+    shared = Path(urlparse(scratch_folder(spark, "step")).path).parent
+    before = set(shared.glob("earshot-step-*"))
+    return lambda: len(set(shared.glob("earshot-step-*")) - before)
+
+
 def test_scratch_folders_are_fresh_and_lie_in_the_clusters_shared_folder():
     session = cluster_session("hdfs://shared/checkpoints/")
     first, second = scratch_folder(session, "step"), scratch_folder(session, "step")
@@ -38,6 +56,27 @@ def test_materialized_rows_are_read_back_from_scratch_space(spark):
     assert all(shared in file for file in copy.inputFiles())
 
 
+def test_a_failing_block_frees_its_own_steps_in_all_threads_and_no_others(spark, new_steps):
+    earlier = materialize(spark.range(3))
+    with pytest.raises(InterruptedError), temporary_steps(spark):
+        map_together(spark, lambda rows: materialize(spark.range(rows)), [1, 2])
+        assert new_steps() == 3
+        raise InterruptedError
+    assert (new_steps(), earlier.count()) == (1, 3)
+
+
+def test_a_jobs_result_outlasts_its_steps_but_not_the_block_around_it(spark, new_steps):
+    with temporary_steps(spark):
+        result = materialize_job(spark, lambda: materialize(spark.range(5)).where("id > 2"))
+        assert (new_steps(), result.count()) == (1, 2)
+    assert new_steps() == 0
+
+
+def test_ingest_batches_leave_no_steps_behind(spark, awkward_dir, new_steps):
+    assert stream_ingest_history(spark, awkward_dir, deliveries=1).count() > 0
+    assert new_steps() == 0
+
+
 def test_only_scans_with_few_splits_are_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(1_000, numPartitions=3 * cores)
