@@ -3,10 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.execution import materialize
+from earshot.execution import materialize_job
 from earshot.llm import bpe, mixing, pii, quality
 from earshot.llm.jaccard_join import JaccardJoin
 from earshot.llm.queries import MIXTURE, default_tokenizer, read, with_domain
@@ -65,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass the folder's ``documents`` through all stages. Each result is written as Parquet and read again."""
+    """Pass the folder's ``documents`` through all stages. Each result is written as Parquet and read again.
+
+    The scratch space of a stage is freed as soon as its result is written.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
