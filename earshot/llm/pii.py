@@ -1,6 +1,6 @@
 """Sanitising personal data, and the words that would give it away, with built-in functions only.
 
-Patterns find the protected entities. Masking one is not enough if the words around it are seen with
+Patterns find the protected entities. Masking one is not enough if words in its text are seen with
 hardly anything else. Following Sánchez and Batet (2016), a term's *disclosure* of an entity is their
 pointwise mutual information over the entity's information content, both counted in documents of the
 corpus: 0 if the term says nothing about the entity, 1 if it never occurs without it.
@@ -68,7 +68,7 @@ KINDS = (*DETECTORS, TERM_KIND)
 class DisclosurePolicy:
     """When a term gives an entity away, and what becomes of it.
 
-    Terms co-occur with an entity within ``context_chars`` of it, and must do so in ``min_texts`` different
+    Terms co-occur with an entity anywhere in a text that holds it, and must do so in ``min_texts`` different
     texts, since every rare word co-occurs once with something. From a disclosure of ``remove_from`` a term
     is removed. From ``generalise_from`` it gives way to its entry in ``broader_terms``, whose keys are in
     lower case, or else to ``[NAME]`` or ``[WORD]``, by whether it starts with a capital.
@@ -76,7 +76,6 @@ class DisclosurePolicy:
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    context_chars: int = 100
     min_texts: int = 2
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
@@ -86,7 +85,7 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points; they are listed in the order of
     :data:`KINDS`, then by start. Entities become ``[EMAIL]`` and the like, and one mask covers those that
-    overlap. A term that discloses an entity beside it is changed throughout that document.
+    overlap. A term that discloses an entity is changed throughout each document that holds the entity.
 
     Documents without an entity, null and empty ones too, stay as they are and have no spans. Texts of any
     length are read whole. Repeated rows stay and count as documents. Other columns, ids included, are only
@@ -97,9 +96,9 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     affected = materialize(packed.where(_has_entity(text)).withColumn("text_id", F.unhex(F.sha2(text, 256))))
     texts = materialize(affected.groupBy("text_id", text.alias("text")).agg(F.count("*").alias("copies")))
 
-    mentions = materialize(_mentions(texts, policy.context_chars))
+    mentions = materialize(_mentions(texts))
     masks = mentions.select("text_id", "kind", *_PLACE, F.format_string("[%s]", F.upper("kind")).alias("mask"))
-    terms = _term_masks(texts, _disclosing_terms(docs, mentions, policy), policy)
+    terms = _term_masks(texts, _disclosing_terms(docs, texts, mentions, policy), policy)
     edited = spread_join(affected, _edits(masks.unionByName(terms)), "text_id")
 
     changed = edited.select("row", _masked(text, F.col("edits")).alias("text"), "spans")
@@ -118,14 +117,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _pieces(text: Column, pattern: str) -> Column:
-    """Each match as its ``value``, with all the text ``before`` and ``after`` it up to the neighbouring matches."""
+    """Each match as its ``value``, with all the text ``before`` it since the previous match."""
 
     def between(gaps: Column) -> Column:
         return F.transform(
             _matches(text, pattern),
-            lambda value, n: F.struct(
-                n.alias("match_no"), gaps[n].alias("before"), value.alias("value"), gaps[n + 1].alias("after")
-            ),
+            lambda value, n: F.struct(n.alias("match_no"), gaps[n].alias("before"), value.alias("value")),
         )
 
     return let(F.split(text, pattern), between)
@@ -138,11 +135,11 @@ def _located(pieces: DataFrame) -> DataFrame:
     for unit, length in (("", F.length), ("_byte", F.octet_length)):
         end = F.sum(length("before") + length("value")).over(in_order)
         places |= {f"start{unit}": end - length("value"), f"end{unit}": end}
-    return pieces.withColumns(places).drop("before", "after")
+    return pieces.withColumns(places).drop("before")
 
 
-def _mentions(texts: DataFrame, context_chars: int) -> DataFrame:
-    """One row per accepted match, with the distinct terms ``nearby``."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per accepted match, with its place and its ``entity``."""
     by_kind = (
         F.struct(F.lit(kind).alias("kind"), _pieces(F.col("text"), detector.pattern).alias("pieces"))
         for kind, detector in DETECTORS.items()
@@ -150,13 +147,8 @@ def _mentions(texts: DataFrame, context_chars: int) -> DataFrame:
     kinds = texts.select("text_id", "copies", F.inline(F.array(*by_kind)))
     pieces = kinds.select("text_id", "copies", "kind", F.inline("pieces"))
 
-    # One more character is read on each side, to leave out the term that reaches beyond the context.
-    wider = context_chars + 1
-    before = F.regexp_replace(F.lpad(F.right("before", F.lit(wider)), wider, " "), f"^{TERM}", "")
-    after = F.regexp_replace(F.rpad("after", wider, " "), rf"{TERM}\z", "")
     accepted = F.coalesce(*(F.when(F.col("kind") == kind, d.accepts(F.col("value"))) for kind, d in DETECTORS.items()))
-    described = pieces.withColumn("nearby", F.when(accepted, _terms(F.concat_ws(" ", before, after))))
-    return _located(described).where(F.col("nearby").isNotNull()).withColumn("entity", _entity())
+    return _located(pieces).where(accepted).withColumn("entity", _entity())
 
 
 def _entity() -> Column:
@@ -169,28 +161,47 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(_matches(F.lower(text), TERM))
 
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per text, the terms that disclose one of its entities, with their highest ``disclosure``."""
-    documents = F.sum("copies")
-    contexts = mentions.select("text_id", "copies", "entity", F.explode("nearby").alias("term")).distinct()
-    together = (
-        contexts.groupBy("entity", "term")
-        .agg(documents.alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """Per text, its entities that are in at least ``min_texts`` texts, and the documents ``with_entity``.
+
+    Entities in just the same texts are disclosed by the same terms, so one stands for all. That spares pairing
+    each address of a recurring list with each of its words. A set of texts is known by a digest of 128 bits.
+    """
     holders = mentions.select("text_id", "copies", "entity").distinct()
-    entity_counts = holders.groupBy("entity").agg(documents.alias("with_entity"))
-    all_terms = docs.select(F.explode(_terms(whole_text())).alias("term"))
-    term_counts = all_terms.groupBy("term").agg(F.count("*").alias("with_term"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "text_id")) for half in range(2)))
+    counts = holders.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), digest.alias("held_by")
+    )
+    recurring = counts.where(F.col("texts") >= min_texts)
+    standing_in = recurring.groupBy("held_by", "with_entity").agg(F.min("entity").alias("entity"))
+    return materialize(spread_join(holders, standing_in.drop("held_by"), "entity"))
+
 
+def _disclosing_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per text, the terms that disclose one of its entities, with their highest ``disclosure``."""
     information = F.log(docs.count() / F.col("with_entity"))
-    disclosure = F.try_divide(F.log(F.col("with_both") / F.col("with_term")) + information, information)
+    threshold = min(policy.generalise_from, policy.remove_from)
+
+    def disclosure(with_both: Column) -> Column:
+        return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
+
+    entities = _recurring_entities(mentions, policy.min_texts)
+    term = F.explode(_terms(whole_text())).alias("term")
+    term_counts = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    own_terms = texts.join(entities, "text_id", "left_semi").select("text_id", term)
+    counted = spread_join(own_terms, term_counts.where(F.col("with_term") >= policy.min_texts), "term")
+
+    # Two things share at most the documents of the rarer one, so this drops no pair that could reach the threshold.
+    within_reach = disclosure(F.least("with_entity", "with_term")) >= threshold
+    pairs = materialize(spread_join(counted, entities, "text_id").where(within_reach))
     disclosing = (
-        spread_join(spread_join(together, entity_counts, "entity"), term_counts, "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "term", disclosure(F.col("with_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold)
     )
-    exposed = spread_join(contexts, disclosing, ["entity", "term"])
+    exposed = spread_join(pairs, disclosing, ["entity", "term"])
     return materialize(exposed.groupBy("text_id", "term").agg(F.max("disclosure").alias("disclosure")))
 
 
@@ -208,10 +219,14 @@ def _edits(masks: DataFrame) -> DataFrame:
     """Per text, its ``spans`` and its ``edits``, each of which knows the byte that the earlier ones reach."""
     reach, is_term = F.col("reach"), F.col("kind") == TERM_KIND
     in_order = Window.partitionBy("text_id").orderBy("start", is_term, F.desc("end"), "kind")
-    earlier_end = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    needed = masks.withColumn("reach", F.coalesce(earlier_end, F.lit(0))).where(~is_term | (F.col("end_byte") > reach))
-
-    mask = F.when(F.col("start_byte") >= reach, F.col("mask")).otherwise("")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ends = {"reach": F.col("end_byte"), "entity_reach": F.when(~is_term, F.col("end_byte"))}
+    reached = masks.withColumns({name: F.coalesce(F.max(end).over(earlier), F.lit(0)) for name, end in ends.items()})
+    needed = reached.where(~is_term | (F.col("end_byte") > reach))
+
+    # An entity keeps its mask when a term runs into it.
+    covered_to = F.when(is_term, reach).otherwise(F.col("entity_reach"))
+    mask = F.when(F.col("start_byte") >= covered_to, F.col("mask")).otherwise("")
     ranked_span = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     return needed.groupBy("text_id").agg(
         F.sort_array(F.collect_list(F.struct("reach", "start_byte", "end_byte", mask.alias("mask")))).alias("edits"),

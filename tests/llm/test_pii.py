@@ -6,6 +6,7 @@ All addresses, numbers and names here are made up for the tests.
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -106,5 +107,31 @@ def test_disclosing_terms_are_removed_or_generalised(spark):
     assert found[4].text == "the only hermit [EMAIL]"
 
 
+def test_terms_count_wherever_they_stand_in_a_text(spark):
+    # Each name is only in the documents of its address. "Quillon" is always far from it, "Marwick" is near it in
+    # 2 of 10, a number that is no card parts "Tessaly" from it, and "müller" reaches into it.
+    filler = " the" * 100
+    expected = {
+        **{f"Quillon{filler} {n} q@example.org": f"{filler} {n} [EMAIL]" for n in range(2)},
+        **{f"Marwick {n} m@example.org": f" {n} [EMAIL]" for n in range(2)},
+        **{f"Marwick{filler} {n} m@example.org": f"{filler} {n} [EMAIL]" for n in range(8)},
+        **{f"Tessaly 1{n}, {CARD}": f" 1{n}, [CARD]" for n in range(2)},
+        **{f"{n} müller@example.org": f"{n} [EMAIL]" for n in range(2)},
+        "the hermit h@example.org": "the hermit [EMAIL]",
+        "the rest": "the rest",
+    }
+    texts = [*expected, "the hermit h@example.org", *["the rest"] * 200]
+    found = {row.doc_id: row.text for row in sanitize(documents(spark, enumerate(texts))).collect()}
+    assert found == {n: expected[text] for n, text in enumerate(texts)}
+
+
+def test_a_long_address_list_in_two_texts_loses_all_its_names(spark):
+    names = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    listed = "".join(f"{name} {name}@example.org\n" for name in names)
+    rows = [(0, f"{listed}0"), (1, f"{listed}1"), (2, "the rest")]
+    found = {row.doc_id: row.text for row in sanitize(documents(spark, rows)).collect()}
+    assert found == {n: " [EMAIL]\n" * len(names) + str(n) for n in range(2)} | {2: "the rest"}
+
+
 def test_no_documents(spark):
     assert sanitize(documents(spark, [])).collect() == []
