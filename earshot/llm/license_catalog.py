@@ -29,10 +29,12 @@ LICENSE_NAMES = {
     "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
 }
+# Copies of a licence often leave out the appendix that follows this line.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: short licences in full, standard file headers and one-line notices."""
+    """Rows of ``license`` and ``text``: licences in full, standard file headers and one-line notices."""
     openings = [" ".join(words) for words in product(NOTICE_SUBJECTS, NOTICE_VERBS, ("", "the", "a"))]
     named = _rows(spark, [(spdx_id, name) for spdx_id, names in LICENSE_NAMES.items() for name in names])
     notices = (
@@ -52,7 +54,10 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fixed_wordings() -> Iterator[tuple[str, str]]:
     for file in (resources.files(__package__) / "license_texts").iterdir():
-        yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        spdx_id, text = file.name.removesuffix(".txt").removesuffix(".full"), file.read_text(encoding="utf-8")
+        yield spdx_id, text
+        if _END_OF_TERMS in text:
+            yield spdx_id, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS
     for spdx_id in LICENSE_NAMES:
         yield spdx_id, f"SPDX-License-Identifier: {spdx_id}"
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."

@@ -1,5 +1,7 @@
 """Licence scans by canonical digest, with built-in functions only."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,20 @@ _TITLE_LINE = r"\A\s*+(?:the )?(?:[\w.-]++ ){1,2}licen[sc]e(?: \([\w.-]++\))?\s*
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look each document up among the wordings of ``catalog``, which has ``license`` and ``text``.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds notices inside other
-    texts. There is one row per ``doc_id``: its sorted ``licenses``; ``is_license``, whether the entire text is
-    a known wording; and ``matches``, each with its ``license``, ``scope`` and position ``part_no`` from 0.
+    The entire text is looked up, and so is each entire paragraph, line and run of consecutive lines, which finds
+    licences and notices inside other texts. There is one row per ``doc_id``: its sorted ``licenses``;
+    ``is_license``, whether the entire text is a known wording; and ``matches``, each with its ``license``,
+    ``scope`` and position ``part_no`` from 0. A run has the position of its first line.
 
     Null and empty texts match nothing. Texts of any length are read whole. Rows with one id, or with none, give
     one row with all their matches. A wording listed under several licences gives them all. Other columns are
     ignored, and no rows give no rows.
     """
     wordings = catalog.select("license", _squeezed(canonical_lines(F.col("text"))).alias("wording"))
-    known = wordings.where(F.col("wording") != "").select("license", _digest(F.col("wording")).alias("digest"))
-    parts = docs.select("doc_id", F.inline(let(canonical_lines(whole_text()), _parts)))
+    wordings = wordings.where(F.col("wording") != "")
+    known = wordings.select("license", _digest(F.col("wording")).alias("digest"))
+    sizes = _sizes_by_opening(wordings)
+    parts = docs.select("doc_id", F.inline(let(canonical_lines(whole_text()), lambda lines: _parts(lines, sizes))))
     looked_up = spread_join(parts, broadcast_if_few(known.dropna().distinct()), "digest", "left")
 
     match = F.when(F.col("license").isNotNull(), F.struct("license", "scope", "part_no"))
@@ -77,8 +82,48 @@ def _digest(wording: Column) -> Column:
     return F.sha2(wording, 256)
 
 
-def _parts(lines: Column) -> Column:
-    """The digest of the entire text and, where it has several, of each paragraph and line."""
+def _sizes_by_opening(wordings: DataFrame) -> dict[str, list[int]]:
+    """The sizes in bytes of the wordings with each opening. Openings are as long as the shortest wording."""
+    width = wordings.agg(F.min(F.length("wording"))).first()[0] or 0
+    by_opening = wordings.groupBy(F.left("wording", F.lit(width)))
+    return dict(by_opening.agg(F.collect_set(F.octet_length("wording"))).collect())
+
+
+def _runs(lines: Column, sizes: dict[str, list[int]]) -> Column:
+    """The digest of each run of several, but not all, of the ``lines`` that has the opening and size of a wording."""
+    width = F.lit(max(map(len, sizes), default=0))
+    sizes_of = F.from_json(F.lit(json.dumps(sizes)), "map<string, array<int>>")
+
+    def with_openings(heads: Column) -> Column:
+        return F.transform(
+            heads,
+            lambda _, n: F.struct(
+                n.alias("line_no"), F.left(F.array_join(F.slice(heads, n + 1, width), ""), width).alias("opening")
+            ),
+        )
+
+    def runs_from(start: Column) -> Column:
+        def line_count(size: Column) -> Column:
+            def extended(run: Column, line: Column) -> Column:
+                longer = F.array(run[0] + 1, run[1] + F.octet_length(line))
+                return F.when(run[1] < size, longer).otherwise(run)
+
+            following = F.slice(lines, start["line_no"] + 1, size)
+            return F.aggregate(following, F.lit([0, 0]), extended, lambda run: F.when(run[1] == size, run[0]))
+
+        def described(count: Column) -> Column:
+            digest = _digest(F.array_join(F.slice(lines, start["line_no"] + 1, count), ""))
+            return F.struct(F.lit("run").alias("scope"), start["line_no"].alias("part_no"), digest.alias("digest"))
+
+        counts = F.transform(sizes_of[start["opening"]], line_count)
+        return F.transform(F.filter(counts, lambda count: count.between(2, F.size(lines) - 1)), described)
+
+    starts = let(F.transform(lines, lambda line: F.left(line, width)), with_openings)
+    return F.flatten(F.transform(F.filter(starts, lambda start: start["opening"].isin(list(sizes))), runs_from))
+
+
+def _parts(lines: Column, sizes: dict[str, list[int]]) -> Column:
+    """The digest of the entire text and, where it has several, of each paragraph, line and possible run."""
 
     def digests(scope: str, parts: Column) -> Column:
         return F.transform(
@@ -93,5 +138,7 @@ def _parts(lines: Column) -> Column:
         return let(filled, lambda parts: F.when(F.size(parts) > 1, parts).otherwise(F.array()))
 
     return F.concat(
-        digests("text", F.array(lines)), digests("paragraph", split_at("\n\n+")), digests("line", split_at("\n"))
+        digests("text", F.array(lines)),
+        digests("paragraph", split_at("\n\n+")),
+        let(split_at("\n"), lambda filled: F.concat(digests("line", filled), _runs(filled, sizes))),
     )

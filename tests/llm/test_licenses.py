@@ -47,6 +47,31 @@ def test_matches_say_where_they_are(scanned):
     assert list(map(tuple, matches)) == [("CC-BY-NC-4.0", "line", 0), ("MIT", "line", 2)]
 
 
+def test_long_licences_are_known_in_full(spark):
+    named = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [(spdx_id, wording(f"{spdx_id}.full")) for spdx_id in named]
+    texts.append(("Apache-2.0", wording("Apache-2.0.full").partition("APPENDIX")[0]))
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(texts)])
+    found = scan_licenses(docs, default_catalog(spark)).collect()
+    whole = {row.doc_id: [m.license for m in row.matches if m.scope == "text"] for row in found if row.is_license}
+    assert whole == {n: [spdx_id] for n, (spdx_id, _) in enumerate(texts)}
+
+
+def test_wordings_of_several_paragraphs_are_found_inside_other_texts(spark):
+    narrow = "\n\n".join(textwrap.fill(paragraph, 16) for paragraph in BSD.split("\n\n"))
+    cases = [
+        (f"{textwrap.indent(wording('Apache-2.0'), '# ')}import os\n", [("Apache-2.0", "run", 0)]),
+        (f"Über uns\n\nCopyright (c) 2021 Ada Example\n\n{MIT}\n{prose(1)}", [("MIT", "run", 1)]),
+        (f"int a;\nint b;\n/*\n{narrow}\n*/", [("BSD-3-Clause", "run", 2)]),
+        (f"Terms\n{wording('LGPL-3.0-only.full')}{prose(2)}", [("LGPL-3.0-only", "run", 1)]),
+        (f"Terms\n\n{MIT.replace('free of charge', 'free of change')}", []),
+        (f"Terms\n\n{MIT.rstrip()} Except on Sundays.", []),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = scan_licenses(docs, default_catalog(spark)).collect()
+    assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == {n: case[1] for n, case in enumerate(cases)}
+
+
 def test_a_folder_of_texts_is_a_catalog(spark, tmp_path):
     for name in ("Own-1.0", "Own-1.0-alias"):
         (tmp_path / f"{name}.txt").write_text("Use it\nas you like.")
