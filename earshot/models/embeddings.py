@@ -1,51 +1,81 @@
 """Track vectors from the order of plays, by iterated neighbour averaging (Rychalska et al., ICONIP 2021).
 
 Every track starts at a random point and repeatedly moves to the normalised mean of the tracks heard
-right before and after it. Each pass is a join and a sum, so unlike with Word2Vec, no single machine
-ever holds the vocabulary.
+right before and after it. The pairs of tracks are dealt into blocks once and stay there. Each pass sends a
+vector to the blocks that need it, where a join and a sum give the next ones.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.operators.joins import spread_join
+from earshot.operators.blocks import BLOCK, ROUTE, Blocks, join_in_blocks, kept
+from earshot.operators.joins import stack
+from earshot.operators.pairs import both_ways
 from earshot.reports.habits import with_next_track
 
 # Each play also counts as its own context, which damps oscillation and keeps tracks heard only alone.
 OWN_CONTEXT = 0.5
+PLAYS_PER_BLOCK = 30_000_000
 
 
 def track_vectors(plays: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
     """Each played track with a unit ``embedding``; the dot product of two is their similarity."""
-    contexts = materialize(_contexts(plays).hint("rebalance", "track_id"))
-    # A column per axis keeps the sums in generated code, which the functions on arrays are not.
-    axes = [f"x{number}" for number in range(dimensions)]
-    sums = [F.expr(f"float(sum({axis} * weight / norm)) AS {axis}") for axis in axes]
-    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-
-    random_start = (f"xxhash64(context_id, '{axis}') / power(2, 63) AS {axis}" for axis in axes)
-    pulls = contexts.selectExpr("*", *random_start, "1 AS norm")
-    for _ in range(passes):
-        placed = materialize(pulls.groupBy("track_id").agg(*sums).selectExpr("*", f"sqrt({squares}) AS norm"))
-        pulls = spread_join(contexts, placed.withColumnRenamed("track_id", "context_id"), "context_id")
-    unit_vector = ", ".join(f"float({axis} / norm)" for axis in axes)
-    return placed.selectExpr("track_id", f"array({unit_vector}) AS embedding")
+    timed = plays.where(F.isnotnull("played_at"))
+    blocks = Blocks.holding(plays.sparkSession, timed.count(), PLAYS_PER_BLOCK)
+    # Tracks travel as hashes, which are far shorter than ids. Should two share a hash, the next seed parts them.
+    for seed in count():
+        with (
+            kept(_contexts(timed, blocks, seed), "context") as contexts,
+            kept(_tracks(contexts, blocks), "track") as tracks,
+        ):
+            if tracks.where(F.size("ids") > 1).isEmpty():
+                return materialize(_averaged(contexts, tracks, blocks, dimensions, passes))
+
+
+def _track_hash(seed: int) -> Column:
+    return F.when(F.isnotnull("track_id"), F.xxhash64(F.lit(seed), "track_id"))
 
 
-def _contexts(plays: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``context_id`` for each track. Hits are everyone's context and are discounted."""
+def _contexts(plays: DataFrame, blocks: Blocks, seed: int) -> DataFrame:
+    """How often, ``n``, each ``track`` meets each ``context``. Where it meets itself, it has its ``track_id``."""
+    steps = with_next_track(plays.withColumn("track_id", _track_hash(seed))).dropna().toDF("a", "b")
+    neighbours = steps.select(both_ways("track", "context"), F.lit(1.0).alias("n"))
+    own = {"track": _track_hash(seed), "context": _track_hash(seed), "n": F.lit(OWN_CONTEXT)}
+    meetings = stack([neighbours, plays.select("track_id").dropna().withColumns(own)])
+    # Sorted rows repeat most of the row before, which the shuffle's compression leaves out.
+    placed = blocks.place(meetings.sortWithinPartitions("track", "context"), "track")
+    return placed.groupBy("context", "track", "track_id", BLOCK).agg(F.sum("n").alias("n"))
 
-    def context(track: str, neighbour: str, amount: float) -> Column:
-        return F.struct(F.col(track).alias("track_id"), F.col(neighbour).alias("context_id"), F.lit(amount).alias("n"))
 
-    seen = F.array(
-        context("track_id", "track_id", OWN_CONTEXT),
-        context("track_id", "next_track_id", 1.0),
-        context("next_track_id", "track_id", 1.0),
+def _tracks(contexts: DataFrame, blocks: Blocks) -> DataFrame:
+    """Each hash's ``ids``, its ``total`` of meetings and its route. Meetings are mutual, so its own rows tell all."""
+    return (
+        contexts.groupBy("track", BLOCK, "track_id", blocks.home("context").alias("to"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("track", BLOCK)
+        .agg(F.collect_list("track_id").alias("ids"), F.sum("n").alias("total"), F.collect_set("to").alias(ROUTE))
     )
-    meetings = with_next_track(plays).select(F.inline(seen)).dropna()
-    counts = meetings.groupBy("track_id", "context_id").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("context_id").agg(F.sum("n").alias("total"))
-    weight = F.col("n") / F.sqrt("total")
-    return spread_join(counts, totals, "context_id").select("track_id", "context_id", weight.alias("weight"))
+
+
+def _averaged(contexts: DataFrame, tracks: DataFrame, blocks: Blocks, dimensions: int, passes: int) -> DataFrame:
+    def offered(senders: DataFrame, value: Column | str) -> DataFrame:
+        return blocks.send(senders.select(F.col("track").alias("context"), "total", value, ROUTE))
+
+    track_id = F.col("ids")[0]
+    # An expression per axis keeps the sums in generated code, which the functions on arrays are not.
+    axes = range(dimensions)
+    norm = F.sqrt(F.expr(" + ".join(f"vector[{axis}] * vector[{axis}]" for axis in axes)))
+    offers = offered(tracks, track_id.alias("context_id")).withColumn("norm", F.lit(1))
+    coordinates = [f"xxhash64(context_id, 'x{axis}') / power(2, 63)" for axis in axes]
+    for _ in range(passes):
+        # Hits are everyone's context and are discounted.
+        pulls = join_in_blocks(contexts, offers, "context").withColumn("weight", F.col("n") / F.sqrt("total"))
+        sums = (F.expr(f"float(sum({coordinate} * weight / norm))") for coordinate in coordinates)
+        placed = join_in_blocks(pulls.groupBy("track", BLOCK).agg(F.array(*sums).alias("vector")), tracks, "track")
+        offers = offered(placed, "vector").withColumn("norm", norm)
+        coordinates = [f"vector[{axis}]" for axis in axes]
+    unit_vector = F.array(*(F.expr(f"float({coordinate} / norm)") for coordinate in coordinates))
+    return placed.withColumn("norm", norm).select(track_id.alias("track_id"), unit_vector.alias("embedding"))

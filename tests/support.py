@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot import execution
 from earshot.schema import ALL_TABLES, Table
 from earshot.sources import parquet
 
@@ -92,6 +93,19 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+@contextmanager
+def shuffles_of_steps() -> Iterator[list[int]]:
+    """Count the rows that are shuffled for each result that is materialized inside this block."""
+    store, counts = execution._stored, []
+
+    def count_and_store(rows: DataFrame, folder: str) -> DataFrame:
+        counts.append(shuffled_rows(rows))
+        return store(rows, folder)
+
+    with patch.object(execution, "_stored", count_and_store):
+        yield counts
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement with every table of the folder as a view."""
     with duckdb.connect() as connection:
