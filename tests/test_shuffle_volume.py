@@ -4,7 +4,7 @@ All listeners, artists and plays here are made up for the tests.
 """
 
 from datetime import timedelta
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 from unittest.mock import patch
 
@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.models import embeddings
+from earshot.networks import lookalikes
 from earshot.schema import CREDITS, PLAYS
-from tests.support import assert_same, at, frame, rows_of, shuffles_of_steps
+from tests.support import assert_same, at, frame, rows_of, shuffles_of_steps, sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +57,22 @@ def test_tracks_that_share_a_hash_keep_vectors_of_their_own(spark):
     with patch.object(embeddings, "_track_hash", lambda seed: track_hash(seed) if seed else F.lit(0)):
         found = embeddings.track_vectors(plays, dimensions=4, passes=1)
     assert_same(found, embeddings.track_vectors(plays, dimensions=4, passes=1))
+
+
+def test_listeners_who_share_a_few_rare_artists_are_not_compared_in_full(spark):
+    random, artists = Random(2), [f"a{number}" for number in range(600)]
+    heard = {listener: random.sample(artists, 30) for listener in range(200)}
+    heard[200] = heard[0][:20] + [f"b{number}" for number in range(10)]
+    with patch.object(lookalikes, "_measured", wraps=lookalikes._measured) as comparison:
+        assert rows_of(lookalikes.similar_listeners(*solo_star(spark, heard))) == [(0, 200, 20, 0.5)]
+    assert comparison.call_args.args[0].count() < 20
+
+
+@pytest.mark.parametrize("threshold", [0.28, 0.5, 0.7])
+def test_no_similar_listeners_are_missed_at_the_edge_of_any_threshold(spark, threshold):
+    random, artists = Random(3), [f"a{number}" for number in range(30)]
+    heard = {listener: random.sample(artists, random.randint(1, 25)) for listener in range(150)}
+    pairs = ((a, b, {*heard[a]} & {*heard[b]}, {*heard[a], *heard[b]}) for a, b in combinations(heard, 2))
+    measured = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in pairs]
+    found = lookalikes.similar_listeners(*solo_star(spark, heard), threshold, min_artists=1)
+    assert sorted_rows(found) == [pair for pair in measured if pair[-1] >= threshold]
