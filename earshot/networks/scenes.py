@@ -4,18 +4,23 @@ This is label propagation that raises bipartite modularity (Barber and Clark, Ph
 It works on the listener-artist links directly, so it needs no pairs of artists or of listeners.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize, materialize_job
+from earshot.operators.blocks import BLOCK, Blocks, join_in_blocks, kept
 from earshot.operators.joins import spread_join
 from earshot.star import PLAY_KEY, known_credits
 
 SIDES = ("listener_id", "artist_id")
 # Modularity lies between -1 and 1. A smaller rise than this is an error of rounding.
 MIN_RISE = 1e-12
+LINKS_PER_BLOCK = 5_000_000
 
 
 class Scenes(NamedTuple):
@@ -25,53 +30,78 @@ class Scenes(NamedTuple):
     listeners: DataFrame
 
 
+class _Layout(NamedTuple):
+    """Per side, the ``links`` in the blocks of its members, and the members' ``routes`` to the other side."""
+
+    blocks: Blocks
+    links: dict[str, DataFrame]
+    routes: dict[str, DataFrame]
+
+
 def listening_links(fact: DataFrame, credits: DataFrame) -> DataFrame:
     """One link per listener and heard artist. The ``weight`` is damped so that a song on repeat does not rule.
 
     A play counts once for every artist of any track that its copies name.
     """
-    versions = fact.groupBy(*PLAY_KEY).agg(F.sort_array(F.collect_set("track_id")).alias("tracks"))
-    alike = versions.groupBy("listener_id", "tracks").agg(F.count("*").alias("plays"))
-    named = alike.withColumn("kind", F.xxhash64("tracks")).withColumn("track_id", F.explode("tracks"))
-    heard = spread_join(named, credits, "track_id").select(*SIDES, "kind", "plays").distinct()
-    return heard.groupBy(*SIDES).agg(F.log1p(F.sum("plays")).alias("weight"))
+    heard = spread_join(fact, credits, "track_id").select(*PLAY_KEY, "artist_id").distinct()
+    return heard.groupBy(*SIDES).agg(F.log1p(F.count("*")).alias("weight"))
 
 
 def find_scenes(links: DataFrame) -> Scenes:
     """Start with one scene per artist, then let listeners and artists in turn move to the scene that fits best.
 
     This goes on until no artist moves or modularity stops rising. No pass can lower it, so that always happens.
-    ``links`` is read twice per pass and should be materialized.
+    ``links`` is read several times and should be materialized. It is shuffled once per side; a pass moves only scenes.
     """
     total = links.agg(F.sum("weight")).first()[0] or 1.0
-    listeners, artists = (links.groupBy(side).agg(F.sum("weight").alias("weight")) for side in SIDES)
-    listeners = listeners.withColumn("scene", F.lit(None).cast("bigint"))
-    artists = materialize(artists.withColumn("scene", F.xxhash64("artist_id")))
-    modularity = -1.0
-    while True:
-        listeners = materialize(_choose_scenes(links, listeners, artists, total))
-        artists = materialize(_choose_scenes(links, artists, listeners, total))
-        moves, reached = artists.agg(F.count_if("moved"), F.sum("surplus") / total).first()
-        if not moves or reached - modularity < MIN_RISE:
-            return Scenes(*(side.drop("moved", "surplus") for side in (artists, listeners)))
-        modularity = reached
-
-
-def _choose_scenes(links: DataFrame, choosers: DataFrame, others: DataFrame, total: float) -> DataFrame:
+    with ExitStack() as caches:
+        layout = _lay_out(links, lambda rows, key: caches.enter_context(kept(rows, key)))
+        listeners, artists = (
+            layout.links[side].groupBy(side, BLOCK).agg(F.sum("weight").alias("weight")).drop(BLOCK) for side in SIDES
+        )
+        listeners = listeners.withColumn("scene", F.lit(None).cast("bigint"))
+        artists = materialize(artists.withColumn("scene", F.xxhash64("artist_id")))
+        modularity = -1.0
+        while True:
+            listeners = materialize(_choose_scenes(links, listeners, artists, total, layout))
+            artists = materialize(_choose_scenes(links, artists, listeners, total, layout))
+            moves, reached = artists.agg(F.count_if("moved"), F.sum("surplus") / total).first()
+            if not moves or reached - modularity < MIN_RISE:
+                return Scenes(*(side.drop("moved", "surplus") for side in (artists, listeners)))
+            modularity = reached
+
+
+def _lay_out(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = lambda rows, _: rows) -> _Layout:
+    """Deal the links into blocks. ``keep`` is given each part with the key that it will be joined on."""
+    blocks = Blocks.holding(links.sparkSession, links.count(), LINKS_PER_BLOCK)
+    placed, routes = {}, {}
+    for side, other in permutations(SIDES):
+        placed[side] = keep(blocks.place(links, side), other)
+        routes[side] = keep(placed[side].groupBy(side, BLOCK).agg(blocks.route(other)), side)
+    return _Layout(blocks, placed, routes)
+
+
+def _choose_scenes(
+    links: DataFrame, choosers: DataFrame, others: DataFrame, total: float, layout: _Layout | None = None
+) -> DataFrame:
     """Put each chooser into the scene to which it has the most weight beyond what chance would give."""
     chooser, other = SIDES if SIDES[0] in choosers.columns else reversed(SIDES)
+    blocks, placed, routes = layout or _lay_out(links)
     volumes = others.groupBy("scene").agg(F.sum("weight").alias("volume"))
+    members = blocks.place(spread_join(others.select(other, "scene"), volumes, "scene"), other)
+    # In this order the shuffle's compression leaves out most copies of a scene and its volume.
+    offers = blocks.send(join_in_blocks(members, routes[other], other).sortWithinPartitions("scene"))
     ties = (
-        spread_join(links, others.select(other, "scene"), other)
-        .groupBy(chooser, "scene")
-        .agg(F.sum("weight").alias("tie"))
+        join_in_blocks(placed[chooser], offers, other)
+        .groupBy(chooser, BLOCK, "scene")
+        .agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
     )
     # Sums of doubles vary in their last digits from run to run, which must not decide a choice.
     surplus = F.round(F.col("tie") - F.col("weight") * F.col("volume") / total, 9)
-    standing = choosers.select(chooser, "weight", F.col("scene").alias("before"))
+    standing = blocks.place(choosers.select(chooser, "weight", F.col("scene").alias("before")), chooser)
     return (
-        spread_join(spread_join(ties, volumes, "scene"), standing, chooser)
-        .groupBy(chooser)
+        join_in_blocks(ties, standing, chooser)
+        .groupBy(chooser, BLOCK)
         .agg(F.max(F.struct(surplus.alias("surplus"), "scene", "tie", "weight", "before")).alias("best"))
         .select(chooser, "best.*")
         .withColumns({"affinity": F.col("tie") / F.col("weight"), "moved": ~F.col("scene").eqNullSafe(F.col("before"))})

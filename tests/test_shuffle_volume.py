@@ -3,6 +3,7 @@
 All listeners, artists and plays here are made up for the tests.
 """
 
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -12,8 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.execution import materialize
 from earshot.models import embeddings
-from earshot.networks import lookalikes
+from earshot.networks import lookalikes, scenes
 from earshot.schema import CREDITS, PLAYS
 from tests.support import assert_same, at, frame, rows_of, shuffles_of_steps, sorted_rows
 
@@ -76,3 +78,17 @@ def test_no_similar_listeners_are_missed_at_the_edge_of_any_threshold(spark, thr
     measured = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in pairs]
     found = lookalikes.similar_listeners(*solo_star(spark, heard), threshold, min_artists=1)
     assert sorted_rows(found) == [pair for pair in measured if pair[-1] >= threshold]
+
+
+def two_scenes() -> dict[int, list[str]]:
+    """Even and odd listeners, who each hear a hundred of the artists of their own scene."""
+    random = Random(4)
+    return {n: [f"s{n % 2}-{artist:03}" for artist in random.sample(range(120), 100)] for n in range(200)}
+
+
+def test_no_pass_of_the_search_for_scenes_moves_the_links(spark):
+    links = materialize(scenes.listening_links(*solo_star(spark, two_scenes())))
+    with shuffles_of_steps() as steps:
+        found = scenes.find_scenes(links)
+    assert sorted(Counter((row.scene, row.artist_id[:2]) for row in found.artists.collect()).values()) == [120, 120]
+    assert max(steps) < links.count()
