@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.networks.scenes import find_scenes, listening_links
+from earshot.networks.scenes import SIDES, find_scenes, listening_links
+from earshot.operators.blocks import BLOCK, Blocks, join_in_blocks
 from earshot.operators.joins import spread_join, stack
 from earshot.operators.ranking import top_per_group, with_position
 
+PAGE = ["chart", "page"]
 PAGE_SIZE = 16
 OVERALL_CHART = "overall"
+# A listener is offered two artists or more for each one heard, and a block sorts them all.
+LINKS_PER_BLOCK = 1_000_000
 
 
 def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataFrame:
@@ -25,21 +29,20 @@ def recommend_artists(fact: DataFrame, credits: DataFrame, k: int = 10) -> DataF
     members = scenes.select("listener_id", F.col("scene").cast("string").alias("chart"))
 
     places = with_position(materialize(_charts(links, members)), "chart", "score", "artist_id")
-    # Charts are joined page by page, which spreads a listener who needs many places over many tasks.
-    pages = places.withColumn("page", F.floor(F.col("position") / PAGE_SIZE))
+    # Charts travel page by page, and only to the blocks whose listeners read that far.
+    pages = places.select("chart", F.floor(F.col("position") / PAGE_SIZE).alias("page"), "artist_id", "score")
     last_page = F.floor((F.col("count") + k - 1) / PAGE_SIZE)
-    pages_to_read = (
+    pages_to_read = materialize(
         members.join(links.groupBy("listener_id").count(), "listener_id")
         .withColumn("chart", F.explode(F.array("chart", F.lit(OVERALL_CHART))))
         .select("listener_id", "chart", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
     )
-    unheard = (
-        spread_join(pages_to_read, pages, ["chart", "page"])
-        .groupBy("listener_id", "artist_id")
-        .agg(F.max("score").alias("score"))
-        .join(links, ["listener_id", "artist_id"], "left_anti")
-    )
-    best = top_per_group(unheard, ["listener_id"], [F.desc("score"), "artist_id"], k)
+    blocks = Blocks.holding(links.sparkSession, links.count(), LINKS_PER_BLOCK)
+    sent = blocks.send(pages.join(pages_to_read.groupBy(PAGE).agg(blocks.route("listener_id")), PAGE))
+    offers = join_in_blocks(blocks.place(pages_to_read, "listener_id"), sent, *PAGE)
+    scored = offers.groupBy(*SIDES, BLOCK).agg(F.max("score").alias("score"))
+    unheard = join_in_blocks(scored, blocks.place(links, "listener_id"), *SIDES, how="left_anti")
+    best = top_per_group(unheard, ["listener_id", BLOCK], [F.desc("score"), "artist_id"], k)
     return best.select("listener_id", "rank_no", "artist_id", "score")
 
 

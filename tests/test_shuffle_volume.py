@@ -3,7 +3,7 @@
 All listeners, artists and plays here are made up for the tests.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -14,10 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.models import embeddings
+from earshot.models import embeddings, recommend
 from earshot.networks import lookalikes, scenes
 from earshot.schema import CREDITS, PLAYS
-from tests.support import assert_same, at, frame, rows_of, shuffles_of_steps, sorted_rows
+from tests.support import assert_same, at, frame, rows_of, shuffled_rows, shuffles_of_steps, sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -92,3 +92,19 @@ def test_no_pass_of_the_search_for_scenes_moves_the_links(spark):
         found = scenes.find_scenes(links)
     assert sorted(Counter((row.scene, row.artist_id[:2]) for row in found.artists.collect()).values()) == [120, 120]
     assert max(steps) < links.count()
+
+
+def test_recommendations_are_exact_although_heard_artists_are_never_moved_as_candidates(spark):
+    heard = two_scenes()
+    audience = Counter(artist for theirs in heard.values() for artist in theirs)
+    chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
+    found = recommend.recommend_artists(*solo_star(spark, heard))
+    assert shuffled_rows(found) < 2 * audience.total()
+
+    scores = defaultdict(list)
+    for listener, _, artist, score in sorted_rows(found):
+        assert artist not in heard[listener]
+        scores[listener].append(score)
+    for listener, theirs in heard.items():
+        best = [audience[artist] for artist in chart if artist[:2] == theirs[0][:2] and artist not in theirs][:10]
+        assert scores[listener] == pytest.approx([fans + fans / (fans + 1) for fans in best])
