@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from earshot.execution import materialize
 from earshot.networks.scenes import listening_links
+from earshot.operators.blocks import BLOCK, Blocks, join_in_blocks
 from earshot.operators.joins import spread_join, stack
 
 HOLDOUT_FOLDS = 5
+# A link brings all the genres of its witness, so a block holds several times as many sums as links.
+LINKS_PER_BLOCK = 1_000_000
 
 
 def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: DataFrame, fact: DataFrame) -> DataFrame:
@@ -27,19 +30,19 @@ def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: Data
     )
     # Every tagged artist also carries the null genre, whose totals are the denominators of all shares.
     labels = stack([known_genres.distinct(), known_genres.select("artist_id").distinct()])
-    all_seen = F.max("seen").over(Window.partitionBy("witness"))
-    shares = (
+    profiles = (
         spread_join(links, labels, "artist_id")
         .groupBy("witness", "genre_id")
         .agg(F.sum("weight").alias("seen"))
-        .select("witness", "genre_id", (F.col("seen") / all_seen).alias("share"))
+        .groupBy("witness")
+        .agg(F.sort_array(F.collect_list(F.struct("seen", "genre_id"))).alias("all"), F.max("seen").alias("all_seen"))
+        .select("witness", "all.genre_id", "all.seen", "all_seen")
     )
+    blocks = Blocks.holding(links.sparkSession, links.count(), LINKS_PER_BLOCK)
     strongest_first = F.struct(-F.round("support", 9), "genre_id", "support")
     verdicts = (
-        spread_join(spread_join(links, artist_ids, "artist_id", "left_semi"), shares, "witness")
-        .groupBy("artist_id", "genre_id")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("support"))
-        .groupBy("artist_id")
+        _support(spread_join(links, artist_ids, "artist_id", "left_semi"), profiles, blocks)
+        .groupBy("artist_id", BLOCK)
         .agg(F.min(F.when(F.isnotnull("genre_id"), strongest_first)).alias("best"), F.max("support").alias("possible"))
     )
     commonest = known_genres.groupBy("genre_id").count().agg(F.min(F.struct(-F.col("count"), "genre_id"))["genre_id"])
@@ -50,6 +53,20 @@ def predict_genres(artist_ids: DataFrame, known_genres: DataFrame, credits: Data
     )
 
 
+def _support(links: DataFrame, profiles: DataFrame, blocks: Blocks) -> DataFrame:
+    """Each artist's ``support`` for each genre: the weighted sum of that genre's share with its witnesses.
+
+    A witness's profile travels in one row, and is unpacked only in the blocks where its artists' sums are finished.
+    """
+    routes = links.groupBy("witness").agg(blocks.route("artist_id"))
+    return (
+        join_in_blocks(blocks.place(links, "artist_id"), blocks.send(profiles.join(routes, "witness")), "witness")
+        .select("artist_id", BLOCK, "weight", "all_seen", F.inline(F.arrays_zip("genre_id", "seen")))
+        .groupBy("artist_id", BLOCK, "genre_id")
+        .agg(F.sum(F.col("weight") * (F.col("seen") / F.col("all_seen"))).alias("support"))
+    )
+
+
 def predict_with_holdout(
     artists: DataFrame, artist_genres: DataFrame, credits: DataFrame, fact: DataFrame
 ) -> DataFrame:

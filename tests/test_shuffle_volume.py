@@ -14,9 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.execution import materialize
-from earshot.models import embeddings, recommend
+from earshot.models import embeddings, genres, recommend
 from earshot.networks import lookalikes, scenes
-from earshot.schema import CREDITS, PLAYS
+from earshot.schema import ARTIST_GENRES, CREDITS, PLAYS
 from tests.support import assert_same, at, frame, rows_of, shuffled_rows, shuffles_of_steps, sorted_rows
 
 
@@ -108,3 +108,23 @@ def test_recommendations_are_exact_although_heard_artists_are_never_moved_as_can
     for listener, theirs in heard.items():
         best = [audience[artist] for artist in chart if artist[:2] == theirs[0][:2] and artist not in theirs][:10]
         assert scores[listener] == pytest.approx([fans + fans / (fans + 1) for fans in best])
+
+
+def test_genres_are_summed_per_artist_without_moving_each_sum(spark):
+    random = Random(5)
+    tagged, untagged = ([f"{kind}{number}" for number in range(size)] for kind, size in (("t", 40), ("u", 300)))
+    known = {artist: random.sample(range(200), 10) for artist in tagged}
+    examples = {listener: random.sample(tagged, 30) for listener in range(10)}
+    heard = {listener: theirs + untagged[listener % 5 :: 5] for listener, theirs in examples.items()}
+    fact, credits = solo_star(spark, heard)
+    labels = frame(spark, ARTIST_GENRES, [(artist, genre) for artist in tagged for genre in known[artist]])
+    found = genres.predict_genres(credits.select("artist_id").where("artist_id LIKE 'u%'"), labels, credits, fact)
+    moved = shuffled_rows(found)
+
+    votes = {artist: Counter() for artist in untagged}
+    for listener, theirs in examples.items():
+        for artist in untagged[listener % 5 :: 5]:
+            votes[artist].update(genre for example in theirs for genre in known[example])
+    winners = {artist: max(sorted(ballot), key=ballot.get) for artist, ballot in votes.items()}
+    assert sorted_rows(found) == sorted((a, genre, round(votes[a][genre] / 60, 6)) for a, genre in winners.items())
+    assert moved < sum(map(len, votes.values())) / 2
