@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import pytest
@@ -167,11 +168,13 @@ def test_a_load_that_fails_on_one_table_adds_to_none(spark, warehouse):
 
 
 def test_a_load_survives_the_loss_of_its_cached_polls(spark, warehouse):
-    write = parquet.write
+    write, removal = parquet.write, Lock()
 
     def lose_cache_then_write(*arguments) -> None:
-        for cached_id in spark._jsc.getPersistentRDDs():
-            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached_id)
+        # Tables are written in parallel, and Spark refuses to remove a block that another thread has just removed.
+        with removal:
+            for cached_id in spark._jsc.getPersistentRDDs():
+                spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached_id)
         write(*arguments)
 
     with patch.object(parquet, "write", lose_cache_then_write):
